@@ -72,7 +72,7 @@ _AFTER_WORD = r"""(?=[,;:!?.)"”*]*+(?:\s|\z))"""
 
 _GRAMMAR_RULES = (
     # Spacing: none before a closing mark, one after a comma between words, one between words.
-    (r" (?<=[\p{L})] ) *+([,;!?.])(?=\s|\z)", "$1"),
+    (r" (?<=[\p{L})] ) *+(,(?!\d)|[;!?.](?=\s|\z))", "$1"),
     (r",(?<=(?:\s|\A)\p{L}{2,30},),*+(?=\p{L}{2}| ) ?", ", "),
     (r"  (?<=[\p{L},;]  ) *+(?=\p{L})", " "),
     # A short word typed twice.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions.draws import draw_arm, draw_survey_id
 from advertmill.functions.urls import page_of
-from advertmill.operators.keyed import earliest, lookup
+from advertmill.operators.keyed import broadcast_if_small, earliest, lookup
 
 VIEW_COLUMNS = ("visit_id", "visitor_id", "ts", "referrer", "page_url")
 TIME_ORDER = ("ts", "visit_id")
@@ -64,4 +64,4 @@ def with_newcomers(assignments: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def resolve_treatment(exposures: DataFrame, treatments: DataFrame) -> DataFrame:
     """Add the `message` of the arm shown. An arm without one shows nothing, and its message is null."""
-    return exposures.join(treatments, "treatment_group", "left")
+    return exposures.join(broadcast_if_small(treatments, settings.MOST_ARMS), "treatment_group", "left")

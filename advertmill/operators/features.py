@@ -10,7 +10,7 @@ from advertmill.functions.times import whole_days
 from advertmill.functions.urls import host_of
 from advertmill.operators.current import FETCH_ORDER
 from advertmill.operators.learning import magnitude, token
-from advertmill.operators.ordered import OrderedGroups
+from advertmill.operators.ordered import OrderedGroups, first_after, last_before, sum_before
 from advertmill.operators.responses import succeeded
 
 
@@ -43,12 +43,11 @@ def link_check_examples(page_snapshots: DataFrame) -> DataFrame:
     """
     checks = page_snapshots.where(F.col("response_code").isNotNull()).select("url", *FETCH_ORDER, "response_code")
     check = F.struct("response_code", "fetched_at")
-    history = (
-        OrderedGroups.of(checks, "url", FETCH_ORDER)
-        .look_back(
-            totals={"n_checks": F.lit(1), "n_failures": (~succeeded()).cast("int")}, nearest={"previous": check}
-        )
-        .look_ahead(nearest={"next": check})
+    history = OrderedGroups.of(checks, "url", FETCH_ORDER).scan(
+        n_checks=sum_before(F.lit(1)),
+        n_failures=sum_before((~succeeded()).cast("int")),
+        previous=last_before(check),
+        next=first_after(check),
     )
     tokens = F.array(
         *link_tokens(F.col("url")),

@@ -1,10 +1,13 @@
-"""Chains and connected components, in a number of passes that grows with the logarithm of their length."""
+"""Chains and connected components, in a number of passes that grows with the logarithm of their length.
+
+Every pass is stored as a table in the shared folder, so a lost executor costs part of one pass.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.operators.keyed import lookup
-from advertmill.sources.workspace import checkpoint
+from advertmill.sources.workspace import stage
 
 
 def follow_chains(moves: DataFrame) -> DataFrame:
@@ -13,23 +16,23 @@ def follow_chains(moves: DataFrame) -> DataFrame:
     Returns node, its final target and the number of hops. Both are null where the walk never ends. In each
     pass, every unfinished walk adopts the walk of the node it has reached, and so doubles its length.
     """
-    walks = checkpoint(moves.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(True).alias("open")))
+    is_open = F.col("open")
+    walks = moves.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(True).alias("open"))
     n_open = None
     while n_open != 0:
         onward = walks.select(F.col("node").alias("target"), F.struct("target", "hops", "open").alias("next"))
-        advanced = lookup(walks.where("open"), onward, "target").select(
+        advanced = lookup(walks.where(is_open), onward, "target").select(
             "node",
             F.coalesce("next.target", "target").alias("target"),
             (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
             F.coalesce("next.open", F.lit(False)).alias("open"),
         )
-        walks = checkpoint(walks.where(~F.col("open")).unionByName(advanced))
-        n_before, n_open = n_open, walks.where("open").count()
+        walks = stage(walks.where(~is_open).unionByName(advanced))
+        n_before, n_open = n_open, walks.where(is_open).count()
         # The open walk nearest to an end always finishes, so a pass without progress leaves only circles.
         if n_open == n_before:
             break
-    ended = ~F.col("open")
-    return walks.select("node", *(F.when(ended, F.col(name)).alias(name) for name in ("target", "hops")))
+    return walks.select("node", *(F.when(~is_open, F.col(name)).alias(name) for name in ("target", "hops")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     while True:
         downward = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        edges = checkpoint(downward.where(F.col("a") != F.col("b")).distinct())
+        edges = stage(downward.where(F.col("a") != F.col("b")).distinct())
         if edges.isEmpty():
             return components
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from advertmill.functions.times import period_number, seconds
 from advertmill.operators.current import FETCH_ORDER
 from advertmill.operators.keyed import lookup
-from advertmill.operators.ordered import OrderedGroups
+from advertmill.operators.ordered import OrderedGroups, first_after, last_before, sum_after, sum_before
 from advertmill.operators.responses import succeeded
 
 ADVERT_FIELDS = ("title", "company", "location", "job_url_direct", "description")
@@ -28,10 +28,9 @@ def listing_versions(listings: DataFrame) -> DataFrame:
     changed = F.when(F.col("previous").isNotNull(), F.concat_ws(",", *differing))
     versions = (
         OrderedGroups.of(scrapes, "id", ["scraped_at"])
-        .look_back(nearest={"previous": F.struct(*ADVERT_FIELDS)})
+        .scan(previous=last_before(F.struct(*ADVERT_FIELDS)))
         .where(~changed.eqNullSafe(""))
-        .look_back(totals={"n_earlier": F.lit(1)})
-        .look_ahead(nearest={"valid_to": F.col("scraped_at")})
+        .scan(n_earlier=sum_before(F.lit(1)), valid_to=first_after(F.col("scraped_at")))
     )
     return versions.rows.select(
         "id",
@@ -51,11 +50,9 @@ def link_states(page_snapshots: DataFrame) -> DataFrame:
     )
     runs = (
         OrderedGroups.of(checks, "url", FETCH_ORDER)
-        .look_back(nearest={"previous_state": F.col("state")})
-        .look_ahead(totals={"n_later": F.lit(1)})
+        .scan(previous_state=last_before(F.col("state")), n_later=sum_after(F.lit(1)))
         .where(~F.col("state").eqNullSafe(F.col("previous_state")))
-        .look_back(totals={"n_earlier_runs": F.lit(1)})
-        .look_ahead(nearest={"next_run": F.struct("fetched_at", "n_later")})
+        .scan(n_earlier_runs=sum_before(F.lit(1)), next_run=first_after(F.struct("fetched_at", "n_later")))
     )
     return runs.rows.select(
         "url",

@@ -49,3 +49,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     added = [] if how in ("left_semi", "left_anti") else [name for name in table.columns if name not in keys]
     joined = hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how)
     return joined.select(*(f"`{name}`" for name in (*rows.columns, *added)))
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table for broadcast if it turns out to have at most `most_rows` rows."""
+    return F.broadcast(table) if len(table.select().take(most_rows + 1)) <= most_rows else table

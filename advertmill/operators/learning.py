@@ -20,6 +20,8 @@ from advertmill.sources.workspace import checkpoint
 N_FEATURES = 2**16
 TRAINING_PASSES = 20
 
+_VERSION = "version STRING"
+
 
 def token(name: str, value: Column) -> Column:
     """The token `name=value`, or the name alone for a null value."""
@@ -31,32 +33,32 @@ def magnitude(count: Column) -> Column:
     return F.floor(F.log2(count + 1))
 
 
-def train(examples: DataFrame, penalty: float, n_features: int = N_FEATURES) -> PipelineModel:
-    """Fit a model to the examples whose `label` is 0 or 1, with an L2 `penalty`."""
+def train(examples: DataFrame, path: str, penalty: float, n_features: int = N_FEATURES) -> PipelineModel:
+    """Fit a model to the examples whose `label` is 0 or 1, with an L2 `penalty`, and return it as saved.
+
+    It is saved under `path` beside any earlier models, and only then named as the one in use.
+    """
+    spark = examples.sparkSession
     labelled = examples.where(F.col("label").isNotNull()).select("tokens", "label")
     # One blank example of each label keeps the fit defined when the data hold one label only, or none.
-    blanks = literal_table(examples.sparkSession, [([], 0), ([], 1)], "tokens ARRAY<STRING>, label INT")
+    blanks = literal_table(spark, [([], 0), ([], 1)], "tokens ARRAY<STRING>, label INT").coalesce(1)
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True),
         LogisticRegression(regParam=penalty, maxIter=TRAINING_PASSES, standardization=False, family="binomial"),
     ]
-    return Pipeline(stages=stages).fit(checkpoint(labelled.unionByName(blanks.coalesce(1))))
+    version = uuid4().hex
+    Pipeline(stages=stages).fit(checkpoint(labelled.unionByName(blanks))).save(f"{path}/{version}")
+    SnapshotTable(spark, f"{path}/in_use").publish(literal_table(spark, [(version,)], _VERSION))
+    return PipelineModel.load(f"{path}/{version}")
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that was trained last under `path`."""
+    version = SnapshotTable(spark, f"{path}/in_use", _VERSION).read().first().version
+    return PipelineModel.load(f"{path}/{version}")
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Replace the examples' tokens by `score`, the model's probability of label 1."""
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(examples).select(*examples.drop("tokens").columns, probability.alias("score"))
-
-
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save a model under `path` beside any earlier ones, and only then name it as the one in use."""
-    version = uuid4().hex
-    model.write().session(spark).save(f"{path}/{version}")
-    SnapshotTable(spark, f"{path}/in_use").publish(literal_table(spark, [(version,)], "version STRING"))
-
-
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The model that was saved last under `path`."""
-    version = SnapshotTable(spark, f"{path}/in_use").read().first().version
-    return PipelineModel.read().session(spark).load(f"{path}/{version}")

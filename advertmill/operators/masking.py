@@ -1,8 +1,8 @@
 """Hiding every company name in a description, and not only the listed employer's full name.
 
-The feed is its own directory of firms. A name is hidden if it is the listing's employer, a firm of the
-directory with or without its legal form, a word that belongs to few firms and to no ordinary prose, or any
-capitalized phrase that ends in a legal form.
+The feed is its own directory of firms. Hidden are the listing's employer, any firm of the directory with or
+without its legal form, any word that belongs to few firms and to no ordinary prose, and any capitalized phrase
+that ends in a legal form. A name made of ordinary words, such as Fresh Start, needs its capital to count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,47 +12,55 @@ from advertmill.functions.formatting import hide_names
 from advertmill.functions.text import empty_to_null, literal_pattern, strip, words
 from advertmill.operators.keyed import lookup
 from advertmill.operators.substrings import containing
-from advertmill.sources.workspace import checkpoint
+from advertmill.sources.workspace import stage
 
 # Abbreviations for the legal form of a firm.
 LEGAL_FORMS = ("Co", "Corp", "GmbH", "Inc", "LLC", "LLP", "Ltd", "PLC")
 
+# Endings that turn a firm's name into one for its staff, which gives the firm away just as well.
+STAFF_ENDINGS = ("ers", "rs", "ians", "ites")
+
 # Words that often open a sentence just before a firm's name, and are not part of it.
 OPENERS = ("About", "And", "At", "By", "For", "From", "In", "Join", "Meet", "Of", "To", "Why", "With")
 
-# A word names a firm by itself only if it is at least this long and no more firms than this use it.
+# A word names a firm by itself only if it has this many letters and no more firms than this use it.
 SHORTEST_SHORT_FORM = 4
 MOST_FIRMS_PER_SHORT_FORM = 3
 
-_LEGAL_FORM = rf",? (?i:{'|'.join(LEGAL_FORMS)})"
+_FORM = "|".join(LEGAL_FORMS)
 _CAPITALIZED = r"\p{Lu}[\p{L}\p{N}'’-]*+"
-_UNLISTED_FIRM = rf"(?-i:(?!(?i:{'|'.join(OPENERS)}) ){_CAPITALIZED}(?: (?:& )?{_CAPITALIZED}){{0,3}}?{_LEGAL_FORM})"
-_NAME_LIKE_PHRASE = rf"{_CAPITALIZED}(?:[^\p{{L}}\n]++(?:(?:and|for|of|the) )?{_CAPITALIZED}|[^\s\p{{L}}]++\p{{L}}++| [^\s\p{{L}}]++\p{{L}}++)*+"
+_NOT_IN_LOWER_CASE = r"(?-i:(?!\p{Ll}++(?!\p{L})))"
+_UNLISTED_FIRM = (
+    rf"(?!(?:{'|'.join(OPENERS)}) )(?-i:{_CAPITALIZED}(?: (?:& )?{_CAPITALIZED}){{0,3}}?,? (?:{_FORM})(?!-))"
+)
 
-# Endings that turn a firm's name into one for its staff, which gives the firm away just as well.
-_STAFF_ENDING = "(?:ers|ians|ites)?"
+# A capitalized word and all that could continue a name: more such words, and words that follow a symbol.
+_NAME_LIKE_PHRASE = (
+    rf"{_CAPITALIZED}(?:[^\p{{L}}\n]++(?:(?:and|for|of|the) )?{_CAPITALIZED}| ?[^\s\p{{L}}]++\p{{L}}++)*+"
+)
 
 
 def mask_company_names(listings: DataFrame) -> DataFrame:
     """For current listings: id, the description as `masked`, and the number of names hidden, `n_masked`."""
-    listings = checkpoint(listings.select("id", "company", "title", "location", "description"))
-    names = checkpoint(firm_names(listings).select("name", _word_key(F.col("name")).alias("name_key")))
-
-    phrases = F.array_distinct(F.regexp_extract_all("description", F.lit(_NAME_LIKE_PHRASE), 0))
-    mentions = checkpoint(listings.select("id", F.explode(phrases).alias("phrase")))
-    keyed = mentions.select("phrase").distinct().withColumn("phrase_key", _word_key(F.col("phrase")))
-    matches = containing(keyed.select("phrase_key"), names.select("name_key"))
-    named = keyed.join(matches, "phrase_key").join(names, "name_key").select("phrase", "name")
+    phrases = F.array_union(F.regexp_extract_all("description", F.lit(_NAME_LIKE_PHRASE), 0), F.array("company"))
+    listings = stage(listings.select("id", "company", "title", "location", "description", phrases.alias("phrases")))
+    mentions = listings.select("id", F.explode("phrases").alias("phrase"))
+    named = _names_in(mentions.select("phrase").distinct(), stage(firm_names(listings)))
     # A listing collects only the names that occur in its own text.
-    found = lookup(mentions, named, "phrase", "inner").groupBy("id").agg(F.collect_set("name").alias("names"))
+    found = (
+        lookup(mentions, named, "phrase", "inner")
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("name", "distinctive")).alias("names"))
+    )
 
-    own = _spelling(F.col("company"))
-    candidates = F.array_compact(F.array_union(F.coalesce("names", F.array()), F.array(own, _without_form(own))))
-    # In descending order a name comes before any that it starts with, so the longest spelling wins.
-    patterns = F.transform(
-        F.sort_array(candidates, asc=False), lambda name: F.concat(literal_pattern(name), F.lit(_STAFF_ENDING))
+    employer = _spelling(F.col("company"))
+    own = F.transform(
+        F.array_compact(F.array(employer, _without_form(employer))),
+        lambda name: F.struct(name.alias("name"), F.lit(False).alias("distinctive")),
     )
-    hidden = hide_names(F.col("description"), F.concat_ws("|", patterns, F.lit(_UNLISTED_FIRM)))
+    # In descending order a name comes before any that it starts with, so the longest spelling wins.
+    names = F.sort_array(F.coalesce(F.concat("names", own), own), asc=False)
+    hidden = hide_names(F.col("description"), F.concat_ws("|", F.transform(names, _pattern), F.lit(_UNLISTED_FIRM)))
     return (
         listings.join(found, "id", "left")
         .select("id", hidden.alias("hidden"))
@@ -63,25 +71,49 @@ def mask_company_names(listings: DataFrame) -> DataFrame:
 def firm_names(listings: DataFrame) -> DataFrame:
     """Every lower-cased `name` by which a firm of the feed can be recognized in anyone's description.
 
-    A name of one word is left out if the feed also uses that word in lower case, in titles or in locations.
+    A name is `distinctive` if one of its words is a short form: one that few firms use and that is no ordinary
+    word. A name of one ordinary word is left out.
     """
     firms = listings.select("company").distinct().select(_spelling(F.col("company")).alias("firm")).dropna()
-    full = firms.select(F.explode(F.array("firm", _without_form(F.col("firm")))).alias("name"))
-    short = (
-        firms.select(_without_form(F.col("firm")).alias("firm"))
-        .distinct()
-        .select(F.explode(F.array_distinct(words(F.col("firm")))).alias("name"))
+    spellings = firms.withColumn("core", _without_form(F.col("firm"))).withColumn("word", F.explode(words(F.col("core"))))
+    short_forms = (
+        spellings.where(F.col("word").rlike(rf"\p{{L}}{{{SHORTEST_SHORT_FORM}}}"))
+        .groupBy("word")
+        .agg((F.count_distinct("core") <= MOST_FIRMS_PER_SHORT_FORM).alias("is_short_form"))
+        .join(_ordinary_words(listings), "word", "left_anti")
+    )
+    is_short_form = F.col("is_short_form").eqNullSafe(True)
+    names = F.array_compact(F.array("firm", "core", F.when(is_short_form, F.col("word"))))
+    return (
+        lookup(spellings, short_forms, "word")
+        .withColumn("name", F.explode(names))
         .groupBy("name")
-        .count()
-        .where((F.col("count") <= MOST_FIRMS_PER_SHORT_FORM) & F.col("name").rlike(rf"\p{{L}}{{{SHORTEST_SHORT_FORM}}}"))
-        .select("name")
+        .agg(F.bool_or(is_short_form).alias("distinctive"))
+        .where(F.col("distinctive") | (F.size(words(F.col("name"))) > 1))
     )
-    # A word inside an address or a domain is written in lower case even if it is a name.
-    in_lower_case = F.regexp_extract_all("description", F.lit(r"\s(\p{Ll}++)(?![@/]|\.\p{L})"), 1)
-    in_headings = F.array_except(words(F.concat_ws(" ", "title", "location")), words(F.col("company")))
-    ordinary = listings.select(F.explode(F.array_union(F.coalesce(in_lower_case, F.array()), in_headings)).alias("name"))
-    distinctive = short.join(ordinary.distinct(), "name", "left_anti")
-    return full.where(F.size(words(F.col("name"))) > 1).unionByName(distinctive).distinct()
+
+
+def _ordinary_words(listings: DataFrame) -> DataFrame:
+    """The words that descriptions use in lower case, outside addresses, and those of titles and locations."""
+    prose = F.coalesce("description", F.lit(""))
+    in_lower_case = F.regexp_extract_all(prose, F.lit(r"\s(\p{Ll}++)(?![\p{L}@/]|\.\p{L})"), 1)
+    used = F.concat(in_lower_case, words(F.concat_ws(" ", "title", "location")))
+    # How an employer writes its own name says nothing about ordinary use.
+    return listings.select(F.explode(F.array_except(used, words(F.col("company")))).alias("word")).distinct()
+
+
+def _names_in(phrases: DataFrame, names: DataFrame) -> DataFrame:
+    """Pair each `phrase` with the names whose words it holds in a row."""
+    ending = F.explode(F.lit(["", *STAFF_ENDINGS]))
+    names = names.withColumn("ending", ending).withColumn("name_key", _word_key(F.concat("name", "ending")))
+    phrases = phrases.withColumn("phrase_key", _word_key(F.col("phrase")))
+    matches = containing(phrases.select("phrase_key"), names.select("name_key"))
+    return phrases.join(matches, "phrase_key").join(names, "name_key").select("phrase", "name", "distinctive")
+
+
+def _pattern(name: Column) -> Column:
+    guard = F.when(~name["distinctive"], _NOT_IN_LOWER_CASE)
+    return F.concat_ws("", guard, literal_pattern(name["name"]), F.lit(f"(?:{'|'.join(STAFF_ENDINGS)})?"))
 
 
 def _spelling(company: Column) -> Column:
@@ -89,7 +121,7 @@ def _spelling(company: Column) -> Column:
 
 
 def _without_form(firm: Column) -> Column:
-    return empty_to_null(F.regexp_replace(firm, rf"(?: &)?{_LEGAL_FORM}\.?\z", ""))
+    return empty_to_null(F.regexp_replace(firm, rf"(?i)(?: &|,)? (?:{_FORM})\.?\z", ""))
 
 
 def _word_key(text: Column) -> Column:

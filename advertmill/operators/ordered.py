@@ -7,16 +7,46 @@ the slices, and one summary row per slice carries totals and last values over th
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from advertmill.sources.tables import literal_table
 from advertmill.sources.workspace import checkpoint
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_CARRIED = "_carried"
 
-Columns = Mapping[str, Column]
+
+class Scan(NamedTuple):
+    """Something that a row learns from the other rows on one side of it in its group."""
+
+    value: Column
+    adds_up: bool
+    backward: bool
+
+
+def sum_before(value: Column) -> Scan:
+    """The sum over the earlier rows, 0 if there are none."""
+    return Scan(value, adds_up=True, backward=True)
+
+
+def sum_after(value: Column) -> Scan:
+    """The sum over the later rows, 0 if there are none."""
+    return Scan(value, adds_up=True, backward=False)
+
+
+def last_before(value: Column) -> Scan:
+    """The value of the closest earlier row where it is not null."""
+    return Scan(value, adds_up=False, backward=True)
+
+
+def first_after(value: Column) -> Scan:
+    """The value of the closest later row where it is not null."""
+    return Scan(value, adds_up=False, backward=False)
 
 
 @dataclass(frozen=True)
@@ -26,74 +56,74 @@ class OrderedGroups:
     sliced: DataFrame
     key: str
     order: tuple[str, ...]
+    cut_keys: frozenset
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Self:
         """Slice the rows. The cuts come from a sample, so a checkpoint fixes them for all later steps."""
-        sliced = rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), key, tuple(order))
+        sliced = checkpoint(rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id()))
+        group = F.struct(key)
+        ends = sliced.groupBy(_SLICE).agg(F.min(group).alias("first"), F.max(group).alias("last")).collect()
+        cut_keys = frozenset(left.last[key] for left, right in pairwise(sorted(ends)) if left.last == right.first)
+        return cls(sliced, key, tuple(order), cut_keys)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return self.sliced.drop(_SLICE)
 
-    def where(self, condition: Column) -> "OrderedGroups":
-        """Keep some of the rows, so that further steps see only those."""
+    def where(self, condition: Column) -> Self:
+        """Keep some of the rows, so that further scans see only those."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def look_back(self, totals: Columns | None = None, nearest: Columns | None = None) -> "OrderedGroups":
-        """Add columns that describe the earlier rows of the group, leaving out the row itself.
+    def scan(self, **scans: Scan) -> Self:
+        """Add a column for each scan."""
+        values = self.sliced.withColumns({name: scan.value for name, scan in scans.items()})
+        scanned = values.withColumns(_over_passed_rows(scans, [_SLICE, self.key], self.order))
+        if not self.cut_keys:
+            return replace(self, sliced=scanned)
 
-        Each of `totals` is summed over them, 0 if there are none. Each of `nearest` takes its value from the
-        closest of them where it is not null.
-        """
-        return self._scan(totals or {}, nearest or {}, backward=True)
+        # Fewer groups are cut than there are slices, and a slice meets two of them at most. Both broadcasts are
+        # therefore bounded by the number of shuffle partitions. Inside a struct, a null key equals itself.
+        group = F.struct(self.key)
+        cut = literal_table(values.sparkSession, zip(self.cut_keys), values.select(self.key).schema)
+        in_cut_groups = values.withColumn(_GROUP, group).join(
+            F.broadcast(cut.select(group.alias(_GROUP))), _GROUP, "left_semi"
+        )
+        summaries = in_cut_groups.groupBy(_SLICE, _GROUP).agg(*_over_whole_slice(scans, self.order))
+        carried = summaries.withColumns(_over_passed_rows(scans, [_GROUP], [_SLICE])).select(
+            _SLICE, _GROUP, F.struct(*scans).alias(_CARRIED)
+        )
+        joined = scanned.withColumn(_GROUP, group).join(F.broadcast(carried), [_SLICE, _GROUP], "left")
+        complete = {name: _combine(scan, F.col(name), F.col(_CARRIED)[name]) for name, scan in scans.items()}
+        return replace(self, sliced=joined.withColumns(complete).drop(_GROUP, _CARRIED))
 
-    def look_ahead(self, totals: Columns | None = None, nearest: Columns | None = None) -> "OrderedGroups":
-        """Like `look_back`, over the later rows of the group."""
-        return self._scan(totals or {}, nearest or {}, backward=False)
 
-    def _scan(self, totals: Columns, nearest: Columns, backward: bool) -> "OrderedGroups":
-        direction, closest = (F.asc, F.max_by) if backward else (F.desc, F.min_by)
+def _over_passed_rows(scans: Mapping[str, Scan], partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+    columns = {}
+    for name, scan in scans.items():
+        window = Window.partitionBy(*partition).orderBy(*map(F.asc if scan.backward else F.desc, order))
+        passed = window.rowsBetween(Window.unboundedPreceding, -1)
+        if scan.adds_up:
+            columns[name] = F.coalesce(F.sum(name).over(passed), F.lit(0))
+        else:
+            columns[name] = F.last(name, ignorenulls=True).over(passed)
+    return columns
 
-        def over_passed_rows(partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-            window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            passed = window.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: F.sum(name).over(passed) for name in totals} | {
-                name: F.last(name, ignorenulls=True).over(passed) for name in nearest
-            }
 
-        rows = self.sliced.withColumns({**totals, **nearest})
-        # A struct equals another even if both hold null, so rows with a null key form a group like any other.
-        group = F.struct(self.key)
+def _over_whole_slice(scans: Mapping[str, Scan], order: Sequence[str]) -> list[Column]:
+    columns = []
+    for name, scan in scans.items():
+        outermost = F.max_by if scan.backward else F.min_by
+        position = F.when(F.col(name).isNotNull(), F.struct(*order))
+        columns.append((F.sum(name) if scan.adds_up else outermost(name, position)).alias(name))
+    return columns
 
-        # Only a group that opens a slice can have begun in an earlier one. That leaves at most two summaries
-        # per slice, so both broadcasts are bounded by the number of shuffle partitions.
-        opening = rows.groupBy(_SLICE).agg(F.min(group).alias(_GROUP))
-        summaries = (
-            rows.withColumn(_GROUP, group)
-            .join(F.broadcast(opening.select(_GROUP)), _GROUP, "left_semi")
-            .groupBy(_SLICE, _GROUP)
-            .agg(
-                *(F.sum(name).alias(name) for name in totals),
-                *(
-                    closest(name, F.when(F.col(name).isNotNull(), F.struct(*self.order))).alias(name)
-                    for name in nearest
-                ),
-            )
-        )
-        from_other_slices = over_passed_rows([_GROUP], [_SLICE]).items()
-        carried = summaries.select(
-            _SLICE, _GROUP, F.struct(*(value.alias(name) for name, value in from_other_slices)).alias("_carried")
-        )
 
-        within_slice = rows.withColumns(over_passed_rows([_SLICE, self.key], self.order))
-        joined = within_slice.withColumn(_GROUP, group).join(F.broadcast(carried), [_SLICE, _GROUP], "left")
-        whole = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in totals} | {
-            name: F.coalesce(name, f"_carried.{name}") for name in nearest
-        }
-        return replace(self, sliced=joined.withColumns(whole).drop(_GROUP, "_carried"))
+def _combine(scan: Scan, within_slice: Column, from_other_slices: Column) -> Column:
+    if scan.adds_up:
+        return within_slice + F.zeroifnull(from_other_slices)
+    return F.coalesce(within_slice, from_other_slices)
 
 
 def as_of_join(
@@ -126,10 +156,10 @@ def as_of_join(
         F.col(event_time).alias("_time"),
         F.lit(event_side).alias("_side"),
         F.col(tiebreak).alias("_tiebreak"),
-        F.struct(*events.drop(key).columns).alias(name),
+        F.struct(*events.drop(key).columns).alias("_event"),
     )
     merged = asking.unionByName(answering, allowMissingColumns=True)
-    groups = OrderedGroups.of(merged, key, ["_time", "_side", "_tiebreak"])
-    look = groups.look_ahead if forward else groups.look_back
-    answered = look(nearest={name: F.col(name)}).rows.where(F.col("_side") == row_side)
-    return answered.select(key, "_row.*", F.when(F.col("_time").isNotNull(), F.col(name)).alias(name))
+    closest = (first_after if forward else last_before)(F.col("_event"))
+    answered = OrderedGroups.of(merged, key, ["_time", "_side", "_tiebreak"]).scan(_event=closest).rows
+    found = F.when(F.col("_time").isNotNull(), F.col("_event"))
+    return answered.where(F.col("_side") == row_side).select(key, "_row.*", found.alias(name))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions.times import period_number, seconds
 from advertmill.operators.keyed import earliest, lookup
-from advertmill.operators.ordered import OrderedGroups, as_of_join
+from advertmill.operators.ordered import OrderedGroups, as_of_join, first_after, sum_after
 
 BEACON_ORDER = ("ts", "beacon_id")
 
@@ -75,8 +75,8 @@ def count_presses(beacons: DataFrame, presses: DataFrame, wait: int = settings.R
     pressed = presses.select("survey_id", "continue_id", F.col("ts").alias("time"), F.lit(pressing).alias("kind"))
     is_press, is_opening = F.col("kind") == pressing, F.col("kind") == opening
     merged = marks.unionByName(pressed, allowMissingColumns=True)
-    counted = OrderedGroups.of(merged, "survey_id", ["time", "kind", "beacon_id", "continue_id"]).look_ahead(
-        totals={"ahead": is_press.cast("long")}, nearest={"next_press": F.when(is_press, F.col("time"))}
+    counted = OrderedGroups.of(merged, "survey_id", ["time", "kind", "beacon_id", "continue_id"]).scan(
+        ahead=sum_after(is_press.cast("long")), next_press=first_after(F.when(is_press, F.col("time")))
     )
     return (
         counted.rows.where(~is_press)

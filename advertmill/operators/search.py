@@ -10,6 +10,7 @@ from advertmill import settings
 from advertmill.functions.text import fill_template, slug
 from advertmill.functions.times import moment, parse_since, whole_hours
 from advertmill.operators.current import current_listings
+from advertmill.operators.keyed import lookup
 from advertmill.operators.substrings import containing
 
 
@@ -44,15 +45,13 @@ def match_searches(feed: DataFrame, searches: DataFrame, boards: Sequence[str] =
     ).where(F.col("_since").isNotNull())
     lowered = {"_title": F.lower("title"), "_location": F.lower("location")}
     wording = feed.withColumns(lowered)
+    occupations = containing(wording.select("_title"), wanted.select("_occupation"))
+    places = containing(wording.select("_location"), wanted.select("_place"))
+
     listings = current_listings(feed).where(F.col("site").isin(*boards))
-    return (
-        listings.withColumns(lowered)
-        .join(containing(wording.select("_title"), wanted.select("_occupation")), "_title")
-        .join(containing(wording.select("_location"), wanted.select("_place")), "_location")
-        .join(wanted, ["_occupation", "_place"])
-        .where(F.col("date_posted") >= F.col("_since"))
-        .select("search_id", listings["*"])
-    )
+    with_terms = lookup(lookup(listings.withColumns(lowered), occupations, "_title", "inner"), places, "_location", "inner")
+    matches = with_terms.join(wanted, ["_occupation", "_place"]).where(F.col("date_posted") >= F.col("_since"))
+    return matches.select("search_id", listings["*"])
 
 
 def cap_results(matches: DataFrame, cap: int = settings.RESULTS_PER_BOARD) -> DataFrame:

@@ -12,7 +12,7 @@ from advertmill.operators.duplicates import surplus_posts
 from advertmill.operators.expiry import PRIVATE, PUBLISHED, attach_post_pages, attach_replies, post_links, with_status
 from advertmill.operators.exposures import advert_views
 from advertmill.operators.keyed import lookup
-from advertmill.operators.ordered import OrderedGroups, as_of_join
+from advertmill.operators.ordered import OrderedGroups, as_of_join, sum_after
 from advertmill.operators.responses import confirmed_closures, succeeded
 from advertmill.sources.tables import read_table
 
@@ -20,7 +20,7 @@ from advertmill.sources.tables import read_table
 def post_pages(spark: SparkSession, input_dir: str, *, per_page: int = 100) -> DataFrame:
     """Cut the posts of each status into pages, newest id first, so that a paged sweep reaches all of them."""
     posts = post_links(read_table(spark, input_dir, "posts")).drop("footnote")
-    ranked = OrderedGroups.of(posts, "status", ["post_id"]).look_ahead(totals={"n_newer": F.lit(1)}).rows
+    ranked = OrderedGroups.of(posts, "status", ["post_id"]).scan(n_newer=sum_after(F.lit(1))).rows
     return ranked.select(
         "post_id",
         "status",

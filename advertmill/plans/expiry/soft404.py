@@ -54,7 +54,7 @@ def batch_enrichment(
     `model` maps a page's HTML to a reply; without one, a rule of thumb gives a dry run that costs nothing.
     Results are kept in `page_answers`, and a later run asks only about pages that have none.
     """
-    pages = spread(_fetched_pages(spark, input_dir).select(F.col("html").alias("request")))
+    pages = _fetched_pages(spark, input_dir).select(F.col("html").alias("request"))
     path = f"{output_dir or scratch_folder(spark)}/{'page_answers' if model else 'dry_run_answers'}"
     answers = enrich(pages, model or _rule_of_thumb(), path, concurrency)
     uses = pages.groupBy(request_key(F.col("request")).alias("request_key")).agg(F.count("*").alias("n_fetches"))
@@ -106,8 +106,8 @@ def soft404_classifier(
     label = F.when(probability.between(0, 1), (probability > settings.SOFT_404_THRESHOLD).cast("int"))
     examples = attach_replies(described, read_table(spark, input_dir, "soft404_replies")).withColumn("label", label)
     is_past = F.col("fetched_at") < moment(train_before)
-    model = learning.train(examples.where(is_past), penalty=0.001)
-    learning.save_model(spark, model, f"{output_dir or scratch_folder(spark)}/soft404_model")
+    path = f"{output_dir or scratch_folder(spark)}/soft404_model"
+    model = learning.train(examples.where(is_past), path, penalty=0.001)
     return learning.score(model, examples.where(~is_past).select("fetch_id", "label", "tokens"))
 
 

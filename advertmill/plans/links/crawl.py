@@ -14,7 +14,7 @@ from advertmill.operators.current import current_listings, current_pages
 from advertmill.operators.expiry import PUBLISHED, with_status
 from advertmill.operators.graphs import follow_chains
 from advertmill.operators.keyed import lookup
-from advertmill.operators.ordered import OrderedGroups
+from advertmill.operators.ordered import OrderedGroups, sum_before
 from advertmill.operators.responses import succeeded
 from advertmill.sources.stores import SnapshotTable
 from advertmill.sources.tables import read_table
@@ -45,7 +45,7 @@ def fetch_schedule(
         .where(F.col("response_code").isNull() | stale)
         .select("url", host_of(F.col("url")).alias("host"), F.col("fetched_at").alias("last_fetched_at"))
     )
-    queued = OrderedGroups.of(due, "host", ["last_fetched_at", "url"]).look_back(totals={"n_ahead": F.lit(1)}).rows
+    queued = OrderedGroups.of(due, "host", ["last_fetched_at", "url"]).scan(n_ahead=sum_before(F.lit(1))).rows
     schedule = queued.withColumn("slot", F.col("n_ahead") + 1).drop("n_ahead")
     return SnapshotTable(spark, f"{output_dir or scratch_folder(spark)}/fetch_schedule").publish(schedule)
 

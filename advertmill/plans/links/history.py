@@ -60,7 +60,7 @@ def link_failure_risk(
     fetches from then on.
     """
     examples = checkpoint(link_check_examples(read_table(spark, input_dir, "page_snapshots")))
-    model = learning.train(examples.where(F.col("next_at") < moment(train_before)), penalty=0.0005)
-    learning.save_model(spark, model, f"{output_dir or scratch_folder(spark)}/link_failure_model")
+    path = f"{output_dir or scratch_folder(spark)}/link_failure_model"
+    model = learning.train(examples.where(F.col("next_at") < moment(train_before)), path, penalty=0.0005)
     recent = examples.where(F.col("fetched_at") >= moment(train_before))
     return learning.score(model, recent.select("fetch_id", "url", "label", "tokens"))

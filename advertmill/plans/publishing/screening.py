@@ -125,8 +125,8 @@ def qualification_predictor(
     labels = flag_keywords(pages).select("url", F.col("qualifications").cast("int").alias("label"))
     examples = checkpoint(attach_job_pages(described, labels))
     is_past = F.col("scraped_at") < moment(train_before)
-    model = learning.train(examples.where(is_past), penalty=0.001)
-    learning.save_model(spark, model, f"{output_dir or scratch_folder(spark)}/qualification_model")
+    path = f"{output_dir or scratch_folder(spark)}/qualification_model"
+    model = learning.train(examples.where(is_past), path, penalty=0.001)
     return learning.score(model, examples.where(~is_past).select("id", "label", "tokens"))
 
 

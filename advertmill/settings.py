@@ -48,3 +48,6 @@ TRAIN_BEFORE = datetime(2026, 1, 20)
 ARM_SHARES = (1 / 2, 1 / 8, 1 / 8, 1 / 8, 1 / 8)
 SEED = 42
 RESPONSE_SECONDS = 3600
+
+# The table of messages is copied into every task, and into every advert, only if it has no more rows than this.
+MOST_ARMS = 100

@@ -13,6 +13,7 @@ CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

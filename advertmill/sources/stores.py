@@ -5,6 +5,7 @@ once Spark has marked it with `_SUCCESS`. A stopped write therefore leaves the t
 ever overwritten or deleted. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -58,14 +59,13 @@ class _Table:
         return max((part.number for part in self._parts()), default=0) + 1
 
     def _parts(self) -> list[_Part]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_PART}=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        parts = []
-        for marker in found:
-            name = marker.getPath().getParent().getName()
-            number, *suffix = name.removeprefix(f"{_PART}=").split("-")
-            parts.append(_Part(int(number), _WHOLE in suffix, f"{self.path}/{name}"))
-        return sorted(parts)
+        jvm = self.spark._jvm
+        markers = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_PART}=*/_SUCCESS")
+        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
+        # As one text, the listing costs one call into the JVM however many parts there are.
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+        names = re.findall(rf"/({_PART}=(\d+)-\w+(-{_WHOLE})?)/_SUCCESS", listing)
+        return sorted(_Part(int(number), bool(whole), f"{self.path}/{name}") for name, number, whole in names)
 
     def _live_parts(self) -> list[_Part]:
         """The newest part that holds the whole table, if there is one, and all parts after it."""
@@ -108,10 +108,10 @@ class _Table:
 class SnapshotTable(_Table):
     """A table that every write replaces as a whole."""
 
-    def publish(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def publish(self, rows: DataFrame) -> DataFrame:
         """Write a new snapshot and return it as read back. `rows` may come from the current snapshot."""
         self.schema = rows.schema
-        self._write(rows, number, whole=True)
+        self._write(rows, number=None, whole=True)
         return self.read()
 
 
@@ -123,28 +123,34 @@ class LogTable(_Table):
 
         A write whose `number` has been completed before, a replayed batch, is skipped.
         """
+        return self._load([self._append(rows, number)], self.schema).drop(_PART)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the rows whose key is new, and return the whole table. `rows` must hold each key once."""
         self.schema = rows.schema
-        if self.partition_by:
-            # Few files per folder, yet a folder with a large share of the rows is split over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        return self._load([self._write(rows, number, whole=False)], self.schema).drop(_PART)
+        self._append(self.without_stored(rows, keys), number=None)
+        return self.read()
+
+    def without_stored(self, rows: DataFrame, keys: Sequence[str], bounded_by: str | None = None) -> DataFrame:
+        """The rows whose key the table does not hold yet.
 
-    def without_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
+        `bounded_by` names a column that rows with the same key share; by default it is the one that the table
+        is partitioned by. Stored rows are read only within the range of values that `rows` have there.
+        """
         if not self.exists():
             return rows
         stored = self.read()
-        if self.partition_by:
-            # Only the folders that the new rows span are read.
-            low, high = rows.agg(F.min(self.partition_by), F.max(self.partition_by)).first()
-            stored = stored.where(F.col(self.partition_by).between(low, high))
+        if column := bounded_by or self.partition_by:
+            low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+            stored = stored.where(F.col(column).between(low, high))
         return rows.join(stored.select(*keys), list(keys), "left_anti").select(rows["*"])
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], number: int | None = None) -> DataFrame:
-        """Add the rows whose key is new, and return the whole table. `rows` must hold each key once."""
+    def _append(self, rows: DataFrame, number: int | None) -> _Part:
         self.schema = rows.schema
-        self.append(self.without_stored(rows, keys), number)
-        return self.read()
+        if self.partition_by:
+            # Few files per folder, yet a folder with a large share of the rows is split over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        return self._write(rows, number, whole=False)
 
 
 class KeyedTable(_Table):

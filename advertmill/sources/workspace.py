@@ -38,14 +38,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table.
 
     Later steps read only the columns they need, and Spark plans their joins by the table's measured size.
-    With `spark` the table is read back in that session. This takes a batch out of a stateful stream, whose own
-    session runs without adaptive execution.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_folder(spark)
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -27,8 +27,11 @@ def count_arms(exposure_beacons: DataFrame, output_dir: str, *, interval: str |
     table = KeyedTable(counts.sparkSession, f"{folder}/counts", ["hour_start", "arm"], counts.schema)
 
     def handle(changed: DataFrame, number: int) -> None:
-        # Spark commits its state only if the batch is computed, so a replayed one must be computed too.
-        table.upsert(checkpoint(changed), number)
+        if table.has(number):
+            # Spark commits its state only as a batch is computed, so a replayed one is computed for nothing.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, number)
 
     run_batches(counts, handle, f"{folder}/checkpoint", interval, output_mode="update")
     return table.read()

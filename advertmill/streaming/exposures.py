@@ -11,8 +11,8 @@ from advertmill.operators.exposures import (
     propose_arms,
     resolve_treatment,
 )
+from advertmill.operators.keyed import lookup
 from advertmill.sources.stores import LogTable
-from advertmill.sources.workspace import stage
 from advertmill.streaming.runner import run_batches, run_stream
 
 
@@ -50,14 +50,18 @@ def log_sticky_exposures(
     def expose(views: DataFrame, known: DataFrame) -> DataFrame:
         return resolve_treatment(assign_sticky(propose_arms(views, seed), known), treatments)
 
-    arms = LogTable(spark, f"{folder}/assignments")
-    log = LogTable(spark, f"{folder}/exposures", expose(visits, assignments).schema)
+    def arms_of(views: DataFrame) -> DataFrame:
+        return lookup(arms.read(), views.select("visitor_id").distinct(), "visitor_id", "left_semi")
 
     def handle(batch: DataFrame, number: int) -> None:
-        views = stage(batch, spark)
-        known = arms.append_new(first_arms(views, seed, ARRIVAL_ORDER), ["visitor_id"], number)
-        log.append(expose(views, known), number)
+        newcomers = first_arms(batch, seed, ARRIVAL_ORDER).join(arms_of(batch), "visitor_id", "left_anti")
+        arms.append(newcomers, number)
+        # A repeated row has its original's time of arrival, so only that stretch of the log is searched.
+        unseen = log.without_stored(batch.distinct(), ["visit_id"], bounded_by="received_at")
+        log.append(expose(unseen, arms_of(batch)), number)
 
+    arms = LogTable(spark, f"{folder}/assignments")
+    log = LogTable(spark, f"{folder}/exposures", expose(visits, assignments).schema)
     arms.append(assignments, number=0)
-    run_batches(visits.dropDuplicates(["visit_id"]), handle, f"{folder}/checkpoint", interval)
+    run_batches(visits, handle, f"{folder}/checkpoint", interval)
     return log.read()

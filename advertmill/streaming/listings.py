@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from advertmill import settings
 from advertmill.operators.current import current_pages
-from advertmill.operators.keyed import earliest
+from advertmill.operators.keyed import earliest, lookup
 from advertmill.operators.screening import attach_job_pages, qualifying_pages, with_direct_link
 from advertmill.sources.stores import LogTable
 from advertmill.sources.workspace import stage
@@ -31,7 +31,9 @@ def queue_qualified_listings(
     queue = LogTable(listings.sparkSession, f"{folder}/queue", scrapes.schema)
 
     def handle(batch: DataFrame, number: int) -> None:
-        queue.append_new(earliest(attach_job_pages(batch, links, "left_semi"), "id", ["scraped_at"]), ["id"], number)
+        first = earliest(attach_job_pages(batch, links, "left_semi"), "id", ["scraped_at"])
+        queued = lookup(queue.read(), batch.select("id").distinct(), "id", "left_semi")
+        queue.append(first.join(queued, "id", "left_anti"), number)
 
     run_batches(scrapes, handle, f"{folder}/checkpoint", interval)
     return queue.read()
