@@ -14,7 +14,7 @@ from advertmill.session import build_session
 from advertmill.sources.schemas import SCHEMAS
 from advertmill.sources.tables import read_table, stream_table
 
-_FUNCTION_OPTIONS = ("model", "sender")
+_FUNCTION_OPTIONS = ("fetcher", "model", "sender")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -56,7 +56,7 @@ def _option(parameter: inspect.Parameter) -> dict:
         now = datetime.now(UTC).replace(tzinfo=None)
         return {"type": datetime.fromisoformat, "default": now, "help": "default: now, in UTC"}
     if parameter.name in _FUNCTION_OPTIONS:
-        return {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": "default: a dry run"}
+        return {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "required": default is parameter.empty}
     parsing = {
         datetime: {"type": datetime.fromisoformat},
         tuple: {"nargs": "+"},

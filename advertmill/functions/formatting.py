@@ -10,17 +10,14 @@ from advertmill import settings
 from advertmill.functions.html import escape_html
 from advertmill.functions.job_markup import location_parts
 from advertmill.functions.text import (
-    LINE_SPACE,
-    WHITE_SPACE,
     WORD_END,
     WORD_START,
     bind,
     contains_any,
     empty_to_null,
     literal_pattern,
-    rewrite,
     strip,
-    strip_lines,
+    stripped_lines,
 )
 
 COMPANY_STAND_IN = "the hiring company"
@@ -28,17 +25,7 @@ COMPANY_STAND_IN = "the hiring company"
 # The arm whose message is shown in a box of its own and not as a paragraph.
 BOXED_ARM = 4
 
-_BULLET = "[*•-] "
-
-# What a trimmed, escaped line becomes. The first rule that fits decides, as its result starts with "<".
-_LINE_RULES = (
-    (r"(?dm)^-{3,}+$", ""),
-    (rf"(?dm)^##? {LINE_SPACE}*+(.*)", "<h2>$1</h2>"),
-    (rf"(?dm)^###++ {LINE_SPACE}*+(.*)", "<h3>$1</h3>"),
-    (rf"(?dm)^\*\*(?=[^*\n]++\*\*$){LINE_SPACE}*+([^*]*[^*{WHITE_SPACE}])?.*", "<h3>$1</h3>"),
-    (rf"(?dm)^{_BULLET}{LINE_SPACE}*+(.*)", "<ul><li>$1</li></ul>"),
-    (r"(?dm)^[^<\n].*", "<p>$0</p>"),
-)
+_BULLETS = ("* ", "- ", "• ")
 
 
 def anonymize_company(text: Column, company: Column) -> Column:
@@ -53,7 +40,8 @@ def hide_names(text: Column, names: Column) -> Column:
     of the new `text` and the count `n_replaced`.
     """
     never = F.lit("(?!)")
-    pattern = F.concat(F.lit(f"(?iu){WORD_START}(?:"), F.coalesce(names, never), F.lit(f"){WORD_END}"))
+    # Looking ahead for a name first spares nearly every position the slower look behind.
+    pattern = F.format_string(f"(?iu)(?=%1$s){WORD_START}(?:%1$s){WORD_END}", F.coalesce(names, never))
 
     def rejoin(gaps: Column, matches: Column) -> Column:
         def with_stand_in(gap: Column, place: Column) -> Column:
@@ -77,9 +65,31 @@ def hide_names(text: Column, names: Column) -> Column:
 
 def description_to_html(description: Column) -> Column:
     """Headings, lists and paragraphs as an HTML body fragment. Dividers and blank lines are dropped."""
-    lines = strip_lines(escape_html(F.coalesce(description, F.lit(""))))
-    elements = F.replace(rewrite(lines, _LINE_RULES), F.lit("</ul>\n<ul>"))
-    return F.replace(elements, F.lit("\n"))
+    elements = F.array_join(F.transform(stripped_lines(escape_html(description)), _line_element), "\n")
+    # Each bullet was given a list of its own. Those on adjacent lines now become one.
+    return F.replace(F.replace(elements, F.lit("</ul>\n<ul>")), F.lit("\n"))
+
+
+def _line_element(line: Column) -> Column:
+    def enclosed(opening: str, text: Column, closing: str) -> Column:
+        return F.concat(F.lit(opening), text, F.lit(closing))
+
+    return (
+        F.when(_is_bullet(line), enclosed("<ul><li>", _after_marker(line), "</li></ul>"))
+        .when(line.rlike(r"\A(?:-{3,}+)?\z"), "")
+        .when(line.rlike(r"\A##? "), enclosed("<h2>", _after_marker(line), "</h2>"))
+        .when(line.rlike(r"\A###++ "), enclosed("<h3>", _after_marker(line), "</h3>"))
+        .when(line.rlike(r"\A\*\*[^*]++\*\*\z"), enclosed("<h3>", strip(F.btrim(line, F.lit("*"))), "</h3>"))
+        .otherwise(enclosed("<p>", line, "</p>"))
+    )
+
+
+def _is_bullet(line: Column) -> Column:
+    return F.substring(line, 1, 2).isin(*_BULLETS)
+
+
+def _after_marker(line: Column) -> Column:
+    return strip(F.substr(line, F.instr(line, " ")))
 
 
 def advert_place(location: Column) -> Column:
@@ -107,8 +117,10 @@ def insert_treatments(html: Column, block: str, keywords: Sequence[str] = settin
 
     The result is a struct of the new `html` and of `anchored`, which tells whether there was such a list.
     """
-    any_keyword = "|".join(re.escape(keyword) for keyword in keywords) or "(?!)"
-    through_list = rf"(?isu)\A(?>.*?(?:{any_keyword})).*?</ul>"
+    any_keyword = "|".join(map(re.escape, keywords))
+    # Testing the first letter alone rules most positions out at half the cost.
+    initials = re.escape("".join(sorted({keyword[0] for keyword in keywords})))
+    through_list = rf"(?isu)\A(?>.*?(?=[{initials}])(?:{any_keyword})).*?</ul>"
 
     def insert(body: Column) -> Column:
         def at(cut: Column) -> Column:
@@ -125,8 +137,7 @@ def qualification_list(description: Column, keywords: Sequence[str] = settings.K
     """The items of the first bullet list after the first other line that holds a keyword."""
 
     def kind(line: Column) -> Column:
-        is_bullet = F.left(line, F.lit(2)).rlike(_BULLET)
-        return F.when(is_bullet, "b").when(contains_any(line, keywords), "k").otherwise(".")
+        return F.when(_is_bullet(line), "b").when(contains_any(line, keywords), "k").otherwise(".")
 
     def items(lines: Column) -> Column:
         def cut(outline: Column) -> Column:
@@ -135,9 +146,9 @@ def qualification_list(description: Column, keywords: Sequence[str] = settings.K
 
         # The outline has one letter per line: b for a bullet, k for a keyword, a dot for anything else.
         bullets = bind(F.array_join(F.transform(lines, kind), ""), cut)
-        return F.transform(bullets, lambda line: strip(F.substr(line, F.lit(3))))
+        return F.transform(bullets, _after_marker)
 
-    return bind(F.split(strip_lines(F.coalesce(description, F.lit(""))), "\n"), items)
+    return bind(stripped_lines(description), items)
 
 
 def years_asked(item: Column) -> Column:

@@ -14,6 +14,8 @@ from advertmill.functions.text import bind
 _NAME_END = r"(?![^\s/>])"
 _TAG_END = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
 _TAG = rf"/?[A-Za-z]{_TAG_END}"
+# Most tags have no attribute value and cannot open a hidden element, so they take a short cut.
+_PLAIN_TAG = r"[/a-r][^>=]*+>"
 _COMMENT = r"!--(?:[^-]++|-(?!->))*+(?:-->)?"
 _DECLARATION = r"[!?/][^>]*+>?"
 _CODE = "|".join(
@@ -30,10 +32,11 @@ def _markup(depth: int) -> str:
         closing = rf"</(?i:template){_NAME_END}"
         content = rf"(?:[^<]++|(?!{closing})(?:{_markup(depth - 1)}|<))*+"
         hidden += rf"|(?i:template){_NAME_END}{_TAG_END}{content}(?:{closing}{_TAG_END})?"
-    return rf"<(?:(?=[sStT])(?:{hidden})|{_TAG}|{_COMMENT}|{_DECLARATION})"
+    return rf"<(?:{_PLAIN_TAG}|(?=[sStT])(?:{hidden})|{_TAG}|{_COMMENT}|{_DECLARATION})"
 
 
-_MARKUP_RUN = f"(?:{_markup(_TEMPLATE_DEPTH)})++"
+_MARKUP = _markup(_TEMPLATE_DEPTH)
+_MARKUP_RUN = f"{_MARKUP}(?:{_MARKUP})*+"
 
 # The entities of HTML 4 with `apos`, and the numbers 128 to 159, which browsers read as Windows-1252.
 # Spark searches a map from the front, so the common names lead.

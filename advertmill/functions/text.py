@@ -1,6 +1,7 @@
 """Plain-text helpers that treat Unicode properly."""
 
 import operator
+import unicodedata
 from collections.abc import Callable, Sequence
 from functools import reduce
 from string import Formatter
@@ -8,9 +9,11 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode's white space, the no-break space included.
+_SPACES = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c).startswith("Z"))
+
 # Character classes for Java patterns, whose own \s and \w know ASCII only.
 WHITE_SPACE = r"[\t-\r\x85\p{Z}]"
-LINE_SPACE = r"[\t\x0B-\r\x85\p{Z}]"
 WORD_CHARACTER = r"[\p{L}\p{N}]"
 
 # Java looks behind by whole code points only if the pattern holds a character beyond 16 bits.
@@ -28,13 +31,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """Trim Unicode white space, the no-break space included, from both ends."""
-    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+    """Trim Unicode white space from both ends."""
+    return F.btrim(text, F.lit(_SPACES))
 
 
-def strip_lines(text: Column) -> Column:
-    """Trim every line. Only a line feed ends a line; a carriage return is white space."""
-    return F.regexp_replace(text, rf"(?dm)^{LINE_SPACE}++|{LINE_SPACE}(?<!{LINE_SPACE}.){LINE_SPACE}*+$", "")
+def stripped_lines(text: Column) -> Column:
+    """The trimmed lines of a text, of which null has one empty line. Only a line feed ends a line."""
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), strip)
 
 
 def empty_to_null(text: Column) -> Column:

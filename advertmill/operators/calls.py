@@ -5,8 +5,10 @@ again. Results are stored in waves, so a stop repeats at most the wave that was
 repeat the task of a lost executor: every request is made at least once, and rarely twice.
 """
 
+import math
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -15,14 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from advertmill import settings
+from advertmill.operators.keyed import lookup
+from advertmill.operators.ordered import continue_ids
 from advertmill.sources.stores import LogTable
 from advertmill.sources.workspace import scratch_folder
 
+# A request's text -> the reply.
 Model = Callable[[str], str]
+# A request's key, target address and body -> the status and body of the answer.
 Sender = Callable[[str, str, str], tuple[int, str]]
+# An address -> the status after any redirects, the address where they ended, and the body.
+Fetcher = Callable[[str], tuple[int, str, str]]
 
-CALLS_PER_WAVE = 100_000
-SEND_PAUSE_SECONDS = 0.2
+
+@dataclass(frozen=True)
+class Pace:
+    """How many calls run at once, how many start per second in all, and how many are stored together."""
+
+    concurrency: int = settings.CONCURRENT_CALLS
+    calls_per_second: float = math.inf
+    calls_per_wave: int = 100_000
 
 
 def request_key(request: Column) -> Column:
@@ -30,9 +45,7 @@ def request_key(request: Column) -> Column:
     return F.sha2(request, 256)
 
 
-def enrich(
-    requests: DataFrame, model: Model, path: str, concurrency: int, calls_per_wave: int = CALLS_PER_WAVE
-) -> DataFrame:
+def enrich(requests: DataFrame, model: Model, path: str, pace: Pace) -> DataFrame:
     """Ask `model` once about each distinct, non-null text in the column `request`.
 
     Returns all results stored at `path`: request_key, called_at, and either a reply or an error.
@@ -46,22 +59,25 @@ def enrich(
 
     texts = requests.select(request_key(F.col("request")).alias("request_key"), "request")
     distinct = texts.where(F.col("request").isNotNull()).dropDuplicates(["request_key"])
-    return call_once(distinct, ask, "reply STRING", path, concurrency, 0, calls_per_wave)
-
-
-def deliver(
-    outbox: DataFrame,
-    sender: Sender,
-    path: str,
-    concurrency: int = 1,
-    pause: float = SEND_PAUSE_SECONDS,
-    calls_per_wave: int = CALLS_PER_WAVE,
-) -> DataFrame:
-    """Send each row of an outbox as `sender(request_key, target, body)`, which returns a status and a body.
-
-    The sender can pass the key on so that the site recognizes a repeat. Each of the `concurrency` senders
-    rests for `pause` seconds after a request. Returns all receipts stored at `path`: request_key, called_at,
-    and either response_code and response_body or an error.
+    return call_once(distinct, ask, "reply STRING", path, pace)
+
+
+def new_replies(requests: DataFrame, subject: str, answers: DataFrame, replies: DataFrame) -> DataFrame:
+    """The `answers` of `enrich` as further rows for a table of `replies`: reply_id, subject, replied_at, reply.
+
+    `subject` names the column of `requests` that says what each is about. Failed requests give no row.
+    """
+    asked = requests.select(subject, request_key(F.col("request")).alias("request_key"))
+    answered = lookup(asked, answers.where(F.col("error").isNull()), "request_key", "inner")
+    rows = answered.select(subject, F.col("called_at").alias("replied_at"), "reply")
+    return continue_ids(rows, [subject], replies, "reply_id")
+
+
+def deliver(outbox: DataFrame, sender: Sender, path: str, pace: Pace) -> DataFrame:
+    """Send each row of an outbox. The sender can pass the key on, so that the site recognizes a repeat.
+
+    Returns all receipts stored at `path`: request_key, called_at, and either response_code and response_body
+    or an error.
     """
 
     def send(row: dict) -> dict:
@@ -69,26 +85,41 @@ def deliver(
         return {"response_code": int(code), "response_body": str(body)}
 
     requests = outbox.select("request_key", "target", "body")
-    answer = "response_code INT, response_body STRING"
-    return call_once(requests, send, answer, path, concurrency, pause, calls_per_wave)
-
-
-def call_once(
-    requests: DataFrame,
-    call: Callable[[dict], dict],
-    answer_schema: str,
-    path: str,
-    concurrency: int,
-    pause: float = 0,
-    calls_per_wave: int = CALLS_PER_WAVE,
-) -> DataFrame:
+    return call_once(requests, send, "response_code INT, response_body STRING", path, pace)
+
+
+def fetch(links: DataFrame, fetcher: Fetcher, path: str, pace: Pace) -> DataFrame:
+    """Fetch each distinct `url` once for every time that it was `last_fetched_at`.
+
+    Returns url, fetched_at, response_code, final_url (null unless redirected), html and fetch_error.
+    """
+
+    def get(row: dict) -> dict:
+        code, final_url, html = fetcher(row["url"])
+        return {"response_code": int(code), "final_url": str(final_url), "html": str(html)}
+
+    requests = links.select(request_key(F.concat_ws(" ", "url", "last_fetched_at")).alias("request_key"), "url")
+    results = call_once(requests, get, "response_code INT, final_url STRING, html STRING", path, pace)
+    return requests.join(results, "request_key").select(
+        "url",
+        F.col("called_at").alias("fetched_at"),
+        "response_code",
+        F.nullif("final_url", "url").alias("final_url"),
+        "html",
+        F.col("error").alias("fetch_error"),
+    )
+
+
+def call_once(requests: DataFrame, call: Callable[[dict], dict], answer: str, path: str, pace: Pace) -> DataFrame:
     """Call a function for each row whose unique `request_key` has no result at `path`; return all results.
 
-    At most `concurrency` calls run at once. An exception becomes the row's `error` and stops nothing.
+    `answer` declares the columns that the function returns. An exception becomes the row's `error` and stops
+    nothing.
     """
     spark = requests.sparkSession
-    schema = StructType.fromDDL(f"request_key STRING, called_at TIMESTAMP_NTZ, {answer_schema}, error STRING")
+    schema = StructType.fromDDL(f"request_key STRING, called_at TIMESTAMP_NTZ, {answer}, error STRING")
     arrow_schema = to_arrow_schema(schema)
+    pause = pace.concurrency / pace.calls_per_second
 
     def attempt(row: dict) -> dict:
         result = {"request_key": row["request_key"], "called_at": datetime.now(UTC).replace(tzinfo=None)}
@@ -106,8 +137,8 @@ def call_once(
 
     results = LogTable(spark, path, schema)
     pending = results.without_stored(requests, ["request_key"])
-    for wave in _waves(pending, concurrency, calls_per_wave):
-        results.append(wave.repartition(concurrency, "request_key").mapInArrow(work, schema))
+    for wave in _waves(pending, pace.concurrency, pace.calls_per_wave):
+        results.append(wave.repartition(pace.concurrency, "request_key").mapInArrow(work, schema))
     return results.read()
 
 

@@ -9,6 +9,7 @@ from advertmill import settings
 from advertmill.functions.text import empty_to_null
 from advertmill.functions.verdicts import is_invalid, parse_probability, soft_404_evidence
 from advertmill.operators.keyed import lookup
+from advertmill.operators.ordered import OrderedGroups, sum_after
 
 PUBLISHED = "publish"
 PRIVATE = "private"
@@ -28,6 +29,14 @@ def post_links(posts: DataFrame, *keep: str | Column) -> DataFrame:
     return posts.select(F.col("id").alias("post_id"), "status", footnote.alias("footnote"), *keep)
 
 
+def page_posts(links: DataFrame, per_page: int = settings.POSTS_PER_PAGE) -> DataFrame:
+    """Add the `page_no` and `page_position` of each flattened post within its status, highest id first."""
+    ranked = OrderedGroups.of(links, "status", ["post_id"]).scan(n_newer=sum_after(F.lit(1))).rows
+    n_newer = F.col("n_newer")
+    places = {"page_no": F.floor(n_newer / per_page) + 1, "page_position": (n_newer % per_page + 1).cast("int")}
+    return ranked.withColumns(places).drop("n_newer")
+
+
 def summarize_replies(soft404_replies: DataFrame, threshold: float = settings.SOFT_404_THRESHOLD) -> DataFrame:
     """For each fetch, the probability in the model's last reply, and signs that its replies are unreliable."""
     value = F.col("value")

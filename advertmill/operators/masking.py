@@ -75,7 +75,8 @@ def firm_names(listings: DataFrame) -> DataFrame:
     word. A name of one ordinary word is left out.
     """
     firms = listings.select("company").distinct().select(_spelling(F.col("company")).alias("firm")).dropna()
-    spellings = firms.withColumn("core", _without_form(F.col("firm"))).withColumn("word", F.explode(words(F.col("core"))))
+    cores = firms.withColumn("core", _without_form(F.col("firm")))
+    spellings = cores.withColumn("word", F.explode(words(F.col("core"))))
     short_forms = (
         spellings.where(F.col("word").rlike(rf"\p{{L}}{{{SHORTEST_SHORT_FORM}}}"))
         .groupBy("word")

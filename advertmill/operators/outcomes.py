@@ -49,8 +49,8 @@ def typed_presses(continue_events: DataFrame) -> DataFrame:
 
 def first_beacon_arms(beacons: DataFrame) -> DataFrame:
     """The assignment that each visitor's first valid beacon would make."""
-    first = earliest(beacons, "visitor_id", BEACON_ORDER)
-    return first.select("visitor_id", F.col("proposed_group").alias("treatment_group"), F.col("ts").alias("assigned_at"))
+    first = earliest(beacons, "visitor_id", BEACON_ORDER).select("visitor_id", "proposed_group", "ts")
+    return first.withColumnsRenamed({"proposed_group": "treatment_group", "ts": "assigned_at"})
 
 
 def credit_presses(presses: DataFrame, beacons: DataFrame, wait: int = settings.RESPONSE_SECONDS) -> DataFrame:

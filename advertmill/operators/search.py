@@ -49,7 +49,8 @@ def match_searches(feed: DataFrame, searches: DataFrame, boards: Sequence[str] =
     places = containing(wording.select("_location"), wanted.select("_place"))
 
     listings = current_listings(feed).where(F.col("site").isin(*boards))
-    with_terms = lookup(lookup(listings.withColumns(lowered), occupations, "_title", "inner"), places, "_location", "inner")
+    with_occupations = lookup(listings.withColumns(lowered), occupations, "_title", "inner")
+    with_terms = lookup(with_occupations, places, "_location", "inner")
     matches = with_terms.join(wanted, ["_occupation", "_place"]).where(F.col("date_posted") >= F.col("_since"))
     return matches.select("search_id", listings["*"])
 

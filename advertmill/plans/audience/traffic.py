@@ -30,7 +30,11 @@ def top_adverts_daily(spark: SparkSession, input_dir: str, *, top: int = 10) ->
 def referrer_traffic(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show week by week which sites send readers to the adverts."""
     referrer = F.col("referrer")
-    source = F.when(~is_filled(referrer), "(direct)").when(~referrer.contains("://"), "(other)").otherwise(host_of(referrer))
+    source = (
+        F.when(~is_filled(referrer), "(direct)")
+        .when(referrer.contains("://"), host_of(referrer))
+        .otherwise("(other)")
+    )
     week_start = F.trunc(F.col("ts").cast("date"), "week")
     views = (
         read_table(spark, input_dir, "visits")

@@ -84,7 +84,8 @@ def effects_by_requirements(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(F.max(F.size(qualification_list(F.col("description")))).alias("n_items"))
     )
     posts = post_links(read_table(spark, input_dir, "posts"), "link")
-    by_advert = lookup(posts, by_employer_link, "footnote", "inner").groupBy("link").agg(F.max(n_items).alias("n_items"))
+    traced = lookup(posts, by_employer_link, "footnote", "inner")
+    by_advert = traced.groupBy("link").agg(F.max(n_items).alias("n_items"))
     units = _units(spark, input_dir).withColumn("link", page_of(F.col("job_ad_url")))
 
     band = F.when(n_items >= 6, "6+").when(n_items >= 4, "4-5").when(n_items >= 1, "1-3").otherwise("unknown")

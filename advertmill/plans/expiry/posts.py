@@ -9,24 +9,25 @@ from advertmill import settings
 from advertmill.functions.times import whole_hours
 from advertmill.operators.current import FETCH_ORDER, current_pages
 from advertmill.operators.duplicates import surplus_posts
-from advertmill.operators.expiry import PRIVATE, PUBLISHED, attach_post_pages, attach_replies, post_links, with_status
+from advertmill.operators.expiry import (
+    PRIVATE,
+    PUBLISHED,
+    attach_post_pages,
+    attach_replies,
+    page_posts,
+    post_links,
+    with_status,
+)
 from advertmill.operators.exposures import advert_views
 from advertmill.operators.keyed import lookup
-from advertmill.operators.ordered import OrderedGroups, as_of_join, sum_after
+from advertmill.operators.ordered import as_of_join
 from advertmill.operators.responses import confirmed_closures, succeeded
 from advertmill.sources.tables import read_table
 
 
-def post_pages(spark: SparkSession, input_dir: str, *, per_page: int = 100) -> DataFrame:
+def post_pages(spark: SparkSession, input_dir: str, *, per_page: int = settings.POSTS_PER_PAGE) -> DataFrame:
     """Cut the posts of each status into pages, newest id first, so that a paged sweep reaches all of them."""
-    posts = post_links(read_table(spark, input_dir, "posts")).drop("footnote")
-    ranked = OrderedGroups.of(posts, "status", ["post_id"]).scan(n_newer=sum_after(F.lit(1))).rows
-    return ranked.select(
-        "post_id",
-        "status",
-        (F.floor(F.col("n_newer") / per_page) + 1).alias("page_no"),
-        (F.col("n_newer") % per_page + 1).cast("int").alias("page_position"),
-    )
+    return page_posts(post_links(read_table(spark, input_dir, "posts")).drop("footnote"), per_page)
 
 
 def duplicate_posts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def duplicate_posts(spark: SparkSession, input_dir: str) -> DataFrame:
 def revived_posts(spark: SparkSession, input_dir: str, *, threshold: float = settings.SOFT_404_THRESHOLD) -> DataFrame:
     """Find the private posts whose employer link works again, with the code that it gave when they closed."""
     fetches = read_table(spark, input_dir, "page_snapshots")
-    answering = attach_replies(current_pages(fetches).where(succeeded()), read_table(spark, input_dir, "soft404_replies"))
+    replies = read_table(spark, input_dir, "soft404_replies")
+    answering = attach_replies(current_pages(fetches).where(succeeded()), replies)
     live = answering.where(F.col("prob_soft_404") <= threshold).select("url", F.col("fetched_at").alias("live_at"))
     private = with_status(read_table(spark, input_dir, "posts"), PRIVATE)
     closed = post_links(private, F.col("modified_gmt").alias("private_since"))
@@ -49,14 +51,15 @@ def revived_posts(spark: SparkSession, input_dir: str, *, threshold: float = set
 
 def lapsed_posts(spark: SparkSession, input_dir: str, *, run_time: datetime = settings.RUN_TIME) -> DataFrame:
     """Find the published posts whose search-engine validity has run out, and count their views since."""
-    valid_through = F.date_add(F.col("date_gmt").cast("date"), settings.VALID_DAYS)
     lapsed = (
-        post_links(with_status(read_table(spark, input_dir, "posts"), PUBLISHED), "link", valid_through.alias("valid_through"))
+        post_links(with_status(read_table(spark, input_dir, "posts"), PUBLISHED), "link", "date_gmt")
+        .withColumn("valid_through", F.date_add(F.col("date_gmt").cast("date"), settings.VALID_DAYS))
         .withColumn("days_over", F.date_diff(F.lit(run_time.date()), "valid_through"))
         .where(F.col("days_over") > 0)
     )
+    views = advert_views(read_table(spark, input_dir, "visits"))
     # Counted by day first, even the busiest page brings its post one row per day.
-    daily = advert_views(read_table(spark, input_dir, "visits")).groupBy("link", F.col("ts").cast("date").alias("day")).count()
+    daily = views.groupBy("link", F.col("ts").cast("date").alias("day")).count()
     late_views = F.when(F.col("day") > F.col("valid_through"), F.col("count")).otherwise(0)
     return (
         lookup(lapsed, daily, "link")

@@ -11,7 +11,7 @@ from advertmill.functions.text import fill_template
 from advertmill.functions.times import moment
 from advertmill.functions.verdicts import soft_404_evidence
 from advertmill.operators import learning
-from advertmill.operators.calls import Model, enrich, request_key
+from advertmill.operators.calls import Model, Pace, enrich, new_replies, request_key
 from advertmill.operators.current import current_pages
 from advertmill.operators.expiry import PUBLISHED, attach_replies, post_links, summarize_replies, with_status
 from advertmill.operators.features import page_tokens
@@ -46,8 +46,28 @@ def soft404_requests(
     return requests
 
 
+def ask_soft404_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    model: Model,
+    concurrency: int = settings.CONCURRENT_CALLS,
+    template: str = settings.SOFT_404_TEMPLATE,
+) -> DataFrame:
+    """Put the open soft-404 questions to a model, and return its answers as new rows for `soft404_replies`."""
+    requests = soft404_requests(spark, input_dir, output_dir, template=template).where(F.col("state") == "send")
+    answers = enrich(requests, model, f"{output_dir}/soft404_answers", Pace(concurrency))
+    return new_replies(requests, "fetch_id", answers, read_table(spark, input_dir, "soft404_replies"))
+
+
 def batch_enrichment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model: Model | None = None, concurrency: int = 8
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: Model | None = None,
+    concurrency: int = settings.CONCURRENT_CALLS,
 ) -> DataFrame:
     """Ask a model about each distinct page once, and return its reply or its error.
 
@@ -56,7 +76,7 @@ def batch_enrichment(
     """
     pages = _fetched_pages(spark, input_dir).select(F.col("html").alias("request"))
     path = f"{output_dir or scratch_folder(spark)}/{'page_answers' if model else 'dry_run_answers'}"
-    answers = enrich(pages, model or _rule_of_thumb(), path, concurrency)
+    answers = enrich(pages, model or _rule_of_thumb(), path, Pace(concurrency))
     uses = pages.groupBy(request_key(F.col("request")).alias("request_key")).agg(F.count("*").alias("n_fetches"))
     return uses.join(answers, "request_key").select("request_key", "n_fetches", "reply", "error")
 
@@ -94,7 +114,11 @@ def soft404_rule_agreement(
 
 
 def soft404_classifier(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, train_before: datetime = settings.TRAIN_BEFORE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_before: datetime = settings.TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn from the model's past answers to recognize a soft 404 by its words, and score new pages alone.
 

@@ -36,7 +36,7 @@ def listing_feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
         *(F.count_if(name).alias(name) for name in faults),
     )
     new = earliest(rows, "id", ["scraped_at"]).groupBy(*day).agg(F.count("*").alias("n_new"))
-    return daily.join(new, day, "left").select(*day, "n_rows", "n_repeats", F.zeroifnull("n_new").alias("n_new"), *faults)
+    return daily.join(new, day, "left").fillna({"n_new": 0}).select(*day, "n_rows", "n_repeats", "n_new", *faults)
 
 
 def listing_change_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

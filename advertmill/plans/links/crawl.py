@@ -10,11 +10,12 @@ from advertmill.functions.html import visible_text
 from advertmill.functions.text import is_filled
 from advertmill.functions.times import moment
 from advertmill.functions.urls import host_of, is_web_link
+from advertmill.operators.calls import Fetcher, Pace, fetch
 from advertmill.operators.current import current_listings, current_pages
 from advertmill.operators.expiry import PUBLISHED, with_status
 from advertmill.operators.graphs import follow_chains
 from advertmill.operators.keyed import lookup
-from advertmill.operators.ordered import OrderedGroups, sum_before
+from advertmill.operators.ordered import OrderedGroups, continue_ids, sum_before
 from advertmill.operators.responses import succeeded
 from advertmill.sources.stores import SnapshotTable
 from advertmill.sources.tables import read_table
@@ -50,6 +51,26 @@ def fetch_schedule(
     return SnapshotTable(spark, f"{output_dir or scratch_folder(spark)}/fetch_schedule").publish(schedule)
 
 
+def fetch_due_links(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    fetcher: Fetcher,
+    concurrency: int = settings.CONCURRENT_CALLS,
+    requests_per_second: float = settings.REQUESTS_PER_SECOND,
+    run_time: datetime = settings.RUN_TIME,
+) -> DataFrame:
+    """Fetch the links that are due, and return the results as new rows for `page_snapshots`.
+
+    `fetcher(url)` returns the status, the address where any redirects ended, and the body. A link for which it
+    raises an exception gets a row with `fetch_error`, and stops nothing.
+    """
+    due = fetch_schedule(spark, input_dir, output_dir, run_time=run_time)
+    fetched = fetch(due, fetcher, f"{output_dir}/fetch_results", Pace(concurrency, requests_per_second))
+    return continue_ids(fetched, ["url"], read_table(spark, input_dir, "page_snapshots"), "fetch_id")
+
+
 def host_health(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show for each host how often it answers, blocks the crawler, fails or reports a job as gone."""
     code = F.col("response_code")

@@ -52,7 +52,11 @@ def link_survival(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def link_failure_risk(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, train_before: datetime = settings.TRAIN_BEFORE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_before: datetime = settings.TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn which working links are likely to fail their next check, so that the sweep visits those first.
 

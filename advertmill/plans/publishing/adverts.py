@@ -130,12 +130,11 @@ def treatment_insertion(spark: SparkSession, input_dir: str) -> DataFrame:
 def qualification_items(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the single requirements under each qualifications heading, with the years that they ask for."""
     items = F.posexplode(formatting.qualification_list(F.col("description")))
+    years = formatting.years_asked(F.col("item"))
     return (
         _listings(spark, input_dir)
         .select("id", items.alias("place", "item"))
-        .select(
-            "id", (F.col("place") + 1).alias("item_no"), "item", formatting.years_asked(F.col("item")).alias("min_years")
-        )
+        .select("id", (F.col("place") + 1).alias("item_no"), "item", years.alias("min_years"))
     )
 
 

@@ -3,7 +3,8 @@
 WITH texts AS (
     SELECT id, unnest(['description', 'company', 'allowed', 'reply']) AS origin,
            unnest([description, company,
-                   concat_ws(' ', title, location, 'the hiring company', (SELECT string_agg(message, ' ') FROM treatments)),
+                   concat_ws(' ', title, location, 'the hiring company',
+                             (SELECT string_agg(message, ' ') FROM treatments)),
                    job_html.regexp_replace('<[^>]*>', ' ', 'g').regexp_replace('&#?[A-Za-z0-9]+;', ' ', 'g')]) AS text
     FROM current_listings JOIN current_job_html USING (id)
     WHERE description IS NOT NULL AND job_html IS NOT NULL

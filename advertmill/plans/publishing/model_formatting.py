@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions.text import fill_template, is_filled
 from advertmill.operators.adverts import arm_messages
+from advertmill.operators.calls import Model, Pace, enrich, new_replies
 from advertmill.operators.current import current_job_html, current_listings
 from advertmill.operators.reply_checks import audit_replies, word_drift
 from advertmill.plans.publishing.screening import qualified_listings
@@ -53,6 +54,23 @@ def format_requests(
     return requests
 
 
+def ask_formatting_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    model: Model,
+    concurrency: int = settings.CONCURRENT_CALLS,
+    template: str = settings.FORMAT_TEMPLATE,
+    token_limit: int = settings.TOKEN_LIMIT,
+) -> DataFrame:
+    """Have a model format the pending listings, and return its answers as new rows for `format_replies`."""
+    requests = format_requests(spark, input_dir, output_dir, template=template, token_limit=token_limit)
+    due = requests.where(F.col("pending") & ~F.col("over_limit")).withColumnRenamed("id", "listing_id")
+    answers = enrich(due, model, f"{output_dir}/format_answers", Pace(concurrency))
+    return new_replies(due, "listing_id", answers, read_table(spark, input_dir, "format_replies"))
+
+
 def format_reply_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every reply of the formatting model against the formatting rules.
 

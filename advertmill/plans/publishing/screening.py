@@ -14,6 +14,7 @@ from advertmill.functions.verdicts import page_ok
 from advertmill.operators import learning
 from advertmill.operators.current import current_listings, current_pages
 from advertmill.operators.features import listing_tokens
+from advertmill.operators.keyed import lookup
 from advertmill.operators.screening import (
     attach_job_pages,
     count_qualified,
@@ -55,19 +56,17 @@ def board_yield(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show for each board how many listings qualify, and how many qualified links no other board offers."""
     listings, pages = _listings_and_pages(spark, input_dir)
     offers = listings.groupBy("job_url_direct", "site").count()
-    # A link has one offer per board, so its list is as short as the list of boards.
-    links = offers.groupBy("job_url_direct").agg(F.collect_list(F.struct("site", "count")).alias("offers"))
-    is_qualified = F.col("qualifications") == 1
+    links = offers.groupBy("job_url_direct").agg(F.count("*").alias("n_sites"))
+    is_qualified = F.col("n_sites").isNotNull()
     return (
-        screen(links, pages)
-        .select("*", F.inline("offers"))
+        lookup(offers, qualified(links, pages), "job_url_direct")
         .groupBy("site")
         .agg(
             F.sum("count").alias("n_listings"),
-            F.sum(F.nvl2("job_url_direct", "count", F.lit(0))).alias("n_linked"),
-            F.sum(F.col("count") * F.col("qualifications")).alias("n_qualified"),
+            F.sum(F.when(F.col("job_url_direct").isNotNull(), F.col("count")).otherwise(0)).alias("n_linked"),
+            F.sum(F.when(is_qualified, F.col("count")).otherwise(0)).alias("n_qualified"),
             F.count_if(is_qualified).alias("n_links"),
-            F.count_if(is_qualified & (F.size("offers") == 1)).alias("n_sole_links"),
+            F.count_if(F.col("n_sites") == 1).alias("n_sole_links"),
         )
     )
 
@@ -114,14 +113,19 @@ def screening_misses(spark: SparkSession, input_dir: str, *, keywords: Sequence[
 
 
 def qualification_predictor(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, train_before: datetime = settings.TRAIN_BEFORE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_before: datetime = settings.TRAIN_BEFORE,
 ) -> DataFrame:
     """Predict from a listing alone whether its page will qualify, so that promising links are fetched first.
 
     Learns from listings last scraped before `train_before`, saves the model and scores the later ones.
     """
     listings, pages = _listings_and_pages(spark, input_dir)
-    described = with_direct_link(listings).select("id", "scraped_at", "job_url_direct", listing_tokens().alias("tokens"))
+    tokens = listing_tokens().alias("tokens")
+    described = with_direct_link(listings).select("id", "scraped_at", "job_url_direct", tokens)
     labels = flag_keywords(pages).select("url", F.col("qualifications").cast("int").alias("label"))
     examples = checkpoint(attach_job_pages(described, labels))
     is_past = F.col("scraped_at") < moment(train_before)

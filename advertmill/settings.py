@@ -23,6 +23,7 @@ KEYWORDS = (
 PUBLISHER = "Example Jobs"
 PREAMBLE = "Read the advert, then press Continue."
 POSTS_URL = "https://adverts.example/api/posts"
+POSTS_PER_PAGE = 100
 VALID_DAYS = 60
 
 # Wording of pages that load although the job is gone, each with the score that it earns a page.
@@ -40,6 +41,10 @@ SOFT_404_TEMPLATE = "Is this page a soft 404? Answer from 0 to 1.\n{html}"
 CHARACTERS_PER_TOKEN = 4
 TOKEN_LIMIT = 8000
 
+# Calls to outside services: how many run at once, and how many a web site is sent per second.
+CONCURRENT_CALLS = 8
+REQUESTS_PER_SECOND = 5.0
+
 # The learned models train on what happened before this moment, and score the rest.
 TRAIN_BEFORE = datetime(2026, 1, 20)
 

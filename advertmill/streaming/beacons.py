@@ -8,7 +8,6 @@ from advertmill.functions.times import hour_start, moment, seconds
 from advertmill.operators.keyed import lookup
 from advertmill.operators.outcomes import count_presses, reject_reason, typed_presses, valid_beacons
 from advertmill.sources.stores import KeyedTable, LogTable
-from advertmill.sources.workspace import checkpoint
 from advertmill.streaming.runner import run_batches
 
 _MATCHES = "beacon_id BIGINT, visitor_id BIGINT, ts TIMESTAMP_NTZ, n_presses BIGINT, first_press_at TIMESTAMP_NTZ"

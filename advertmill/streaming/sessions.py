@@ -30,14 +30,17 @@ def track_sessions(
     log = LogTable(spark, f"{folder}/views")
     sessions = KeyedTable(spark, f"{folder}/sessions", ["visitor_id", "session_start"], _SESSIONS)
     first, last = F.col("first"), F.col("last")
+    within_reach = (F.col("session_end") >= first - seconds(gap)) & (F.col("session_start") <= last + seconds(gap))
+
+    def extent(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return rows.groupBy("visitor_id").agg(F.min(start).alias("first"), F.max(end).alias("last"))
 
     def handle(batch: DataFrame, number: int) -> None:
         arrived = log.append(batch, number)
-        spans = arrived.groupBy("visitor_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        spans = extent(arrived, "ts", "ts")
         stored = lookup(sessions.read(matching=spans.select("visitor_id")), spans, "visitor_id", "inner")
-        within_reach = (F.col("session_end") >= first - seconds(gap)) & (F.col("session_start") <= last + seconds(gap))
         withdrawn = checkpoint(stored.where(within_reach).select("visitor_id", "session_start", "session_end"))
-        stretches = spans.union(withdrawn).groupBy("visitor_id").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+        stretches = extent(withdrawn.union(spans), "session_start", "session_end")
         views = lookup(log.read(), stretches, "visitor_id", "inner").where(F.col("ts").between(first, last))
         sessions.upsert(sessionize(views.select(*arrived.columns).distinct(), gap), number, removed=withdrawn)
 

@@ -14,6 +14,8 @@ from advertmill.functions.formatting import (
 from tests import brute_force
 from tests.helpers import assert_maps, evaluate
 
+NAMES = st.sampled_from(["a", "A.", "É a", "."])
+
 
 def texts_of(*pieces: str):
     return st.lists(st.sampled_from(pieces), max_size=14).map("".join)
@@ -37,7 +39,7 @@ def test_the_company_is_replaced_as_a_whole_phrase(spark):
     assert_maps(spark, anonymize_company, cases)
 
 
-@given(st.lists(st.tuples(texts_of(*"aAé.. \n?", "a."), st.sampled_from(["a", "A.", "É a", "."])), min_size=80, max_size=80))
+@given(st.lists(st.tuples(texts_of(*"aAé.. \n?", "a."), NAMES), min_size=80, max_size=80))
 def test_anonymizing_matches_a_plain_version(spark, cases):
     assert evaluate(spark, anonymize_company, cases) == [brute_force.anonymize(*case) for case in cases]
 
@@ -45,7 +47,8 @@ def test_anonymizing_matches_a_plain_version(spark, cases):
 def test_lines_become_headings_lists_and_paragraphs(spark):
     cases = {
         "# A\r\n##  B\n#### C\n** D **": "<h2>A</h2><h2>B</h2><h3>C</h3><h3>D</h3>",
-        "* a\n  - b\n• c\n\n* d\n---\n* e": "<ul><li>a</li><li>b</li><li>c</li></ul><ul><li>d</li></ul><ul><li>e</li></ul>",
+        "* a\n  - b\n• c": "<ul><li>a</li><li>b</li><li>c</li></ul>",
+        "* a\n\n* b\n---\n* c": "<ul><li>a</li></ul><ul><li>b</li></ul><ul><li>c</li></ul>",
         "#x\n**a*b**\n--\n<b> & c": "<p>#x</p><p>**a*b**</p><p>--</p><p>&lt;b&gt; &amp; c</p>",
         None: "",
     }

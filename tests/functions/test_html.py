@@ -56,7 +56,8 @@ def test_entities_are_decoded_once_and_after_the_markup_is_gone(spark):
         "&#39;&#x27;&#X27;&#0039;&apos;": "'''''",
         "&#128077;&#xFEFF;&nbsp;&eacute;&#150;": "👍\N{ZERO WIDTH NO-BREAK SPACE}\xa0é–",
         "&#0;&#xD800;&#99999999;": "\N{REPLACEMENT CHARACTER}" * 3,
-        "R&D &unknown; &amp &; &#; &#99999999999999999999999; &": "R&D &unknown; &amp &; &#; &#99999999999999999999999; &",
+        "R&D &unknown; &amp &; &#; &": "R&D &unknown; &amp &; &#; &",
+        "&#99999999999999999999999;": "&#99999999999999999999999;",
         "&am<b>p;": "&am p;",
     }
     assert_maps(spark, visible_text, cases)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from advertmill.operators.calls import deliver, enrich
+from advertmill.operators.calls import Pace, deliver, enrich
 from advertmill.sources.tables import literal_table
 from tests.helpers import Stopped, rows_of, stopping_at_write
 
@@ -26,9 +26,10 @@ def requests(spark, *texts):
 
 def test_each_distinct_request_is_paid_for_once_and_errors_are_rows(spark, tmp_path, output_dir):
     journal = tmp_path / "calls"
-    enrich(requests(spark, "a", "a", "bad", "mute", None), recording_model(journal), output_dir, concurrency=2)
-    results = enrich(requests(spark, "a", "bad", "b"), recording_model(journal), output_dir, concurrency=2)
-    assert rows_of(results.select("reply", "error")) == [(None, "no reply"), (None, "refused"), ("A", None), ("B", None)]
+    enrich(requests(spark, "a", "a", "bad", "mute", None), recording_model(journal), output_dir, Pace(2))
+    results = enrich(requests(spark, "a", "bad", "b"), recording_model(journal), output_dir, Pace(2))
+    failures, replies = [(None, "no reply"), (None, "refused")], [("A", None), ("B", None)]
+    assert rows_of(results.select("reply", "error")) == failures + replies
     assert sorted(journal.read_text().split()) == ["a", "b", "bad", "mute"]
 
 
@@ -36,9 +37,9 @@ def test_a_stopped_run_resumes_after_its_last_stored_wave(spark, tmp_path, outpu
     journal = tmp_path / "calls"
     arguments = (requests(spark, *"abcdef"), recording_model(journal), output_dir)
     with stopping_at_write(2), pytest.raises(Stopped):
-        enrich(*arguments, concurrency=1, calls_per_wave=2)
+        enrich(*arguments, Pace(concurrency=1, calls_per_wave=2))
     assert len(journal.read_text().split()) <= 2
-    assert enrich(*arguments, concurrency=3).count() == 6
+    assert enrich(*arguments, Pace(concurrency=3)).count() == 6
     assert sorted(journal.read_text().split()) == list("abcdef")
 
 
@@ -48,7 +49,7 @@ def test_no_more_calls_run_at_once_than_allowed(spark, output_dir):
         time.sleep(0.05)
         return f"{start} {time.time()}"
 
-    replies = enrich(requests(spark, *map(str, range(24))).repartition(8), model, output_dir, concurrency=2).collect()
+    replies = enrich(requests(spark, *map(str, range(24))).repartition(8), model, output_dir, Pace(2)).collect()
     spans = [tuple(map(float, row.reply.split())) for row in replies]
     assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 2
 
@@ -61,7 +62,7 @@ def test_delivery_is_paced_and_keeps_a_receipt_for_every_request(spark, output_d
 
     rows = [("1", "up", "x"), ("2", "down", "y"), ("3", "up", "z")]
     outbox = literal_table(spark, rows, "request_key STRING, target STRING, body STRING").coalesce(1)
-    receipts = deliver(outbox, sender, output_dir, pause=0.1)
+    receipts = deliver(outbox, sender, output_dir, Pace(concurrency=1, calls_per_second=10))
     assert rows_of(receipts.drop("called_at")) == [
         ("1", 200, "1 x", None),
         ("2", None, None, "TimeoutError"),

@@ -9,9 +9,21 @@ LISTINGS = "id INT, company STRING, title STRING, location STRING, description S
 
 def test_every_way_of_naming_a_firm_is_hidden_and_ordinary_words_stay(spark):
     cases = [
-        ("Quorvane Group", "Quorvane is growing, and QUORVANE GROUP hires.", "The hiring company is growing, and the hiring company hires."),
-        ("Telbrick Works, Inc.", "Join Telbrick Works! We supply Quorvane.", "Join the hiring company! We supply the hiring company."),
-        (None, "We are Quorvaners, unlike Telbrick Works, Inc. staff.", "We are the hiring company, unlike the hiring company staff."),
+        (
+            "Quorvane Group",
+            "Quorvane is growing, and QUORVANE GROUP hires.",
+            "The hiring company is growing, and the hiring company hires.",
+        ),
+        (
+            "Telbrick Works, Inc.",
+            "Join Telbrick Works! We supply Quorvane.",
+            "Join the hiring company! We supply the hiring company.",
+        ),
+        (
+            None,
+            "We are Quorvaners, unlike Telbrick Works, Inc. staff.",
+            "We are the hiring company, unlike the hiring company staff.",
+        ),
         ("", "Join Unheard Widgets LLC today", "Join the hiring company today"),
         ("Baker & Sons", "Baker & Sons needs a Baker.", "The hiring company needs a Baker."),
         ("Fresh Start", "Fresh bread, a fresh start", "Fresh bread, a fresh start"),

@@ -35,7 +35,10 @@ def test_two_way_effects_equal_least_squares_with_every_indicator(spark):
 def test_a_logistic_fit_of_one_term_gives_the_log_odds(spark):
     units = [("", None, 0, number < 1) for number in range(500)] + [("", None, 1, number < 9) for number in range(10)]
     found = logistic_fit(literal_table(spark, units, UNITS), {"treated": F.col("treatment_group") == 1})
-    assert found.collect() == [("intercept", 510, pytest.approx(np.log(1 / 499))), ("treated", 10, pytest.approx(np.log(9 * 499)))]
+    assert found.collect() == [
+        ("intercept", 510, pytest.approx(np.log(1 / 499))),
+        ("treated", 10, pytest.approx(np.log(9 * 499))),
+    ]
 
 
 def test_a_logistic_fit_stays_finite_without_a_maximum(spark):

@@ -22,7 +22,8 @@ def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
     path = random.Random(2).sample(range(60), 60)
     edges = [*pairwise(path), *((199, leaf) for leaf in range(100, 130)), (100, 199), (300, 300)]
     components = connected_components(literal_table(spark, edges, "a INT, b INT"))
-    assert rows_of(components) == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in (*range(101, 130), 199)]
+    star = [(node, 100) for node in (*range(101, 130), 199)]
+    assert rows_of(components) == [(node, 0) for node in range(1, 60)] + star
 
 
 def test_a_general_careers_page_joins_no_listings(spark):
@@ -43,5 +44,6 @@ def test_a_general_careers_page_joins_no_listings(spark):
 def test_containment_matches_trying_every_pair(spark, texts, short_terms):
     texts = [*texts, "ab" * 30]
     terms = short_terms + [text[1:] for text in texts]
-    pairs = containing(literal_table(spark, zip([*texts, None]), "text STRING"), literal_table(spark, zip(terms), "term STRING"))
+    with_null = literal_table(spark, zip([*texts, None]), "text STRING")
+    pairs = containing(with_null, literal_table(spark, zip(terms), "term STRING"))
     assert rows_of(pairs) == sorted({(text, term) for text in texts for term in terms if term in text})

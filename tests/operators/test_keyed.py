@@ -20,7 +20,8 @@ def cluster_like(spark):
 
 
 def test_a_null_in_the_chosen_row_is_not_filled_from_another(spark):
-    rows = literal_table(spark, [("a", 1, 9, "old"), ("a", 2, 1, "tie"), ("a", 2, 2, None)], "k STRING, t INT, n INT, `v.x` STRING")
+    versions = [("a", 1, 9, "old"), ("a", 2, 1, "tie"), ("a", 2, 2, None)]
+    rows = literal_table(spark, versions, "k STRING, t INT, n INT, `v.x` STRING")
     assert rows_of(latest(rows, "k", ["t", "n"], seen=F.count("*"))) == [("a", 2, 2, None, 3)]
     assert rows_of(earliest(rows, "k", ["t"])) == [("a", 1, 9, "old")]
 
@@ -35,7 +36,8 @@ def test_lookup_keeps_null_keys_and_joins_across_integer_widths(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_splits_a_hot_key_even_between_two_aggregates_on_it(cluster_like, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = cluster_like.range(30_000, numPartitions=6).select(key.alias("k"), F.md5(F.col("id").cast("string")).alias("v"))
+    value = F.md5(F.col("id").cast("string"))
+    rows = cluster_like.range(30_000, numPartitions=6).select(key.alias("k"), value.alias("v"))
     regrouped = lookup(rows, rows.groupBy("k").count(), "k", how).groupBy("k").agg(F.max(F.struct("*")))
     assert len(regrouped.collect()) == 20_001
     assert "skew=true" in physical_plan(regrouped)

@@ -31,7 +31,11 @@ def test_a_stop_in_mid_merge_leaves_the_last_state_and_a_restart_finishes(spark,
 
 
 def test_a_late_success_moves_only_the_time_of_the_last_success(spark, output_dir):
-    batches = [[("u", 2, at(days=3), None)], [("u", 9, at(days=2), 200), ("u", 1, at(days=3), 404)], [("u", 3, at(), 200)]]
+    batches = [
+        [("u", 2, at(days=3), None)],
+        [("u", 9, at(days=2), 200), ("u", 1, at(days=3), 404)],
+        [("u", 3, at(), 200)],
+    ]
     for batch in batches:
         stored = merge_fetches(literal_table(spark, batch, FETCHES), output_dir)
     assert rows_of(stored) == [("u", 2, at(days=3), None, at(days=2))]

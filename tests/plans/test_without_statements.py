@@ -76,12 +76,9 @@ def test_advert_adjusted_effects(spark, folder):
 
 def test_continue_logit_is_where_the_likelihood_is_flat(spark, folder):
     units = stated(folder, "experiment_units")
-    design = np.array(
-        [
-            [1, *(row["treatment_group"] == arm for arm in (1, 2, 3, 4)), bool(row["post_url"]), row["ts"].weekday() > 4]
-            for row in units
-        ]
-    )
+    arms = np.array([row["treatment_group"] for row in units])[:, None] == np.arange(1, 5)
+    others = [[bool(row["post_url"]), row["ts"].weekday() > 4] for row in units]
+    design = np.column_stack([np.ones(len(units)), arms, others])
     terms, n_units, coefficients = zip(*JOBS["continue_logit"](spark, folder).collect(), strict=True)
     residuals = np.array([row["continued"] for row in units]) - 1 / (1 + np.exp(-design @ coefficients))
     assert terms == ("intercept", "arm_1", "arm_2", "arm_3", "arm_4", "referred", "weekend")
@@ -140,7 +137,9 @@ def test_reach_is_exact_for_few_visitors_and_close_for_many(spark, request, tabl
     assert rows_of(JOBS["approx_advert_reach"](spark, folder)) == expected
 
     spans = ", ".join(f"count(DISTINCT visitor_id) FILTER (day - ts::DATE < {days})" for days in (1, 7, 28))
-    by_day = f"SELECT day, {spans} FROM visits JOIN (SELECT DISTINCT ts::DATE AS day FROM visits) ON ts::DATE <= day GROUP BY day"
+    by_day = f"""
+        SELECT day, {spans}
+        FROM visits JOIN (SELECT DISTINCT ts::DATE AS day FROM visits) ON ts::DATE <= day GROUP BY day"""
     found, exact = rows_of(JOBS["approx_rolling_reach"](spark, folder)), rows_of(run_sql(folder, by_day))
     assert [(row[0], row[1:]) for row in found] == [(row[0], pytest.approx(row[1:], rel=tolerance)) for row in exact]
 
@@ -161,7 +160,7 @@ def test_the_saved_classifier_has_learned_from_the_past_alone(spark, tmp_path, o
     cases += [(present, "gone", "85"), (present, "", None), (present, None, "1")]
     folder = write_tables(
         tmp_path / "input",
-        page_snapshots=[{"fetch_id": n, "url": str(n), "fetched_at": time, "html": html} for n, (time, html, _) in enumerate(cases)],
+        page_snapshots=[{"fetch_id": n, "fetched_at": time, "html": html} for n, (time, html, _) in enumerate(cases)],
         soft404_replies=[{"reply_id": n, "fetch_id": n, "reply": reply} for n, (*_, reply) in enumerate(cases)],
     )
     scored = rows_of(JOBS["soft404_classifier"](spark, folder, output_dir))

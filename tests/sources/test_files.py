@@ -43,7 +43,8 @@ def test_board_exports_are_combined_and_unreadable_records_set_aside(spark, tmp_
         "bad-pay,one,2026-02-14T00:00:00,lots\ncut-off,one\n"
     )
     (tmp_path / "two.json").write_text(
-        '{"id": "b", "site": "two", "scraped_at": "2026-02-14T00:00:00", "title": ""}\n{"id": "cut\n{"title": "no id"}\n'
+        '{"id": "b", "site": "two", "scraped_at": "2026-02-14T00:00:00", "title": ""}\n'
+        '{"id": "cut\n{"title": "no id"}\n'
     )
     land(tmp_path, "listings", [{"id": "c", "site": "three", "scraped_at": at()}] * 2)
     (tmp_path / "listings.parquet" / "torn file.parquet").write_text("this is no Parquet file")

@@ -130,7 +130,10 @@ def test_a_late_fetch_takes_its_place_in_a_links_history(spark, tmp_path):
     assert rows_of(stream.run().select("url", "confirmed_dead")) == [("a", True), ("b", False)]
     stream.forget_last_commit()
     stream.land(page_snapshots=[fetch(2, "a", 2, 200), failures[2], fetch(9, "b", 5, 500), fetch(12, "b", 9, None)])
-    assert rows_of(stream.run()) == [("a", 404, at(hours=4), 2, at(hours=3), False), ("b", 200, at(hours=5), 0, None, False)]
+    assert rows_of(stream.run()) == [
+        ("a", 404, at(hours=4), 2, at(hours=3), False),
+        ("b", 200, at(hours=5), 0, None, False),
+    ]
 
 
 def test_a_listing_is_queued_when_it_first_qualifies(spark, tmp_path):
@@ -150,7 +153,8 @@ def test_a_listing_is_queued_when_it_first_qualifies(spark, tmp_path):
 
 def test_late_views_extend_and_merge_sessions(spark, tmp_path):
     stream = Harness(spark, tmp_path, "track_sessions")
-    stream.land(visits=[visit(1, 1, 0, "a"), visit(2, 1, 60, "a?x"), visit(3, 1, 85), visit(4, 1, 116, "a"), visit(5, 2, 10)])
+    one_visitor = [visit(1, 1, 0, "a"), visit(2, 1, 60, "a?x"), visit(3, 1, 85), visit(4, 1, 116, "a")]
+    stream.land(visits=[*one_visitor, visit(5, 2, 10)])
     stream.stop_at_write(2)
     assert stream.run().count() == 4
     stream.forget_last_commit()

@@ -15,12 +15,14 @@ def test_every_job_explains_itself(arguments, capsys):
 
 
 def test_options_take_the_types_of_the_jobs_parameters():
-    folders = ["--input-dir", "in", "--output-dir", "out"]
-    sweep = build_parser().parse_args(["expiry_sweep_by_rules", *folders, "--phrases", '{"gone": 1}', "--threshold", ".2"])
+    def parse(job, *options):
+        return build_parser().parse_args([job, "--input-dir", "in", "--output-dir", "out", *options])
+
+    sweep = parse("expiry_sweep_by_rules", "--phrases", '{"gone": 1}', "--threshold", ".2")
     assert (sweep.phrases, sweep.threshold, sweep.status) == ({"gone": 1}, 0.2, "publish")
-    ingest = build_parser().parse_args(["ingest_and_publish", *folders, "--keywords", "a b", "c", "--run-time", "2026-03-04"])
+    ingest = parse("ingest_and_publish", "--keywords", "a b", "c", "--run-time", "2026-03-04")
     assert (ingest.keywords, ingest.run_time) == (["a b", "c"], datetime(2026, 3, 4))
-    assert build_parser().parse_args(["batch_enrichment", *folders, "--model", "builtins:len"]).model is len
+    assert parse("ask_soft404_model", "--model", "builtins:len").model is len
 
 
 def test_a_report_is_saved(spark, awkward_dir, output_dir):
