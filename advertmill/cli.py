@@ -20,8 +20,8 @@ _FUNCTION_OPTIONS = ("fetcher", "model", "sender")
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, result_dir = options.pop("job"), options.pop("result_dir")
-    spark = spark or build_session()
+    job, result_dir, conf = (options.pop(name) for name in ("job", "result_dir", "conf"))
+    spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in conf))
     result = _run_stream(spark, job, **options) if job in STREAMED_TABLES else job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -40,6 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--input-dir", required=True, help="the folder that holds <table>.parquet")
         command.add_argument("--result-dir", help="a new folder for the returned rows, as Parquet")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         if job in STREAMED_TABLES:
             command.add_argument("--files-per-batch", type=int)
         for parameter in inspect.signature(job).parameters.values():
@@ -61,6 +62,7 @@ def _option(parameter: inspect.Parameter) -> dict:
         datetime: {"type": datetime.fromisoformat},
         tuple: {"nargs": "+"},
         dict: {"type": json.loads, "metavar": "JSON"},
+        bool: {"action": "store_true"},
         int: {"type": int},
         float: {"type": float},
     }

@@ -1,11 +1,12 @@
 """Calling an outside service, such as a language model or the site's API, once per request.
 
-Answers and errors are stored before anything uses them, and a request with a stored result is never made
-again. Results are stored in waves, so a stop repeats at most the wave that was under way. Spark may also
-repeat the task of a lost executor: every request is made at least once, and rarely twice.
+Answers and errors are stored before anything uses them, and a request with a stored result is not made again
+unless the caller asks for a retry. Results are stored in waves, so a stop repeats at most the wave that was under
+way. Spark may also repeat the task of a lost executor: every request is made at least once, and rarely twice.
 """
 
 import math
+import posixpath
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from advertmill import settings
 from advertmill.operators.keyed import lookup
 from advertmill.operators.ordered import continue_ids
+from advertmill.operators.responses import is_passing_error
 from advertmill.sources.stores import LogTable
 from advertmill.sources.workspace import scratch_folder
 
@@ -37,7 +39,12 @@ class Pace:
 
     concurrency: int = settings.CONCURRENT_CALLS
     calls_per_second: float = math.inf
-    calls_per_wave: int = 100_000
+    most_calls_per_wave: int = 100_000
+
+    @property
+    def calls_per_wave(self) -> int:
+        """At a limited rate a wave lasts about a minute, so that a stop repeats little."""
+        return math.ceil(min(self.most_calls_per_wave, 60 * self.calls_per_second))
 
 
 def request_key(request: Column) -> Column:
@@ -73,11 +80,11 @@ def new_replies(requests: DataFrame, subject: str, answers: DataFrame, replies:
     return continue_ids(rows, [subject], replies, "reply_id")
 
 
-def deliver(outbox: DataFrame, sender: Sender, path: str, pace: Pace) -> DataFrame:
+def deliver(outbox: DataFrame, sender: Sender, path: str, pace: Pace, retry: bool = False) -> DataFrame:
     """Send each row of an outbox. The sender can pass the key on, so that the site recognizes a repeat.
 
-    Returns all receipts stored at `path`: request_key, called_at, and either response_code and response_body
-    or an error.
+    With `retry`, requests that have met only passing errors so far are sent again. Returns all receipts stored
+    at `path`, one per attempt: request_key, called_at, and either response_code and response_body or an error.
     """
 
     def send(row: dict) -> dict:
@@ -85,7 +92,8 @@ def deliver(outbox: DataFrame, sender: Sender, path: str, pace: Pace) -> DataFra
         return {"response_code": int(code), "response_body": str(body)}
 
     requests = outbox.select("request_key", "target", "body")
-    return call_once(requests, send, "response_code INT, response_body STRING", path, pace)
+    settled = ~is_passing_error(F.col("response_code")) if retry else None
+    return call_once(requests, send, "response_code INT, response_body STRING", path, pace, settled)
 
 
 def fetch(links: DataFrame, fetcher: Fetcher, path: str, pace: Pace) -> DataFrame:
@@ -110,11 +118,13 @@ def fetch(links: DataFrame, fetcher: Fetcher, path: str, pace: Pace) -> DataFram
     )
 
 
-def call_once(requests: DataFrame, call: Callable[[dict], dict], answer: str, path: str, pace: Pace) -> DataFrame:
+def call_once(
+    requests: DataFrame, call: Callable[[dict], dict], answer: str, path: str, pace: Pace, settled: Column | None = None
+) -> DataFrame:
     """Call a function for each row whose unique `request_key` has no result at `path`; return all results.
 
     `answer` declares the columns that the function returns. An exception becomes the row's `error` and stops
-    nothing.
+    nothing. Given the condition `settled`, only results that meet it keep a request from being made again.
     """
     spark = requests.sparkSession
     schema = StructType.fromDDL(f"request_key STRING, called_at TIMESTAMP_NTZ, {answer}, error STRING")
@@ -136,7 +146,8 @@ def call_once(requests: DataFrame, call: Callable[[dict], dict], answer: str, pa
             yield pa.RecordBatch.from_pylist([attempt(row) for row in batch.to_pylist()], arrow_schema)
 
     results = LogTable(spark, path, schema)
-    pending = results.without_stored(requests, ["request_key"])
+    done = results.read() if settled is None else results.read().where(settled)
+    pending = requests.join(done, "request_key", "left_anti")
     for wave in _waves(pending, pace.concurrency, pace.calls_per_wave):
         results.append(wave.repartition(pace.concurrency, "request_key").mapInArrow(work, schema))
     return results.read()
@@ -147,6 +158,7 @@ def _waves(rows: DataFrame, files_per_wave: int, rows_per_wave: int) -> Iterator
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.option("maxRecordsPerFile", max(1, rows_per_wave // files_per_wave)).parquet(folder)
-    files = sorted(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    addresses = spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    files = sorted(f"{folder}/{posixpath.basename(address)}" for address in addresses)
     for start in range(0, len(files), files_per_wave):
         yield spark.read.schema(rows.schema).parquet(*files[start : start + files_per_wave])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from advertmill.functions.text import rewrite
 from advertmill.operators.keyed import lookup
 from advertmill.sources.tables import literal_table
-from advertmill.sources.workspace import checkpoint
+from advertmill.sources.workspace import stage
 
 # Misspellings that are common in job adverts, each with its correction.
 MISSPELLINGS = {
@@ -80,8 +80,10 @@ _GRAMMAR_RULES = (
     # "a" or "an", only where the spelling leaves no doubt about the sound.
     (r" a (?!(?:and|are|as|at|if|in|is|of|on|or)\b|eu|ewe|on[ce])(?=[aeio]\p{Ll}{2})", " an "),
     (r" an (?=[bcdfgjklmnpqrstvwz][hlr]?[aeiou]\p{Ll}{2})", " a "),
+    # Common slips of grammar.
     (r" (could|should|would) of (?!course)", " $1 have "),
-    (r" (?i:you) is ", " you are "),
+    (r" (better|fewer|less|more|rather) then (?=\d|an? |the )", " $1 than "),
+    (r" is(?<=(?:\A|[\s*])(?:We|You|They) is)(?= )", " are"),
 )
 
 
@@ -91,9 +93,9 @@ def copy_edit(listings: DataFrame, misspellings: Mapping[str, str] = MISSPELLING
     `respelled` lists each corrected word as "wrong>right", so that an editor can check the corrections.
     """
     prose_words = F.regexp_extract_all("description", F.lit(rf"{_BEFORE_WORD}\p{{L}}{{4,}}+{_AFTER_WORD}"), 0)
-    texts = checkpoint(listings.select("id", "description", F.array_distinct(prose_words).alias("words")))
+    texts = stage(listings.select("id", "description", F.array_distinct(prose_words).alias("words")))
     uses = texts.select("id", F.explode("words").alias("word"))
-    corrections = spelling_corrections(checkpoint(uses.groupBy("word").count()), misspellings)
+    corrections = stage(spelling_corrections(stage(uses.groupBy("word").count()), misspellings))
     # A listing collects only the corrections of its own words.
     fixes = (
         lookup(uses, corrections, "word", "inner")

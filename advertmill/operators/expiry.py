@@ -66,6 +66,11 @@ def attach_post_pages(links: DataFrame, pages: DataFrame, how: str = "left") ->
     return lookup(links, pages.withColumnRenamed("url", "footnote"), "footnote", how)
 
 
+def link_checks(page_snapshots: DataFrame) -> DataFrame:
+    """The time, id and code of every fetch, with its url as the `footnote` that posts know it by."""
+    return page_snapshots.select(F.col("url").alias("footnote"), "fetched_at", "fetch_id", "response_code")
+
+
 def judge_by_model(
     links: DataFrame,
     pages: DataFrame,

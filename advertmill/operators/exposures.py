@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions.draws import draw_arm, draw_survey_id
 from advertmill.functions.urls import page_of
-from advertmill.operators.keyed import broadcast_if_small, earliest, lookup
+from advertmill.operators.keyed import broadcast_if_small, earliest, salted_lookup
 
 VIEW_COLUMNS = ("visit_id", "visitor_id", "ts", "referrer", "page_url")
 TIME_ORDER = ("ts", "visit_id")
@@ -20,10 +20,14 @@ def distinct_views(visits: DataFrame) -> DataFrame:
     return visits.select(*VIEW_COLUMNS).distinct()
 
 
+def with_page_link(visits: DataFrame) -> DataFrame:
+    """The rows that name a page, with that page in the form of a post's `link`."""
+    return visits.where(F.col("page_url").isNotNull()).withColumn("link", page_of(F.col("page_url")))
+
+
 def advert_views(visits: DataFrame, *keep: str) -> DataFrame:
-    """Each view of a page once: visit_id, ts, the columns in `keep`, and the page as a post's `link`."""
-    viewed = visits.where(F.col("page_url").isNotNull())
-    return viewed.select("visit_id", "ts", *keep, page_of(F.col("page_url")).alias("link")).distinct()
+    """Each view of a page once: visit_id, ts, link and the columns in `keep`."""
+    return with_page_link(visits).select("visit_id", "ts", "link", *keep).distinct()
 
 
 def propose_arms(views: DataFrame, seed: int = settings.SEED) -> DataFrame:
@@ -43,9 +47,15 @@ def assign_per_view(proposals: DataFrame) -> DataFrame:
     return proposals.withColumnRenamed("proposed_group", "treatment_group")
 
 
-def assign_sticky(proposals: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Show every view its visitor's arm, as `treatment_group`. An unknown visitor gets the proposed one."""
-    found = lookup(proposals, assignments.select("visitor_id", "treatment_group"), "visitor_id")
+def assign_sticky(
+    proposals: DataFrame, assignments: DataFrame, hot_visitors: Sequence[int] = (), row_id: str = "visit_id"
+) -> DataFrame:
+    """Show every view its visitor's arm, as `treatment_group`. An unknown visitor gets the proposed one.
+
+    The views of `hot_visitors`, such as shared gateways, are spread over all tasks.
+    """
+    arms = assignments.select("visitor_id", "treatment_group")
+    found = salted_lookup(proposals, arms, "visitor_id", hot_visitors, row_id)
     return found.withColumn("treatment_group", F.coalesce("treatment_group", "proposed_group"))
 
 

@@ -1,18 +1,13 @@
-"""Turning repeated observations into periods: versions of a listing, states of a link, reading sessions."""
+"""Turning repeated observations into periods: versions of a listing and states of a link."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.functions.times import period_number, seconds
 from advertmill.operators.current import FETCH_ORDER
-from advertmill.operators.keyed import lookup
 from advertmill.operators.ordered import OrderedGroups, first_after, last_before, sum_after, sum_before
 from advertmill.operators.responses import succeeded
 
 ADVERT_FIELDS = ("title", "company", "location", "job_url_direct", "description")
-SESSION_GAP_SECONDS = 30 * 60
 
 
 def listing_versions(listings: DataFrame) -> DataFrame:
@@ -62,28 +57,3 @@ def link_states(page_snapshots: DataFrame) -> DataFrame:
         F.col("next_run.fetched_at").alias("valid_to"),
         (F.col("n_later") - F.coalesce("next_run.n_later", F.lit(-1))).alias("n_fetches"),
     )
-
-
-def sessionize(views: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Group distinct views (visitor_id, ts, page) into sessions that end after more than `gap` idle seconds.
-
-    Time is cut into periods as long as the gap. The views of one period always share a session, so the window
-    that finds the sessions sees one row per visitor and period: 48 a day at most, even for a busy gateway.
-    """
-    placed = views.withColumn("period", period_number(F.col("ts"), timedelta(seconds=gap)))
-    periods = placed.groupBy("visitor_id", "period").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    in_time = Window.partitionBy("visitor_id").orderBy("period")
-    continues = F.col("first") <= F.lag("last").over(in_time) + seconds(gap)
-    starts = periods.withColumn("start", F.when(continues, None).otherwise(F.col("first"))).select(
-        "visitor_id", "period", F.max("start").over(in_time).alias("session_start")
-    )
-    return (
-        lookup(placed, starts, ["visitor_id", "period"], "inner")
-        .groupBy("visitor_id", "session_start")
-        .agg(
-            F.max("ts").alias("session_end"),
-            F.count("*").alias("n_views"),
-            F.count_distinct("page").alias("n_pages"),
-            (F.count("page") - F.count_distinct("page")).alias("n_reloads"),
-        )
-    )

@@ -1,11 +1,16 @@
 """Picking one row per key and looking rows up by key, safely when a single key holds much of the table."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with this share of a log is hot.
+HOT_SHARE = 0.005
+
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
 
 
 def latest(rows: DataFrame, key: str, order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -51,6 +56,43 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.select(*(f"`{name}`" for name in (*rows.columns, *added)))
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, hot: Sequence, row_id: str, how: str = "left"
+) -> DataFrame:
+    """A `lookup` that deals the rows of `hot` keys and of the null key out over all partitions by `row_id`.
+
+    It is for the largest logs, where even a partition too small for adaptive execution to split holds up a stage.
+    Only the table's rows for hot keys are copied. The result is the same whichever keys are named.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    is_hot = F.col(key).isin(*hot)
+    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return lookup(rows.withColumn(_SALT, salt), table.withColumn(_SALT, copies), [key, _SALT], how).drop(_SALT)
+
+
+def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
+    """The keys that have `share` of the rows with a key: the key, approx_rows and approx_share.
+
+    One pass fills a frequent-items sketch. It overcounts by less than a tenth of that share and never
+    undercounts, so no such key is missed, and there are at most 1.2 / `share` rows.
+    """
+    most_reported, counters = F.lit(math.ceil(1.2 / share)), F.lit(math.ceil(40 / share))
+    top = F.call_function("approx_top_k", F.col(key), most_reported, counters)
+    return (
+        rows.where(F.col(key).isNotNull())
+        .agg(top.alias("top"), F.count("*").alias("n_rows"))
+        .select(F.inline("top").alias(key, "approx_rows"), "n_rows")
+        .select(key, "approx_rows", (F.col("approx_rows") / F.col("n_rows")).alias("approx_share"))
+        .where(F.col("approx_share") >= share)
+    )
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The few keys that `salted_lookup` should spread."""
+    return [row[key] for row in frequent_keys(rows, key, HOT_SHARE).collect()]
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     """Mark a table for broadcast if it turns out to have at most `most_rows` rows."""
     return F.broadcast(table) if len(table.select().take(most_rows + 1)) <= most_rows else table

@@ -6,7 +6,7 @@ cluster. Callers describe an example by an array column `tokens`.
 
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -42,12 +42,11 @@ def train(examples: DataFrame, path: str, penalty: float, n_features: int = N_FE
     labelled = examples.where(F.col("label").isNotNull()).select("tokens", "label")
     # One blank example of each label keeps the fit defined when the data hold one label only, or none.
     blanks = literal_table(spark, [([], 0), ([], 1)], "tokens ARRAY<STRING>, label INT").coalesce(1)
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True),
-        LogisticRegression(regParam=penalty, maxIter=TRAINING_PASSES, standardization=False, family="binomial"),
-    ]
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
+    hashed = checkpoint(hashing.transform(labelled.unionByName(blanks)).drop("tokens"))
+    regression = LogisticRegression(regParam=penalty, maxIter=TRAINING_PASSES, standardization=False)
     version = uuid4().hex
-    Pipeline(stages=stages).fit(checkpoint(labelled.unionByName(blanks))).save(f"{path}/{version}")
+    PipelineModel([hashing, regression.fit(hashed)]).save(f"{path}/{version}")
     SnapshotTable(spark, f"{path}/in_use").publish(literal_table(spark, [(version,)], _VERSION))
     return PipelineModel.load(f"{path}/{version}")
 

@@ -79,7 +79,9 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> Self:
         """Add a column for each scan."""
         values = self.sliced.withColumns({name: scan.value for name, scan in scans.items()})
-        scanned = values.withColumns(_over_passed_rows(scans, [_SLICE, self.key], self.order))
+        # Led by a hash, the window's sort settles most comparisons without looking at the keys.
+        piece = [F.xxhash64(_SLICE, self.key), _SLICE, self.key]
+        scanned = values.withColumns(_over_passed_rows(scans, piece, self.order))
         if not self.cut_keys:
             return replace(self, sliced=scanned)
 
@@ -99,7 +101,9 @@ class OrderedGroups:
         return replace(self, sliced=joined.withColumns(complete).drop(_GROUP, _CARRIED))
 
 
-def _over_passed_rows(scans: Mapping[str, Scan], partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+def _over_passed_rows(
+    scans: Mapping[str, Scan], partition: Sequence[Column | str], order: Sequence[str]
+) -> dict[str, Column]:
     columns = {}
     for name, scan in scans.items():
         window = Window.partitionBy(*partition).orderBy(*map(F.asc if scan.backward else F.desc, order))
@@ -170,3 +174,38 @@ def as_of_join(
     answered = OrderedGroups.of(merged, key, ["_time", "_side", "_tiebreak"]).scan(_event=closest).rows
     found = F.when(F.col("_time").isNotNull(), F.col("_event"))
     return answered.where(F.col("_side") == row_side).select(key, "_row.*", found.alias(name))
+
+
+def count_within(spans: DataFrame, events: DataFrame, key: str, event_order: tuple[str, str]) -> DataFrame:
+    """Give each distinct span the events of its key from its `start` to its `end`, both included.
+
+    Adds their number, `n_events`, and the time of the first, `first_event_at`. Each span puts a mark at either
+    end among the events, and its count is the number of events ahead of one mark less that ahead of the other.
+    The cost is linear however much the spans overlap.
+    """
+    event_time, event_id = event_order
+    opening, happening, closing = range(3)
+    ends = F.create_map(F.lit(opening), "start", F.lit(closing), "end")
+    marks = spans.select(
+        key,
+        F.explode(ends).alias("_kind", "_time"),
+        F.xxhash64(*spans.columns).alias("_tiebreak"),
+        F.struct(*spans.drop(key).columns).alias("_span"),
+    )
+    moments = events.select(
+        key, F.lit(happening).alias("_kind"), F.col(event_time).alias("_time"), F.col(event_id).alias("_tiebreak")
+    )
+    is_event, ahead, upcoming = F.col("_kind") == happening, F.col("_ahead"), F.col("_upcoming")
+    merged = marks.unionByName(moments, allowMissingColumns=True)
+    counted = OrderedGroups.of(merged, key, ["_time", "_kind", "_tiebreak"]).scan(
+        _ahead=sum_after(is_event.cast("long")), _upcoming=first_after(F.when(is_event, F.col("_time")))
+    )
+    return (
+        counted.rows.where(~is_event)
+        .groupBy(key, "_span")
+        .agg(
+            F.sum(F.when(F.col("_kind") == opening, ahead).otherwise(-ahead)).alias("n_events"),
+            F.min(F.when(upcoming <= F.col("_span.end"), upcoming)).alias("first_event_at"),
+        )
+        .select(key, "_span.*", "n_events", "first_event_at")
+    )

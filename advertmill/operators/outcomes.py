@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions.times import period_number, seconds
 from advertmill.operators.keyed import earliest, lookup
-from advertmill.operators.ordered import OrderedGroups, as_of_join, first_after, sum_after
+from advertmill.operators.ordered import as_of_join, count_within
 
 BEACON_ORDER = ("ts", "beacon_id")
 
@@ -62,30 +62,13 @@ def credit_presses(presses: DataFrame, beacons: DataFrame, wait: int = settings.
 def count_presses(beacons: DataFrame, presses: DataFrame, wait: int = settings.RESPONSE_SECONDS) -> DataFrame:
     """For each beacon, the presses with its survey id in the next `wait` seconds: n_presses, first_press_at.
 
-    Both inputs must be free of repeats. Each beacon puts a mark at either end of its span among the presses,
-    and its count is the number of presses ahead of the first mark less that ahead of the second.
+    Both inputs must be free of repeats.
     """
-    opening, pressing, closing = range(3)
-    span_end = F.col("ts") + seconds(wait)
-    ends = F.array(
-        F.struct(F.col("ts").alias("time"), F.lit(opening).alias("kind")),
-        F.struct(span_end.alias("time"), F.lit(closing).alias("kind")),
-    )
-    marks = beacons.select("survey_id", "beacon_id", "visitor_id", "ts", F.inline(ends))
-    pressed = presses.select("survey_id", "continue_id", F.col("ts").alias("time"), F.lit(pressing).alias("kind"))
-    is_press, is_opening = F.col("kind") == pressing, F.col("kind") == opening
-    merged = marks.unionByName(pressed, allowMissingColumns=True)
-    counted = OrderedGroups.of(merged, "survey_id", ["time", "kind", "beacon_id", "continue_id"]).scan(
-        ahead=sum_after(is_press.cast("long")), next_press=first_after(F.when(is_press, F.col("time")))
-    )
-    return (
-        counted.rows.where(~is_press)
-        .groupBy("beacon_id", "visitor_id", "ts")
-        .agg(
-            F.sum(F.when(is_opening, F.col("ahead")).otherwise(-F.col("ahead"))).alias("n_presses"),
-            F.min(F.when(F.col("next_press") <= span_end, F.col("next_press"))).alias("first_press_at"),
-        )
+    spans = beacons.select(
+        "survey_id", "beacon_id", "visitor_id", F.col("ts").alias("start"), (F.col("ts") + seconds(wait)).alias("end")
     )
+    counted = count_within(spans, presses, "survey_id", ("ts", "continue_id")).drop("survey_id", "end")
+    return counted.withColumnsRenamed({"start": "ts", "n_events": "n_presses", "first_event_at": "first_press_at"})
 
 
 def experiment_units(

@@ -13,6 +13,11 @@ def succeeded() -> Column:
     return F.col("response_code").eqNullSafe(200)
 
 
+def is_passing_error(code: Column) -> Column:
+    """Whether a request may well work if it is sent again: it got no answer, 429 or a server error."""
+    return code.isNull() | (code == 429) | code.between(500, 599)
+
+
 def receipt_outcomes(receipts: DataFrame) -> DataFrame:
     """For each receipt, whether it is `ok`, and for a failure the start of the site's answer as `detail`."""
     detail = F.when(~succeeded(), F.left(F.coalesce("body", F.lit("")), F.lit(DETAIL_LENGTH)))
@@ -40,11 +45,18 @@ def failure_streaks(answers: DataFrame, key: str, order: tuple[str, str]) -> Dat
         F.max(time).alias("last_at"),
         F.max(F.when(succeeded(), position)).alias("last_success"),
     )
-    failures = answers.where(~succeeded()).select(key, *order).distinct()
     streaks = (
-        lookup(failures, ends.select(key, "last_success"), key)
-        .where(F.col("last_success").isNull() | (position > F.col("last_success")))
+        since_last_success(answers, ends, key, order)
+        .select(key, *order)
+        .distinct()
         .groupBy(key)
         .agg(F.count("*").alias("n_failures"), F.min(time).alias("failing_since"))
     )
     return ends.join(streaks, key, "left").fillna({"n_failures": 0})
+
+
+def since_last_success(answers: DataFrame, ends: DataFrame, key: str, order: tuple[str, str]) -> DataFrame:
+    """The failed answers of the keys in `ends` that come after the key's `last_success`, if it has one."""
+    failures = lookup(answers.where(~succeeded()), ends.select(key, "last_success"), key, "inner")
+    last_success = F.col("last_success")
+    return failures.where(last_success.isNull() | (F.struct(*order) > last_success)).drop(last_success)

@@ -1,11 +1,10 @@
 """Estimates on the page-view log from mergeable sketches: one pass, and no shuffle of the visitors."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertmill.functions.urls import page_of
+from advertmill.operators.keyed import HOT_SHARE, frequent_keys
 from advertmill.sources.stores import SnapshotTable
 from advertmill.sources.tables import read_table
 from advertmill.sources.workspace import scratch_folder
@@ -62,22 +61,12 @@ def approx_rolling_reach(spark: SparkSession, input_dir: str, output_dir: str |
     )
 
 
-def heavy_visitors(spark: SparkSession, input_dir: str, *, share: float = 0.005) -> DataFrame:
+def heavy_visitors(spark: SparkSession, input_dir: str, *, share: float = HOT_SHARE) -> DataFrame:
     """Find the gateways and crawlers that have `share` of all log rows, and would put them all in one arm.
 
-    A frequent-items sketch overcounts by less than a tenth of that share and never undercounts, so no heavy
-    visitor is missed. Repeated rows count, since they are load too.
+    Repeated rows count, since they are load too.
     """
-    most_reported = math.ceil(1.2 / share)
-    counters = math.ceil(40 / share)
-    top = F.call_function("approx_top_k", F.col("visitor_id"), F.lit(most_reported), F.lit(counters))
-    return (
-        _known_visits(spark, input_dir)
-        .agg(top.alias("top"), F.count("*").alias("n_rows"))
-        .select(F.inline("top").alias("visitor_id", "approx_rows"), "n_rows")
-        .select("visitor_id", "approx_rows", (F.col("approx_rows") / F.col("n_rows")).alias("approx_share"))
-        .where(F.col("approx_share") >= share)
-    )
+    return frequent_keys(read_table(spark, input_dir, "visits"), "visitor_id", share)
 
 
 def _known_visits(spark: SparkSession, input_dir: str) -> DataFrame:

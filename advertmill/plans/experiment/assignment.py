@@ -16,6 +16,7 @@ from advertmill.operators.exposures import (
     resolve_treatment,
     with_newcomers,
 )
+from advertmill.operators.keyed import hot_keys
 from advertmill.operators.outcomes import first_beacon_arms, reject_reason, valid_beacons
 from advertmill.sources.stores import LogTable
 from advertmill.sources.tables import read_table
@@ -44,8 +45,9 @@ def sticky_exposures(
     """
     output_dir = output_dir or scratch_folder(spark)
     assignments = assignment_upsert(spark, input_dir, output_dir, seed=seed)
-    proposals = propose_arms(distinct_views(read_table(spark, input_dir, "visits")), seed)
-    exposures = resolve_treatment(assign_sticky(proposals, assignments), read_table(spark, input_dir, "treatments"))
+    visits = read_table(spark, input_dir, "visits")
+    shown = assign_sticky(propose_arms(distinct_views(visits), seed), assignments, hot_keys(visits, "visitor_id"))
+    exposures = resolve_treatment(shown, read_table(spark, input_dir, "treatments"))
     return _log_by_day(exposures.select(*_VIEW, "proposed_group", *_SHOWN), f"{output_dir}/sticky_exposures")
 
 
@@ -67,7 +69,8 @@ def beacon_intake(spark: SparkSession, input_dir: str, output_dir: str | None =
     posted = read_table(spark, input_dir, "exposure_beacons")
     valid = valid_beacons(posted)
     assignments = _extend_assignments(spark, input_dir, output_dir, first_beacon_arms(valid))
-    answered = assign_sticky(valid.distinct(), assignments).withColumnRenamed("treatment_group", "shown_group")
+    shown = assign_sticky(valid.distinct(), assignments, hot_keys(posted, "visitor_id"), "beacon_id")
+    answered = shown.withColumnRenamed("treatment_group", "shown_group")
     malformed = posted.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
 
     accepted = LogTable(spark, f"{output_dir}/beacon_exposures").append_new(answered, ["beacon_id"])

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions.times import whole_hours
 from advertmill.operators.current import FETCH_ORDER, current_pages
+from advertmill.operators.dead_views import views_by_link_state
 from advertmill.operators.duplicates import surplus_posts
 from advertmill.operators.expiry import (
     PRIVATE,
     PUBLISHED,
     attach_post_pages,
     attach_replies,
+    link_checks,
     page_posts,
     post_links,
     with_status,
@@ -44,7 +46,7 @@ def revived_posts(spark: SparkSession, input_dir: str, *, threshold: float = set
     private = with_status(read_table(spark, input_dir, "posts"), PRIVATE)
     closed = post_links(private, F.col("modified_gmt").alias("private_since"))
     revived = attach_post_pages(closed, live, "inner").where(F.col("live_at") > F.col("private_since"))
-    return as_of_join(revived, _link_checks(fetches), "footnote", "private_since", FETCH_ORDER, "check").select(
+    return as_of_join(revived, link_checks(fetches), "footnote", "private_since", FETCH_ORDER, "check").select(
         "post_id", "footnote", "private_since", "live_at", F.col("check.response_code").alias("code_when_closed")
     )
 
@@ -74,7 +76,7 @@ def advert_lifecycle(spark: SparkSession, input_dir: str) -> DataFrame:
     `hours_dead` is how long the advert stayed up after its link first failed.
     """
     posts = post_links(read_table(spark, input_dir, "posts"), "link", F.col("date_gmt").alias("posted_at"))
-    failures = _link_checks(read_table(spark, input_dir, "page_snapshots")).where(F.col("response_code") != 200)
+    failures = link_checks(read_table(spark, input_dir, "page_snapshots")).where(F.col("response_code") != 200)
     scrapes = (
         read_table(spark, input_dir, "listings")
         .groupBy(F.col("job_url_direct").alias("footnote"))
@@ -103,24 +105,5 @@ def advert_lifecycle(spark: SparkSession, input_dir: str) -> DataFrame:
 def views_on_dead_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each post's views by what was last known about its employer link at the time of the view."""
     posts = post_links(read_table(spark, input_dir, "posts"), "link")
-    # Posts that share their address and their link share their counts too, so a view is judged once for all.
-    adverts = posts.select("link", "footnote").distinct()
-    views = lookup(advert_views(read_table(spark, input_dir, "visits")).drop("visit_id"), adverts, "link", "inner")
-    answers = _link_checks(read_table(spark, input_dir, "page_snapshots")).where(F.col("response_code").isNotNull())
-    code = F.col("check.response_code")
-    advert = F.struct("link", "footnote").alias("advert")
-    counts = (
-        as_of_join(views, answers, "footnote", "ts", FETCH_ORDER, "check")
-        .groupBy(advert)
-        .agg(
-            F.count("*").alias("n_views"),
-            F.count_if(code == 200).alias("n_live"),
-            F.count_if(code != 200).alias("n_dead"),
-            F.count_if(code.isNull()).alias("n_unknown"),
-        )
-    )
-    return lookup(posts.select("post_id", advert), counts, "advert", "inner").drop("advert")
-
-
-def _link_checks(page_snapshots: DataFrame) -> DataFrame:
-    return page_snapshots.select(F.col("url").alias("footnote"), *FETCH_ORDER, "response_code")
+    visits = read_table(spark, input_dir, "visits")
+    return views_by_link_state(posts, visits, read_table(spark, input_dir, "page_snapshots"))

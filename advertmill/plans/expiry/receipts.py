@@ -7,7 +7,7 @@ from advertmill import settings
 from advertmill.operators.expiry import PRIVATE
 from advertmill.operators.keyed import lookup
 from advertmill.operators.outboxes import queue_closures
-from advertmill.operators.responses import confirmed_closures, failure_streaks, receipt_outcomes
+from advertmill.operators.responses import confirmed_closures, failure_streaks, is_passing_error, receipt_outcomes
 from advertmill.sources.stores import SnapshotTable
 from advertmill.sources.tables import read_open_table, read_table
 from advertmill.sources.workspace import checkpoint, scratch_folder
@@ -33,9 +33,8 @@ def update_retry_queue(
     """
     output_dir = output_dir or scratch_folder(spark)
     streaks = failure_streaks(read_table(spark, input_dir, "update_receipts"), "post_id", ("sent_at", "receipt_id"))
-    code = F.col("last_code")
-    may_pass = code.isNull() | (code == 429) | code.between(500, 599)
-    action = F.when(may_pass & (F.col("n_failures") < most_attempts), "retry").otherwise("review")
+    worth_retrying = is_passing_error(F.col("last_code")) & (F.col("n_failures") < most_attempts)
+    action = F.when(worth_retrying, "retry").otherwise("review")
     failing = checkpoint(
         streaks.where(F.col("n_failures") > 0).select(
             "post_id", "n_failures", "failing_since", "last_code", action.alias("action")

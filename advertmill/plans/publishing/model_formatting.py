@@ -8,6 +8,7 @@ from advertmill.functions.text import fill_template, is_filled
 from advertmill.operators.adverts import arm_messages
 from advertmill.operators.calls import Model, Pace, enrich, new_replies
 from advertmill.operators.current import current_job_html, current_listings
+from advertmill.operators.keyed import latest
 from advertmill.operators.reply_checks import audit_replies, word_drift
 from advertmill.plans.publishing.screening import qualified_listings
 from advertmill.sources.stores import SnapshotTable
@@ -31,8 +32,8 @@ def format_requests(
     A request is never cut to fit.
     """
     output_dir = output_dir or scratch_folder(spark)
-    replies = read_table(spark, input_dir, "format_replies").withColumn("reply", is_filled(F.col("reply")))
-    answered = current_job_html(replies).withColumnRenamed("job_html", "answered")
+    replies = read_table(spark, input_dir, "format_replies").withColumn("answered", is_filled(F.col("reply")))
+    answered = latest(replies, "listing_id", ["reply_id"]).select(F.col("listing_id").alias("id"), "answered")
     est_tokens = F.ceil(F.length("request") / settings.CHARACTERS_PER_TOKEN)
     requests = checkpoint(
         qualified_listings(spark, input_dir)

@@ -10,6 +10,8 @@ SETTINGS = {
     # Joins on hot keys are split at run time; see `operators.keyed.lookup`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark records only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Text compresses well and is costly to search, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Spark removes a checkpoint once nothing refers to it, so a long-running stream does not pile them up.

@@ -31,7 +31,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{input_dir}/{table}.parquet")
+    # Written as a pattern, the path may name a single file as well as a folder.
+    return reader.parquet(f"{input_dir}/{{{table}.parquet}}")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Assigning arms to page views as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from advertmill import settings
@@ -11,7 +13,7 @@ from advertmill.operators.exposures import (
     propose_arms,
     resolve_treatment,
 )
-from advertmill.operators.keyed import lookup
+from advertmill.operators.keyed import hot_keys, lookup
 from advertmill.sources.stores import LogTable
 from advertmill.streaming.runner import run_batches, run_stream
 
@@ -47,8 +49,8 @@ def log_sticky_exposures(
     spark = visits.sparkSession
     folder = f"{output_dir}/live_sticky"
 
-    def expose(views: DataFrame, known: DataFrame) -> DataFrame:
-        return resolve_treatment(assign_sticky(propose_arms(views, seed), known), treatments)
+    def expose(views: DataFrame, known: DataFrame, hot_visitors: Sequence[int] = ()) -> DataFrame:
+        return resolve_treatment(assign_sticky(propose_arms(views, seed), known, hot_visitors), treatments)
 
     def arms_of(views: DataFrame) -> DataFrame:
         return lookup(arms.read(), views.select("visitor_id").distinct(), "visitor_id", "left_semi")
@@ -58,7 +60,7 @@ def log_sticky_exposures(
         arms.append(newcomers, number)
         # A repeated row has its original's time of arrival, so only that stretch of the log is searched.
         unseen = log.without_stored(batch.distinct(), ["visit_id"], bounded_by="received_at")
-        log.append(expose(unseen, arms_of(batch)), number)
+        log.append(expose(unseen, arms_of(batch), hot_keys(batch, "visitor_id")), number)
 
     arms = LogTable(spark, f"{folder}/assignments")
     log = LogTable(spark, f"{folder}/exposures", expose(visits, assignments).schema)

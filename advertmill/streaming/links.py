@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.operators.current import FETCH_ORDER
-from advertmill.operators.keyed import lookup
-from advertmill.operators.responses import failure_streaks, succeeded
+from advertmill.operators.responses import failure_streaks, since_last_success, succeeded
 from advertmill.sources.stores import KeyedTable, LogTable
 from advertmill.sources.workspace import checkpoint
 from advertmill.streaming.runner import run_batches
@@ -40,9 +39,10 @@ def monitor_links(
     def handle(batch: DataFrame, number: int) -> None:
         arrived = log.append(batch, number)
         urls = arrived.select("url").distinct()
-        failures = lookup(log.read().where(~succeeded()), urls, "url", "left_semi")
-        known = states.read(matching=urls).where(F.col("last_success").isNotNull())
-        old_successes = known.select("url", "last_success.*", F.lit(200).alias("response_code"))
+        touched = urls.join(states.read(matching=urls).select("url", "last_success"), "url", "left")
+        had_success = F.col("last_success").isNotNull()
+        old_successes = touched.where(had_success).select("url", "last_success.*", F.lit(200).alias("response_code"))
+        failures = since_last_success(log.read(), touched, "url", FETCH_ORDER)
         evidence = arrived.where(succeeded()).unionByName(old_successes).unionByName(failures)
         states.upsert(judge(checkpoint(evidence)), number)
 

@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.functions.times import seconds
+from advertmill.functions.times import moment, seconds
 from advertmill.functions.urls import page_of
-from advertmill.operators.histories import SESSION_GAP_SECONDS, sessionize
 from advertmill.operators.keyed import lookup
+from advertmill.operators.sessions import SESSION, SESSION_GAP_SECONDS, merge_sessions, summarize_sessions, view_tallies
 from advertmill.sources.stores import KeyedTable, LogTable
 from advertmill.sources.workspace import checkpoint
 from advertmill.streaming.runner import run_batches
 
-_SESSIONS = (
-    "visitor_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
-    "n_views BIGINT, n_pages BIGINT, n_reloads BIGINT"
-)
-
 
 def track_sessions(
     visits: DataFrame, output_dir: str, *, gap: int = SESSION_GAP_SECONDS, interval: str | None = None
@@ -23,28 +18,36 @@ def track_sessions(
     """Group views into sessions and count reloads, each of which redraws the arm under per-view assignment.
 
     A late view can extend a session or merge two. Each batch therefore withdraws the stored sessions within
-    reach of its views, and rebuilds that stretch of the visitor's time from a narrow log of views.
+    reach of its views and merges them anew with those. A session is kept as one tally per page, so even a
+    gateway's endless session costs a batch no more than the site has pages.
     """
     spark = visits.sparkSession
     folder = f"{output_dir}/live_sessions"
-    log = LogTable(spark, f"{folder}/views")
-    sessions = KeyedTable(spark, f"{folder}/sessions", ["visitor_id", "session_start"], _SESSIONS)
-    first, last = F.col("first"), F.col("last")
-    within_reach = (F.col("session_end") >= first - seconds(gap)) & (F.col("session_start") <= last + seconds(gap))
+    known = visits.where(F.col("visitor_id").isNotNull())
+    views = known.select("visit_id", "visitor_id", "ts", "received_at", page_of(F.col("page_url")).alias("page"))
 
-    def extent(rows: DataFrame, start: str, end: str) -> DataFrame:
-        return rows.groupBy("visitor_id").agg(F.min(start).alias("first"), F.max(end).alias("last"))
+    log = LogTable(spark, f"{folder}/views", views.schema)
+    tallies = KeyedTable(spark, f"{folder}/tallies", [*SESSION, "page"], view_tallies(views).schema)
+    sessions = KeyedTable(spark, f"{folder}/sessions", SESSION, summarize_sessions(view_tallies(views)).schema)
 
-    def handle(batch: DataFrame, number: int) -> None:
-        arrived = log.append(batch, number)
-        spans = extent(arrived, "ts", "ts")
-        stored = lookup(sessions.read(matching=spans.select("visitor_id")), spans, "visitor_id", "inner")
-        withdrawn = checkpoint(stored.where(within_reach).select("visitor_id", "session_start", "session_end"))
-        stretches = extent(withdrawn.union(spans), "session_start", "session_end")
-        views = lookup(log.read(), stretches, "visitor_id", "inner").where(F.col("ts").between(first, last))
-        sessions.upsert(sessionize(views.select(*arrived.columns).distinct(), gap), number, removed=withdrawn)
+    def within_reach(arrived: DataFrame) -> DataFrame:
+        spans = arrived.groupBy("visitor_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        start, end = F.col("session_start") - seconds(gap), F.col("session_end") + seconds(gap)
+        # The literal bound lets the scan skip the older parts of the table.
+        earliest = moment(arrived.agg(F.min("ts")).first()[0]) - seconds(gap)
+        recent = tallies.read(matching=spans.select("visitor_id")).where(F.col("session_end") >= earliest)
+        near = lookup(recent, spans, "visitor_id", "inner").where((end >= F.col("first")) & (start <= F.col("last")))
+        return near.drop("first", "last")
 
-    known = visits.where(F.col("visitor_id").isNotNull())
-    narrow = known.select("visit_id", "visitor_id", "ts", page_of(F.col("page_url")).alias("page"))
-    run_batches(narrow, handle, f"{folder}/checkpoint", interval)
+    def handle(batch: DataFrame, number: int) -> None:
+        arrived = log.append(log.without_stored(batch.distinct(), ["visit_id"], bounded_by="received_at"), number)
+        if tallies.has(number) or arrived.isEmpty():
+            return
+        withdrawn = checkpoint(within_reach(arrived))
+        merged = checkpoint(merge_sessions(withdrawn.unionByName(view_tallies(arrived)), gap))
+        sessions.upsert(summarize_sessions(merged), number, removed=withdrawn.select(*SESSION).distinct())
+        # The tallies are written last, since a replay of this batch must start from those before it.
+        tallies.upsert(merged, number, removed=withdrawn)
+
+    run_batches(views, handle, f"{folder}/checkpoint", interval)
     return sessions.read()

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 
 from tests.helpers import at
 
-URLS = [f"https://{host}.example/jobs/{number}" for host in ("elm", "Oak") for number in range(12)]
+URLS = [f"https://{host}.example/jobs/{number}" for host in ("elm", "Oak") for number in range(24)]
 ODD_URLS = ["", " ", "[]", " https://elm.example/jobs/1", "HTTP://elm.example", "http://ash.example:80?x#y"]
 PAGES = [f"https://adverts.example/job/{number}/" for number in range(25)]
 SURVEY_IDS = [str(1_000_000_000 + number) for number in range(40)]
@@ -119,7 +119,7 @@ def _publishing_tables(dice: _Dice) -> dict[str, list[dict]]:
 
 
 def _expiry_tables(dice: _Dice) -> dict[str, list[dict]]:
-    fetch_ids, post_ids = dice.ids(200), dice.ids(250)
+    fetch_ids, post_ids = dice.ids(300), dice.ids(400)
     fetches = [
         {
             "fetch_id": fetch_id,
@@ -148,7 +148,7 @@ def _expiry_tables(dice: _Dice) -> dict[str, list[dict]]:
             "modified_gmt": dice.time(),
             "link": dice.hot([*PAGES, "", "https://adverts.example/unread/"]),
             "title": dice.choice([None, {"rendered": None}, {"rendered": ""}, {"rendered": "Baker"}]),
-            "meta": None if dice.random() < 0.05 else {"footnotes": dice.link(URLS[:-6])},
+            "meta": None if dice.random() < 0.05 else {"footnotes": dice.link(URLS[:-10])},
         }
         for post_id in post_ids
     ]
@@ -162,9 +162,11 @@ def _expiry_tables(dice: _Dice) -> dict[str, list[dict]]:
         }
         for receipt_id in dice.ids(300)
     ]
+    # The hot link works again at its last check, whatever the dice gave it before.
+    recovery = {"fetch_id": 1, "url": URLS[0], "fetched_at": at(days=3), "response_code": 200, "html": MARKUP[0]}
     return {
-        "page_snapshots": fetches,
-        "soft404_replies": replies,
+        "page_snapshots": [*fetches, recovery],
+        "soft404_replies": [*replies, {"reply_id": 1, "fetch_id": 1, "replied_at": at(), "reply": "0.5"}],
         "posts": posts,
         "update_receipts": dice.with_copies(receipts),
     }

@@ -37,7 +37,7 @@ def test_a_stopped_run_resumes_after_its_last_stored_wave(spark, tmp_path, outpu
     journal = tmp_path / "calls"
     arguments = (requests(spark, *"abcdef"), recording_model(journal), output_dir)
     with stopping_at_write(2), pytest.raises(Stopped):
-        enrich(*arguments, Pace(concurrency=1, calls_per_wave=2))
+        enrich(*arguments, Pace(concurrency=1, most_calls_per_wave=2))
     assert len(journal.read_text().split()) <= 2
     assert enrich(*arguments, Pace(concurrency=3)).count() == 6
     assert sorted(journal.read_text().split()) == list("abcdef")
@@ -70,3 +70,11 @@ def test_delivery_is_paced_and_keeps_a_receipt_for_every_request(spark, output_d
     ]
     times = sorted(row.called_at for row in receipts.collect())
     assert all((later - earlier).total_seconds() >= 0.1 for earlier, later in pairwise(times))
+
+
+def test_a_retry_sends_only_what_met_a_passing_error(spark, output_dir):
+    rows = [(code, "site", "") for code in ("201", "400", "503")]
+    outbox = literal_table(spark, rows, "request_key STRING, target STRING, body STRING")
+    deliver(outbox, lambda request_key, *_: (int(request_key), "first"), output_dir, Pace())
+    receipts = deliver(outbox, lambda *_: (201, "second"), output_dir, Pace(), retry=True)
+    assert rows_of(receipts.where("response_body = 'second'").select("request_key")) == [("503",)]

@@ -53,6 +53,7 @@ def test_slips_are_repaired(spark):
         "Keep the shcedule for trainning and shiping": "Keep the schedule for training and shipping",
         "Bake ,clean and  sweep the the floor .": "Bake, clean and sweep the floor.",
         "Be a expert with an degree; you dont drive": "Be an expert with a degree; you don't drive",
+        "We is open more then 40 hours; a job for you is here": "We are open more than 40 hours; a job for you is here",
     }
     edited = edit(spark, list(cases))
     assert [row.edited for row in edited] == list(cases.values())

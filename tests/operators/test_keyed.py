@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from advertmill.operators.current import current_pages
-from advertmill.operators.keyed import broadcast_if_small, earliest, latest, lookup
+from advertmill.operators.keyed import broadcast_if_small, earliest, hot_keys, latest, lookup, salted_lookup
 from advertmill.operators.search import cap_results
 from advertmill.sources.tables import literal_table, read_table
 from tests.helpers import physical_plan, rows_of
@@ -43,6 +43,17 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregates_on_it(cluster_like,
     assert "skew=true" in physical_plan(regrouped)
 
 
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(cluster_like):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", False)
+    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    rows = cluster_like.range(9000).withColumn("k", key)
+    table = rows.groupBy("k").count()
+    assert hot_keys(rows, "k") == ["hot"]
+    found = salted_lookup(rows, table, "k", ["hot"], "id")
+    assert rows_of(found) == rows_of(salted_lookup(rows, table, "k", [], "id")) == rows_of(lookup(rows, table, "k"))
+    assert max(count for _, count in rows_of(found.groupBy(F.spark_partition_id()).count())) < 1000
+
+
 def test_only_a_table_that_proves_small_is_broadcast(cluster_like):
     def plan(n_rows):
         return physical_plan(cluster_like.range(50).join(broadcast_if_small(cluster_like.range(n_rows), 5), "id"))

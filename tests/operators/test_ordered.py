@@ -3,7 +3,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from advertmill.operators.ordered import OrderedGroups, as_of_join, first_after, last_before, sum_after, sum_before
+from advertmill.operators.ordered import (
+    OrderedGroups,
+    as_of_join,
+    count_within,
+    first_after,
+    last_before,
+    sum_after,
+    sum_before,
+)
 from advertmill.sources.tables import literal_table
 from tests.helpers import in_order, rows_of
 
@@ -62,3 +70,21 @@ def test_as_of_join_matches_a_search_of_all_events(session, forward):
         return row_id, (min if forward else max)(fitting, default=(None, None))[1]
 
     assert rows_of(joined.select("row_id", "event.event_id")) == [expected(*row) for row in rows]
+
+
+def test_counts_within_overlapping_spans_include_both_ends(session):
+    dice = random.Random(8)
+    spans = [(dice.choice(KEYS[:-2]), number, *sorted(dice.choices(range(30), k=2))) for number in range(100)]
+    events = [(dice.choice(KEYS[:-3]), dice.randrange(30), number) for number in range(100)]
+    counted = count_within(
+        literal_table(session, spans, "k STRING, span_id INT, start INT, end INT"),
+        literal_table(session, events, "k STRING, time INT, event_id INT"),
+        "k",
+        ("time", "event_id"),
+    )
+
+    def expected(key, span_id, start, end):
+        times = [time for event_key, time, _ in events if event_key == key and start <= time <= end]
+        return key, span_id, start, end, len(times), min(times, default=None)
+
+    assert rows_of(counted) == in_order(expected(*span) for span in spans)
