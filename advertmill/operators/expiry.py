@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions.text import empty_to_null
 from advertmill.functions.verdicts import is_invalid, parse_probability, soft_404_evidence
+from advertmill.operators.current import FETCH_ORDER, current_pages, with_html
 from advertmill.operators.keyed import lookup
 from advertmill.operators.ordered import OrderedGroups, sum_after
 
@@ -68,28 +69,30 @@ def attach_post_pages(links: DataFrame, pages: DataFrame, how: str = "left") ->
 
 def link_checks(page_snapshots: DataFrame) -> DataFrame:
     """The time, id and code of every fetch, with its url as the `footnote` that posts know it by."""
-    return page_snapshots.select(F.col("url").alias("footnote"), "fetched_at", "fetch_id", "response_code")
+    return page_snapshots.select(F.col("url").alias("footnote"), *FETCH_ORDER, "response_code")
 
 
 def judge_by_model(
     links: DataFrame,
-    pages: DataFrame,
+    page_snapshots: DataFrame,
     soft404_replies: DataFrame,
     threshold: float = settings.SOFT_404_THRESHOLD,
 ) -> DataFrame:
     """Add `response_code`, `prob_soft_404` and `is_invalid` to flattened posts, from their current pages."""
-    scored = attach_replies(pages, soft404_replies).select("url", "response_code", "prob_soft_404")
+    judged = attach_replies(current_pages(page_snapshots), soft404_replies)
+    scored = judged.select("url", "response_code", "prob_soft_404")
     return flag_invalid(attach_post_pages(links, scored), "prob_soft_404", threshold)
 
 
 def judge_by_phrases(
     links: DataFrame,
-    pages: DataFrame,
+    page_snapshots: DataFrame,
     phrases: Mapping[str, float] = settings.SOFT_404_PHRASES,
     threshold: float = settings.SOFT_404_THRESHOLD,
 ) -> DataFrame:
     """Like `judge_by_model`, with a `score` from telltale phrases. Only linked pages are read, once each."""
-    linked = pages.join(links.select(F.col("footnote").alias("url")).distinct(), "url", "left_semi")
+    urls = links.select(F.col("footnote").alias("url")).distinct()
+    linked = with_html(current_pages(page_snapshots).join(urls, "url", "left_semi"), page_snapshots)
     score = soft_404_evidence(F.col("html"), phrases)["score"]
     scored = linked.select("url", "response_code", score.alias("score"))
     return flag_invalid(attach_post_pages(links, scored), "score", threshold)

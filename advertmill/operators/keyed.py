@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advertmill.sources.tables import gather
+
 # A key with this share of a log is hot.
 HOT_SHARE = 0.005
 
@@ -80,7 +82,7 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     most_reported, counters = F.lit(math.ceil(1.2 / share)), F.lit(math.ceil(40 / share))
     top = F.call_function("approx_top_k", F.col(key), most_reported, counters)
     return (
-        rows.where(F.col(key).isNotNull())
+        gather(rows.where(F.col(key).isNotNull()))
         .agg(top.alias("top"), F.count("*").alias("n_rows"))
         .select(F.inline("top").alias(key, "approx_rows"), "n_rows")
         .select(key, "approx_rows", (F.col("approx_rows") / F.col("n_rows")).alias("approx_share"))
@@ -95,4 +97,4 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     """Mark a table for broadcast if it turns out to have at most `most_rows` rows."""
-    return F.broadcast(table) if len(table.select().take(most_rows + 1)) <= most_rows else table
+    return F.broadcast(table) if table.count() <= most_rows else table

@@ -1,7 +1,7 @@
 """Keeping the listings whose employer page states qualifications.
 
-Reading a page costs far more than moving it, so pages are reduced to the latest fetch of each link first and
-each is read once, however many listings share it. Only the verdict travels on to the join.
+The `pages` here hold one fetch per url, such as those of `current.current_html`. Each page is read once, however
+many listings share it, and only its verdict travels on to the join.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from advertmill import settings
 from advertmill.functions.verdicts import page_ok, states_qualifications
+from advertmill.operators.current import current_pages, with_html
 from advertmill.operators.keyed import lookup
 
 
@@ -19,9 +20,10 @@ def with_direct_link(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("job_url_direct").isNotNull())
 
 
-def linked_fetches(page_snapshots: DataFrame, listings: DataFrame) -> DataFrame:
-    """The part of the crawl that the listings link to."""
-    return lookup(page_snapshots, listings.select(F.col("job_url_direct").alias("url")), "url", "left_semi")
+def linked_pages(page_snapshots: DataFrame, listings: DataFrame) -> DataFrame:
+    """The current pages, with their HTML, of only those links that the listings have."""
+    links = listings.select(F.col("job_url_direct").alias("url"))
+    return with_html(current_pages(lookup(page_snapshots, links, "url", "left_semi")), page_snapshots)
 
 
 def flag_keywords(pages: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
@@ -35,7 +37,9 @@ def flag_keywords(pages: DataFrame, keywords: Sequence[str] = settings.KEYWORDS)
 
 def qualifying_pages(pages: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
     """The pages that loaded and state qualifications."""
-    return pages.where(states_qualifications(F.col("response_code"), F.col("html"), keywords))
+    qualifies = states_qualifications(F.col("response_code"), F.col("html"), keywords)
+    # Spark would move a `where` down to the scan and read every old fetch too. A generator stays where it is.
+    return pages.withColumn("_kept", F.explode(F.when(qualifies, F.lit([True])))).drop("_kept")
 
 
 def attach_job_pages(listings: DataFrame, pages: DataFrame, how: str = "left") -> DataFrame:
@@ -50,9 +54,13 @@ def screen(listings: DataFrame, pages: DataFrame, keywords: Sequence[str] = sett
 
 
 def qualified(listings: DataFrame, pages: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
-    """The listings whose page, among `pages` with one row per `url`, states qualifications."""
+    """The current listings whose page states qualifications.
+
+    Only ids and links are shuffled by link. The descriptions stay where they are, partitioned by id.
+    """
     links = qualifying_pages(pages, keywords).select("url")
-    return attach_job_pages(with_direct_link(listings), links, "left_semi")
+    passing = attach_job_pages(with_direct_link(listings), links, "left_semi").select("id")
+    return listings.join(passing, "id", "left_semi")
 
 
 def count_qualified(screened: DataFrame, by: Sequence[str] = ()) -> DataFrame:

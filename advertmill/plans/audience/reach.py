@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from advertmill.functions.urls import page_of
 from advertmill.operators.keyed import HOT_SHARE, frequent_keys
 from advertmill.sources.stores import SnapshotTable
-from advertmill.sources.tables import read_table
+from advertmill.sources.tables import gather, read_table
 from advertmill.sources.workspace import scratch_folder
 
 # A theta sketch keeps the 2^14 smallest hashes that it has seen. It is exact up to that many visitors, has a
@@ -70,4 +70,4 @@ def heavy_visitors(spark: SparkSession, input_dir: str, *, share: float = HOT_SH
 
 
 def _known_visits(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "visits").where(F.col("visitor_id").isNotNull())
+    return gather(read_table(spark, input_dir, "visits").where(F.col("visitor_id").isNotNull()))

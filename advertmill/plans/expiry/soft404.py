@@ -17,7 +17,7 @@ from advertmill.operators.expiry import PUBLISHED, attach_replies, post_links, s
 from advertmill.operators.features import page_tokens
 from advertmill.sources.stores import SnapshotTable
 from advertmill.sources.tables import read_table, spread
-from advertmill.sources.workspace import checkpoint, scratch_folder
+from advertmill.sources.workspace import scratch_folder, stage
 
 
 def soft404_requests(
@@ -30,17 +30,17 @@ def soft404_requests(
     """
     links = post_links(with_status(read_table(spark, input_dir, "posts"), PUBLISHED))
     linked = links.groupBy(F.col("footnote").alias("url")).agg(F.count("*").alias("n_posts"))
-    pages = current_pages(read_table(spark, input_dir, "page_snapshots")).where(F.col("html").isNotNull())
+    fetches = read_table(spark, input_dir, "page_snapshots")
+    judged = attach_replies(current_pages(fetches).join(linked, "url"), read_table(spark, input_dir, "soft404_replies"))
     state = (
         F.when(F.col("response_code") != 200, "decided")
         .when(F.col("prob_soft_404").isNotNull(), "answered")
         .otherwise("send")
     )
-    requests = checkpoint(
-        attach_replies(pages.join(linked, "url"), read_table(spark, input_dir, "soft404_replies")).select(
-            "url", "fetch_id", "n_posts", fill_template(template).alias("request"), state.alias("state")
-        )
-    )
+    # With their measured size, the chosen fetches can filter the scan of the HTML without shuffling it.
+    chosen = stage(judged.select("url", "fetch_id", "n_posts", state.alias("state")))
+    pages = _fetched_pages(spark, input_dir).select("fetch_id", "html").join(chosen, "fetch_id")
+    requests = stage(pages.select("url", "fetch_id", "n_posts", fill_template(template).alias("request"), "state"))
     batch = requests.where(F.col("state") == "send").select("url", "fetch_id", "request")
     SnapshotTable(spark, f"{output_dir or scratch_folder(spark)}/soft404_batch").publish(batch)
     return requests
@@ -78,7 +78,7 @@ def batch_enrichment(
     path = f"{output_dir or scratch_folder(spark)}/{'page_answers' if model else 'dry_run_answers'}"
     answers = enrich(pages, model or _rule_of_thumb(), path, Pace(concurrency))
     uses = pages.groupBy(request_key(F.col("request")).alias("request_key")).agg(F.count("*").alias("n_fetches"))
-    return uses.join(answers, "request_key").select("request_key", "n_fetches", "reply", "error")
+    return uses.join(answers, "request_key", "left").select("request_key", "n_fetches", "reply", "error")
 
 
 def soft404_probabilities(spark: SparkSession, input_dir: str) -> DataFrame:

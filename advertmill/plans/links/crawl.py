@@ -11,7 +11,7 @@ from advertmill.functions.text import is_filled
 from advertmill.functions.times import moment
 from advertmill.functions.urls import host_of, is_web_link
 from advertmill.operators.calls import Fetcher, Pace, fetch
-from advertmill.operators.current import current_listings, current_pages
+from advertmill.operators.current import current_html, current_listings, current_pages
 from advertmill.operators.expiry import PUBLISHED, with_status
 from advertmill.operators.graphs import follow_chains
 from advertmill.operators.keyed import lookup
@@ -106,7 +106,7 @@ def shared_error_pages(spark: SparkSession, input_dir: str, *, fewest_urls: int
 
     Texts are compared by their SHA-256.
     """
-    pages = current_pages(read_table(spark, input_dir, "page_snapshots")).where(succeeded() & F.col("html").isNotNull())
+    pages = current_html(read_table(spark, input_dir, "page_snapshots")).where(succeeded() & F.col("html").isNotNull())
     digest = F.unhex(F.sha2(visible_text(F.col("html")), 256))
     texts = checkpoint(pages.select("url", host_of(F.col("url")).alias("host"), digest.alias("text")))
     groups = texts.groupBy("host", "text").agg(F.count("*").alias("n_urls"), F.min("url").alias("first_url"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions import formatting, job_markup
 from advertmill.functions.text import is_filled
-from advertmill.operators.adverts import arm_messages, draft_requests
+from advertmill.operators.adverts import arm_messages, draft_requests, postable
 from advertmill.operators.copy_editing import copy_edit
 from advertmill.operators.current import current_job_html, current_listings
 from advertmill.operators.masking import mask_company_names
@@ -76,7 +76,7 @@ def post_payloads(
 ) -> DataFrame:
     """Assemble the create-draft request of each linked listing that the model has formatted."""
     formatted = _listings(spark, input_dir).join(current_job_html(read_table(spark, input_dir, "format_replies")), "id")
-    return draft_requests(formatted, run_time, publisher, preamble, keep=["job_html"])
+    return draft_requests(postable(formatted), run_time, publisher, preamble, keep=["job_html"])
 
 
 def anonymized_descriptions(spark: SparkSession, input_dir: str) -> DataFrame:

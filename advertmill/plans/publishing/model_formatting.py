@@ -1,6 +1,6 @@
 """Formatting adverts with a language model: what to ask it, and whether its replies are fit to post."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advertmill import settings
@@ -95,20 +95,33 @@ def format_word_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def page_size_quantiles(spark: SparkSession, input_dir: str, *, token_limit: int = settings.TOKEN_LIMIT) -> DataFrame:
-    """Estimate the median and the tail of page and description lengths, to budget a model's input."""
+    """Give the median and the tail of page and description lengths, to budget a model's input.
+
+    The percentiles come from a histogram with one row per length. Texts of n different lengths hold at least
+    n² / 2 characters, so even 100 TB give no more than some 14 million rows.
+    """
     pages = read_table(spark, input_dir, "page_snapshots").withColumn("size", F.length("html"))
     listings = current_listings(read_table(spark, input_dir, "listings").withColumn("size", F.length("description")))
     sizes = pages.select(F.lit("page").alias("kind"), "size").union(listings.select(F.lit("description"), "size"))
-    estimates = F.percentile_approx("size", [pct / 100 for pct in _SIZE_PERCENTILES], accuracy=10_000)
+    size, count = F.col("size").cast("long"), F.col("count")
+    kind = Window.partitionBy("kind")
+    histogram = sizes.dropna().groupBy("kind", "size").count()
+    ranked = histogram.withColumns({"up_to": F.sum(count).over(kind.orderBy("size")), "total": F.sum(count).over(kind)})
+    percentiles = (
+        F.struct(
+            F.lit(pct).alias("pct"),
+            F.min(F.when(F.col("up_to") * 100 >= F.col("total") * pct, size)).alias("approx_size"),
+        )
+        for pct in _SIZE_PERCENTILES
+    )
     return (
-        sizes.where(F.col("size").isNotNull())
-        .groupBy("kind")
+        ranked.groupBy("kind")
         .agg(
-            F.count("*").alias("n_values"),
-            F.max("size").cast("long").alias("max_size"),
-            F.count_if(F.col("size") > token_limit * settings.CHARACTERS_PER_TOKEN).alias("n_over_limit"),
-            F.map_from_arrays(F.lit(list(_SIZE_PERCENTILES)), estimates.cast("array<long>")).alias("estimates"),
+            F.sum(count).alias("n_values"),
+            F.max(size).alias("max_size"),
+            F.sum(F.when(size > token_limit * settings.CHARACTERS_PER_TOKEN, count).otherwise(0)).alias("n_over_limit"),
+            F.array(*percentiles).alias("percentiles"),
         )
-        .select("*", F.explode("estimates").alias("pct", "approx_size"))
+        .select("*", F.inline("percentiles"))
         .select("kind", "pct", "n_values", "max_size", "n_over_limit", "approx_size")
     )

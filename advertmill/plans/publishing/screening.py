@@ -12,7 +12,7 @@ from advertmill.functions.text import bind, contains_any
 from advertmill.functions.times import moment
 from advertmill.functions.verdicts import page_ok
 from advertmill.operators import learning
-from advertmill.operators.current import current_listings, current_pages
+from advertmill.operators.current import current_html, current_listings
 from advertmill.operators.features import listing_tokens
 from advertmill.operators.keyed import lookup
 from advertmill.operators.screening import (
@@ -20,6 +20,7 @@ from advertmill.operators.screening import (
     count_qualified,
     flag_keywords,
     qualified,
+    qualifying_pages,
     screen,
     with_direct_link,
 )
@@ -57,9 +58,10 @@ def board_yield(spark: SparkSession, input_dir: str) -> DataFrame:
     listings, pages = _listings_and_pages(spark, input_dir)
     offers = listings.groupBy("job_url_direct", "site").count()
     links = offers.groupBy("job_url_direct").agg(F.count("*").alias("n_sites"))
+    good_links = attach_job_pages(links, qualifying_pages(pages).select("url"), "left_semi")
     is_qualified = F.col("n_sites").isNotNull()
     return (
-        lookup(offers, qualified(links, pages), "job_url_direct")
+        lookup(offers, good_links, "job_url_direct")
         .groupBy("site")
         .agg(
             F.sum("count").alias("n_listings"),
@@ -73,7 +75,7 @@ def board_yield(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def keyword_yield(spark: SparkSession, input_dir: str, *, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
     """Show how many current pages each keyword finds, and how many no other keyword would find."""
-    pages = current_pages(read_table(spark, input_dir, "page_snapshots"))
+    pages = current_html(read_table(spark, input_dir, "page_snapshots"))
     readable = pages.where(page_ok(F.col("response_code")) & F.col("html").isNotNull())
     found = bind(
         F.lower(visible_text(F.col("html"))),
@@ -137,5 +139,5 @@ def qualification_predictor(
 def _listings_and_pages(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         current_listings(read_table(spark, input_dir, "listings")),
-        current_pages(read_table(spark, input_dir, "page_snapshots")),
+        current_html(read_table(spark, input_dir, "page_snapshots")),
     )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertmill import settings
-from advertmill.operators.current import current_pages
-from advertmill.operators.screening import linked_fetches, screen
+from advertmill.operators.screening import linked_pages, screen
 from advertmill.operators.search import cap_results, describe_searches, match_searches
 from advertmill.sources.tables import read_table
 from advertmill.sources.workspace import stage
@@ -35,7 +34,7 @@ def search_funnel(spark: SparkSession, input_dir: str, *, cap: int = settings.RE
     matches = match_searches(read_table(spark, input_dir, "listings"), searches)
     matches = stage(matches.select("search_id", "id", "site", "date_posted", "job_url_direct"))
     kept = stage(cap_results(matches, cap).select("search_id", "job_url_direct"))
-    pages = current_pages(linked_fetches(read_table(spark, input_dir, "page_snapshots"), kept))
+    pages = linked_pages(read_table(spark, input_dir, "page_snapshots"), kept)
     after_cap = (
         screen(kept, pages)
         .groupBy("search_id")

@@ -35,13 +35,25 @@ def stream_table(
     return reader.parquet(f"{input_dir}/{{{table}.parquet}}")
 
 
+def is_small_scan(rows: DataFrame) -> bool:
+    """Whether a scan has fewer splits than there are cores."""
+    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan out over all cores ahead of costly text work, if it has fewer splits than there are cores.
+    """Share a small scan out over all cores ahead of costly text work. A large one is not shuffled."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small_scan(rows) else rows
+
+
+def gather(rows: DataFrame) -> DataFrame:
+    """Read a scan in about one task per core, without a shuffle.
 
-    A large table has splits enough and is not shuffled.
+    Every task of an aggregate makes its own sketch of a key and one task merges them all, so their number must
+    not grow with the input.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

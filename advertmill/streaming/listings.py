@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from advertmill import settings
-from advertmill.operators.current import current_pages
+from advertmill.operators.current import current_html
 from advertmill.operators.keyed import earliest, lookup
 from advertmill.operators.screening import attach_job_pages, qualifying_pages, with_direct_link
 from advertmill.sources.stores import LogTable
@@ -26,7 +26,7 @@ def queue_qualified_listings(
     `page_snapshots` is a fixed table. Its pages are screened once when the job starts, not in every batch.
     """
     folder = f"{output_dir}/live_drafts"
-    links = stage(qualifying_pages(current_pages(page_snapshots), keywords).select("url"))
+    links = stage(qualifying_pages(current_html(page_snapshots), keywords).select("url"))
     scrapes = with_direct_link(listings).select("id", "scraped_at", "site", "title", "job_url_direct")
     queue = LogTable(listings.sparkSession, f"{folder}/queue", scrapes.schema)
 
