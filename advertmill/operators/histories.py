@@ -14,11 +14,10 @@ def listing_versions(listings: DataFrame) -> DataFrame:
     """One row for each stretch of scrapes over which a listing's advert fields stayed the same.
 
     `changed` names the fields that differ from the version before. Descriptions are compared by their
-    SHA-256, so their text is never shuffled. A repeated row equals its neighbour and so starts no version.
+    SHA-256, so their text is never shuffled.
     """
-    scrapes = listings.select("id", "scraped_at", *ADVERT_FIELDS).withColumn(
-        "description", F.unhex(F.sha2("description", 256))
-    )
+    digested = listings.withColumn("description", F.unhex(F.sha2("description", 256)))
+    scrapes = digested.select("id", "scraped_at", *ADVERT_FIELDS).distinct()
     differing = (F.when(~F.col(name).eqNullSafe(F.col(f"previous.{name}")), name) for name in ADVERT_FIELDS)
     changed = F.when(F.col("previous").isNotNull(), F.concat_ws(",", *differing))
     versions = (

@@ -33,7 +33,7 @@ def continue_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Credit each press of Continue to the view that led to it, and to the arm that its reader was shown."""
     beacons = valid_beacons(read_table(spark, input_dir, "exposure_beacons"))
     presses = typed_presses(read_table(spark, input_dir, "continue_events")).distinct()
-    credited = credit_presses(presses, beacons.drop("proposed_group", "post_url")).select(
+    credited = credit_presses(presses, beacons.drop("proposed_group", "post_url").distinct()).select(
         "continue_id",
         "beacon.beacon_id",
         "beacon.visitor_id",

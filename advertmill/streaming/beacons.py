@@ -8,32 +8,30 @@ from advertmill.functions.times import hour_start, moment, seconds
 from advertmill.operators.keyed import lookup
 from advertmill.operators.outcomes import count_presses, reject_reason, typed_presses, valid_beacons
 from advertmill.sources.stores import KeyedTable, LogTable
-from advertmill.streaming.runner import run_batches
+from advertmill.streaming.runner import run_batches, unseen
 
+_COUNTS = "hour_start TIMESTAMP_NTZ, arm STRING, n_beacons BIGINT"
 _MATCHES = "beacon_id BIGINT, visitor_id BIGINT, ts TIMESTAMP_NTZ, n_presses BIGINT, first_press_at TIMESTAMP_NTZ"
 
 
 def count_arms(exposure_beacons: DataFrame, output_dir: str, *, interval: str | None = None) -> DataFrame:
     """Keep hourly counts of the arms drawn and of broken records, to catch a faulty randomizer early."""
+    spark = exposure_beacons.sparkSession
     folder = f"{output_dir}/live_arm_counts"
     arm = F.when(reject_reason().isNull(), F.col("treatment_group")).otherwise("invalid")
-    counts = (
-        exposure_beacons.select("beacon_id", hour_start(F.col("ts")).alias("hour_start"), arm.alias("arm"))
-        .dropDuplicates(["beacon_id"])
-        .groupBy("hour_start", "arm")
-        .agg(F.count("*").alias("n_beacons"))
-    )
-    table = KeyedTable(counts.sparkSession, f"{folder}/counts", ["hour_start", "arm"], counts.schema)
+    beacons = exposure_beacons.select("beacon_id", hour_start(F.col("ts")).alias("hour_start"), arm.alias("arm"))
+    cell = ["hour_start", "arm"]
+    log = LogTable(spark, f"{folder}/beacons", beacons.schema)
+    counts = KeyedTable(spark, f"{folder}/counts", cell, _COUNTS)
 
-    def handle(changed: DataFrame, number: int) -> None:
-        if table.has(number):
-            # Spark commits its state only as a batch is computed, so a replayed one is computed for nothing.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, number)
+    def handle(batch: DataFrame, number: int) -> None:
+        arrived = log.append(unseen(batch, log, "beacon_id", "hour_start"), number)
+        added = arrived.groupBy(*cell).agg(F.count("*").alias("n_beacons"))
+        with_stored = counts.read(matching=added.select(*cell)).unionByName(added)
+        counts.upsert(with_stored.groupBy(*cell).agg(F.sum("n_beacons").alias("n_beacons")), number)
 
-    run_batches(counts, handle, f"{folder}/checkpoint", interval, output_mode="update")
-    return table.read()
+    run_batches(beacons, handle, folder, interval)
+    return counts.read()
 
 
 def match_presses(
@@ -68,5 +66,5 @@ def match_presses(
 
     views = valid_beacons(exposure_beacons).select("survey_id", "ts", "beacon_id", "visitor_id")
     presses = typed_presses(continue_events).where(F.col("survey_id").isNotNull())
-    run_batches(views.unionByName(presses, allowMissingColumns=True), handle, f"{folder}/checkpoint", interval)
+    run_batches(views.unionByName(presses, allowMissingColumns=True), handle, folder, interval)
     return matches.read()

@@ -15,20 +15,25 @@ from advertmill.operators.exposures import (
 )
 from advertmill.operators.keyed import hot_keys, lookup
 from advertmill.sources.stores import LogTable
-from advertmill.streaming.runner import run_batches, run_stream
+from advertmill.streaming.runner import run_batches, unseen
 
 
 def log_per_view_exposures(
     visits: DataFrame, treatments: DataFrame, output_dir: str, *, seed: int = settings.SEED, interval: str | None = None
 ) -> DataFrame:
     """Draw an arm, a survey id and a message for each view as it arrives, and log it exactly once."""
-    spark = visits.sparkSession
+
+    def expose(views: DataFrame) -> DataFrame:
+        return resolve_treatment(assign_per_view(propose_arms(views, seed)), treatments)
+
     folder = f"{output_dir}/live_per_view"
-    proposals = propose_arms(visits.dropDuplicates(["visit_id"]), seed)
-    exposures = resolve_treatment(assign_per_view(proposals), treatments)
-    writer = exposures.writeStream.format("parquet").option("path", f"{folder}/exposures")
-    run_stream(spark, writer, f"{folder}/checkpoint", interval)
-    return spark.read.schema(exposures.schema).parquet(f"{folder}/exposures")
+    log = LogTable(visits.sparkSession, f"{folder}/exposures", expose(visits).schema)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        log.append(expose(unseen(batch, log, "visit_id", "received_at")), number)
+
+    run_batches(visits, handle, folder, interval)
+    return log.read()
 
 
 def log_sticky_exposures(
@@ -46,24 +51,23 @@ def log_sticky_exposures(
     since an arm that has been shown cannot be taken back. Arms are kept in a table and joined on, where keyed
     state would send all views of a busy gateway to one task.
     """
-    spark = visits.sparkSession
-    folder = f"{output_dir}/live_sticky"
 
     def expose(views: DataFrame, known: DataFrame, hot_visitors: Sequence[int] = ()) -> DataFrame:
         return resolve_treatment(assign_sticky(propose_arms(views, seed), known, hot_visitors), treatments)
 
+    folder = f"{output_dir}/live_sticky"
+    arms = LogTable(visits.sparkSession, f"{folder}/assignments")
+    log = LogTable(visits.sparkSession, f"{folder}/exposures", expose(visits, assignments).schema)
+
     def arms_of(views: DataFrame) -> DataFrame:
         return lookup(arms.read(), views.select("visitor_id").distinct(), "visitor_id", "left_semi")
 
     def handle(batch: DataFrame, number: int) -> None:
         newcomers = first_arms(batch, seed, ARRIVAL_ORDER).join(arms_of(batch), "visitor_id", "left_anti")
         arms.append(newcomers, number)
-        # A repeated row has its original's time of arrival, so only that stretch of the log is searched.
-        unseen = log.without_stored(batch.distinct(), ["visit_id"], bounded_by="received_at")
-        log.append(expose(unseen, arms_of(batch), hot_keys(batch, "visitor_id")), number)
+        views = unseen(batch, log, "visit_id", "received_at")
+        log.append(expose(views, arms_of(batch), hot_keys(batch, "visitor_id")), number)
 
-    arms = LogTable(spark, f"{folder}/assignments")
-    log = LogTable(spark, f"{folder}/exposures", expose(visits, assignments).schema)
     arms.append(assignments, number=0)
-    run_batches(visits, handle, f"{folder}/checkpoint", interval)
+    run_batches(visits, handle, folder, interval)
     return log.read()

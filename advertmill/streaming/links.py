@@ -46,5 +46,5 @@ def monitor_links(
         evidence = arrived.where(succeeded()).unionByName(old_successes).unionByName(failures)
         states.upsert(judge(checkpoint(evidence)), number)
 
-    run_batches(answers, handle, f"{folder}/checkpoint", interval)
+    run_batches(answers, handle, folder, interval)
     return states.read().drop("last_success")

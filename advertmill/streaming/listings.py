@@ -35,5 +35,5 @@ def queue_qualified_listings(
         queued = lookup(queue.read(), batch.select("id").distinct(), "id", "left_semi")
         queue.append(first.join(queued, "id", "left_anti"), number)
 
-    run_batches(scrapes, handle, f"{folder}/checkpoint", interval)
+    run_batches(scrapes, handle, folder, interval)
     return queue.read()

@@ -1,48 +1,37 @@
-"""Starting a stream and waiting for it."""
+"""Running a stream batch by batch, with every row taken once."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
-# State that never expires must live on disk and not on the heap, and a batch should upload only its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from advertmill.sources.stores import LogTable
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> None:
-    """Run a stream until its input is worked off, or with an `interval` until it is stopped."""
+def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None) -> None:
+    """Run `handle(batch, number)` until the input is worked off, or with an `interval` until stopped.
+
+    Batches are numbered from 1, and progress is kept in `folder`. After a stop Spark hands over the last batch
+    again, under the same number. A handler that passes the number to each of its writes therefore stores every
+    batch exactly once.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    # A stream copies the session's settings when it starts, so the session can have its own back at once.
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        query = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, index: handle(batch, index + 1))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint_dir: str,
-    interval: str | None,
-    output_mode: str = "append",
-) -> None:
-    """Run `handle(batch, number)` for every batch, numbered from 1.
+def unseen(batch: DataFrame, log: LogTable, key: str, time: str) -> DataFrame:
+    """The rows of a batch that repeat neither each other nor a row of the log.
 
-    After a stop Spark hands over the last batch again, under the same number. A handler that passes the number
-    to each of its writes therefore stores every batch exactly once.
+    Without a watermark, Spark's own deduplication would hold every id in its state for ever, and would send all
+    copies of a row to one task. Here copies collapse before the shuffle and the log is the memory. A copy has
+    its original's `time`, so only the batch's stretch of the log is searched.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, index: handle(batch, index + 1))
-    run_stream(stream.sparkSession, writer, checkpoint_dir, interval)
+    return log.without_stored(batch.distinct(), [key], bounded_by=time)

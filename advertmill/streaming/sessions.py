@@ -9,7 +9,7 @@ from advertmill.operators.keyed import lookup
 from advertmill.operators.sessions import SESSION, SESSION_GAP_SECONDS, merge_sessions, summarize_sessions, view_tallies
 from advertmill.sources.stores import KeyedTable, LogTable
 from advertmill.sources.workspace import checkpoint
-from advertmill.streaming.runner import run_batches
+from advertmill.streaming.runner import run_batches, unseen
 
 
 def track_sessions(
@@ -40,7 +40,7 @@ def track_sessions(
         return near.drop("first", "last")
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived = log.append(log.without_stored(batch.distinct(), ["visit_id"], bounded_by="received_at"), number)
+        arrived = log.append(unseen(batch, log, "visit_id", "received_at"), number)
         if tallies.has(number) or arrived.isEmpty():
             return
         withdrawn = checkpoint(within_reach(arrived))
@@ -49,5 +49,5 @@ def track_sessions(
         # The tallies are written last, since a replay of this batch must start from those before it.
         tallies.upsert(merged, number, removed=withdrawn)
 
-    run_batches(views, handle, f"{folder}/checkpoint", interval)
+    run_batches(views, handle, folder, interval)
     return sessions.read()
