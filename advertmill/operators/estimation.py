@@ -57,8 +57,9 @@ def bootstrap_intervals(units: DataFrame, resamples: int, seed: int = settings.S
         arm: np.random.default_rng([seed, arm]).binomial(row.n_units, row.rate, resamples) / row.n_units
         for arm, row in arms.items()
     }
+    comparable = [arm for arm in TREATED_ARMS if arm in arms and CONTROL_ARM in arms]
     rows = []
-    for arm in sorted(arms.keys() - {CONTROL_ARM}) if CONTROL_ARM in arms else ():
+    for arm in comparable:
         low, high = np.percentile(resampled[arm] - resampled[CONTROL_ARM], [2.5, 97.5]).tolist()
         rows.append((arm, arms[arm].rate - arms[CONTROL_ARM].rate, low, high))
     schema = "treatment_group BIGINT, effect DOUBLE, ci_low DOUBLE, ci_high DOUBLE"
@@ -103,11 +104,8 @@ def two_way_effects(units: DataFrame, advert: Column, day: Column) -> DataFrame:
     (Frisch, Waugh and Lovell). The normal equations that remain have one row per arm and day and are solved
     exactly. Returns treatment_group, n_units and effect.
     """
-    cells = checkpoint(
-        units.groupBy(advert.alias("advert"), F.unix_date(day).alias("day"), F.col("treatment_group").alias("arm")).agg(
-            F.count("*").alias("n"), F.count_if("continued").alias("n_continued")
-        )
-    )
+    cell = (advert.alias("advert"), F.unix_date(day).alias("day"), F.col("treatment_group").alias("arm"))
+    cells = checkpoint(units.groupBy(*cell).agg(F.count("*").alias("n"), F.count_if("continued").alias("n_continued")))
     n_arms = len(settings.ARM_SHARES)
     totals = cells.groupBy("day", "arm").agg(F.sum("n"), F.sum("n_continued")).take(n_arms * MOST_DAYS + 1)
     days = np.unique([total.day for total in totals])

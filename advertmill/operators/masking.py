@@ -29,9 +29,11 @@ MOST_FIRMS_PER_SHORT_FORM = 3
 
 _FORM = "|".join(LEGAL_FORMS)
 _CAPITALIZED = r"\p{Lu}[\p{L}\p{N}'’-]*+"
+_AT_CAPITALIZED = r"(?-i:(?=\p{Lu}))(?<![\p{L}\p{N}'’-])"
 _NOT_IN_LOWER_CASE = r"(?-i:(?!\p{Ll}++(?!\p{L})))"
 _UNLISTED_FIRM = (
-    rf"(?!(?:{'|'.join(OPENERS)}) )(?-i:{_CAPITALIZED}(?: (?:& )?{_CAPITALIZED}){{0,3}}?,? (?:{_FORM})(?!-))"
+    rf"{_AT_CAPITALIZED}(?!(?:{'|'.join(OPENERS)}) )"
+    rf"(?-i:{_CAPITALIZED}(?: (?:& )?{_CAPITALIZED}){{0,3}}?,? (?:{_FORM})(?!-))"
 )
 
 # A capitalized word and all that could continue a name: more such words, and words that follow a symbol.

@@ -11,7 +11,10 @@ from advertmill.functions.text import WHITE_SPACE, rewrite, strip, words
 from advertmill.operators.keyed import lookup
 
 _FIRST_MESSAGE = '<p id="treat0"'
-_MARKUP_TO_SPACES = ((r"<[^>]*+>", " "), (r"&#?[A-Za-z0-9]++;", " "))
+
+# A comment or tag that is never closed stays. It is matched to the end and put back, so no text is scanned twice.
+_WITHOUT_COMMENTS = ((r"(?s)<!--.*?-->|(<!--.*)", "$1"),)
+_MARKUP_TO_SPACES = ((r"(?s)<[^>]*+>|(<.*)", " $1"), (r"&#?[A-Za-z0-9]++;", " "))
 
 
 def audit_replies(format_replies: DataFrame, listings: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def audit_replies(format_replies: DataFrame, listings: DataFrame) -> DataFrame:
     def occurs_once(arm: int) -> Column:
         return (F.size("_arms") - F.size(F.array_remove("_arms", str(arm))) == 1).cast("int")
 
-    before_messages = F.regexp_replace(F.substring_index(reply, _FIRST_MESSAGE, 1), "(?s)<!--.*?-->", "")
+    before_messages = rewrite(F.substring_index(reply, _FIRST_MESSAGE, 1), _WITHOUT_COMMENTS)
     names_company = F.replace(lowered, F.lit("&amp;"), F.lit("&")).contains(F.col("_company"))
     flagged = texts.select(
         *format_replies.columns,
@@ -63,13 +66,12 @@ def word_drift(adverts: DataFrame, messages: Iterable[str]) -> DataFrame:
     def vocabulary(*columns: str | Column) -> Column:
         return F.array_distinct(words(F.concat_ws(" ", *columns)))
 
+    always_allowed = vocabulary(*map(F.lit, (*messages, COMPANY_STAND_IN)))
     worded = adverts.select(
         "id",
         vocabulary("description").alias("given"),
         vocabulary("company").alias("company"),
-        F.concat(vocabulary("title", "location"), vocabulary(*map(F.lit, (*messages, COMPANY_STAND_IN)))).alias(
-            "allowed"
-        ),
+        F.concat(vocabulary("title", "location"), always_allowed).alias("allowed"),
         vocabulary(rewrite(F.col("job_html"), _MARKUP_TO_SPACES)).alias("returned"),
     )
     source = F.array_except("given", "company")

@@ -1,5 +1,7 @@
 """Reading sessions, kept up to date as page views arrive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +32,20 @@ def track_sessions(
     tallies = KeyedTable(spark, f"{folder}/tallies", [*SESSION, "page"], view_tallies(views).schema)
     sessions = KeyedTable(spark, f"{folder}/sessions", SESSION, summarize_sessions(view_tallies(views)).schema)
 
-    def within_reach(arrived: DataFrame) -> DataFrame:
+    def within_reach(arrived: DataFrame, earliest: datetime) -> DataFrame:
         spans = arrived.groupBy("visitor_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-        start, end = F.col("session_start") - seconds(gap), F.col("session_end") + seconds(gap)
+        start, end, reach = F.col("session_start"), F.col("session_end"), seconds(gap)
         # The literal bound lets the scan skip the older parts of the table.
-        earliest = moment(arrived.agg(F.min("ts")).first()[0]) - seconds(gap)
-        recent = tallies.read(matching=spans.select("visitor_id")).where(F.col("session_end") >= earliest)
-        near = lookup(recent, spans, "visitor_id", "inner").where((end >= F.col("first")) & (start <= F.col("last")))
-        return near.drop("first", "last")
+        recent = tallies.read(matching=spans.select("visitor_id")).where(end >= moment(earliest) - reach)
+        near = (end >= F.col("first") - reach) & (start <= F.col("last") + reach)
+        return lookup(recent, spans, "visitor_id", "inner").where(near).drop("first", "last")
 
     def handle(batch: DataFrame, number: int) -> None:
         arrived = log.append(unseen(batch, log, "visit_id", "received_at"), number)
-        if tallies.has(number) or arrived.isEmpty():
+        earliest = arrived.agg(F.min("ts")).first()[0]
+        if earliest is None or tallies.has(number):
             return
-        withdrawn = checkpoint(within_reach(arrived))
+        withdrawn = checkpoint(within_reach(arrived, earliest))
         merged = checkpoint(merge_sessions(withdrawn.unionByName(view_tallies(arrived)), gap))
         sessions.upsert(summarize_sessions(merged), number, removed=withdrawn.select(*SESSION).distinct())
         # The tallies are written last, since a replay of this batch must start from those before it.

@@ -32,7 +32,7 @@ MARKUP = [
 ARMS = "".join(f'<p id="treat{arm}">note</p>' for arm in range(5))
 REPLY_PARTS = [
     " <H2>Baker</h2>", "<h3>Years of</h3><ul><li>tidy</li></UL>", "<ul><li>😀</li></ul>\n<!-- x -->", ARMS,
-    "```", "<body>", "Oak &amp; Ash", "Duties &nbsp; hires",
+    "```", "<body>", "Oak &amp; Ash", "Duties &nbsp; hires", "<!-- open", "1 < 2",
 ]
 PROBABILITIES = ["0.1", "0.5", "0.6", " .7\xa0", "1.", "9e-1", "85", "-0.1", "85%", "nan", "0.9f", "1_0", "", None]
 
