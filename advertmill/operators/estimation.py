@@ -1,28 +1,22 @@
 """Estimating the effect of each message from the experiment's units.
 
-Spark reduces the units to sufficient statistics, whose size depends on the number of arms and days but not
-on the number of readers or adverts. NumPy solves the small problem that is left.
+Spark reduces the units to a few counts, whose number does not depend on that of the readers. NumPy solves the
+small problem that is left.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from advertmill import settings
 from advertmill.sources.tables import literal_table
-from advertmill.sources.workspace import checkpoint
 
 CONTROL_ARM = 0
 TREATED_ARMS = range(1, len(settings.ARM_SHARES))
-MOST_DAYS = 4000
 
 _NEWTON_STEPS = 50
-_MATRIX_CELLS_PER_STEP = 4_000_000
 
 
 def arm_rates(units: DataFrame) -> DataFrame:
@@ -95,70 +89,3 @@ def logistic_fit(units: DataFrame, indicators: Mapping[str, Column]) -> DataFram
 
     rows = zip(terms, (design.T @ n).astype(int).tolist(), coefficients.tolist(), strict=True)
     return literal_table(units.sparkSession, rows, "term STRING, n_units BIGINT, coefficient DOUBLE")
-
-
-def two_way_effects(units: DataFrame, advert: Column, day: Column) -> DataFrame:
-    """Least-squares effects of the treated arms on `continued`, with a free constant per advert and per day.
-
-    Adverts are too many to be columns, so their constants are removed by centring within each advert
-    (Frisch, Waugh and Lovell). The normal equations that remain have one row per arm and day and are solved
-    exactly. Returns treatment_group, n_units and effect.
-    """
-    cell = (advert.alias("advert"), F.unix_date(day).alias("day"), F.col("treatment_group").alias("arm"))
-    cells = checkpoint(units.groupBy(*cell).agg(F.count("*").alias("n"), F.count_if("continued").alias("n_continued")))
-    n_arms = len(settings.ARM_SHARES)
-    totals = cells.groupBy("day", "arm").agg(F.sum("n"), F.sum("n_continued")).take(n_arms * MOST_DAYS + 1)
-    days = np.unique([total.day for total in totals])
-    if len(days) > MOST_DAYS:
-        raise ValueError(f"the experiment spans more than {MOST_DAYS} different days")
-
-    # The columns are the arms, the days and last the outcome. The control arm's is left out when solving.
-    width = n_arms + len(days) + 1
-    products = np.zeros((width, width))
-    for day_number, arm, n, n_continued in totals:
-        columns = [arm, n_arms + np.searchsorted(days, day_number)]
-        products[np.ix_(columns, columns)] += n
-        products[columns, -1] += n_continued
-    counts = products.diagonal()
-    centred = products - _between_advert_products(cells, days, width)
-
-    free = slice(CONTROL_ARM + 1, -1)
-    solution = _solve_singular(centred[free, free], centred[free, -1], np.sqrt(np.maximum(counts[free], 1)))
-    rows = [(arm, int(counts[arm]), float(solution[place])) for place, arm in enumerate(TREATED_ARMS)]
-    return literal_table(units.sparkSession, rows, "treatment_group BIGINT, n_units BIGINT, effect DOUBLE")
-
-
-def _between_advert_products(cells: DataFrame, days: np.ndarray, width: int) -> np.ndarray:
-    """The sum over adverts of s s' / n, where s holds an advert's column sums and n counts its units."""
-    n_arms = len(settings.ARM_SHARES)
-    adverts_per_step = _MATRIX_CELLS_PER_STEP // width
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            for start in range(0, batch.num_rows, adverts_per_step):
-                adverts = batch["cells"].slice(start, adverts_per_step)
-                owner = np.repeat(np.arange(len(adverts)), adverts.value_lengths())
-                day, arm, n, n_continued = (field.to_numpy() for field in adverts.flatten().flatten())
-                sums = np.zeros((len(adverts), width))
-                np.add.at(sums, (owner, arm), n)
-                np.add.at(sums, (owner, n_arms + np.searchsorted(days, day)), n)
-                np.add.at(sums, (owner, width - 1), n_continued)
-                total += sums.T @ (sums / sums[:, :n_arms].sum(axis=1, keepdims=True))
-        yield pa.record_batch({"line": np.arange(width), "products": total.tolist()})
-
-    # An advert has at most one cell per day and arm, however many readers it has.
-    adverts = cells.groupBy("advert").agg(F.collect_list(F.struct("day", "arm", "n", "n_continued")).alias("cells"))
-    partial = adverts.select("cells").mapInArrow(multiply, "line BIGINT, products ARRAY<DOUBLE>")
-    matrix = np.zeros((width, width))
-    for line, products in partial.groupBy("line").agg(Summarizer.sum(array_to_vector("products"))).collect():
-        matrix[line] = products.toArray()
-    return matrix
-
-
-def _solve_singular(matrix: np.ndarray, right: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """A solution of symmetric normal equations, with 0 along the directions that the data leave open."""
-    values, vectors = np.linalg.eigh(matrix / np.outer(scale, scale))
-    determined = values > 1e-11
-    basis = vectors[:, determined]
-    return basis @ (basis.T @ (right / scale) / values[determined]) / scale

@@ -16,6 +16,7 @@ from advertmill.operators import estimation
 from advertmill.operators.current import current_listings
 from advertmill.operators.expiry import post_links
 from advertmill.operators.exposures import with_newcomers
+from advertmill.operators.fixed_effects import two_way_effects
 from advertmill.operators.keyed import lookup
 from advertmill.operators.outcomes import (
     credit_presses,
@@ -60,7 +61,7 @@ def effect_bootstrap_intervals(
 def advert_adjusted_effects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each message's effect while holding the advert and the day fixed."""
     advert = page_of(F.coalesce("job_ad_url", F.lit("")))
-    return estimation.two_way_effects(_units(spark, input_dir), advert, F.col("ts").cast("date"))
+    return two_way_effects(_units(spark, input_dir), advert, F.col("ts").cast("date"))
 
 
 def continue_logit(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from advertmill.operators.estimation import bootstrap_intervals, logistic_fit, rate_differences, two_way_effects
+from advertmill.operators import fixed_effects
+from advertmill.operators.estimation import bootstrap_intervals, logistic_fit, rate_differences
 from advertmill.sources.tables import literal_table
 from tests import brute_force
 from tests.helpers import rows_of
@@ -25,9 +26,11 @@ def confounded_units(count: int) -> list[tuple]:
     return units
 
 
-def test_two_way_effects_equal_least_squares_with_every_indicator(spark):
+@pytest.mark.parametrize("most_days", [100, 10], ids=["at once", "step by step"])
+def test_two_way_effects_equal_least_squares_with_every_indicator(spark, monkeypatch, most_days):
+    monkeypatch.setattr(fixed_effects, "MOST_DAYS_IN_ONE_PASS", most_days)
     units = confounded_units(700)
-    found = two_way_effects(literal_table(spark, units, UNITS), F.col("advert"), F.col("day")).collect()
+    found = fixed_effects.two_way_effects(literal_table(spark, units, UNITS), F.col("advert"), F.col("day")).collect()
     assert [row.effect for row in found] == pytest.approx(brute_force.adjusted_effects(units), abs=1e-9)
     assert [row.n_units for row in found] == [sum(unit[2] == arm for unit in units) for arm in (1, 2, 3, 4)]
 

@@ -1,6 +1,9 @@
 """Each stream gets late and repeated rows over several batches, is stopped, and has a batch replayed."""
 
 import inspect
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -26,7 +29,7 @@ class Harness:
         for table, rows in tables.items():
             land(self.input, table, rows)
 
-    def run(self):
+    def run(self, **options):
         tables = [
             stream_table(self.spark, str(self.input), table, files_per_batch=1)
             if table in STREAMED_TABLES[self.job]
@@ -34,7 +37,7 @@ class Harness:
             for table in inspect.signature(self.job).parameters
             if table in SCHEMAS
         ]
-        return self.job(*tables, str(self.output))
+        return self.job(*tables, str(self.output), **options)
 
     def stop_at_write(self, number: int):
         with stopping_at_write(number), pytest.raises(StreamingQueryException, match="Stopped"):
@@ -76,6 +79,27 @@ def test_per_view_exposures(spark, tmp_path):
     assert rows_of(log) == [(number, arm(number), f"note {arm(number)}") for number in (1, 2, 3)]
 
 
+def test_with_an_interval_a_stream_takes_files_until_it_is_stopped_however_old_they_are(spark, tmp_path):
+    stream = Harness(spark, tmp_path, "log_per_view_exposures")
+    stream.land(treatments=TREATMENTS, visits=[visit(1, 1)])
+    land(tmp_path, "visits", [visit(2, 1)])
+    old_file = tmp_path / "visits.parquet" / "0.parquet"
+    os.utime(old_file, (at(days=-30).timestamp(),) * 2)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream.run, interval="100 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            old_file.rename(stream.input / "visits.parquet" / "old.parquet")
+            time.sleep(0.5)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result().select("visit_id")) == [(1,), (2,)]
+
+
 def test_sticky_exposures_never_revise_an_arm(spark, tmp_path):
     first, second, third = (next(n for n in range(10, 99) if arm(n) == wanted) for wanted in (1, 2, 3))
     stream = Harness(spark, tmp_path, "log_sticky_exposures")
