@@ -117,14 +117,14 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def run_side_by_side(request: pytest.FixtureRequest, test: Callable, check: Callable) -> dict[tuple, Future]:
-    """Run `check` for each selected case of a parametrized test, several at a time; key them by parameters.
+    """Run `check` for each selected case of a parametrized test, several at a time; key them by its arguments.
 
     A job on a few rows mostly waits for planning and scheduling, so this takes a fraction of the time.
     """
     cases = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test]
-    names = list(inspect.signature(check).parameters)
+    arguments = [tuple(case[name] for name in inspect.signature(check).parameters) for case in cases]
     with ThreadPoolExecutor(max_workers=5) as pool:
-        return {tuple(case[name] for name in names): pool.submit(check, **case) for case in cases}
+        return {values: pool.submit(check, *values) for values in arguments}
 
 
 class Stopped(Exception):

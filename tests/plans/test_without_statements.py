@@ -16,7 +16,7 @@ from advertmill.operators.features import page_tokens
 from advertmill.sources.tables import literal_table
 from advertmill.statements import statement
 from tests import brute_force
-from tests.helpers import at, rows_of, run_sql, write_tables
+from tests.helpers import at, rows_of, run_side_by_side, run_sql, write_tables
 
 JOBS = batch_jobs()
 
@@ -144,11 +144,19 @@ def test_reach_is_exact_for_few_visitors_and_close_for_many(spark, request, tabl
     assert [(row[0], row[1:]) for row in found] == [(row[0], pytest.approx(row[1:], rel=tolerance)) for row in exact]
 
 
+@pytest.fixture(scope="module")
+def held_out_scores(request, spark, large_sample_dir):
+    def train_and_score(name):
+        return rows_of(JOBS[name](spark, large_sample_dir).select("label", "score"))
+
+    return run_side_by_side(request, test_models_rank_held_out_examples_well, train_and_score)
+
+
 @pytest.mark.parametrize(
     ("name", "least"), [("soft404_classifier", 0.9), ("qualification_predictor", 0.8), ("link_failure_risk", 0.7)]
 )
-def test_models_rank_held_out_examples_well(spark, large_sample_dir, name, least):
-    scored = rows_of(JOBS[name](spark, large_sample_dir).select("label", "score"))
+def test_models_rank_held_out_examples_well(held_out_scores, name, least):
+    scored = held_out_scores[(name,)].result()
     assert all(0 <= score <= 1 for _, score in scored)
     assert brute_force.area_under_roc(scored) >= least
 
@@ -189,6 +197,11 @@ def test_the_labels_of_links_and_listings(spark, awkward_dir):
     )
 
 
+@pytest.fixture(scope="module")
+def results_on_empty_tables(request, spark, empty_dir):
+    return run_side_by_side(request, test_empty_tables, lambda name: JOBS[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows"),
     [
@@ -204,5 +217,5 @@ def test_the_labels_of_links_and_listings(spark, awkward_dir):
         ("publish_all_by_rules", 0),
     ],
 )
-def test_empty_tables(spark, empty_dir, name, n_rows):
-    assert len(JOBS[name](spark, empty_dir).collect()) == n_rows
+def test_empty_tables(results_on_empty_tables, name, n_rows):
+    assert len(results_on_empty_tables[(name,)].result()) == n_rows
