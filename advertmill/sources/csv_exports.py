@@ -21,7 +21,7 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
-_FOLDER = "export"
+_FOLDER = "export_file"
 _LONGEST_FOLDER_NAME = 120
 
 

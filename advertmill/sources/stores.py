@@ -1,6 +1,6 @@
 """Output tables that survive stops and reruns.
 
-A table is a folder of numbered parts, `part=<number>-<suffix>`. Every write goes to a new part, which counts
+A table is a folder of numbered parts, `table_part=<number>-<suffix>`. Every write goes to a new part, which counts
 once Spark has marked it with `_SUCCESS`. A stopped write therefore leaves the table as it was, and nothing is
 ever overwritten or deleted. A table has one writer at a time.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_PART = "part"
+_PART = "table_part"
 _WHOLE = "whole"
 _REMOVED = "_removed"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

@@ -30,7 +30,7 @@ def test_each_export_name_gets_its_own_folder_of_plain_csv(spark, output_dir):
     names = ["a/b.csv", "a%b.csv", "a_b.csv", "café.csv", "x" * 400]
     rows = [(name, 1, ['say "hi"']) for name in names]
     write_jobs_csv(literal_table(spark, rows, "export_name STRING, id INT, tags ARRAY<STRING>"), output_dir, ["id"])
-    files = list(Path(output_dir).glob("*/export=*/*.csv"))
+    files = list(Path(output_dir).glob("*/export_file=*/*.csv"))
     records = [record for file in files for record in csv.DictReader(file.read_text(encoding="utf-8").splitlines())]
     assert len({file.parent for file in files}) == len(names)
     assert sorted(record["export_name"] for record in records) == sorted(names)
