@@ -51,7 +51,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """
     keys = [on] if isinstance(on, str) else list(on)
     hashed_rows = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
-    same_types = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    same_types = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)
     hashed_table = table.withColumn(_KEY_HASH, F.xxhash64(*same_types))
     added = [] if how in ("left_semi", "left_anti") else [name for name in table.columns if name not in keys]
     joined = hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how)

@@ -130,11 +130,16 @@ def _combine(scan: Scan, within_slice: Column, from_other_slices: Column) -> Col
     return F.coalesce(within_slice, from_other_slices)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """Number all rows in `order`, in a first column `name`, without sending them through one task."""
+    ranked = OrderedGroups.of(rows.withColumn("_all", F.lit(0)), "_all", order).scan(_place=sum_before(F.lit(1)))
+    return ranked.rows.select((F.col("_place") + start).alias(name), *rows.columns)
+
+
 def continue_ids(rows: DataFrame, order: Sequence[str], table: DataFrame, name: str) -> DataFrame:
     """Number the rows in `order`, in a first column `name` that goes on from the highest in `table`."""
     highest = table.agg(F.max(name)).first()[0] or 0
-    ranked = OrderedGroups.of(rows.withColumn("_all", F.lit(0)), "_all", order).scan(_place=sum_before(F.lit(1)))
-    return ranked.rows.select((F.col("_place") + highest + 1).alias(name), *rows.columns)
+    return numbered(rows, order, name, start=highest + 1)
 
 
 def as_of_join(
