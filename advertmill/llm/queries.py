@@ -1,15 +1,28 @@
 """Each operator applied to a whole table of an input folder, with one summary row for every input row."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertmill.llm.corpus import read_corpus
+from advertmill.llm.bpe import Vocabulary, decode, encode
+from advertmill.llm.corpus import in_fold, read_corpus
 from advertmill.llm.embedding_dedup import embedding_groups
-from advertmill.llm.exact_dedup import exact_groups
+from advertmill.llm.exact_dedup import exact_groups, sha256
+from advertmill.llm.language_id import identify_languages, learn_languages
+from advertmill.llm.language_model import score_documents
+from advertmill.llm.lexicon import Lexicon
+from advertmill.llm.licenses import scan_licenses
 from advertmill.llm.mixing import cycled_weights, plan_mix
+from advertmill.llm.repeats import remove_repeats
 from advertmill.llm.simhash import simhash_groups
+from advertmill.llm.toxicity import THRESHOLD, learn_lexicon, toxicity
 from advertmill.sources.tables import spread
 
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+
 
 def simhash_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that it reaches through fingerprints at most two bits apart."""
@@ -29,6 +42,13 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    scores = score_documents(spread(read_corpus(spark, input_dir)), training=~in_fold(7, 2)).scores
+    held_out = (~F.col("training")).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 # What `exact_dedup` returns, in DuckDB's dialect.
 EXACT_GROUPS_SQL = r"""
 SELECT doc_id,
@@ -45,3 +65,73 @@ def exact_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each document, the first one with the same text apart from white space, and how many there are."""
     groups = exact_groups(read_corpus(spark, input_dir))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's main language, by a model of three quarters of the corpus, and its number of spans."""
+    docs = spread(read_corpus(spark, input_dir))
+    found = identify_languages(docs, learn_languages(docs.where(~_held_out_quarter())))
+    return found.select(
+        "doc_id", _held_out_quarter(), F.col("lang").alias("lang_pred"), "score", _count("spans").alias("n_spans")
+    )
+
+
+def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's best covered license, and all the licenses of which it holds a notice."""
+    scanned = scan_licenses(spread(read_corpus(spark, input_dir)))
+    licenses = F.array_join(F.array_sort(F.array_distinct("notices.license")), " ")
+    return scanned.select("doc_id", "license", "coverage", _count("notices").alias("n_notices"), licenses.alias("licenses"))
+
+
+def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+
+    @F.arrow_udf("string")
+    def ids_sha256(lists: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+
+    vocabulary = default_vocabulary(tokenizer_dir)
+    return encode(spread(read_corpus(spark, input_dir)), vocabulary).select(
+        "doc_id",
+        _count("ids").alias("n_tokens"),
+        ids_sha256("ids").alias("ids_sha256"),
+        sha256(decode("ids", vocabulary)).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that occur earlier, and a digest of what is left."""
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(spread(read_corpus(spark, input_dir))).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from three quarters of the labels."""
+    score = toxicity("text", learned_lexicon(spark, input_dir))
+    scored = spread(read_corpus(spark, input_dir)).select("doc_id", _held_out_quarter(), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def learned_lexicon(spark: SparkSession, input_dir: str) -> Lexicon:
+    """The lexicon that an input folder's labels teach, apart from the quarter of them that is held out."""
+    labels = read_corpus(spark, input_dir, "labels").where(~_held_out_quarter())
+    return learn_lexicon(spread(read_corpus(spark, input_dir)), labels)
+
+
+def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The 50k byte-level vocabulary, from a folder that defaults to the environment variable TOKENIZER_DIR."""
+    return Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+def _held_out_quarter() -> Column:
+    return in_fold(4, 2).alias("held_out")
+
+
+def _count(array: str) -> Column:
+    return F.size(array).cast("long")
