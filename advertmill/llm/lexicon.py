@@ -33,7 +33,7 @@ _EXCEPTIONS = (
     "knee jerk, pond scum, soap scum, trash bag*, trash bin*, trash can*"
 )
 ENGLISH = Lexicon(
-    dict.fromkeys(_PLAIN.split(", "), 1.0) | dict.fromkeys(_AMBIGUOUS.split(", "), 0.5), tuple(_EXCEPTIONS.split(", "))
+    dict.fromkeys(_PLAIN.split(", "), 1.5) | dict.fromkeys(_AMBIGUOUS.split(", "), 0.5), tuple(_EXCEPTIONS.split(", "))
 )
 
 # For each Latin letter, the digits, Cyrillic letters and Greek letters that pass for it. The digit 1 passes for both

@@ -1,8 +1,9 @@
 """Toxicity by a weighted lexicon, and learning that lexicon from labelled documents.
 
-A text's evidence is the summed weight of the terms found in it, divided by its length, and its score is
-1 - exp(-evidence). Learning adds the words and stems that labelled toxic texts use far more than clean ones, and
-fits all weights to that formula, so a word that only keeps company with real insults ends up with next to none.
+A text's evidence is the summed weight of the terms found in it, divided by its length. The chance that they make it
+toxic is taken as 1 - exp(-evidence), and the score is the square of that, which discounts a single stray term.
+Learning adds the words and stems that labelled toxic texts use far more than clean ones, and fits all weights to
+that chance, so a word that only keeps company with real insults ends up with next to none.
 """
 
 from collections.abc import Iterator
@@ -44,7 +45,7 @@ def toxicity(text: Column | str, lexicon: Lexicon = ENGLISH) -> Column:
             found = (_densities(matcher, one) for one in _folded(texts, table))
             yield pa.array([sum(weights[term] * density for term, density in one) for one in found], pa.float64())
 
-    return 1 - F.exp(-evidence(valid_text(text)))
+    return F.pow(F.expm1(-evidence(valid_text(text))), 2)
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH, threshold: float = THRESHOLD) -> DataFrame:
