@@ -81,7 +81,8 @@ def plan_mix(
 
     shuffled = OrderedGroups.of(sized.withColumn("draw", F.xxhash64(F.lit(seed), "key")), "origin", ["draw", "key"])
     laid_out = stage(lookup(shuffled.scan(offset=sum_before(F.col("size"))).rows, sources, "origin"))
-    spans = stage(_cut_into_blocks(laid_out, block_words, max_epochs).join(blocks, ["origin", "block"]))
+    # Spark would size the blocks by the few rows that they were generated from, and broadcast them.
+    spans = stage(_cut_into_blocks(laid_out, block_words, max_epochs).join(blocks.hint("merge"), ["origin", "block"]))
     taken = spans.groupBy("origin", "offset", "size").agg(F.sum("n_words").alias("taken"))
     documents = lookup(laid_out, taken, ["origin", "offset", "size"]).fillna({"taken": 0})
     return Mix(
