@@ -15,9 +15,18 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Where ids are ranked, a missing one stands behind all others.
 LAST_ID = 2**63 - 1
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def read_corpus(spark: SparkSession, input_dir: str, table: str = "documents") -> DataFrame:
-    """Read `<table>.parquet`. Embeddings have no declared schema, and keep the precision they are stored in."""
+    """Read `<table>.parquet`. Embeddings have no declared schema, and keep the precision they are stored in.
+
+    A task holds several copies of the batch that it hands to Python. Unless the session has chosen a size for those
+    batches, it is given one that suits long texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
     return reader.parquet(f"{input_dir}/{table}.parquet")
 

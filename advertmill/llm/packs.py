@@ -17,7 +17,7 @@ from advertmill.llm.arrays import run_starts, sliced
 from advertmill.sources.workspace import stage
 
 PACK_BYTES = 3 << 20
-KEYS_PER_SHARD = 1 << 20
+SHARD_BYTES = 8 << 20
 
 
 def pack(docs: DataFrame, prepare: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, int]]) -> DataFrame:
@@ -48,7 +48,7 @@ def exchange(
     """
     n_keys = packs.agg(F.zeroifnull(F.sum("n_keys"))).first()[0]
     n_partitions = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(n_keys / KEYS_PER_SHARD), n_partitions)
+    n_shards = max(math.ceil(n_keys * record_type.itemsize / SHARD_BYTES), n_partitions)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
