@@ -32,6 +32,7 @@ CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
 
 _ENCODED = "doc_id long, ids array<int>"
+_ONE_PIECE = r"[\s\S]+"
 _REMEMBERED_PIECES = 1 << 18
 _LONGEST_REMEMBERED = 64
 # The end of a chunk can cut its last piece short, and make two pieces of a contraction.
@@ -89,7 +90,8 @@ def encode(
     is_long = F.zeroifnull(F.octet_length("text")) > chunk_chars
     short, long = (texts.where(kind).withColumn("text", valid_text()) for kind in (~is_long, is_long))
     # Ids may repeat, so each long text gets a serial number, which storing fixes for all later steps.
-    serial = long.mapInArrow(cut, "doc_id long, chunks array<string>").withColumn("serial", F.monotonically_increasing_id())
+    cut_up = long.mapInArrow(cut, "doc_id long, chunks array<string>")
+    serial = cut_up.withColumn("serial", F.monotonically_increasing_id())
     chunked = stage(serial.select("doc_id", "serial", F.posexplode("chunks").alias("place", "text")))
     split = chunked.repartition("serial", "place").mapInArrow(
         pre_tokenise, "doc_id long, serial long, place int, text string, lengths array<int>"
@@ -110,12 +112,16 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return concatenate(ids)
 
 
+def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    return tiktoken.Encoding("bpe", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+
+
 @cache
 def _newer_characters() -> str:
     """The ranges of the letters and digits that are so new in Unicode that tiktoken takes them for symbols."""
     either = r"[\p{L}\p{N}]"
     known_here = regex.findall(either, "".join(map(chr, range(sys.maxunicode + 1))))
-    probe = tiktoken.Encoding("probe", pat_str=either, mergeable_ranks={bytes([n]): n for n in range(256)}, special_tokens={})
+    probe = _encoding(Vocabulary({bytes([byte]): byte for byte in range(256)}, either))
     is_newer = np.zeros(sys.maxunicode + 1, bool)
     is_newer[list(map(ord, known_here))] = True
     is_newer[list(map(ord, probe.decode(probe.encode_ordinary("".join(known_here)))))] = False
@@ -142,7 +148,7 @@ class _PieceEncoder(dict):
     """The ids of each piece, as 32-bit integers. Recent pieces are remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.merges = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.ranks, special_tokens={})
+        self.merges = _encoding(Vocabulary(vocabulary.ranks, _ONE_PIECE))
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.merges.encode_ordinary(piece), np.int32).tobytes()

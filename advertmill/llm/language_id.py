@@ -55,7 +55,7 @@ _RESULT = "doc_id long, lang string, score double, spans array<struct<start: lon
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the log-probability of every feature and whether it is written in every script."""
+    """For each language, every feature's log-odds against the average language, and the scripts it is written in."""
 
     languages: tuple[str, ...]
     log_odds: np.ndarray
@@ -88,7 +88,8 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     # Smoothed toward the average language, a feature that none of them has seen favours none.
     pooled = by_feature.sum(axis=0) / max(len(languages), 1)
     ratios = np.divide(by_feature, pooled, out=np.ones_like(by_feature), where=pooled > 0)
-    return LanguageModel(languages, np.log((1 - _POOLED_SHARE) * ratios + _POOLED_SHARE), by_script >= _MIN_SCRIPT_SHARE)
+    log_odds = np.log((1 - _POOLED_SHARE) * ratios + _POOLED_SHARE)
+    return LanguageModel(languages, log_odds, written_in=by_script >= _MIN_SCRIPT_SHARE)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
@@ -165,7 +166,8 @@ class _Words:
         pairs = _stir(singles + np.roll(letters, -1)[is_letter])
         triples = _stir(pairs + np.roll(letters, 1)[is_letter])
         wholes = _stir(np.add.reduceat(triples, self.offsets, dtype=np.uint32))
-        self.wholes, *self.grams = ((hashes >> 32 - n_bits).astype(np.intp) for hashes in (wholes, singles, pairs, triples))
+        features = (wholes, singles, pairs, triples)
+        self.wholes, *self.grams = ((hashes >> (32 - n_bits)).astype(np.intp) for hashes in features)
 
     def counts(self) -> np.ndarray:
         """The letters of each script, followed by the occurrences of each feature."""

@@ -87,7 +87,8 @@ def patience_alignment(text: Sequence[str], template: Sequence[str]) -> list[tup
             anchors = [(right - 1, bottom - 1)]
         else:
             in_text, in_template = _unique(text, left + 1, right), _unique(template, top + 1, bottom)
-            anchors = _longest_increasing([(at, in_template[word]) for word, at in in_text.items() if word in in_template])
+            shared = [(at, in_template[word]) for word, at in in_text.items() if word in in_template]
+            anchors = _longest_increasing(shared)
         if anchors:
             pairs += anchors
             gaps += pairwise([before, *anchors, after])

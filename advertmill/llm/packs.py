@@ -31,7 +31,8 @@ def pack(docs: DataFrame, prepare: Callable[[pa.RecordBatch], tuple[pa.RecordBat
                 writer.write(rows)
             yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()], "n_keys": [n_keys]})
 
-    return stage(docs.mapInArrow(freeze, "rows binary, n_keys long").withColumn("pack", F.monotonically_increasing_id()))
+    frozen = docs.mapInArrow(freeze, "rows binary, n_keys long")
+    return stage(frozen.withColumn("pack", F.monotonically_increasing_id()))
 
 
 def exchange(
@@ -57,7 +58,8 @@ def exchange(
                 shards = ((records["key"] >> 32) * n_shards >> 32).astype(np.int64)
                 starts = run_starts(shards)
                 parts = _to_binary(records, np.append(starts, len(records)))
-                yield pa.record_batch({"pack": np.full(len(starts), pack_id), "shard": shards[starts], "records": parts})
+                senders = np.full(len(starts), pack_id)
+                yield pa.record_batch({"pack": senders, "shard": shards[starts], "records": parts})
 
     def reply(messages: pa.Table) -> pa.Table:
         parts = messages["records"].to_pylist()
@@ -70,7 +72,8 @@ def exchange(
         return pa.table(columns, ["pack", "shard", "answers", "figures"])
 
     sent = packs.select("pack", "rows").mapInArrow(send, "pack long, shard long, records binary")
-    return stage(sent.groupBy("shard").applyInArrow(reply, "pack long, shard long, answers binary, figures array<long>"))
+    replies = sent.groupBy("shard").applyInArrow(reply, "pack long, shard long, answers binary, figures array<long>")
+    return stage(replies)
 
 
 def total_figures(messages: DataFrame, n_figures: int) -> tuple[int, ...]:

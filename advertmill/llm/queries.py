@@ -79,8 +79,8 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's best covered license, and all the licenses of which it holds a notice."""
     scanned = scan_licenses(spread(read_corpus(spark, input_dir)))
-    licenses = F.array_join(F.array_sort(F.array_distinct("notices.license")), " ")
-    return scanned.select("doc_id", "license", "coverage", _count("notices").alias("n_notices"), licenses.alias("licenses"))
+    licenses = F.array_join(F.array_sort(F.array_distinct("notices.license")), " ").alias("licenses")
+    return scanned.select("doc_id", "license", "coverage", _count("notices").alias("n_notices"), licenses)
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

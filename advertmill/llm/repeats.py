@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, copies_per_shard
 
     A byte is removed if it lies in a string of `min_bytes` that also starts under a smaller id, or earlier in the
     same document. Strings are judged on the input, and spans are as long as they can be. A cut may split a UTF-8
-    character. Rows without an id come last; rows that share one are ranked in some order, so one of them keeps its text.
+    character. Rows without an id come last; of rows that share an id, any one may count as the first.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
@@ -177,7 +177,8 @@ def _mark(min_bytes: int, passages: pa.Table) -> pa.Table:
     owners = np.searchsorted(bounds, firsts, "right") - 1
     shifts = (passages["start"].to_numpy() - starts)[owners]
     located = {name: passages[name].take(owners) for name in ("rank", "pack")}
-    return pa.table(located | {"start": firsts + shifts, "end": beyonds + shifts, "window": pa.array(windows, pa.binary())})
+    ranges = {"start": firsts + shifts, "end": beyonds + shifts}
+    return pa.table({**located, **ranges, "window": pa.array(windows, pa.binary())})
 
 
 def _repeated(text: np.ndarray, is_window: np.ndarray, min_bytes: int) -> np.ndarray:

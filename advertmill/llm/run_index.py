@@ -50,7 +50,7 @@ class RunIndex:
         return cls(first_rows, mapped_rows, pointers, lengths, lane_ends)
 
     def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each position, where the longest match among the suffixes that sort before its own begins, and its length.
+        """For each position, the start and length of its longest match among the suffixes that sort before it.
 
         The text is walked backward. Inside a run, the row above has the same symbol, so the match grows by one. At
         the head of a run it breaks, and jumps to the sampled end of the run before.

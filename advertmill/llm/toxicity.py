@@ -135,7 +135,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
 
 def _fit_weights(priors: np.ndarray, toxic: pa.MapArray, exposures: np.ndarray, n_examples: int) -> np.ndarray:
-    """Expectation-maximisation: each toxic text credits its terms, and an unknown cause, by their share of its evidence.
+    """Expectation-maximisation: a toxic text credits its terms, and an unknown cause, by their share of evidence.
 
     Clean texts enter only through the `exposures`, each term's summed density over all examples.
     """

@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "one",
     "One\ttwo",
     "  padded   words\x0b\x0cand\r\nbreaks ",
-    "no break spaces\x1cstay\x85inside",
-    "ÉCOLE İstanbul straße 漢字かな 🙂🙂 é",
+    "no\u00a0break\u2003spaces\x1cstay\x85inside",
+    "ÉCOLE İstanbul straße 漢字かな 🙂🙂 e\u0301",
     "nul\x00byte 1234 !!!",
     "a" * 700,
 ]

@@ -1,6 +1,5 @@
 import hashlib
 import random
-import sys
 from collections import Counter
 
 import numpy as np
@@ -16,8 +15,8 @@ FRAGMENTS = ["'", "'ll", "'s", "l", "re", " ", "  ", "\n", "\r\n", "\x1c", " ",
 
 
 def whole_text_encoder(vocabulary=VOCABULARY):
-    encoding = tiktoken.Encoding("whole", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return encoding.encode_ordinary
+    options = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
+    return tiktoken.Encoding("whole", **options).encode_ordinary
 
 
 def assert_round_trip(spark, texts, vocabulary=VOCABULARY, **options):
@@ -48,7 +47,7 @@ def test_very_long_texts_and_pieces(spark):
 
 
 def test_every_character_splits_as_in_tiktoken(spark):
-    characters = [chr(code) for code in range(sys.maxunicode + 1) if code < 0x34000 and not 0xD800 <= code < 0xE000]
+    characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
     assert_round_trip(spark, ["".join(f"{one}'s\n\n{one}" for one in characters[n::200]) for n in range(200)])
 
 

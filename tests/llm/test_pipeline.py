@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -29,7 +30,8 @@ ROWS = [
 
 def write_folder(spark, folder, rows):
     documents(spark, rows, SCHEMAS["documents"]).write.parquet(f"{folder}/documents.parquet")
-    documents(spark, [(1, 1, 0), (2, None, None), (103, 0, 1)], SCHEMAS["labels"]).write.parquet(f"{folder}/labels.parquet")
+    labels = [(1, 1, 0), (2, None, None), (103, 0, 1)]
+    documents(spark, labels, SCHEMAS["labels"]).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -45,7 +47,8 @@ def results(spark, tmp_path_factory):
 
 def test_each_filter_drops_its_own_kind_and_nothing_else(results):
     ids = [Counter(row.doc_id for row in table.collect()) for table in results[:4]]
-    assert [sorted((before - after).elements()) for before, after in zip(ids, ids[1:])] == [[103], [100, 101, 105], [102]]
+    dropped = [sorted((before - after).elements()) for before, after in pairwise(ids)]
+    assert dropped == [[103], [100, 101, 105], [102]]
 
 
 def test_all_stages_but_the_last_keep_the_columns(results):

@@ -53,7 +53,8 @@ def test_the_index_of_many_copies_is_hardly_larger_than_that_of_one():
 def test_passages_copies_and_periodic_texts_match_brute_force(spark, copies_per_shard):
     draw, passage = random.Random(1), prose(1, 80)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ab" * 9000, "é漢🙂" * 90, prose(2, 60_000) + passage + prose(2, 700)]
-    texts += [prose(n, 30) + passage[draw.randrange(300) :][: draw.randrange(60, 250)] + prose(-n, 9) for n in range(150)]
+    quotes = [passage[draw.randrange(300) :][: draw.randrange(60, 250)] for _ in range(150)]
+    texts += [prose(n, 30) + quote + prose(-n, 9) for n, quote in enumerate(quotes)]
     texts += [prose(500, 99)[:size] for size in (99, 99, 100, 100, 101)] + [prose(501, 200)] * 80
     texts += [prose(502, 40)[:60], prose(502, 40)[60:120], prose(502, 40)]
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts, strict=True))

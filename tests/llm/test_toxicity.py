@@ -22,7 +22,8 @@ def evidence(spark, texts):
 
 
 def test_disguised_terms_are_found(spark):
-    idiots = ["IDIOT!", "1d10t", "іdіоt", "ＩＤＩＯＴ", "𝐢𝐝𝐢𝐨𝐭", "id​i­ot", "i̶diot", "id!ot", "@idiot$$$"]
+    idiots = ["IDIOT!", "1d10t", "іdіоt", "ＩＤＩＯＴ", "𝐢𝐝𝐢𝐨𝐭", "id\u200bi\u00adot", "i\u0336diot"]
+    idiots += ["id!ot", "@idiot$$$"]
     others = ["$tup1d", "5TUPIDITY", "1o$3r", "lοsеr"]
     assert evidence(spark, idiots + others) == [2] * len(idiots) + [1] * len(others)
 
