@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 
 from advertmill.llm.arrays import scramble
 from advertmill.llm.corpus import text_bytes
-from advertmill.llm.packs import exchange, pack, read_answers, total_figures, visit
+from advertmill.llm.packs import Question, exchange, pack, read_answers, total_figures, visit
 from advertmill.sources.workspace import stage
 
 ORDER = 3
 
 _START, _END = 0, 1
-_COUNT = np.dtype([("key", "u8"), ("count", "u4")])
 _BUCKETS_PER_ORDER = 64
 # Held-out tokens are counted by their estimates, each rounded to a byte that holds quarters of a bit.
 _LEVELS_PER_BIT = 4
@@ -67,7 +66,8 @@ def score_documents(docs: DataFrame, training: Column, order: int = ORDER) -> Sc
         raise ValueError("order must be from 1 to 6")
     is_training = F.coalesce(training, F.lit(False)).alias("training")
     packs = pack(docs.select(F.col("doc_id").cast("long"), is_training, text_bytes().alias("text")), _tokenize)
-    by_order = {n: exchange(packs, _COUNT, partial(_count_grams, n), _add_counts) for n in range(order, 0, -1)}
+    questions = {n: Question(partial(_count_grams, n), [np.add], _with_totals) for n in range(order, 0, -1)}
+    by_order = {n: exchange(packs, question) for n, question in questions.items()}
     model = _Model(order, *total_figures(by_order[1], 2))
     counts = reduce(DataFrame.union, (totals.withColumn("order", F.lit(n)) for n, totals in by_order.items()))
 
@@ -124,9 +124,8 @@ def _count_grams(order: int, _pack: int, rows: pa.RecordBatch) -> tuple[np.ndarr
     return keys, np.bincount(grams[tokens.training], minlength=len(keys))
 
 
-def _add_counts(records: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    totals = np.bincount(groups, records["count"]).astype(np.int64)
-    return totals, [totals.sum(), np.count_nonzero(totals)]
+def _with_totals(counts: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
+    return [counts], [counts.sum(), np.count_nonzero(counts)]
 
 
 def _estimate(
@@ -138,7 +137,7 @@ def _estimate(
     buckets, estimates = np.zeros(len(documents), np.int16), []
     for order in range(1, model.order + 1):
         _, grams = tokens.grams(order)
-        counts = read_answers(messages.filter(pc.equal(messages["order"], order)), np.int64)[grams]
+        counts = read_answers(messages.filter(pc.equal(messages["order"], order)), 1)[0].view(np.int64)[grams]
         if delete_own:
             _, in_document, own = np.unique(grams << 32 | documents, return_inverse=True, return_counts=True)
             counts -= own[in_document]

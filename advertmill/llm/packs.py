@@ -1,15 +1,18 @@
 """Corpus-wide questions about keys that are too many for a row each, such as all n-grams.
 
 Documents are stored in *packs* of a few megabytes. A pack combines its own records by key and sends them, as arrays,
-to the shards that own their ranges of keys. A shard answers each record from all records with that key, and the
-answers go back to their packs. However common a key is, its shard gets one record of it per pack.
+to the shards that own their ranges of keys. A shard combines all records of each key and answers them, and the answers
+go back to their packs. Where there are too many shards to address directly, relays between them combine the records
+of many packs first, so messages stay large and no task hears of a common key more than about a thousand times.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,24 @@ from advertmill.sources.workspace import stage
 
 PACK_BYTES = 3 << 20
 SHARD_BYTES = 8 << 20
+FAN_OUT = 1024
+
+_ASKED = "pack long, shard long, values binary"
+_ANSWERED = f"{_ASKED}, figures array<long>"
+
+
+@dataclass(frozen=True)
+class Question:
+    """What packs want to know about their keys. Keys, values and answers are unsigned 64-bit numbers.
+
+    - `ask(pack, rows)` gives a pack's distinct and evenly spread keys in ascending order, and then its values of each.
+    - `reducers` combine two records of a key, one for each kind of value.
+    - `answer(*values)` turns a shard's combined values into as many answers, and figures for `total_figures`.
+    """
+
+    ask: Callable[[int, pa.RecordBatch], Sequence[np.ndarray]]
+    reducers: Sequence[np.ufunc]
+    answer: Callable[..., tuple[Sequence[np.ndarray], Sequence[int]]]
 
 
 def pack(docs: DataFrame, prepare: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, int]]) -> DataFrame:
@@ -35,45 +56,20 @@ def pack(docs: DataFrame, prepare: Callable[[pa.RecordBatch], tuple[pa.RecordBat
     return stage(frozen.withColumn("pack", F.monotonically_increasing_id()))
 
 
-def exchange(
-    packs: DataFrame,
-    record_type: np.dtype,
-    ask: Callable[[int, pa.RecordBatch], tuple[np.ndarray, ...]],
-    answer: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, list[int]]],
-) -> DataFrame:
-    """Run one question over all packs, and store the messages that go back: pack, shard, answers and figures.
-
-    `ask(pack, rows)` gives the columns of a pack's records. The first, `key`, holds distinct and evenly spread
-    64-bit numbers in ascending order. `answer(records, groups)` gets a shard's records with the number of each one's
-    key. It gives an answer for each key, and some figures that `total_figures` adds up over the shards.
-    """
-    n_keys = packs.agg(F.zeroifnull(F.sum("n_keys"))).first()[0]
+def exchange(packs: DataFrame, question: Question, fan_out: int = FAN_OUT) -> DataFrame:
+    """Put a question for all packs, and store the messages that go back to them."""
+    n_bytes = packs.agg(F.zeroifnull(F.sum("n_keys"))).first()[0] * 8 * (1 + len(question.reducers))
     n_partitions = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(n_keys * record_type.itemsize / SHARD_BYTES), n_partitions)
+    n_shards = max(math.ceil(n_bytes / SHARD_BYTES), min(n_partitions, fan_out))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pack_id, rows in zip(batch["pack"].to_pylist(), batch["rows"], strict=True):
-                records = np.rec.fromarrays(ask(pack_id, _thaw(rows)), dtype=record_type)
-                shards = ((records["key"] >> 32) * n_shards >> 32).astype(np.int64)
-                starts = run_starts(shards)
-                parts = _to_binary(records, np.append(starts, len(records)))
-                senders = np.full(len(starts), pack_id)
-                yield pa.record_batch({"pack": senders, "shard": shards[starts], "records": parts})
-
-    def reply(messages: pa.Table) -> pa.Table:
-        parts = messages["records"].to_pylist()
-        records = np.frombuffer(b"".join(parts), record_type)
-        _, groups = np.unique(records["key"], return_inverse=True)
-        answers, figures = answer(records, groups)
-        offsets = np.cumsum([0, *map(len, parts)]) // record_type.itemsize
-        once = pa.array([figures] + [None] * (len(parts) - 1), pa.list_(pa.int64()))
-        columns = [messages["pack"], messages["shard"], _to_binary(answers[groups], offsets), once]
-        return pa.table(columns, ["pack", "shard", "answers", "figures"])
+                records = _matrix(question.ask(pack_id, _thaw(rows)))
+                yield from _address(pack_id, records, min(n_shards, fan_out)).to_batches()
 
-    sent = packs.select("pack", "rows").mapInArrow(send, "pack long, shard long, records binary")
-    replies = sent.groupBy("shard").applyInArrow(reply, "pack long, shard long, answers binary, figures array<long>")
-    return stage(replies)
+    asked = packs.select("pack", "rows").mapInArrow(send, _ASKED)
+    return stage(_resolve(asked, question, min(n_shards, fan_out), n_shards, fan_out))
 
 
 def total_figures(messages: DataFrame, n_figures: int) -> tuple[int, ...]:
@@ -81,9 +77,9 @@ def total_figures(messages: DataFrame, n_figures: int) -> tuple[int, ...]:
     return tuple(messages.agg(*(F.zeroifnull(F.sum(F.get("figures", n))) for n in range(n_figures))).first())
 
 
-def read_answers(messages: pa.Table, answer_type: np.dtype) -> np.ndarray:
+def read_answers(messages: pa.Table, n_columns: int) -> np.ndarray:
     """A pack's answers, in the order of its keys."""
-    return np.frombuffer(b"".join(messages.sort_by("shard")["answers"].to_pylist()), answer_type)
+    return _read(messages.sort_by("shard"), n_columns)[0]
 
 
 def visit(
@@ -97,11 +93,71 @@ def visit(
     return packs.groupBy("pack").cogroup(messages.groupBy("pack")).applyInArrow(open_pack, schema)
 
 
-def _thaw(rows: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+def _resolve(asked: DataFrame, question: Question, n_ranges: int, n_shards: int, fan_out: int) -> DataFrame:
+    """Answer messages that are addressed to `n_ranges` ranges of keys. To the next hop, a relay is just a pack."""
+
+    def reply(messages: pa.Table) -> pa.Table:
+        combined, places = _combine(messages, question)
+        answers, figures = question.answer(*combined[1:])
+        return _send_back(messages, _matrix(answers), places, [list(map(int, figures))])
+
+    def forward(messages: pa.Table) -> pa.Table:
+        return _address(messages["relay"][0].as_py(), _combine(messages, question)[0], n_finer)
 
+    def pass_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
+        answers, figures = read_answers(replies, len(question.reducers)), replies["figures"].drop_null().to_pylist()
+        return _send_back(messages, answers, _combine(messages, question)[1], figures)
 
-def _to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    byte_offsets = (offsets * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    if n_ranges == n_shards:
+        return asked.groupBy("shard").applyInArrow(reply, _ANSWERED)
+    n_finer, n_relays = min(n_ranges * fan_out, n_shards), math.ceil(n_shards / n_ranges)
+    held = stage(asked.withColumn("relay", F.col("shard") * n_relays + F.pmod(F.xxhash64("pack"), F.lit(n_relays))))
+    onward = held.groupBy("relay").applyInArrow(forward, _ASKED)
+    replies = stage(_resolve(onward, question, n_finer, n_shards, fan_out))
+    return held.groupBy("relay").cogroup(replies.groupBy("pack")).applyInArrow(pass_back, _ANSWERED)
+
+
+def _address(sender: int, records: np.ndarray, n_ranges: int) -> pa.Table:
+    shards = (((records[0] >> 32) * n_ranges) >> 32).astype(np.int64)
+    starts = run_starts(shards)
+    parts = np.hsplit(records, starts)[1:]
+    return pa.table({"pack": np.full(len(parts), sender), "shard": shards[starts], "values": _write(parts)})
+
+
+def _combine(messages: pa.Table, question: Question) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One record for each key, in order, and for each message the places of its keys among them."""
+    (keys, *values), ends = _read(messages, 1 + len(question.reducers))
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    places = np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    reduced = (reducer.reduceat(own[order], starts) for reducer, own in zip(question.reducers, values, strict=True))
+    return _matrix([keys[order[starts]], *reduced]), np.split(places, ends[:-1])
+
+
+def _send_back(messages: pa.Table, answers: np.ndarray, places: list[np.ndarray], figures: list[list[int]]) -> pa.Table:
+    once = pa.array([np.sum(figures, axis=0) if figures else None] + [None] * (len(places) - 1), pa.list_(pa.int64()))
+    values = _write(answers[:, own] for own in places)
+    return pa.table({"pack": messages["pack"], "shard": messages["shard"], "values": values, "figures": once})
+
+
+def _matrix(columns: Sequence[np.ndarray]) -> np.ndarray:
+    return np.stack(columns, dtype=np.uint64, casting="unsafe")
+
+
+def _write(parts: Iterable[np.ndarray]) -> pa.Array:
+    """Compress matrices with the like bytes of all numbers together, since the high ones hardly vary."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(part.ravel().view(np.uint8).reshape(-1, 8).T.tobytes()) for part in parts], pa.binary())
+
+
+def _read(messages: pa.Table, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matrices of the messages side by side, and where each ends."""
+    planes = map(zstandard.ZstdDecompressor().decompress, messages["values"].to_pylist())
+    numbers = (np.frombuffer(one, np.uint8).reshape(8, -1).T.copy().view(np.uint64) for one in planes)
+    parts = [one.reshape(n_columns, -1) for one in numbers]
+    return np.hstack([np.empty((n_columns, 0), np.uint64), *parts]), np.cumsum([part.shape[1] for part in parts])
+
+
+def _thaw(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()

@@ -23,15 +23,13 @@ from pyspark.sql import functions as F
 
 from advertmill.llm.arrays import flag_ranges, run_starts, scramble, true_runs
 from advertmill.llm.corpus import LAST_ID, text_bytes
-from advertmill.llm.packs import exchange, pack, read_answers, total_figures, visit
+from advertmill.llm.packs import Question, exchange, pack, read_answers, total_figures, visit
 from advertmill.llm.run_index import LANE, RunIndex
 from advertmill.sources.workspace import stage
 
 MIN_BYTES = 100
 COPIES_PER_SHARD = 4096
 
-_SIGHTING = np.dtype([("key", "u8"), ("count", "u4"), ("place", "u8")])
-_CENSUS = np.dtype([("count", "i8"), ("first_place", "u8")])
 _WINDOWS_AT_ONCE = 1 << 15
 _PASSAGE_WINDOWS = 320
 _SHARD_BITS = 18
@@ -49,7 +47,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, copies_per_shard
     windows_per_anchor = max((min_bytes - _anchor_bytes(min_bytes)) // 2, 1)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     packs = pack(texts, lambda rows: (rows, rows.nbytes // windows_per_anchor))
-    census = exchange(packs, _SIGHTING, partial(_sight_anchors, min_bytes), _add_sightings)
+    census = exchange(packs, Question(partial(_sight_anchors, min_bytes), [np.add, np.minimum], _report_shared))
 
     (n_shared,) = total_figures(census, 1)
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -118,11 +116,9 @@ def _sight_anchors(min_bytes: int, pack_id: int, rows: pa.RecordBatch) -> tuple[
     return keys, counts, _places(pack_id, starts[firsts])
 
 
-def _add_sightings(sightings: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    counts = np.bincount(groups, sightings["count"]).astype(np.int64)
-    first_places = np.where(counts > 1, ~np.uint64(0), np.uint64(0))
-    np.minimum.at(first_places, groups, sightings["place"].copy())
-    return np.rec.fromarrays([counts, first_places], dtype=_CENSUS), [counts[counts > 1].sum()]
+def _report_shared(counts: np.ndarray, first_places: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
+    is_shared = counts > 1
+    return [counts, first_places * is_shared], [counts[is_shared].sum()]
 
 
 def _shared_passages(
@@ -131,16 +127,16 @@ def _shared_passages(
     """The pack's windows whose anchor occurs more than once, joined into passages and addressed to their shards."""
     text, bounds = _joined(rows)
     keys, starts, ends = _anchored_runs(text, bounds, min_bytes)
-    census = read_answers(messages, _CENSUS)[np.unique(keys, return_inverse=True)[1]]
-    is_shared = census["count"] > 1
-    census, starts, ends = census[is_shared], starts[is_shared], ends[is_shared]
+    census = read_answers(messages, 2)[:, np.unique(keys, return_inverse=True)[1]]
+    is_shared = census[0] > 1
+    (counts, first_places), starts, ends = census[:, is_shared], starts[is_shared], ends[is_shared]
 
     # The more copies a passage has, the shorter the stretch of it that one shard takes.
-    count_bits = np.frexp(census["count"] - 1)[1].astype(np.int64)
+    count_bits = np.frexp(counts - 1)[1].astype(np.int64)
     stretch_bits = np.maximum(_SHARD_BITS - count_bits, 0).astype(np.uint64)
     n_salts = np.maximum((1 << count_bits) // copies_per_shard, 1).astype(np.uint64)
     salts = scramble(_places(pack_id, starts // _PASSAGE_WINDOWS)) % n_salts
-    homes = scramble(census["first_place"] >> stretch_bits) + (salts << 8) + stretch_bits
+    homes = scramble(first_places >> stretch_bits) + (salts << 8) + stretch_bits
     shards, salted = (scramble(homes) % n_shards).astype(np.int64), n_salts > 1
 
     n_gaps = np.cumsum(starts != np.roll(ends, 1))
