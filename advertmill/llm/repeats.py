@@ -102,7 +102,8 @@ def _anchored_runs(text: bytes, bounds: np.ndarray, min_bytes: int) -> tuple[np.
     following = np.searchsorted(bounds, anchors, "right")
     starts, ends = np.maximum(starts, bounds[following - 1]), np.minimum(ends, bounds[following] - min_bytes + 1)
     inside = starts < ends
-    return keys[inside], starts[inside], ends[inside]
+    # Anchors were chosen for their low hashes, which would all fall to the first shard.
+    return scramble(keys[inside]), starts[inside], ends[inside]
 
 
 def _places(pack_id: int, positions: np.ndarray) -> np.ndarray:
