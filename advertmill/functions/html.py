@@ -22,29 +22,16 @@ _CODE = "|".join(
     rf"(?i:{name}){_NAME_END}{_TAG_END}(?:[^<]++|<(?!/(?i:{name}){_NAME_END}))*+"
     for name in ("script", "style")
 )
-_TEMPLATE_DEPTH = 8
-
-
-def _markup(depth: int) -> str:
-    """A pattern for one piece of markup. It pairs up template elements nested `depth` deep."""
-    hidden = _CODE
-    if depth:
-        closing = rf"</(?i:template){_NAME_END}"
-        content = rf"(?:[^<]++|(?!{closing})(?:{_markup(depth - 1)}|<))*+"
-        hidden += rf"|(?i:template){_NAME_END}{_TAG_END}{content}(?:{closing}{_TAG_END})?"
-    return rf"<(?:{_PLAIN_TAG}|(?=[sStT])(?:{hidden})|{_TAG}|{_COMMENT}|{_DECLARATION})"
-
-
-_MARKUP = _markup(_TEMPLATE_DEPTH)
+_MARKUP = rf"<(?:{_PLAIN_TAG}|(?=[sS])(?:{_CODE})|{_TAG}|{_COMMENT}|{_DECLARATION})"
 _MARKUP_RUN = f"{_MARKUP}(?:{_MARKUP})*+"
+_TEMPLATE = rf"(?i:template){_NAME_END}"
+_UP_TO_TEMPLATE_TAG = rf"(?:</?{_TEMPLATE}{_TAG_END})?(?:[^<]++|(?!</?{_TEMPLATE})(?:{_MARKUP}|<))*+"
 
-# The entities of HTML 4 with `apos`, and the numbers 128 to 159, which browsers read as Windows-1252.
-# Spark searches a map from the front, so the common names lead.
+# The entities of HTML 4 with `apos`. Spark searches a map from the front, so the common names lead.
 _COMMON_ENTITIES = ("amp", "nbsp", "quot", "lt", "gt", "apos", "copy", "middot", "rsquo", "ndash")
-_ENTITIES = {
-    name: unescape(f"&{name};")
-    for name in (*_COMMON_ENTITIES, *name2codepoint, *(f"#{code}" for code in range(128, 160)))
-}
+_ENTITIES = {name: unescape(f"&{name};") for name in (*_COMMON_ENTITIES, *name2codepoint)}
+# Browsers read these numbers as Windows-1252.
+_WINDOWS_CODES = range(128, 160)
 
 
 def visible_text(html: Column) -> Column:
@@ -53,10 +40,46 @@ def visible_text(html: Column) -> Column:
     Comments and the contents of script, style and template elements are left out. White space is kept.
     """
     # A tag at each end makes the result start and end with exactly one added space, which is then cut off.
-    spaced = F.regexp_replace(F.concat(F.lit("<i>"), html, F.lit("<i>")), _MARKUP_RUN, " ")
+    spaced = F.regexp_replace(F.concat(F.lit("<i>"), _without_templates(html), F.lit("<i>")), _MARKUP_RUN, " ")
     return bind(decode_entities(spaced), lambda text: F.substring(text, 2, F.length(text) - 2))
 
 
+def _without_templates(html: Column) -> Column:
+    """Cut a page before every template tag, and keep the pieces whose tag leaves no template open."""
+
+    def outermost(pieces: Column) -> Column:
+        def step(piece: Column) -> Column:
+            return piece.rlike(rf"\A<{_TEMPLATE}").cast("int") - piece.rlike(rf"\A</{_TEMPLATE}").cast("int")
+
+        depths = _running_depths(F.transform(pieces, step))
+        return bind(depths, lambda found: F.array_join(F.filter(pieces, lambda _, place: found[place] == 0), ""))
+
+    cut = F.regexp_extract_all(html, F.lit(_UP_TO_TEMPLATE_TAG), 0)
+    return F.when(html.rlike("<(?i:template)"), bind(cut, outermost)).otherwise(html)
+
+
+def _running_depths(steps: Column) -> Column:
+    """The running total of the steps, where a step down at zero is ignored.
+
+    A run of steps turns a depth d into the greater of d + change and its floor. In every pass, each place joins its
+    run to the one before it, so the passes number only the logarithm of the steps.
+    """
+
+    def run(change: Column, floor: Column) -> Column:
+        return F.struct(change.alias("change"), floor.alias("floor"))
+
+    def double(runs: Column, power: Column) -> Column:
+        def join(own: Column, place: Column) -> Column:
+            before = F.coalesce(F.get(runs, place - F.pow(2, power).cast("int")), run(F.lit(0), F.lit(0)))
+            return run(before["change"] + own["change"], F.greatest(before["floor"] + own["change"], own["floor"]))
+
+        return F.transform(runs, join)
+
+    passes = F.sequence(F.lit(0), F.log2(F.size(steps)).cast("int"))
+    runs = F.aggregate(passes, F.transform(steps, lambda step: run(step, F.greatest(step, F.lit(0)))), double)
+    return F.transform(runs, lambda whole: whole["floor"])
+
+
 def decode_entities(text: Column) -> Column:
     """Decode named, decimal and hexadecimal entities, once. Unknown ones stay as they are written."""
 
@@ -74,9 +97,11 @@ def decode_entities(text: Column) -> Column:
 
 
 def _entity_character(name: Column) -> Column:
+    # A number with more than eight digits is out of range just as its first eight are.
+    digits = F.regexp_extract(name, r"\A#[xX]?0*(\p{XDigit}{1,8})", 1)
     code = (
-        F.when(name.rlike(r"\A#0*[0-9]{1,8}\z"), F.substr(name, F.lit(2)))
-        .when(name.rlike(r"\A#[xX]0*\p{XDigit}{1,8}\z"), F.conv(F.substr(name, F.lit(3)), 16, 10))
+        F.when(name.rlike(r"\A#[0-9]++\z"), digits)
+        .when(name.rlike(r"\A#[xX]\p{XDigit}++\z"), F.conv(digits, 16, 10))
         .cast("long")
     )
     known = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string, string>")
@@ -85,8 +110,12 @@ def _entity_character(name: Column) -> Column:
 
 def _code_point_character(code: Column) -> Column:
     unusable = (code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF)
-    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
-    return F.when(unusable, "\N{REPLACEMENT CHARACTER}").otherwise(character)
+    windows = F.lit(unescape("".join(f"&#{number};" for number in _WINDOWS_CODES)))
+    return (
+        F.when(unusable, "\N{REPLACEMENT CHARACTER}")
+        .when(code.isin(*_WINDOWS_CODES), F.substr(windows, code - _WINDOWS_CODES.start + 1, F.lit(1)))
+        .otherwise(F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32"))
+    )
 
 
 def escape_html(text: Column) -> Column:

@@ -2,10 +2,10 @@
 
 Adverts are too many to be columns, so their constants are removed by centring within each advert (Frisch, Waugh
 and Lovell). What remains has one column per arm, one per day and last the outcome. One pass over the adverts
-multiplies the centred cross-products of those columns with any vectors, and the solvers need nothing more.
+sums the cross-products of those columns. Their number depends on the calendar, and not on the number of readers.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,6 @@ from advertmill.operators.estimation import TREATED_ARMS
 from advertmill.sources.tables import literal_table
 from advertmill.sources.workspace import checkpoint
 
-# Up to this many days, one pass builds the whole normal equations. Beyond it they are solved step by step.
-MOST_DAYS_IN_ONE_PASS = 2000
-
 _N_ARMS = len(settings.ARM_SHARES)
 _MATRIX_CELLS_PER_STEP = 4_000_000
 _PRECISION = 1e-11
@@ -39,29 +36,24 @@ def two_way_effects(units: DataFrame, advert: Column, day: Column) -> DataFrame:
     days, day_places = np.unique(day_numbers, return_inverse=True)
     day_columns, width = _N_ARMS + day_places, _N_ARMS + len(days) + 1
 
-    def centred_products(vectors: np.ndarray) -> np.ndarray:
-        # The control arm's line and the outcome's are no equations, and are left out of the result.
-        weighted = n[:, None] * (vectors[arms] + vectors[day_columns]) + n_continued[:, None] * vectors[-1]
-        products = -_between_advert_products(adverts, days, vectors)
-        np.add.at(products, arms, weighted)
-        np.add.at(products, day_columns, weighted)
-        return products[1:-1]
-
+    products = -_between_advert_products(adverts, days)
+    for lines in (arms, day_columns):
+        for columns, amounts in ((arms, n), (day_columns, n), (width - 1, n_continued)):
+            np.add.at(products, (lines, columns), amounts)
     counts = np.bincount(arms, n, width) + np.bincount(day_columns, n, width)
-    sizes = np.maximum(counts[1:-1], 1)
-    solve = _solve_at_once if len(days) <= MOST_DAYS_IN_ONE_PASS else _solve_by_conjugate_gradients
-    effects = solve(centred_products, sizes)
+    # The control arm has no coefficient, and the outcome's line is no equation.
+    effects = solve_normal_equations(products[1:-1, 1:-1], products[1:-1, -1], np.maximum(counts[1:-1], 1))
     rows = [(arm, int(counts[arm]), float(effects[place])) for place, arm in enumerate(TREATED_ARMS)]
     return literal_table(units.sparkSession, rows, "treatment_group BIGINT, n_units BIGINT, effect DOUBLE")
 
 
-def _between_advert_products(adverts: DataFrame, days: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The sum over adverts of s s' / n, times `vectors`. An advert's s holds its column sums, n its units."""
-    width = len(vectors)
+def _between_advert_products(adverts: DataFrame, days: np.ndarray) -> np.ndarray:
+    """The sum over adverts of s s' / n. An advert's s holds its column sums, and n its units."""
+    width = _N_ARMS + len(days) + 1
     adverts_per_step = max(1, _MATRIX_CELLS_PER_STEP // width)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(vectors)
+        total = np.zeros((width, width))
         for batch in batches:
             for start in range(0, batch.num_rows, adverts_per_step):
                 cells = batch["cells"].slice(start, adverts_per_step)
@@ -71,40 +63,23 @@ def _between_advert_products(adverts: DataFrame, days: np.ndarray, vectors: np.n
                 np.add.at(sums, (owner, arm), n)
                 np.add.at(sums, (owner, _N_ARMS + np.searchsorted(days, day)), n)
                 np.add.at(sums, (owner, width - 1), n_continued)
-                total += sums.T @ (sums @ vectors / sums[:, :_N_ARMS].sum(axis=1, keepdims=True))
+                total += sums.T @ (sums / sums[:, :_N_ARMS].sum(axis=1, keepdims=True))
         yield pa.record_batch({"line": np.arange(width), "products": total.tolist()})
 
     partial = adverts.mapInArrow(multiply, "line BIGINT, products ARRAY<DOUBLE>")
-    summed = np.zeros_like(vectors)
+    summed = np.zeros((width, width))
     for line, products in partial.groupBy("line").agg(Summarizer.sum(array_to_vector("products"))).collect():
         summed[line] = products.toArray()
     return summed
 
 
-def _solve_at_once(products: Callable[[np.ndarray], np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """Solve the normal equations exactly, with 0 along the directions that the data leave open."""
-    equations, scale = products(np.identity(len(sizes) + 2)), np.sqrt(sizes)
-    values, directions = np.linalg.eigh(equations[:, 1:-1] / np.outer(scale, scale))
+def solve_normal_equations(matrix: np.ndarray, outcomes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The exact solution, with 0 along the directions that the data leave open. Raises if there is none."""
+    scale = np.sqrt(sizes)
+    values, directions = np.linalg.eigh(matrix / np.outer(scale, scale))
     determined = values > _PRECISION
     basis = directions[:, determined]
-    return basis @ (basis.T @ (equations[:, -1] / scale) / values[determined]) / scale
-
-
-def _solve_by_conjugate_gradients(products: Callable[[np.ndarray], np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """Solve the normal equations without ever holding their matrix, in one pass over the adverts per step."""
-
-    def times(coefficients: np.ndarray, outcome: float = 0) -> np.ndarray:
-        return products(np.array([0, *coefficients, outcome], dtype=float)[:, None])[:, 0]
-
-    solution = np.zeros(len(sizes))
-    residual = times(solution, outcome=1)
-    direction = residual / sizes
-    error = residual @ direction
-    while error > _PRECISION**2 * sizes.sum():
-        change = times(direction)
-        step = error / (direction @ change)
-        solution += step * direction
-        residual -= step * change
-        error, previous_error = residual @ (residual / sizes), error
-        direction = residual / sizes + error / previous_error * direction
+    solution = basis @ (basis.T @ (outcomes / scale) / values[determined]) / scale
+    if not np.allclose(matrix @ solution / sizes, outcomes / sizes, atol=np.sqrt(_PRECISION)):
+        raise ArithmeticError("the effects of arms, adverts and days could not be fitted")
     return solution

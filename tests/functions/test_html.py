@@ -34,6 +34,12 @@ def test_hidden_content_is_left_out(spark):
     assert_maps(spark, visible_text, cases)
 
 
+def test_templates_are_hidden_at_any_depth(spark):
+    deep = "a" + "<template>x" * 1000 + "page not found</TEMPLATE>" * 1000 + "b"
+    stray = "a</template>b<template id='</template>'>x<template></template>y</template></template>c<template>z"
+    assert evaluate(spark, visible_text, [deep, stray, "<templates>a"]) == ["a b", "a b c", "a"]
+
+
 def test_broken_markup(spark):
     # These pages are damaged on purpose, and made up for the test.
     cases = {
@@ -57,7 +63,8 @@ def test_entities_are_decoded_once_and_after_the_markup_is_gone(spark):
         "&#128077;&#xFEFF;&nbsp;&eacute;&#150;": "👍\N{ZERO WIDTH NO-BREAK SPACE}\xa0é–",
         "&#0;&#xD800;&#99999999;": "\N{REPLACEMENT CHARACTER}" * 3,
         "R&D &unknown; &amp &; &#; &": "R&D &unknown; &amp &; &#; &",
-        "&#99999999999999999999999;": "&#99999999999999999999999;",
+        "&#99999999999999999999999;&#x100000000000000041;": "\N{REPLACEMENT CHARACTER}" * 2,
+        "&#150;&#0150;&#x96;&#00000000000150;&#129;": "––––\x81",
         "&am<b>p;": "&am p;",
     }
     assert_maps(spark, visible_text, cases)

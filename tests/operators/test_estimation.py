@@ -26,9 +26,12 @@ def confounded_units(count: int) -> list[tuple]:
     return units
 
 
-@pytest.mark.parametrize("most_days", [100, 10], ids=["at once", "step by step"])
-def test_two_way_effects_equal_least_squares_with_every_indicator(spark, monkeypatch, most_days):
-    monkeypatch.setattr(fixed_effects, "MOST_DAYS_IN_ONE_PASS", most_days)
+def test_equations_without_a_solution_are_an_error():
+    with pytest.raises(ArithmeticError):
+        fixed_effects.solve_normal_equations(np.ones((2, 2)), np.array([1.0, 2.0]), np.ones(2))
+
+
+def test_two_way_effects_equal_least_squares_with_every_indicator(spark):
     units = confounded_units(700)
     found = fixed_effects.two_way_effects(literal_table(spark, units, UNITS), F.col("advert"), F.col("day")).collect()
     assert [row.effect for row in found] == pytest.approx(brute_force.adjusted_effects(units), abs=1e-9)
