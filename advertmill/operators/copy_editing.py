@@ -1,16 +1,18 @@
 """Repairing spelling, grammar and punctuation without changing what a description says.
 
-Spelling is repaired from a list of known misspellings and from the feed's own vocabulary: a rare word that is
-one slip of the fingers away from a very common one is taken for it. The rules are narrow on purpose. They
-leave numbers, addresses, unknown capitalized words and line structure alone.
+Spelling is repaired from a list of known misspellings, and from the feed's own wording. A word that is one slip of
+the fingers away from a commoner one is never changed for that alone, since it may be right: "martial arts" is no
+slip for "marital arts". It is changed only if the commoner word is the usual one next to both of its neighbours, and
+it also holds a run of letters that no other word of the feed has. With less evidence the change is only suggested.
+The rules are narrow on purpose. They leave numbers, addresses, unknown capitalized words and line structure alone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.functions.text import rewrite
+from advertmill.functions.text import bind, rewrite
 from advertmill.operators.keyed import lookup
 from advertmill.sources.tables import literal_table
 from advertmill.sources.workspace import stage
@@ -62,13 +64,26 @@ MISSPELLINGS = {
     "youre": "you're",
 }
 
-# The feed corrects a word only if it has this many letters and its neighbour is this many times as common.
-SHORTEST_LEARNED_WORD = 6
-FREQUENCY_RATIO = 50
+# Frequent words of adverts that no swapped, doubled or dropped inner letter turns into another word.
+ADVERT_WORDS = """
+    ability applicants application available benefits candidate candidates communication competitive customer customers
+    environment equipment excellent experience experienced insurance knowledge maintenance management opportunity
+    position professional qualifications required requirements responsibilities responsible schedule shipping training
+""".split()
+
+# Frequent verbs of adverts, which take no -s after we, you and they.
+VERBS = """
+    believe bring build deliver enjoy expect get give help hire know like look love make need offer pay provide require
+    seek serve support take value want welcome work
+""".split()
 
 # A word of prose stands between white space and ordinary punctuation, unlike one inside an address or a code.
 _BEFORE_WORD = r"""(?<![^\s("“*])"""
 _AFTER_WORD = r"""(?=[,;:!?.)"”*]*+(?:\s|\z))"""
+_TOKEN = rf"""{_BEFORE_WORD}\p{{L}}++{_AFTER_WORD}|[,;:!?.()"“”*\n]|\S++"""
+_LABELLED = "band|category|class|grade|level|plan|series|tier|type|vitamin"
+_NOT_AFTER_AN = r"(?:and|are|as|at|if|in|is|of|on|or)\b|eu|ewe|on[ce]"
+_SUBJECT = r"((?:\A|[\s*])(?:We|we|You|They|they))"
 
 _GRAMMAR_RULES = (
     # Spacing: none before a closing mark, one after a comma between words, one between words.
@@ -77,13 +92,17 @@ _GRAMMAR_RULES = (
     (r"  (?<=[\p{L},;]  ) *+(?=\p{L})", " "),
     # A short word typed twice.
     (r" (a|an|and|for|of|or|the|to|with)(?: \1(?= ))++", " $1"),
-    # "a" or "an", only where the spelling leaves no doubt about the sound.
-    (r" a (?!(?:and|are|as|at|if|in|is|of|on|or)\b|eu|ewe|on[ce])(?=[aeio]\p{Ll}{2})", " an "),
+    # "a" or "an", only where the spelling leaves no doubt about the sound, and the letter is no label.
+    (rf" a (?<!(?i:{_LABELLED}) a )(?!{_NOT_AFTER_AN})(?=[aeio]\p{{Ll}}{{2}})", " an "),
     (r" an (?=[bcdfgjklmnpqrstvwz][hlr]?[aeiou]\p{Ll}{2})", " a "),
     # Common slips of grammar.
     (r" (could|should|would) of (?!course)", " $1 have "),
     (r" (better|fewer|less|more|rather) then (?=\d|an? |the )", " $1 than "),
-    (r" is(?<=(?:\A|[\s*])(?:We|You|They) is)(?= )", " are"),
+    (rf"{_SUBJECT} is(?= )", "$1 are"),
+    (rf"{_SUBJECT} has(?= )", "$1 have"),
+    (rf"{_SUBJECT} was(?= )", "$1 were"),
+    (rf"{_SUBJECT} (?:({'|'.join(VERBS)})|(do)e)s(?= )", "$1 $2$3"),
+    (r"( an? (?!(?:company|couple|crew|dozen|family|few|group|staff|team) )\p{Ll}++ who) have(?= )", "$1 has"),
 )
 
 
@@ -91,67 +110,112 @@ def copy_edit(listings: DataFrame, misspellings: Mapping[str, str] = MISSPELLING
     """For current listings: id, the description as `edited`, and whether it `changed`.
 
     `respelled` lists each corrected word as "wrong>right", so that an editor can check the corrections.
+    `suggestions` lists in the same way the words that may be slips but were left as they are.
     """
-    prose_words = F.regexp_extract_all("description", F.lit(rf"{_BEFORE_WORD}\p{{L}}{{4,}}+{_AFTER_WORD}"), 0)
-    texts = stage(listings.select("id", "description", F.array_distinct(prose_words).alias("words")))
-    uses = texts.select("id", F.explode("words").alias("word"))
-    corrections = stage(spelling_corrections(stage(uses.groupBy("word").count()), misspellings))
-    # A listing collects only the corrections of its own words.
-    fixes = (
-        lookup(uses, corrections, "word", "inner")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "correction"))).alias("fixes"))
+    texts = stage(listings.select("id", "description", _words_in_context(F.col("description")).alias("uses")))
+    uses = texts.select("id", F.inline("uses"))
+    contexts = stage(uses.groupBy("before", "word", "after").count())
+    corrections = stage(spelling_corrections(contexts, misspellings))
+    # A listing collects only the corrections of its own words, and takes the best supported one for each.
+    found = lookup(uses, corrections, ["before", "word", "after"], "inner")
+    best = found.groupBy("id", "word").agg(F.max("fix").alias("fix"))
+    fix = F.struct("word", "fix.correction")
+    fixes = best.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("fix.is_sure"), fix))).alias("sure"),
+        F.sort_array(F.collect_list(F.when(~F.col("fix.is_sure"), fix))).alias("doubtful"),
     )
 
-    def respell(text: Column, fix: Column) -> Column:
-        pattern = F.concat(F.lit(_BEFORE_WORD), fix["word"], F.lit(_AFTER_WORD))
-        return F.regexp_replace(text, pattern, fix["correction"])
+    def respell(text: Column, one: Column) -> Column:
+        return F.regexp_replace(text, F.concat(F.lit(_BEFORE_WORD), one["word"], F.lit(_AFTER_WORD)), one["correction"])
+
+    def listed(name: str) -> Column:
+        return F.concat_ws(",", F.transform(name, lambda one: F.concat_ws(">", one["word"], one["correction"])))
 
-    respelled = F.coalesce(F.aggregate("fixes", F.col("description"), respell), "description")
-    listed = F.concat_ws(",", F.transform("fixes", lambda fix: F.concat_ws(">", fix["word"], fix["correction"])))
+    respelled = F.coalesce(F.aggregate("sure", F.col("description"), respell), "description")
     edited = texts.join(fixes, "id", "left").withColumn("edited", rewrite(respelled, _GRAMMAR_RULES))
     changed = ~F.col("edited").eqNullSafe(F.col("description"))
-    return edited.select("id", "edited", changed.alias("changed"), listed.alias("respelled"))
-
-
-def spelling_corrections(vocabulary: DataFrame, misspellings: Mapping[str, str] = MISSPELLINGS) -> DataFrame:
-    """The `correction` of each misspelt `word` of a vocabulary (word, count), in the word's own case."""
-    word = F.col("word")
-    known = literal_table(vocabulary.sparkSession, misspellings.items(), "lowered STRING, known STRING")
-
-    trusted = vocabulary.where(F.col("count") >= FREQUENCY_RATIO).toDF("slip", "slip_count")
-    learned = (
-        vocabulary.where((F.length(word) >= SHORTEST_LEARNED_WORD) & word.rlike(r"\A\p{Ll}{1,30}\z"))
-        .withColumn("slip", F.explode(_slips(word)))
-        .join(trusted, "slip")
-        .where(F.col("slip_count") >= FREQUENCY_RATIO * F.col("count"))
-        .where(~F.col("slip").isin(*misspellings) & ~word.isin(*misspellings.values()))
-        .groupBy("word")
-        .agg(F.max_by("slip", F.struct("slip_count", "slip")).alias("learned"))
-    )
+    reports = listed("sure").alias("respelled"), listed("doubtful").alias("suggestions")
+    return edited.select("id", "edited", changed.alias("changed"), *reports)
+
+
+def spelling_corrections(contexts: DataFrame, misspellings: Mapping[str, str]) -> DataFrame:
+    """For counted `contexts` (before, word, after): each `fix`, a struct of is_sure, support and correction."""
+    word, context = F.col("word"), ["before", "word", "after"]
+    # In a capitalized word, a slip that nobody has listed may well be a name.
+    slips = {slip: (right, False) for right in ADVERT_WORDS for slip in _inner_slips(right) if slip != right}
+    entries = slips | {wrong: (right, True) for wrong, right in misspellings.items()}
+    rows = [(wrong, *entry) for wrong, entry in entries.items()]
+    known = literal_table(contexts.sparkSession, rows, "lowered STRING, known STRING, in_any_case BOOLEAN")
+    applies = F.when(F.col("in_any_case") | (word == F.col("lowered")), F.col("known"))
+    contexts = lookup(contexts.withColumn("lowered", F.lower(word)), known, "lowered").withColumn("known", applies)
     in_own_case = (
         F.when(word == F.upper(word), F.upper("known"))
         .when(word != F.lower(word), F.initcap("known"))
         .otherwise(F.col("known"))
     )
-    return (
-        vocabulary.join(known, F.lower(word) == F.col("lowered"), "left")
-        .join(learned, "word", "left")
-        .select("word", F.coalesce(in_own_case, "learned").alias("correction"))
-        .dropna()
-    )
+    listed = contexts.where(F.col("known").isNotNull()).select(*context, _fix(F.lit(True), F.col("count"), in_own_case))
 
+    unlisted = contexts.where(F.col("known").isNull())
+    vocabulary = stage(unlisted.groupBy(F.col("lowered").alias("word")).agg(F.sum("count").alias("count")))
+    judged = lookup(unlisted.select(*context), stage(_commoner_neighbours(vocabulary)), "word", "inner")
+    for side in ("before", "after"):
+        pairs = stage(unlisted.groupBy(side, "lowered").sum("count"))
+        for name in ("word", "correction"):
+            judged = lookup(judged, pairs.toDF(side, name, f"{name}_{side}"), [side, name])
+    before, after = (F.zeroifnull(f"correction_{side}") - F.col(f"word_{side}") for side in ("before", "after"))
+    is_sure = (before > 0) & (after > 0) & F.col("is_odd")
+    supported = judged.where((before > 0) | (after > 0))
+    return listed.union(supported.select(*context, _fix(is_sure, before + after, F.col("correction"))))
 
-def _slips(word: Column) -> Column:
-    """The words that differ by two swapped neighbours, or by a letter typed once too often or too seldom.
 
-    The first letter is left alone, since a slip there is rare and a different word is likely.
-    """
+def _inner_slips(word: str) -> Iterator[str]:
+    for place in range(2, len(word) - 2):
+        head, letter, tail = word[:place], word[place], word[place + 1 :]
+        yield from (head + tail, head + 2 * letter + tail, head[:-1] + letter + head[-1] + tail)
+
+
+def _fix(is_sure: Column, support: Column, correction: Column) -> Column:
+    return F.struct(is_sure.alias("is_sure"), support.alias("support"), correction.alias("correction")).alias("fix")
+
 
-    def at(place: Column) -> Column:
-        head, tail = F.left(word, place - 1), F.substr(word, place + 2)
-        this, following = F.substr(word, place, F.lit(1)), F.substr(word, place + 1, F.lit(1))
-        swapped_or_single = F.when(this == following, this).otherwise(F.concat(following, this))
-        return F.array(F.concat(head, swapped_or_single, tail), F.concat(head, this, this, following, tail))
+def _words_in_context(text: Column) -> Column:
+    """Each word of prose with the lower-cased word or mark `before` it and `after` it."""
+
+    def with_neighbours(pieces: Column) -> Column:
+        def use(piece: Column, place: Column) -> Column:
+            before, after = (F.coalesce(F.lower(F.get(pieces, place + step)), F.lit("\n")) for step in (-1, 1))
+            is_word = piece.rlike(r"\A\p{L}++\z")
+            return F.when(is_word, F.struct(before.alias("before"), piece.alias("word"), after.alias("after")))
+
+        return F.array_compact(F.transform(pieces, use))
+
+    return bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), with_neighbours)
+
+
+def _commoner_neighbours(vocabulary: DataFrame) -> DataFrame:
+    """Each word with every commoner `correction` that one swapped, extra or missing inner letter would explain.
+
+    Two such words become equal when at most one letter is taken from each, so they meet in an equi-join. A word
+    `is_odd` if it holds three letters in a row that no other word has.
+    """
+    word, correction = F.col("word"), F.col("correction")
+    inner = F.sequence(F.lit(2), F.greatest(F.length(word) - 1, F.lit(2)))
+
+    def without(place: Column) -> Column:
+        rest = F.xxhash64(F.overlay(word, F.lit(""), place, F.lit(1)))
+        return F.struct(rest.alias("rest"), place.alias("place"), F.substr(word, place, F.lit(1)).alias("letter"))
+
+    ends = F.concat(F.left(word, F.lit(1)), F.right(word, F.lit(1))).alias("ends")
+    variants = F.array_append(F.transform(inner, without), without(F.length(word) + 1))
+    keyed = vocabulary.where(word.rlike(r"\A\p{Ll}++\z")).select(word, "count", ends, F.inline(variants))
+    commoner = keyed.toDF("correction", "other_count", "ends", "rest", "other_place", "other_letter")
+    is_swap = (F.col("letter") == F.col("other_letter")) & (F.abs(F.col("place") - F.col("other_place")) == 1)
+    slips = keyed.join(commoner, ["ends", "rest"]).where(
+        (F.col("other_count") > F.col("count")) & (is_swap | (F.length(word) != F.length(correction)))
+    )
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(2), F.length(word) - 1), at)))
+    runs = F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), word, F.lit(" ")), F.lit("(?=(...))."), 1))
+    held = vocabulary.select(word, F.explode(runs).alias("run"))
+    sole_users = held.groupBy("run").agg(F.when(F.count("*") == 1, F.min(word)).alias("word")).dropna()
+    odd = sole_users.select(word, F.lit(True).alias("is_odd")).distinct()
+    return slips.select(word, correction).distinct().join(odd, "word", "left").fillna({"is_odd": False})

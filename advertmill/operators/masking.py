@@ -1,40 +1,59 @@
 """Hiding every company name in a description, and not only the listed employer's full name.
 
-The feed is its own directory of firms. Hidden are the listing's employer, any firm of the directory with or
-without its legal form, any word that belongs to few firms and to no ordinary prose, and any capitalized phrase
-that ends in a legal form. A name made of ordinary words, such as Fresh Start, needs its capital to count.
+Three kinds of name are hidden:
+
+- The listing's own employer: in full, by any run of its words, and by its initials. These are judged from the
+  listing alone, so no other listing can ever uncover them.
+- Other firms of the feed, which is its own directory: with or without their legal form, and by any word that the
+  feed uses mostly in company names.
+- Firms outside the feed: capitalized phrases that end in a legal form, or follow a cue such as "our client".
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.functions.formatting import hide_names
-from advertmill.functions.text import empty_to_null, literal_pattern, strip, words
+from advertmill.functions.text import WORD_END, empty_to_null, literal_pattern, strip, words
 from advertmill.operators.keyed import lookup
 from advertmill.operators.substrings import containing
 from advertmill.sources.workspace import stage
 
-# Abbreviations for the legal form of a firm.
-LEGAL_FORMS = ("Co", "Corp", "GmbH", "Inc", "LLC", "LLP", "Ltd", "PLC")
+# The legal forms of firms, abbreviated and spelled out.
+LEGAL_FORMS = "Co Company Corp Corporation GmbH Holdings Inc Incorporated Limited LLC LLP Ltd PLC".split()
+
+# Everyday words of which firms like to make their names. Alone, they name a firm only as the subject of a sentence.
+GENERIC_WORDS = """
+    advanced american associates bank best black blue bright brothers business capital care center central city
+    community consulting creative daughters digital direct east energy engineering enterprises express family financial
+    first foods fresh general global golden good grand great green group health healthcare home industries insurance
+    international labs logistics management medical mountain national network new north pacific partners premier prime
+    quality red retail royal service services smart solutions sons south staffing star start systems team tech
+    technologies technology transport united valley west white works world
+""".split()
 
 # Endings that turn a firm's name into one for its staff, which gives the firm away just as well.
 STAFF_ENDINGS = ("ers", "rs", "ians", "ites")
 
-# Words that often open a sentence just before a firm's name, and are not part of it.
-OPENERS = ("About", "And", "At", "By", "For", "From", "In", "Join", "Meet", "Of", "To", "Why", "With")
+# Small words that stand before or inside a firm's name, and never name it.
+SMALL_WORDS = "a about an and are at by for from in is join meet of on or our s the this to we why with your".split()
 
-# A word names a firm by itself only if it has this many letters and no more firms than this use it.
-SHORTEST_SHORT_FORM = 4
-MOST_FIRMS_PER_SHORT_FORM = 3
+# Wording after which a capitalized phrase is a firm.
+CUES = ("acquired by", "division of", "on behalf of", "our client", "our partner", "owned by", "subsidiary of")
 
-_FORM = "|".join(LEGAL_FORMS)
-_CAPITALIZED = r"\p{Lu}[\p{L}\p{N}'’-]*+"
-_AT_CAPITALIZED = r"(?-i:(?=\p{Lu}))(?<![\p{L}\p{N}'’-])"
+_FORM = f"(?:{'|'.join(LEGAL_FORMS)}){WORD_END}"
+_SMALL = f"(?:{'|'.join(SMALL_WORDS)}){WORD_END}"
+_STAFF = f"(?:{'|'.join(STAFF_ENDINGS)})?"
+_CAPITALIZED = r"(?-i:\p{Lu})[\p{L}\p{N}'’-]*+"
 _NOT_IN_LOWER_CASE = r"(?-i:(?!\p{Ll}++(?!\p{L})))"
-_UNLISTED_FIRM = (
-    rf"{_AT_CAPITALIZED}(?!(?:{'|'.join(OPENERS)}) )"
-    rf"(?-i:{_CAPITALIZED}(?: (?:& )?{_CAPITALIZED}){{0,3}}?,? (?:{_FORM})(?!-))"
-)
+# Neither a bare number nor a single letter names a firm.
+_NAME_LIKE_WORD = r"\p{L}.|.\p{L}"
+_JOINT = r"(?: (?:& |and |of )?|, |-)"
+_AS_SUBJECT = r"(?= (?:is|has|needs|offers|seeks|was)\b)"
+_IN_ADDRESS = r"(?=[\p{L}\p{N}-]*+\.\p{L}{2})"
+_PROPER_NOUN = rf"(?!{_SMALL}){_CAPITALIZED}(?: (?:& )?(?!{_SMALL}|{_FORM}){_CAPITALIZED})*+"
+_LEGAL_ENDING = rf"(?:,| &)? {_NOT_IN_LOWER_CASE}(?!Company (?-i:\p{{Lu}})){_FORM}(?!-)"
+_AFTER_CUE = rf"(?<=(?:{'|'.join(CUES)}),? )"
+_UNLISTED_FIRM = rf"(?={_CAPITALIZED})(?<!['’-])(?:{_PROPER_NOUN}{_LEGAL_ENDING}|{_AFTER_CUE}{_PROPER_NOUN})"
 
 # A capitalized word and all that could continue a name: more such words, and words that follow a symbol.
 _NAME_LIKE_PHRASE = (
@@ -44,79 +63,117 @@ _NAME_LIKE_PHRASE = (
 
 def mask_company_names(listings: DataFrame) -> DataFrame:
     """For current listings: id, the description as `masked`, and the number of names hidden, `n_masked`."""
-    phrases = F.array_union(F.regexp_extract_all("description", F.lit(_NAME_LIKE_PHRASE), 0), F.array("company"))
-    listings = stage(listings.select("id", "company", "title", "location", "description", phrases.alias("phrases")))
+    in_lower_case = F.regexp_extract_all("description", F.lit(r"\s(\p{Ll}++)(?![\p{L}@/]|\.\p{L})"), 1)
+    listings = stage(
+        listings.select(
+            "id",
+            "company",
+            "description",
+            words(_without_form(F.col("company"))).alias("own"),
+            F.array_distinct(F.coalesce(in_lower_case, F.array())).alias("in_lower_case"),
+            words(F.concat_ws(" ", "title", "location")).alias("in_heading"),
+            F.array_distinct(F.regexp_extract_all("description", F.lit(_NAME_LIKE_PHRASE), 0)).alias("phrases"),
+        )
+    )
     mentions = listings.select("id", F.explode("phrases").alias("phrase"))
-    named = _names_in(mentions.select("phrase").distinct(), stage(firm_names(listings)))
+    named = _names_in(mentions.select("phrase").distinct(), stage(_directory(listings)))
     # A listing collects only the names that occur in its own text.
     found = (
         lookup(mentions, named, "phrase", "inner")
         .groupBy("id")
-        .agg(F.collect_set(F.struct("name", "distinctive")).alias("names"))
+        .agg(F.collect_set(F.struct("name", "any_case")).alias("names"))
     )
+    return (
+        listings.join(found, "id", "left")
+        .select("id", hide_names(F.col("description"), _any_firm()).alias("hidden"))
+        .select("id", F.col("hidden.text").alias("masked"), F.col("hidden.n_replaced").alias("n_masked"))
+    )
+
+
+def _any_firm() -> Column:
+    """A listing's pattern for all three kinds of name. A match runs on over the capitalized rest of a name."""
+
+    def spelled(name: Column) -> Column:
+        return F.concat_ws("", F.when(~name["any_case"], _NOT_IN_LOWER_CASE), literal_pattern(name["name"]))
 
+    telling = F.array_except("own", F.lit(SMALL_WORDS + GENERIC_WORDS))
     employer = _spelling(F.col("company"))
-    own = F.transform(
-        F.array_compact(F.array(employer, _without_form(employer))),
-        lambda name: F.struct(name.alias("name"), F.lit(False).alias("distinctive")),
+    in_full = F.transform(
+        F.filter(F.array(employer, _without_form(employer)), lambda name: F.size(words(name)) > 1),
+        lambda name: F.struct(name.alias("name"), (F.size(telling) > 0).alias("any_case")),
     )
+    others = F.filter("names", lambda name: F.size(F.array_except(words(name["name"]), "own")) > 0)
     # In descending order a name comes before any that it starts with, so the longest spelling wins.
-    names = F.sort_array(F.coalesce(F.concat("names", own), own), asc=False)
-    hidden = hide_names(F.col("description"), F.concat_ws("|", F.transform(names, _pattern), F.lit(_UNLISTED_FIRM)))
-    return (
-        listings.join(found, "id", "left")
-        .select("id", hidden.alias("hidden"))
-        .select("id", F.col("hidden.text").alias("masked"), F.col("hidden.n_replaced").alias("n_masked"))
+    names = F.transform(F.sort_array(F.coalesce(F.concat(others, in_full), in_full), asc=False), spelled)
+    rest = _either(F.array_union(F.array_except("own", F.lit(SMALL_WORDS)), F.lit(GENERIC_WORDS)))
+    return F.format_string(
+        rf"(?:%s){_STAFF}{WORD_END}(?:(?!,){_JOINT}{_NOT_IN_LOWER_CASE}%s{WORD_END}|{_LEGAL_ENDING})*+",
+        F.concat_ws("|", names, F.lit(_UNLISTED_FIRM), _own_short_forms(telling)),
+        rest,
+    )
+
+
+def _own_short_forms(telling: Column) -> Column:
+    """A pattern for the single words and the initials by which a listing names its employer.
+
+    A word that the listing also uses in lower case, or in its title or location, is doubtful, like a generic one.
+    """
+    own = F.array_except("own", F.lit(SMALL_WORDS))
+    is_whole_name = F.size("own") == 1
+    undoubted = F.array_except(telling, F.concat("in_lower_case", "in_heading"))
+    sure = F.filter(undoubted, lambda word: word.rlike(_NAME_LIKE_WORD))
+    initials = F.when(F.size(own) > 2, F.upper(F.array_join(F.transform(own, lambda word: word.substr(1, 1)), "")))
+    as_listed = literal_pattern(empty_to_null(strip(F.col("company"))))
+    return F.format_string(
+        rf"{_NOT_IN_LOWER_CASE}(?:%1$s|%2$s(?:{_AS_SUBJECT}|(?={_JOINT}{_NOT_IN_LOWER_CASE}%2$s{WORD_END}))"
+        rf"|(?=%3$s)(?<=\b(?:at|join|about) )%3$s)|%3$s{_IN_ADDRESS}|(?-i:%4$s)",
+        _either(F.when(is_whole_name, F.col("own")).otherwise(sure)),
+        _either(own),
+        _either(telling),
+        _either(F.array_compact(F.array(as_listed, initials))),
     )
 
 
-def firm_names(listings: DataFrame) -> DataFrame:
-    """Every lower-cased `name` by which a firm of the feed can be recognized in anyone's description.
+def _directory(listings: DataFrame) -> DataFrame:
+    """Every lower-cased `name` by which a firm of the feed can be recognized in another's description.
 
-    A name is `distinctive` if one of its words is a short form: one that few firms use and that is no ordinary
-    word. A name of one ordinary word is left out.
+    A name counts in `any_case` if one of its words has no ordinary use at all. One ordinary word is no name.
     """
-    firms = listings.select("company").distinct().select(_spelling(F.col("company")).alias("firm")).dropna()
-    cores = firms.withColumn("core", _without_form(F.col("firm")))
-    spellings = cores.withColumn("word", F.explode(words(F.col("core"))))
+    # How an employer writes its own name says nothing about ordinary use. Lower case is surer evidence of it than a
+    # heading, which may name a firm too, and counts twice.
+    in_lower_case, in_heading = (F.array_except(place, "own") for place in ("in_lower_case", "in_heading"))
+    in_names = F.array_except("own", F.lit(SMALL_WORDS + GENERIC_WORDS))
+    kinds = F.array(F.concat(in_lower_case, in_lower_case, in_heading), in_names)
     short_forms = (
-        spellings.where(F.col("word").rlike(rf"\p{{L}}{{{SHORTEST_SHORT_FORM}}}"))
+        listings.select(F.posexplode(kinds).alias("in_name", "words"))
+        .select("in_name", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg((F.count_distinct("core") <= MOST_FIRMS_PER_SHORT_FORM).alias("is_short_form"))
-        .join(_ordinary_words(listings), "word", "left_anti")
+        .agg(F.avg("in_name").alias("name_share"))
+        .where((F.col("name_share") >= 0.5) & F.col("word").rlike(_NAME_LIKE_WORD))
     )
-    is_short_form = F.col("is_short_form").eqNullSafe(True)
-    names = F.array_compact(F.array("firm", "core", F.when(is_short_form, F.col("word"))))
+    firms = listings.select(_spelling(F.col("company")).alias("firm"), F.explode("own").alias("word")).distinct()
+    names = F.array("firm", _without_form(F.col("firm")), F.when(F.col("name_share").isNotNull(), F.col("word")))
     return (
-        lookup(spellings, short_forms, "word")
-        .withColumn("name", F.explode(names))
+        lookup(firms, short_forms, "word")
+        .withColumn("name", F.explode(F.array_compact(names)))
         .groupBy("name")
-        .agg(F.bool_or(is_short_form).alias("distinctive"))
-        .where(F.col("distinctive") | (F.size(words(F.col("name"))) > 1))
+        .agg(F.max("name_share").alias("name_share"))
+        .where(F.col("name_share").isNotNull() | (F.size(words(F.col("name"))) > 1))
+        .select("name", F.col("name_share").eqNullSafe(1).alias("any_case"))
     )
 
 
-def _ordinary_words(listings: DataFrame) -> DataFrame:
-    """The words that descriptions use in lower case, outside addresses, and those of titles and locations."""
-    prose = F.coalesce("description", F.lit(""))
-    in_lower_case = F.regexp_extract_all(prose, F.lit(r"\s(\p{Ll}++)(?![\p{L}@/]|\.\p{L})"), 1)
-    used = F.concat(in_lower_case, words(F.concat_ws(" ", "title", "location")))
-    # How an employer writes its own name says nothing about ordinary use.
-    return listings.select(F.explode(F.array_except(used, words(F.col("company")))).alias("word")).distinct()
-
-
 def _names_in(phrases: DataFrame, names: DataFrame) -> DataFrame:
     """Pair each `phrase` with the names whose words it holds in a row."""
     ending = F.explode(F.lit(["", *STAFF_ENDINGS]))
     names = names.withColumn("ending", ending).withColumn("name_key", _word_key(F.concat("name", "ending")))
     phrases = phrases.withColumn("phrase_key", _word_key(F.col("phrase")))
     matches = containing(phrases.select("phrase_key"), names.select("name_key"))
-    return phrases.join(matches, "phrase_key").join(names, "name_key").select("phrase", "name", "distinctive")
+    return phrases.join(matches, "phrase_key").join(names, "name_key").select("phrase", "name", "any_case")
 
 
-def _pattern(name: Column) -> Column:
-    guard = F.when(~name["distinctive"], _NOT_IN_LOWER_CASE)
-    return F.concat_ws("", guard, literal_pattern(name["name"]), F.lit(f"(?:{'|'.join(STAFF_ENDINGS)})?"))
+def _either(patterns: Column) -> Column:
+    return F.format_string("(?:%s)", F.concat_ws("|", patterns, F.lit("(?!)")))
 
 
 def _spelling(company: Column) -> Column:
@@ -124,7 +181,7 @@ def _spelling(company: Column) -> Column:
 
 
 def _without_form(firm: Column) -> Column:
-    return empty_to_null(F.regexp_replace(firm, rf"(?i)(?: &|,)? (?:{_FORM})\.?\z", ""))
+    return empty_to_null(F.regexp_replace(strip(firm), rf"(?i)(?:(?: &|,)? {_FORM}\.?)++\z", ""))
 
 
 def _word_key(text: Column) -> Column:

@@ -1,8 +1,15 @@
 """Masking and copy-editing. The firms and the misspelt adverts are made up for the tests."""
 
-from advertmill.operators.copy_editing import FREQUENCY_RATIO, copy_edit
+import random
+import re
+
+from hypothesis import given
+from hypothesis import strategies as st
+
+from advertmill.operators.copy_editing import copy_edit
+from advertmill.operators.current import current_listings
 from advertmill.operators.masking import mask_company_names
-from advertmill.sources.tables import literal_table
+from advertmill.sources.tables import literal_table, read_table
 
 LISTINGS = "id INT, company STRING, title STRING, location STRING, description STRING"
 
@@ -41,16 +48,88 @@ def test_every_way_of_naming_a_firm_is_hidden_and_ordinary_words_stay(spark):
     assert (masked[0].n_masked, masked[-1].n_masked) == (2, 0)
 
 
-def edit(spark, texts):
-    common = ["We follow a weekly schedule with training and shipping."] * FREQUENCY_RATIO
-    listings = [(number, None, None, None, text) for number, text in enumerate([*texts, *common])]
-    return sorted(copy_edit(literal_table(spark, listings, LISTINGS)).collect())[: len(texts)]
+def mask(spark, listings):
+    """Mask (company, title, description) rows, and write # for each hidden name."""
+    rows = [(number, company, title, None, text) for number, (company, title, text) in enumerate(listings)]
+    masked = sorted(mask_company_names(literal_table(spark, rows, LISTINGS)).collect())
+    return [re.sub("[Tt]he hiring company", "#", row.masked) for row in masked]
+
+
+def test_short_forms_long_names_and_firms_outside_the_feed_are_hidden(spark):
+    cases = [
+        ("Quorvane Group", "Quorvane is growing", "# is growing"),
+        ("Oak", "We supply Quorvane daily", "We supply # daily"),
+        ("QXZ Logistics", "Ask QXZ, or write to jobs@qxz.example", "Ask #, or write to jobs@#.example"),
+        ("Oak", "We supply QXZ", "We supply #"),
+        ("Oak", "Meet Blue Ridge Mountain Coffee Roasters LLC today", "Meet # today"),
+        ("Green Vale Hill Tea Traders Ltd", "Green Vale, or GVHTT, sells green tea", "#, or #, sells green tea"),
+        ("Oak", "Our client Microsoft and Zentrix Logistics Corporation hire", "Our client # and # hire"),
+        ("Oak", "About The Company: Free Company Car, limited use", "About The Company: Free Company Car, limited use"),
+    ]
+    namesakes = [(f"Quorvane {letter}ex", "Cook", "") for letter in "ABCDEFGHIJ"] + [("Oak", "Quorvane Driver", "")]
+    masked = mask(spark, [*((company, "Cook", text) for company, text, _ in cases), *namesakes])
+    assert masked[: len(cases)] == [expected for *_, expected in cases]
+
+
+WORDING = st.lists(st.sampled_from(["Quorvane", "quorvane", "QXZ", "qxz", "Oak", "oak", "Group", "is"]), max_size=4)
+
+
+@given(st.lists(st.tuples(*[WORDING.map(" ".join)] * 3), min_size=40, max_size=40))
+def test_no_other_listings_uncover_an_employer(spark, others):
+    own = [
+        ("Quorvane Group", "Quorvane Driver", "Quorvane is growing. Join Quorvane"),
+        ("QXZ Oak Ltd", "Cook", "QXZ hires, and so does Oak"),
+    ]
+    assert mask(spark, own + others)[:2] == ["# is growing. Join #", "# hires, and so does #"]
+
+
+BOILERPLATE = (
+    "We follow a weekly schedule with training and shipping, regardless of marital status. Use the filing machine "
+    "daily, keep each compliant record, and wear casual clothes in the warehouse kitchen. Willing hands are welcome."
+)
+
+
+def edit(spark, texts, n_others=50):
+    listings = [(number, None, None, None, text) for number, text in enumerate([*texts, *[BOILERPLATE] * n_others])]
+    return sorted(copy_edit(literal_table(spark, listings, LISTINGS)).where(f"id < {len(texts)}").collect())
+
+
+def test_right_words_stay_beside_thousands_of_commoner_ones(spark):
+    texts = [
+        "Teach martial arts",
+        "Use the filling machine daily",
+        "Answer each complaint",
+        "Study causal inference",
+        "Hold a class a operator licence",
+    ]
+    edited = edit(spark, texts, n_others=5000)
+    assert [row.edited for row in edited] == texts
+    assert [row.suggestions for row in edited] == ["", "filling>filing", "complaint>compliant", "", ""]
+
+
+def test_slips_planted_in_the_sample_are_repaired_and_little_else_changes(spark, sample_dir):
+    listings = current_listings(read_table(spark, sample_dir, "listings"))
+    intended = sorted(row.edited for row in copy_edit(listings).where("length(edited) > 200").collect())
+    dice, damaged = random.Random(0), list(intended)
+    for place in range(0, len(intended), 4):
+        text = intended[place]
+        word = dice.choice(list(re.finditer("(?<= )[a-z]{5,}(?= )", text)))
+        at = dice.randrange(word.start() + 1, word.end() - 2)
+        one, other = text[at : at + 2]
+        damaged[place] = text[:at] + dice.choice([other + one, other, one + one + other]) + text[at + 2 :]
+    outcomes = list(zip(edit(spark, damaged, n_others=0), damaged, intended, strict=True))
+    planted = [(row, right) for row, wrong, right in outcomes if wrong != right]
+    assert sum(row.edited == right for row, right in planted) >= 0.7 * len(planted)
+    assert sum(row.edited == right or row.suggestions != "" for row, right in planted) >= 0.95 * len(planted)
+    assert sum(row.edited not in (wrong, right) for row, wrong, right in outcomes) <= 0.005 * len(planted)
 
 
 def test_slips_are_repaired(spark):
     cases = {
         "* Experiance prefered, EXPERIANCE (seperate)": "* Experience preferred, EXPERIENCE (separate)",
         "Keep the shcedule for trainning and shiping": "Keep the schedule for training and shipping",
+        "We needs a cook who have experence": "We need a cook who has experience",
+        "Work in the wraehouse kitchen": "Work in the warehouse kitchen",
         "Bake ,clean and  sweep the the floor .": "Bake, clean and sweep the floor.",
         "Be a expert with an degree; you dont drive": "Be an expert with a degree; you don't drive",
         "We is open more then 40 hours; a job for you is here": "We are open more than 40 hours; a job for you is here",
