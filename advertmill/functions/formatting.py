@@ -1,7 +1,7 @@
 """From a board's loose Markdown to the HTML of an advert, by fixed rules."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,16 +103,13 @@ def advert_header(title: Column, place: Column) -> Column:
     return F.concat(F.lit("<h2>"), escape_html(bind(wording, empty_to_null)), F.lit("</h2>"))
 
 
-def treatment_block(messages: Mapping[int, str]) -> str:
-    """One element for each arm's message, in order of arm. The page shows the one with the reader's arm."""
-    elements = []
-    for arm, message in sorted(messages.items()):
-        tag = "div" if arm == BOXED_ARM else "p"
-        elements.append(f'<{tag} id="treat{arm}">{message}</{tag}>')
-    return "".join(elements)
+def treatment_element(arm: Column, message: Column) -> Column:
+    """The element that holds an arm's message. The page shows the one with the reader's arm."""
+    tag = F.when(arm == BOXED_ARM, "div").otherwise("p")
+    return F.format_string('<%1$s id="treat%2$s">%3$s</%1$s>', tag, arm, message)
 
 
-def insert_treatments(html: Column, block: str, keywords: Sequence[str] = settings.KEYWORDS) -> Column:
+def insert_treatments(html: Column, block: Column, keywords: Sequence[str] = settings.KEYWORDS) -> Column:
     """Put the block directly under the first list that ends after a keyword, or else at the very end.
 
     The result is a struct of the new `html` and of `anchored`, which tells whether there was such a list.
@@ -125,7 +122,7 @@ def insert_treatments(html: Column, block: str, keywords: Sequence[str] = settin
     def insert(body: Column) -> Column:
         def at(cut: Column) -> Column:
             position = F.when(cut > 0, cut).otherwise(F.length(body)) + 1
-            treated = F.overlay(body, F.lit(block), position, F.lit(0))
+            treated = F.overlay(body, block, position, F.lit(0))
             return F.struct(treated.alias("html"), (cut > 0).alias("anchored"))
 
         return bind(F.length(F.regexp_extract(body, through_list, 0)), at)

@@ -6,11 +6,11 @@ way. Spark may also repeat the task of a lost executor: every request is made at
 """
 
 import math
-import posixpath
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from advertmill import settings
-from advertmill.operators.keyed import lookup
-from advertmill.operators.ordered import continue_ids
+from advertmill.functions.times import moment
+from advertmill.operators.keyed import latest, lookup
+from advertmill.operators.ordered import continue_ids, numbered
 from advertmill.operators.responses import is_passing_error
 from advertmill.sources.stores import LogTable
-from advertmill.sources.workspace import scratch_folder
+from advertmill.sources.workspace import scratch_folder, stage
 
 # A request's text -> the reply.
 Model = Callable[[str], str]
@@ -39,12 +40,20 @@ class Pace:
 
     concurrency: int = settings.CONCURRENT_CALLS
     calls_per_second: float = math.inf
-    most_calls_per_wave: int = 100_000
+    calls_per_wave: int = settings.CALLS_PER_WAVE
 
-    @property
-    def calls_per_wave(self) -> int:
-        """At a limited rate a wave lasts about a minute, so that a stop repeats little."""
-        return math.ceil(min(self.most_calls_per_wave, 60 * self.calls_per_second))
+
+@dataclass(frozen=True)
+class CallLog:
+    """Where results are stored, and the run that they are stamped with. No call is dated before its run."""
+
+    path: str
+    run_time: datetime = settings.RUN_TIME
+
+    @classmethod
+    def of_run(cls, folder: str, run_time: datetime) -> Self:
+        """A log for one run alone, for calls that every run must make afresh."""
+        return cls(f"{folder}/{run_time:%Y%m%dT%H%M%S%f}", run_time)
 
 
 def request_key(request: Column) -> Column:
@@ -52,10 +61,11 @@ def request_key(request: Column) -> Column:
     return F.sha2(request, 256)
 
 
-def enrich(requests: DataFrame, model: Model, path: str, pace: Pace) -> DataFrame:
+def enrich(requests: DataFrame, model: Model, log: CallLog, pace: Pace) -> DataFrame:
     """Ask `model` once about each distinct, non-null text in the column `request`.
 
-    Returns all results stored at `path`: request_key, called_at, and either a reply or an error.
+    A reply is never paid for again, and a request that failed is made again only by another run. Returns the last
+    result of every request in the log: request_key, called_at, and either a reply or an error.
     """
 
     def ask(row: dict) -> dict:
@@ -66,73 +76,85 @@ def enrich(requests: DataFrame, model: Model, path: str, pace: Pace) -> DataFram
 
     texts = requests.select(request_key(F.col("request")).alias("request_key"), "request")
     distinct = texts.where(F.col("request").isNotNull()).dropDuplicates(["request_key"])
-    return call_once(distinct, ask, "reply STRING", path, pace)
+    answered, of_this_run = F.col("error").isNull(), F.col("run_time") == moment(log.run_time)
+    results = call_once(distinct, ask, "reply STRING", log, pace, settled=answered | of_this_run)
+    ranked = results.withColumn("answered", answered)
+    return latest(ranked, "request_key", ["answered", "called_at"]).drop("answered", "run_time")
 
 
 def new_replies(requests: DataFrame, subject: str, answers: DataFrame, replies: DataFrame) -> DataFrame:
     """The `answers` of `enrich` as further rows for a table of `replies`: reply_id, subject, replied_at, reply.
 
-    `subject` names the column of `requests` that says what each is about. Failed requests give no row.
+    `subject` names the column of `requests` that says what each is about. A failed request gives a null reply.
     """
     asked = requests.select(subject, request_key(F.col("request")).alias("request_key"))
-    answered = lookup(asked, answers.where(F.col("error").isNull()), "request_key", "inner")
-    rows = answered.select(subject, F.col("called_at").alias("replied_at"), "reply")
-    return continue_ids(rows, [subject], replies, "reply_id")
+    answered = lookup(continue_ids(asked, [subject], replies, "reply_id"), answers, "request_key")
+    return answered.select("reply_id", subject, F.col("called_at").alias("replied_at"), "reply")
 
 
-def deliver(outbox: DataFrame, sender: Sender, path: str, pace: Pace, retry: bool = False) -> DataFrame:
+def deliver(outbox: DataFrame, sender: Sender, log: CallLog, pace: Pace, retry: bool = False) -> DataFrame:
     """Send each row of an outbox. The sender can pass the key on, so that the site recognizes a repeat.
 
-    With `retry`, requests that have met only passing errors so far are sent again. Returns all receipts stored
-    at `path`, one per attempt: request_key, called_at, and either response_code and response_body or an error.
+    With `retry`, requests that have met only passing errors so far are sent again. Returns all receipts in the
+    log, one per attempt: request_key, called_at, and either response_code and response_body or an error.
     """
 
     def send(row: dict) -> dict:
         code, body = sender(row["request_key"], row["target"], row["body"])
-        return {"response_code": int(code), "response_body": str(body)}
+        return {"response_code": int(code), "response_body": body if body is None else str(body)}
 
     requests = outbox.select("request_key", "target", "body")
     settled = ~is_passing_error(F.col("response_code")) if retry else None
-    return call_once(requests, send, "response_code INT, response_body STRING", path, pace, settled)
+    return call_once(requests, send, "response_code INT, response_body STRING", log, pace, settled).drop("run_time")
 
 
-def fetch(links: DataFrame, fetcher: Fetcher, path: str, pace: Pace) -> DataFrame:
-    """Fetch each distinct `url` once for every time that it was `last_fetched_at`.
+def fetch(schedule: DataFrame, fetcher: Fetcher, log: CallLog, pace: Pace) -> DataFrame:
+    """Fetch each `url` of a schedule once, and those of one `host` one at a time, in the order of their `slot`.
 
     Returns url, fetched_at, response_code, final_url (null unless redirected), html and fetch_error.
     """
 
     def get(row: dict) -> dict:
-        code, final_url, html = fetcher(row["url"])
-        return {"response_code": int(code), "final_url": str(final_url), "html": str(html)}
-
-    requests = links.select(request_key(F.concat_ws(" ", "url", "last_fetched_at")).alias("request_key"), "url")
-    results = call_once(requests, get, "response_code INT, final_url STRING, html STRING", path, pace)
-    return requests.join(results, "request_key").select(
-        "url",
+        code, *texts = fetcher(row["request_key"])
+        final_url, html = (text if text is None else str(text) for text in texts)
+        return {"response_code": int(code), "final_url": final_url, "html": html}
+
+    requests = schedule.select(F.col("url").alias("request_key"), "host", "slot")
+    answer = "response_code INT, final_url STRING, html STRING"
+    return call_once(requests, get, answer, log, pace, queue=("host", "slot")).select(
+        F.col("request_key").alias("url"),
         F.col("called_at").alias("fetched_at"),
         "response_code",
-        F.nullif("final_url", "url").alias("final_url"),
+        F.nullif("final_url", "request_key").alias("final_url"),
         "html",
         F.col("error").alias("fetch_error"),
-    )
+    ).join(schedule, "url", "left_semi")
 
 
 def call_once(
-    requests: DataFrame, call: Callable[[dict], dict], answer: str, path: str, pace: Pace, settled: Column | None = None
+    requests: DataFrame,
+    call: Callable[[dict], dict],
+    answer: str,
+    log: CallLog,
+    pace: Pace,
+    settled: Column | None = None,
+    queue: tuple[str, ...] = ("request_key",),
 ) -> DataFrame:
-    """Call a function for each row whose unique `request_key` has no result at `path`; return all results.
+    """Call a function for each row whose unique `request_key` has no result in the log; return all results.
 
     `answer` declares the columns that the function returns. An exception becomes the row's `error` and stops
     nothing. Given the condition `settled`, only results that meet it keep a request from being made again.
+    Requests that agree in the first column of `queue` are made one at a time, in the order of the others.
     """
-    spark = requests.sparkSession
-    schema = StructType.fromDDL(f"request_key STRING, called_at TIMESTAMP_NTZ, {answer}, error STRING")
-    arrow_schema = to_arrow_schema(schema)
+    schema = StructType.fromDDL(
+        f"request_key STRING, run_time TIMESTAMP_NTZ, called_at TIMESTAMP_NTZ, {answer}, error STRING"
+    )
+    arrow_schema, run_time = to_arrow_schema(schema), log.run_time
     pause = pace.concurrency / pace.calls_per_second
 
     def attempt(row: dict) -> dict:
-        result = {"request_key": row["request_key"], "called_at": datetime.now(UTC).replace(tzinfo=None)}
+        now = datetime.now(UTC).replace(tzinfo=None)
+        result = {"request_key": row["request_key"], "run_time": run_time, "called_at": max(now, run_time)}
         try:
             result |= call(row)
         except Exception as failure:
@@ -145,20 +167,24 @@ def call_once(
         for batch in batches:
             yield pa.RecordBatch.from_pylist([attempt(row) for row in batch.to_pylist()], arrow_schema)
 
-    results = LogTable(spark, path, schema)
+    results = LogTable(requests.sparkSession, log.path, schema)
     done = results.read() if settled is None else results.read().where(settled)
-    pending = requests.join(done, "request_key", "left_anti")
-    for wave in _waves(pending, pace.concurrency, pace.calls_per_wave):
-        results.append(wave.repartition(pace.concurrency, "request_key").mapInArrow(work, schema))
+    lane, *order = queue
+    for wave in _waves(requests.join(done, "request_key", "left_anti"), order, pace.calls_per_wave):
+        in_turn = wave.repartition(pace.concurrency, lane).sortWithinPartitions("turn")
+        results.append(in_turn.mapInArrow(work, schema))
     return results.read()
 
 
-def _waves(rows: DataFrame, files_per_wave: int, rows_per_wave: int) -> Iterator[DataFrame]:
-    """Store the rows in files of bounded length, and hand them out a few files at a time."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.option("maxRecordsPerFile", max(1, rows_per_wave // files_per_wave)).parquet(folder)
-    addresses = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    files = sorted(f"{folder}/{posixpath.basename(address)}" for address in addresses)
-    for start in range(0, len(files), files_per_wave):
-        yield spark.read.schema(rows.schema).parquet(*files[start : start + files_per_wave])
+def _waves(pending: DataFrame, order: list[str], wave_size: int) -> Iterator[DataFrame]:
+    """Give each request its `turn`, store the requests by wave, and hand out one wave's folder after another."""
+    spark = pending.sparkSession
+    keys = stage(pending.select(*order, "request_key"))
+    n_waves, folder = math.ceil(keys.count() / wave_size), scratch_folder(spark)
+    if not n_waves:
+        return
+    queued = pending.join(numbered(keys, keys.columns, "turn").drop(*order), "request_key")
+    by_wave = queued.withColumn("wave", F.floor(F.col("turn") / wave_size)).hint("rebalance", "wave")
+    by_wave.write.parquet(folder, partitionBy="wave")
+    for wave in range(n_waves):
+        yield spark.read.schema(queued.schema).parquet(f"{folder}/wave={wave}")

@@ -1,17 +1,12 @@
 """The rows in force in the tables that keep a history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.operators.keyed import latest
-from advertmill.sources.tables import is_small_scan
-from advertmill.sources.workspace import stage
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
-# This many fetch ids take about 200 MB in an executor.
-MOST_BROADCAST_IDS = 4_000_000
-
 
 def current_listings(listings: DataFrame) -> DataFrame:
     """Each listing as it was last scraped."""
@@ -23,24 +18,14 @@ def current_pages(page_snapshots: DataFrame) -> DataFrame:
     return latest(page_snapshots, "url", FETCH_ORDER)
 
 
-def with_html(pages: DataFrame, page_snapshots: DataFrame) -> DataFrame:
-    """The whole rows of the crawl for the fetches in `pages`.
+def current_verdicts(page_snapshots: DataFrame, **verdicts: Column) -> DataFrame:
+    """The url and response_code of each link's latest fetch, with `verdicts` computed from that fetch.
 
-    HTML is most of a crawl's bytes, so pages are chosen by their other columns first and their HTML is read
-    afterwards. If the chosen ids prove few enough to broadcast, they filter the scan and no HTML is shuffled.
-    Otherwise it is shuffled once, evenly and unsorted, which also spreads a small crawl over the cores.
+    HTML is most of a crawl's bytes. Every fetch is reduced to its verdicts where it is scanned, so no HTML is ever
+    shuffled. That spends some searching on old fetches, so a verdict should test the response code first.
     """
-    ids = pages.select("fetch_id")
-    if is_small_scan(page_snapshots):
-        return page_snapshots.join(ids.hint("shuffle_hash"), "fetch_id", "left_semi")
-    ids = stage(ids)
-    strategy = "broadcast" if ids.count() <= MOST_BROADCAST_IDS else "shuffle_hash"
-    return page_snapshots.join(ids.hint(strategy), "fetch_id", "left_semi")
-
-
-def current_html(page_snapshots: DataFrame) -> DataFrame:
-    """`current_pages` for steps that read the HTML of all of them."""
-    return with_html(current_pages(page_snapshots), page_snapshots)
+    computed = (verdict.alias(name) for name, verdict in verdicts.items())
+    return current_pages(page_snapshots.select("url", *FETCH_ORDER, "response_code", *computed)).drop(*FETCH_ORDER)
 
 
 def current_job_html(format_replies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions.text import empty_to_null
 from advertmill.functions.verdicts import is_invalid, parse_probability, soft_404_evidence
-from advertmill.operators.current import FETCH_ORDER, current_pages, with_html
+from advertmill.operators.current import FETCH_ORDER, current_pages, current_verdicts
 from advertmill.operators.keyed import lookup
 from advertmill.operators.ordered import OrderedGroups, sum_after
 
@@ -90,11 +90,8 @@ def judge_by_phrases(
     phrases: Mapping[str, float] = settings.SOFT_404_PHRASES,
     threshold: float = settings.SOFT_404_THRESHOLD,
 ) -> DataFrame:
-    """Like `judge_by_model`, with a `score` from telltale phrases. Only linked pages are read, once each."""
-    urls = links.select(F.col("footnote").alias("url")).distinct()
-    linked = with_html(current_pages(page_snapshots).join(urls, "url", "left_semi"), page_snapshots)
-    score = soft_404_evidence(F.col("html"), phrases)["score"]
-    scored = linked.select("url", "response_code", score.alias("score"))
+    """Like `judge_by_model`, with a `score` from telltale phrases."""
+    scored = current_verdicts(page_snapshots, score=soft_404_evidence(F.col("html"), phrases)["score"])
     return flag_invalid(attach_post_pages(links, scored), "score", threshold)
 
 

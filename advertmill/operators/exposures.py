@@ -74,4 +74,4 @@ def with_newcomers(assignments: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def resolve_treatment(exposures: DataFrame, treatments: DataFrame) -> DataFrame:
     """Add the `message` of the arm shown. An arm without one shows nothing, and its message is null."""
-    return exposures.join(broadcast_if_small(treatments, settings.MOST_ARMS), "treatment_group", "left")
+    return exposures.join(broadcast_if_small(treatments, settings.MOST_BROADCAST_ARMS), "treatment_group", "left")

@@ -1,6 +1,8 @@
 """Turning repeated observations into periods: versions of a listing and states of a link."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.operators.current import FETCH_ORDER
@@ -10,30 +12,42 @@ from advertmill.operators.responses import succeeded
 ADVERT_FIELDS = ("title", "company", "location", "job_url_direct", "description")
 
 
-def listing_versions(listings: DataFrame) -> DataFrame:
-    """One row for each stretch of scrapes over which a listing's advert fields stayed the same.
+def comparable(names: Sequence[str]) -> Column:
+    """A struct of a listing's fields. The description is replaced by its SHA-256, so its text need not be shuffled."""
+    return F.struct(*(F.unhex(F.sha2(name, 256)).alias(name) if name == "description" else name for name in names))
+
+
+def changed_fields(new: Column, old: Column, names: Sequence[str]) -> Column:
+    """The names of the fields in which two structs differ, joined by commas. Null equals only null."""
+    return F.concat_ws(",", *(F.when(~new[name].eqNullSafe(old[name]), name) for name in names))
+
 
-    `changed` names the fields that differ from the version before. Descriptions are compared by their
-    SHA-256, so their text is never shuffled.
+def field_versions(listings: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The first scrape of each stretch over which some fields of a listing stayed the same.
+
+    Returns id, scraped_at, valid_to, the `comparable` `fields`, the `previous` ones and the number `n_earlier`.
     """
-    digested = listings.withColumn("description", F.unhex(F.sha2("description", 256)))
-    scrapes = digested.select("id", "scraped_at", *ADVERT_FIELDS).distinct()
-    differing = (F.when(~F.col(name).eqNullSafe(F.col(f"previous.{name}")), name) for name in ADVERT_FIELDS)
-    changed = F.when(F.col("previous").isNotNull(), F.concat_ws(",", *differing))
-    versions = (
+    scrapes = listings.select("id", "scraped_at", comparable(names).alias("fields")).distinct()
+    return (
         OrderedGroups.of(scrapes, "id", ["scraped_at"])
-        .scan(previous=last_before(F.struct(*ADVERT_FIELDS)))
-        .where(~changed.eqNullSafe(""))
+        .scan(previous=last_before(F.col("fields")))
+        .where(~F.col("fields").eqNullSafe(F.col("previous")))
         .scan(n_earlier=sum_before(F.lit(1)), valid_to=first_after(F.col("scraped_at")))
+        .rows
     )
-    return versions.rows.select(
+
+
+def listing_versions(listings: DataFrame) -> DataFrame:
+    """One row for each version of a listing's advert fields. `changed` names those that differ from the one before."""
+    fields, previous = F.col("fields"), F.col("previous")
+    return field_versions(listings, ADVERT_FIELDS).select(
         "id",
         (F.col("n_earlier") + 1).cast("int").alias("version_no"),
         F.col("scraped_at").alias("valid_from"),
         "valid_to",
-        "title",
-        "job_url_direct",
-        changed.alias("changed"),
+        "fields.title",
+        "fields.job_url_direct",
+        F.when(previous.isNotNull(), changed_fields(fields, previous, ADVERT_FIELDS)).alias("changed"),
     )
 
 

@@ -1,37 +1,40 @@
 """Merging landed batches into stored tables of current state.
 
-A merge reads and writes only the keys that its batch touches. The outcome does not depend on how rows are
-split into batches, on the order of the batches, or on a batch being merged twice, so a stopped load is
-finished by running it again.
+The tables are bucketed by key. A merge opens only the buckets that its batch touches, and writes only the rows
+that change. The outcome does not depend on how rows are split into batches, on the order of the batches, or on a
+batch being merged twice, so a stopped load is finished by running it again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.operators.current import FETCH_ORDER, current_listings
-from advertmill.operators.keyed import latest, lookup
+from advertmill.operators.keyed import latest
 from advertmill.operators.responses import succeeded
-from advertmill.sources.stores import KeyedTable, LogTable
+from advertmill.sources.stores import KeyedTable
 
 
 def merge_listings(batch: DataFrame, path: str) -> DataFrame:
     """Merge scraped rows into the listing table under `path`, and return that table.
 
-    It holds all columns of each id's latest scrape, with first_seen, last_seen and n_scrapes. A narrow log
+    It holds all columns of each id's latest scrape, with first_seen, last_seen and n_scrapes. A narrow table
     of scrape times beside it lets a scrape that is loaded again be counted once.
     """
     spark = batch.sparkSession
-    scrapes = LogTable(spark, f"{path}/scrapes")
+    scrapes = KeyedTable(spark, f"{path}/scrapes", ["id", "scraped_at"])
     current = KeyedTable(spark, f"{path}/current", ["id"])
 
-    ids = scrapes.append(batch.select("id", "scraped_at")).select("id").distinct()
+    ids = batch.select("id").distinct()
+    scrapes.upsert(batch.select("id", "scraped_at").distinct())
     sightings = (
-        lookup(scrapes.read(), ids, "id", "left_semi")
+        scrapes.read(matching=ids)
         .groupBy("id")
         .agg(
             F.min("scraped_at").alias("first_seen"),
             F.max("scraped_at").alias("last_seen"),
-            F.count_distinct("scraped_at").alias("n_scrapes"),
+            F.count("*").alias("n_scrapes"),
         )
     )
     if current.exists():
@@ -42,13 +45,21 @@ def merge_listings(batch: DataFrame, path: str) -> DataFrame:
 
 
 def merge_fetches(batch: DataFrame, path: str) -> DataFrame:
-    """Merge crawl results into the table at `path`, and return that table.
+    """Merge crawl results into the page table under `path`, and return that table.
 
-    It holds each url's latest fetch, and as `last_ok_at` the last time that the url answered with 200.
+    It holds each url's latest fetch, and as `last_ok_at` the last time that the url answered with 200. Those times
+    are stored apart, so a merge compares narrow columns only, and leaves the stored HTML unread.
     """
-    fetches = batch.withColumn("last_ok_at", F.when(succeeded(), F.col("fetched_at")))
-    current = KeyedTable(batch.sparkSession, path, ["url"], fetches.schema)
-    if current.exists():
-        fetches = current.read(matching=batch.select("url").distinct()).unionByName(fetches)
-    current.upsert(latest(fetches, "url", FETCH_ORDER, last_ok_at=F.max("last_ok_at")))
-    return current.read()
+    fetches = latest(batch, "url", FETCH_ORDER)
+    answered = batch.where(succeeded()).groupBy("url").agg(F.max("fetched_at").alias("last_ok_at"))
+    successes = _keep_later(answered, f"{path}/successes", ["last_ok_at"])
+    return _keep_later(fetches, f"{path}/current", FETCH_ORDER).join(successes, "url", "left")
+
+
+def _keep_later(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
+    """Store the rows that come later in `order` than the stored one of their url, and return the table."""
+    table, rank = KeyedTable(rows.sparkSession, path, ["url"], rows.schema), F.struct(*order)
+    stored = table.read(matching=rows.select("url")).select("url", rank.alias("_stored"))
+    compared = rows.join(stored, "url", "left")
+    table.upsert(compared.where(F.col("_stored").isNull() | (rank > F.col("_stored"))).drop("_stored"))
+    return table.read()

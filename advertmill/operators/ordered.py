@@ -5,10 +5,10 @@ and order instead, which cuts a hot key into consecutive slices as large as ever
 the slices, and one summary row per slice carries totals and last values over the cuts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
-from typing import NamedTuple, Self
+from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,28 +25,33 @@ class Scan(NamedTuple):
     """Something that a row learns from the other rows on one side of it in its group."""
 
     value: Column
-    adds_up: bool
+    kind: Literal["sum", "max", "closest"]
     backward: bool
 
 
 def sum_before(value: Column) -> Scan:
     """The sum over the earlier rows, 0 if there are none."""
-    return Scan(value, adds_up=True, backward=True)
+    return Scan(value, "sum", backward=True)
 
 
 def sum_after(value: Column) -> Scan:
     """The sum over the later rows, 0 if there are none."""
-    return Scan(value, adds_up=True, backward=False)
+    return Scan(value, "sum", backward=False)
+
+
+def max_before(value: Column) -> Scan:
+    """The greatest value of the earlier rows, null if there is none."""
+    return Scan(value, "max", backward=True)
 
 
 def last_before(value: Column) -> Scan:
     """The value of the closest earlier row where it is not null."""
-    return Scan(value, adds_up=False, backward=True)
+    return Scan(value, "closest", backward=True)
 
 
 def first_after(value: Column) -> Scan:
     """The value of the closest later row where it is not null."""
-    return Scan(value, adds_up=False, backward=False)
+    return Scan(value, "closest", backward=False)
 
 
 @dataclass(frozen=True)
@@ -108,8 +113,10 @@ def _over_passed_rows(
     for name, scan in scans.items():
         window = Window.partitionBy(*partition).orderBy(*map(F.asc if scan.backward else F.desc, order))
         passed = window.rowsBetween(Window.unboundedPreceding, -1)
-        if scan.adds_up:
+        if scan.kind == "sum":
             columns[name] = F.coalesce(F.sum(name).over(passed), F.lit(0))
+        elif scan.kind == "max":
+            columns[name] = F.max(name).over(passed)
         else:
             columns[name] = F.last(name, ignorenulls=True).over(passed)
     return columns
@@ -120,14 +127,15 @@ def _over_whole_slice(scans: Mapping[str, Scan], order: Sequence[str]) -> list[C
     for name, scan in scans.items():
         outermost = F.max_by if scan.backward else F.min_by
         position = F.when(F.col(name).isNotNull(), F.struct(*order))
-        columns.append((F.sum(name) if scan.adds_up else outermost(name, position)).alias(name))
+        summaries = {"sum": F.sum(name), "max": F.max(name), "closest": outermost(name, position)}
+        columns.append(summaries[scan.kind].alias(name))
     return columns
 
 
 def _combine(scan: Scan, within_slice: Column, from_other_slices: Column) -> Column:
-    if scan.adds_up:
+    if scan.kind == "sum":
         return within_slice + F.zeroifnull(from_other_slices)
-    return F.coalesce(within_slice, from_other_slices)
+    return (F.greatest if scan.kind == "max" else F.coalesce)(within_slice, from_other_slices)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -137,9 +145,13 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -
 
 
 def continue_ids(rows: DataFrame, order: Sequence[str], table: DataFrame, name: str) -> DataFrame:
-    """Number the rows in `order`, in a first column `name` that goes on from the highest in `table`."""
+    """Number the rows in `order`, in a first column `name` that goes on from the highest in `table`.
+
+    `order` must be a key of the rows. Only its columns are sorted, since the others may hold whole pages.
+    """
     highest = table.agg(F.max(name)).first()[0] or 0
-    return numbered(rows, order, name, start=highest + 1)
+    ids = numbered(rows.select(*order), order, name, start=highest + 1)
+    return rows.join(ids, list(order)).select(name, *rows.columns)
 
 
 def as_of_join(
@@ -149,17 +161,19 @@ def as_of_join(
     at: str,
     event_order: tuple[str, str],
     name: str,
-    forward: bool = False,
+    pick: Callable[[Column], Scan] = last_before,
 ) -> DataFrame:
     """Give each row the last event of its key at or before its time `at`, as a struct column `name`.
 
-    With `forward` it is the first event at or after that time. `event_order` names the events' time and the
-    numeric id that breaks ties. A null key or time finds nothing. Rows and events are merged into one sequence
-    and never paired, so the cost is linear even where a key has very many of both.
+    With `first_after` as the `pick`, it is the first event at or after that time. With `max_before`, it is the one
+    so far whose columns compare highest. `event_order` names the events' time and the numeric id that breaks ties.
+    A null key or time finds nothing. Rows and events are merged into one sequence and never paired, so the cost is
+    linear even where a key has very many of both.
     """
+    picked = pick(F.col("_event"))
     event_time, tiebreak = event_order
     # At equal times, an event must lie on the side of the row toward which the row looks.
-    row_side, event_side = (0, 1) if forward else (1, 0)
+    row_side, event_side = (1, 0) if picked.backward else (0, 1)
     asking = rows.select(
         key,
         F.col(at).alias("_time"),
@@ -175,8 +189,7 @@ def as_of_join(
         F.struct(*events.drop(key).columns).alias("_event"),
     )
     merged = asking.unionByName(answering, allowMissingColumns=True)
-    closest = (first_after if forward else last_before)(F.col("_event"))
-    answered = OrderedGroups.of(merged, key, ["_time", "_side", "_tiebreak"]).scan(_event=closest).rows
+    answered = OrderedGroups.of(merged, key, ["_time", "_side", "_tiebreak"]).scan(_event=picked).rows
     found = F.when(F.col("_time").isNotNull(), F.col("_event"))
     return answered.where(F.col("_side") == row_side).select(key, "_row.*", found.alias(name))
 

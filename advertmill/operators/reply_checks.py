@@ -1,14 +1,11 @@
 """Checking what the formatting model returned against what it was asked to do."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmill import settings
 from advertmill.functions.formatting import COMPANY_STAND_IN
-from advertmill.functions.text import WHITE_SPACE, rewrite, strip, words
-from advertmill.operators.keyed import lookup
+from advertmill.functions.text import WHITE_SPACE, empty_to_null, rewrite, strip, words
 
 _FIRST_MESSAGE = '<p id="treat0"'
 
@@ -17,23 +14,19 @@ _WITHOUT_COMMENTS = ((r"(?s)<!--.*?-->|(<!--.*)", "$1"),)
 _MARKUP_TO_SPACES = ((r"(?s)<[^>]*+>|(<.*)", " $1"), (r"&#?[A-Za-z0-9]++;", " "))
 
 
-def audit_replies(format_replies: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each reply with a flag for every formatting rule, and whether it `passes` them all.
+def audit_replies(replies: DataFrame) -> DataFrame:
+    """Give each `reply` a flag for every formatting rule, the `failed_checks` by name, and whether it `passes`.
 
     A reply must be a bare fragment that opens with the header, holds each arm's element once, has the
-    messages directly under a list, and does not name the company of its current listing.
+    messages directly under a list, and does not name the `company` of its row.
     """
     reply, lowered = F.col("_reply"), F.col("_lowered")
-    companies = listings.select(F.col("id").alias("listing_id"), F.lower(strip(F.col("company"))).alias("_company"))
-    texts = (
-        lookup(format_replies, companies, "listing_id")
-        .withColumn("_reply", F.coalesce("reply", F.lit("")))
-        .withColumns(
-            {
-                "_lowered": F.lower(reply),
-                "_arms": F.regexp_extract_all(reply, F.lit('id="treat([0-9])"'), 1),
-            }
-        )
+    texts = replies.withColumn("_reply", F.coalesce("reply", F.lit(""))).withColumns(
+        {
+            "_company": F.lower(strip(F.col("company"))),
+            "_lowered": F.lower(reply),
+            "_arms": F.regexp_extract_all(reply, F.lit('id="treat([0-9])"'), 1),
+        }
     )
 
     def occurs_once(arm: int) -> Column:
@@ -42,7 +35,7 @@ def audit_replies(format_replies: DataFrame, listings: DataFrame) -> DataFrame:
     before_messages = rewrite(F.substring_index(reply, _FIRST_MESSAGE, 1), _WITHOUT_COMMENTS)
     names_company = F.replace(lowered, F.lit("&amp;"), F.lit("&")).contains(F.col("_company"))
     flagged = texts.select(
-        *format_replies.columns,
+        *replies.columns,
         reply.contains("```").alias("has_fence"),
         lowered.rlike("<(?:!doctype|html|body)").alias("has_wrapper"),
         lowered.rlike(rf"\A{WHITE_SPACE}*+<h2").alias("has_header"),
@@ -50,13 +43,19 @@ def audit_replies(format_replies: DataFrame, listings: DataFrame) -> DataFrame:
         (reply.contains(_FIRST_MESSAGE) & before_messages.rlike(rf"</(?i:ul)>{WHITE_SPACE}*+\z")).alias("under_list"),
         F.coalesce((F.col("_company") != "") & names_company, F.lit(False)).alias("company_leak"),
     )
-    well_formed = F.col("has_header") & F.col("under_list") & (F.col("n_arms") == len(settings.ARM_SHARES))
-    return flagged.withColumn(
-        "passes", well_formed & ~(F.col("has_fence") | F.col("has_wrapper") | F.col("company_leak"))
-    )
+    faults = {
+        "has_fence": F.col("has_fence"),
+        "has_wrapper": F.col("has_wrapper"),
+        "has_header": ~F.col("has_header"),
+        "n_arms": F.col("n_arms") != len(settings.ARM_SHARES),
+        "under_list": ~F.col("under_list"),
+        "company_leak": F.col("company_leak"),
+    }
+    failed = empty_to_null(F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items())))
+    return flagged.withColumn("failed_checks", failed).withColumn("passes", F.col("failed_checks").isNull())
 
 
-def word_drift(adverts: DataFrame, messages: Iterable[str]) -> DataFrame:
+def word_drift(adverts: DataFrame, treatments: DataFrame) -> DataFrame:
     """How many distinct words the `job_html` of each listing lost from its description, and how many it added.
 
     The company's own words may go. Those of the title, the location, the arms' messages and the phrase that
@@ -66,12 +65,12 @@ def word_drift(adverts: DataFrame, messages: Iterable[str]) -> DataFrame:
     def vocabulary(*columns: str | Column) -> Column:
         return F.array_distinct(words(F.concat_ws(" ", *columns)))
 
-    always_allowed = vocabulary(*map(F.lit, (*messages, COMPANY_STAND_IN)))
-    worded = adverts.select(
+    in_messages = treatments.select(F.explode(words(F.col("message"))).alias("word")).agg(F.collect_set("word"))
+    worded = adverts.withColumn("_in_messages", in_messages.scalar()).select(
         "id",
         vocabulary("description").alias("given"),
         vocabulary("company").alias("company"),
-        F.concat(vocabulary("title", "location"), always_allowed).alias("allowed"),
+        F.concat(vocabulary("title", "location", F.lit(COMPANY_STAND_IN)), "_in_messages").alias("allowed"),
         vocabulary(rewrite(F.col("job_html"), _MARKUP_TO_SPACES)).alias("returned"),
     )
     source = F.array_except("given", "company")

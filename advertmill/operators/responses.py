@@ -46,7 +46,7 @@ def failure_streaks(answers: DataFrame, key: str, order: tuple[str, str]) -> Dat
         F.max(F.when(succeeded(), position)).alias("last_success"),
     )
     streaks = (
-        since_last_success(answers, ends, key, order)
+        _since_last_success(answers, ends, key, order)
         .select(key, *order)
         .distinct()
         .groupBy(key)
@@ -55,7 +55,7 @@ def failure_streaks(answers: DataFrame, key: str, order: tuple[str, str]) -> Dat
     return ends.join(streaks, key, "left").fillna({"n_failures": 0})
 
 
-def since_last_success(answers: DataFrame, ends: DataFrame, key: str, order: tuple[str, str]) -> DataFrame:
+def _since_last_success(answers: DataFrame, ends: DataFrame, key: str, order: tuple[str, str]) -> DataFrame:
     """The failed answers of the keys in `ends` that come after the key's `last_success`, if it has one."""
     failures = lookup(answers.where(~succeeded()), ends.select(key, "last_success"), key, "inner")
     last_success = F.col("last_success")

@@ -1,7 +1,6 @@
 """Keeping the listings whose employer page states qualifications.
 
-The `pages` here hold one fetch per url, such as those of `current.current_html`. Each page is read once, however
-many listings share it, and only its verdict travels on to the join.
+A page is read once, however many listings share it, and only its verdict travels on to the join.
 """
 
 from collections.abc import Sequence
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from advertmill import settings
 from advertmill.functions.verdicts import page_ok, states_qualifications
-from advertmill.operators.current import current_pages, with_html
+from advertmill.operators.current import current_verdicts
 from advertmill.operators.keyed import lookup
 
 
@@ -20,10 +19,12 @@ def with_direct_link(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("job_url_direct").isNotNull())
 
 
-def linked_pages(page_snapshots: DataFrame, listings: DataFrame) -> DataFrame:
-    """The current pages, with their HTML, of only those links that the listings have."""
-    links = listings.select(F.col("job_url_direct").alias("url"))
-    return with_html(current_pages(lookup(page_snapshots, links, "url", "left_semi")), page_snapshots)
+def only_linked(pages: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows of current `pages` that the listings link to.
+
+    Where the listings measure small enough to broadcast, Spark moves this filter down to the scan of the crawl.
+    """
+    return pages.join(listings.select(F.col("job_url_direct").alias("url")).distinct(), "url", "left_semi")
 
 
 def flag_keywords(pages: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
@@ -35,11 +36,15 @@ def flag_keywords(pages: DataFrame, keywords: Sequence[str] = settings.KEYWORDS)
     return flagged.withColumn("original_html", F.when(F.col("qualifications") == 1, html))
 
 
-def qualifying_pages(pages: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
-    """The pages that loaded and state qualifications."""
-    qualifies = states_qualifications(F.col("response_code"), F.col("html"), keywords)
-    # Spark would move a `where` down to the scan and read every old fetch too. A generator stays where it is.
-    return pages.withColumn("_kept", F.explode(F.when(qualifies, F.lit([True])))).drop("_kept")
+def screen_links(page_snapshots: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
+    """Each `url` with the `page_ok` and `qualifications` of its latest fetch."""
+    flags = {name: F.col(name) for name in ("page_ok", "qualifications")}
+    return current_verdicts(flag_keywords(page_snapshots, keywords), **flags).drop("response_code")
+
+
+def qualifying_links(page_snapshots: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
+    """Each `url` whose latest fetch loaded and states qualifications."""
+    return screen_links(page_snapshots, keywords).where(F.col("qualifications") == 1).select("url")
 
 
 def attach_job_pages(listings: DataFrame, pages: DataFrame, how: str = "left") -> DataFrame:
@@ -47,18 +52,16 @@ def attach_job_pages(listings: DataFrame, pages: DataFrame, how: str = "left") -
     return lookup(listings, pages.withColumnRenamed("url", "job_url_direct"), "job_url_direct", how)
 
 
-def screen(listings: DataFrame, pages: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
-    """Every listing with the `page_ok` and `qualifications` of its page; false and 0 without one."""
-    verdicts = flag_keywords(pages, keywords).select("url", "page_ok", "qualifications")
-    return attach_job_pages(listings, verdicts).fillna({"page_ok": False, "qualifications": 0})
+def screen(listings: DataFrame, links: DataFrame) -> DataFrame:
+    """Every listing with the flags that `screen_links` gave its link; false and 0 without a page."""
+    return attach_job_pages(listings, links).fillna({"page_ok": False, "qualifications": 0})
 
 
-def qualified(listings: DataFrame, pages: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
-    """The current listings whose page states qualifications.
+def qualified(listings: DataFrame, links: DataFrame) -> DataFrame:
+    """The current listings that have one of the qualifying `links`.
 
     Only ids and links are shuffled by link. The descriptions stay where they are, partitioned by id.
     """
-    links = qualifying_pages(pages, keywords).select("url")
     passing = attach_job_pages(with_direct_link(listings), links, "left_semi").select("id")
     return listings.join(passing, "id", "left_semi")
 

@@ -12,6 +12,7 @@ from advertmill.functions.times import moment, parse_since, whole_hours
 from advertmill.operators.current import current_listings
 from advertmill.operators.keyed import lookup
 from advertmill.operators.substrings import containing
+from advertmill.sources.workspace import stage
 
 
 def describe_searches(searches: DataFrame, run_time: datetime = settings.RUN_TIME) -> DataFrame:
@@ -31,11 +32,11 @@ def describe_searches(searches: DataFrame, run_time: datetime = settings.RUN_TIM
 
 
 def match_searches(feed: DataFrame, searches: DataFrame, boards: Sequence[str] = settings.BOARDS) -> DataFrame:
-    """The feed's current listings, once for every search that they answer, with its `search_id`.
+    """Each search_id with the id, site, date_posted and job_url_direct of every current listing that answers it.
 
     A listing answers a search if it is on one of the boards, its title contains the occupation and its
     location the search's location, in any case, and it was posted on or after the search's date. Containment
-    is settled once per distinct title and location, and every join is on equal keys.
+    is settled once per distinct title and location, before any listing is joined on, and every join is on equal keys.
     """
     wanted = searches.select(
         "search_id",
@@ -43,16 +44,17 @@ def match_searches(feed: DataFrame, searches: DataFrame, boards: Sequence[str] =
         F.lower("location").alias("_place"),
         parse_since(F.col("since_text")).alias("_since"),
     ).where(F.col("_since").isNotNull())
-    lowered = {"_title": F.lower("title"), "_location": F.lower("location")}
-    wording = feed.withColumns(lowered)
-    occupations = containing(wording.select("_title"), wanted.select("_occupation"))
-    places = containing(wording.select("_location"), wanted.select("_place"))
+    wording = F.lower("title").alias("_title"), F.lower("location").alias("_location")
+    on_boards = current_listings(feed).where(F.col("site").isin(*boards))
+    listings = stage(on_boards.select("id", "site", "date_posted", "job_url_direct", *wording))
+    occupations = containing(listings.select("_title"), wanted.select("_occupation"))
+    places = containing(listings.select("_location"), wanted.select("_place"))
 
-    listings = current_listings(feed).where(F.col("site").isin(*boards))
-    with_occupations = lookup(listings.withColumns(lowered), occupations, "_title", "inner")
-    with_terms = lookup(with_occupations, places, "_location", "inner")
-    matches = with_terms.join(wanted, ["_occupation", "_place"]).where(F.col("date_posted") >= F.col("_since"))
-    return matches.select("search_id", listings["*"])
+    wordings = listings.select("_title", "_location").distinct()
+    with_terms = lookup(lookup(wordings, occupations, "_title", "inner"), places, "_location", "inner")
+    answered = with_terms.join(wanted, ["_occupation", "_place"]).drop("_occupation", "_place")
+    matches = lookup(listings, answered, wordings.columns, "inner").where(F.col("date_posted") >= F.col("_since"))
+    return matches.select("search_id", "id", "site", "date_posted", "job_url_direct")
 
 
 def cap_results(matches: DataFrame, cap: int = settings.RESULTS_PER_BOARD) -> DataFrame:

@@ -86,5 +86,4 @@ def _extend_assignments(spark: SparkSession, input_dir: str, output_dir: str, ca
 
 
 def _log_by_day(exposures: DataFrame, path: str) -> DataFrame:
-    log = LogTable(exposures.sparkSession, path, partition_by="view_date")
-    return log.append_new(exposures.withColumn("view_date", F.col("ts").cast("date")), ["visit_id"]).drop("view_date")
+    return LogTable(exposures.sparkSession, path, by_day="ts").append_new(exposures, ["visit_id"])

@@ -15,9 +15,9 @@ from advertmill.functions.urls import page_of
 from advertmill.operators import estimation
 from advertmill.operators.current import current_listings
 from advertmill.operators.expiry import post_links
-from advertmill.operators.exposures import with_newcomers
+from advertmill.operators.exposures import assign_sticky, with_newcomers
 from advertmill.operators.fixed_effects import two_way_effects
-from advertmill.operators.keyed import lookup
+from advertmill.operators.keyed import hot_keys, lookup, salted_lookup
 from advertmill.operators.outcomes import (
     credit_presses,
     experiment_units,
@@ -25,9 +25,10 @@ from advertmill.operators.outcomes import (
     typed_presses,
     valid_beacons,
 )
+from advertmill.operators.postings import as_posted, postings
 from advertmill.sources.stores import SnapshotTable
 from advertmill.sources.tables import read_table
-from advertmill.sources.workspace import scratch_folder
+from advertmill.sources.workspace import scratch_folder, stage
 
 
 def continue_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -45,6 +46,39 @@ def continue_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
     return lookup(credited, arms.select("visitor_id", F.col("treatment_group").alias("shown_group")), "visitor_id")
 
 
+def experiment_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the research table `experiment_dataset`: every accepted exposure, its advert as posted, and its outcome.
+
+    `message_present` tells whether the advert held the element of the arm shown. What cannot be traced is null.
+    """
+    posted = postings(read_table(spark, input_dir, "draft_receipts"))
+    history = (read_table(spark, input_dir, name) for name in ("listings", "format_replies"))
+    pages = read_table(spark, input_dir, "posts").groupBy("link").agg(F.min("id").alias("post_id"))
+    adverts = stage(pages.join(as_posted(posted, *history), "post_id", "left"))
+
+    beacons = valid_beacons(read_table(spark, input_dir, "exposure_beacons"))
+    arms = with_newcomers(read_table(spark, input_dir, "assignments"), first_beacon_arms(beacons))
+    presses = typed_presses(read_table(spark, input_dir, "continue_events")).select("survey_id", "ts").distinct()
+    credited = credit_presses(presses, beacons.select("survey_id", "ts", "beacon_id").distinct())
+    continued = credited.select("beacon.beacon_id", F.lit(True).alias("continued")).distinct()
+
+    link = page_of(F.col("job_ad_url")).alias("link")
+    views = beacons.select("beacon_id", "visitor_id", "ts", "proposed_group", link)
+    outcomes = views.distinct().join(continued, "beacon_id", "left").fillna({"continued": False})
+    shown = assign_sticky(outcomes, arms, hot_keys(views, "visitor_id"), "beacon_id")
+    arm = F.col("treatment_group")
+    dataset = salted_lookup(shown, adverts, "link", hot_keys(views, "link"), "beacon_id").select(
+        "beacon_id",
+        "visitor_id",
+        "ts",
+        arm.alias("shown_group"),
+        *adverts.drop("link", "arms").columns,
+        F.array_contains("arms", arm.cast("string")).alias("message_present"),
+        "continued",
+    )
+    return SnapshotTable(spark, f"{output_dir or scratch_folder(spark)}/experiment_dataset").publish(dataset)
+
+
 def treatment_effects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each message's effect against the control arm, and write the units to `experiment_units`."""
     table = SnapshotTable(spark, f"{output_dir or scratch_folder(spark)}/experiment_units")

@@ -22,7 +22,7 @@ from advertmill.operators.expiry import (
 )
 from advertmill.operators.exposures import advert_views
 from advertmill.operators.keyed import lookup
-from advertmill.operators.ordered import as_of_join
+from advertmill.operators.ordered import as_of_join, first_after
 from advertmill.operators.responses import confirmed_closures, succeeded
 from advertmill.sources.tables import read_table
 
@@ -87,7 +87,7 @@ def advert_lifecycle(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("link")
         .agg(F.min("ts").alias("first_view_at"), F.count("*").alias("n_views"))
     )
-    traced = as_of_join(posts, failures, "footnote", "posted_at", FETCH_ORDER, "failure", forward=True)
+    traced = as_of_join(posts, failures, "footnote", "posted_at", FETCH_ORDER, "failure", pick=first_after)
     traced = lookup(lookup(traced, scrapes, "footnote"), views, "link")
     dead_at, closed_at = F.col("failure.fetched_at"), F.col("closed_at")
     return traced.join(confirmed_closures(read_table(spark, input_dir, "update_receipts")), "post_id", "left").select(

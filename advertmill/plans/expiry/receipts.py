@@ -1,16 +1,12 @@
 """Acting on the site's receipts for set-to-private requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from advertmill import settings
-from advertmill.operators.expiry import PRIVATE
-from advertmill.operators.keyed import lookup
-from advertmill.operators.outboxes import queue_closures
-from advertmill.operators.responses import confirmed_closures, failure_streaks, is_passing_error, receipt_outcomes
-from advertmill.sources.stores import SnapshotTable
+from advertmill.operators.responses import receipt_outcomes
+from advertmill.operators.take_downs import apply_receipts, route_failures
 from advertmill.sources.tables import read_open_table, read_table
-from advertmill.sources.workspace import checkpoint, scratch_folder
+from advertmill.sources.workspace import scratch_folder
 
 
 def update_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -23,7 +19,7 @@ def update_retry_queue(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    most_attempts: int = 5,
+    most_attempts: int = settings.MOST_ATTEMPTS,
     posts_url: str = settings.POSTS_URL,
 ) -> DataFrame:
     """Find the posts whose last set-to-private request failed, and decide what to do about each.
@@ -31,19 +27,8 @@ def update_retry_queue(
     A passing error (no answer, 429 or 5xx) is queued again in `status_outbox`, once per failure, until
     `most_attempts` have failed. All other posts go to `update_review` for a person to look at.
     """
-    output_dir = output_dir or scratch_folder(spark)
-    streaks = failure_streaks(read_table(spark, input_dir, "update_receipts"), "post_id", ("sent_at", "receipt_id"))
-    worth_retrying = is_passing_error(F.col("last_code")) & (F.col("n_failures") < most_attempts)
-    action = F.when(worth_retrying, "retry").otherwise("review")
-    failing = checkpoint(
-        streaks.where(F.col("n_failures") > 0).select(
-            "post_id", "n_failures", "failing_since", "last_code", action.alias("action")
-        )
-    )
-    retry = F.col("action") == "retry"
-    queue_closures(failing.where(retry), ["failing_since", "n_failures"], output_dir, posts_url)
-    SnapshotTable(spark, f"{output_dir}/update_review").publish(failing.where(~retry))
-    return failing
+    receipts = read_table(spark, input_dir, "update_receipts")
+    return route_failures(receipts, output_dir or scratch_folder(spark), most_attempts, posts_url)
 
 
 def apply_update_receipts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,20 +37,5 @@ def apply_update_receipts(spark: SparkSession, input_dir: str, output_dir: str |
     A receipt counts only if it is later than the post's last change, so a post that was published again by
     hand stays up. Receipts for unknown posts go to `orphan_receipts`.
     """
-    output_dir = output_dir or scratch_folder(spark)
-    posts = read_open_table(spark, input_dir, "posts")
-    receipts = read_table(spark, input_dir, "update_receipts")
-
-    orphans = lookup(receipts, posts.select(F.col("id").alias("post_id")), "post_id", "left_anti")
-    SnapshotTable(spark, f"{output_dir}/orphan_receipts").publish(orphans.distinct())
-
-    updated = F.coalesce(F.col("closed_at") > F.col("modified_gmt"), F.lit(False))
-    changes = {
-        "status": F.when(updated, PRIVATE).otherwise(F.col("status")),
-        "modified_gmt": F.greatest("modified_gmt", "closed_at"),
-        "updated": updated,
-    }
-    closures = confirmed_closures(receipts).withColumnRenamed("post_id", "id")
-    merged = posts.join(closures, "id", "left").withColumns(changes).drop("closed_at")
-    snapshot = SnapshotTable(spark, f"{output_dir}/posts").publish(merged)
-    return snapshot.select(F.col("id").alias("post_id"), "status", "modified_gmt", "updated")
+    posts, receipts = read_open_table(spark, input_dir, "posts"), read_table(spark, input_dir, "update_receipts")
+    return apply_receipts(posts, receipts, output_dir or scratch_folder(spark))

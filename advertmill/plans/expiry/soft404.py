@@ -11,7 +11,7 @@ from advertmill.functions.text import fill_template
 from advertmill.functions.times import moment
 from advertmill.functions.verdicts import soft_404_evidence
 from advertmill.operators import learning
-from advertmill.operators.calls import Model, Pace, enrich, new_replies, request_key
+from advertmill.operators.calls import CallLog, Model, Pace, enrich, new_replies, request_key
 from advertmill.operators.current import current_pages
 from advertmill.operators.expiry import PUBLISHED, attach_replies, post_links, summarize_replies, with_status
 from advertmill.operators.features import page_tokens
@@ -37,9 +37,10 @@ def soft404_requests(
         .when(F.col("prob_soft_404").isNotNull(), "answered")
         .otherwise("send")
     )
-    # With their measured size, the chosen fetches can filter the scan of the HTML without shuffling it.
     chosen = stage(judged.select("url", "fetch_id", "n_posts", state.alias("state")))
-    pages = _fetched_pages(spark, input_dir).select("fetch_id", "html").join(chosen, "fetch_id")
+    # Every task drops its superseded fetches before the one shuffle of HTML. Few chosen links also filter the scan.
+    current = current_pages(fetches).join(chosen.select("url"), "url", "left_semi")
+    pages = current.select("url", "html").dropna().join(chosen, "url")
     requests = stage(pages.select("url", "fetch_id", "n_posts", fill_template(template).alias("request"), "state"))
     batch = requests.where(F.col("state") == "send").select("url", "fetch_id", "request")
     SnapshotTable(spark, f"{output_dir or scratch_folder(spark)}/soft404_batch").publish(batch)
@@ -53,30 +54,37 @@ def ask_soft404_model(
     *,
     model: Model,
     concurrency: int = settings.CONCURRENT_CALLS,
+    wave_size: int = settings.CALLS_PER_WAVE,
+    run_time: datetime = settings.RUN_TIME,
     template: str = settings.SOFT_404_TEMPLATE,
 ) -> DataFrame:
-    """Put the open soft-404 questions to a model, and return its answers as new rows for `soft404_replies`."""
+    """Put the open soft-404 questions to a model, and store and return its answers as `new_soft404_replies`.
+
+    A failed request gives a null reply, so its question stays open; the message is kept in `soft404_answers`.
+    """
     requests = soft404_requests(spark, input_dir, output_dir, template=template).where(F.col("state") == "send")
-    answers = enrich(requests, model, f"{output_dir}/soft404_answers", Pace(concurrency))
-    return new_replies(requests, "fetch_id", answers, read_table(spark, input_dir, "soft404_replies"))
+    log = CallLog(f"{output_dir}/soft404_answers", run_time)
+    answers = enrich(requests, model, log, Pace(concurrency, calls_per_wave=wave_size))
+    rows = new_replies(requests, "fetch_id", answers, read_table(spark, input_dir, "soft404_replies"))
+    return SnapshotTable(spark, f"{output_dir}/new_soft404_replies").publish(rows)
 
 
 def batch_enrichment(
     spark: SparkSession,
     input_dir: str,
-    output_dir: str | None = None,
+    output_dir: str,
     *,
-    model: Model | None = None,
+    model: Model,
     concurrency: int = settings.CONCURRENT_CALLS,
+    wave_size: int = settings.CALLS_PER_WAVE,
 ) -> DataFrame:
     """Ask a model about each distinct page once, and return its reply or its error.
 
-    `model` maps a page's HTML to a reply; without one, a rule of thumb gives a dry run that costs nothing.
-    Results are kept in `page_answers`, and a later run asks only about pages that have none.
+    `model` maps a page's HTML to a reply. Results are kept in `page_answers` after every `wave_size` calls, and a
+    later run asks only about pages that have none.
     """
     pages = _fetched_pages(spark, input_dir).select(F.col("html").alias("request"))
-    path = f"{output_dir or scratch_folder(spark)}/{'page_answers' if model else 'dry_run_answers'}"
-    answers = enrich(pages, model or _rule_of_thumb(), path, Pace(concurrency))
+    answers = enrich(pages, model, CallLog(f"{output_dir}/page_answers"), Pace(concurrency, calls_per_wave=wave_size))
     uses = pages.groupBy(request_key(F.col("request")).alias("request_key")).agg(F.count("*").alias("n_fetches"))
     return uses.join(answers, "request_key", "left").select("request_key", "n_fetches", "reply", "error")
 
@@ -137,17 +145,3 @@ def soft404_classifier(
 
 def _fetched_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "page_snapshots").where(F.col("html").isNotNull())
-
-
-def _rule_of_thumb(longest: int = settings.TOKEN_LIMIT * settings.CHARACTERS_PER_TOKEN) -> Model:
-    """A stand-in for a hosted model that refuses the same pages: empty ones and those over the limit."""
-
-    def answer(html: str) -> str:
-        if not html:
-            raise ValueError("empty")
-        if len(html) > longest:
-            raise ValueError("too long")
-        lowered = html.lower()
-        return "0.9" if "not found" in lowered or "no longer" in lowered else "0.1"
-
-    return answer

@@ -10,8 +10,8 @@ from advertmill.functions.html import visible_text
 from advertmill.functions.text import is_filled
 from advertmill.functions.times import moment
 from advertmill.functions.urls import host_of, is_web_link
-from advertmill.operators.calls import Fetcher, Pace, fetch
-from advertmill.operators.current import current_html, current_listings, current_pages
+from advertmill.operators.calls import CallLog, Fetcher, Pace, fetch
+from advertmill.operators.current import current_listings, current_pages, current_verdicts
 from advertmill.operators.expiry import PUBLISHED, with_status
 from advertmill.operators.graphs import follow_chains
 from advertmill.operators.keyed import lookup
@@ -59,16 +59,20 @@ def fetch_due_links(
     fetcher: Fetcher,
     concurrency: int = settings.CONCURRENT_CALLS,
     requests_per_second: float = settings.REQUESTS_PER_SECOND,
+    wave_size: int = settings.CALLS_PER_WAVE,
     run_time: datetime = settings.RUN_TIME,
 ) -> DataFrame:
-    """Fetch the links that are due, and return the results as new rows for `page_snapshots`.
+    """Fetch the links that are due, and store and return the results as `new_page_snapshots`.
 
     `fetcher(url)` returns the status, the address where any redirects ended, and the body. A link for which it
-    raises an exception gets a row with `fetch_error`, and stops nothing.
+    raises an exception gets a row with `fetch_error`, and stops nothing. Each host's links are fetched one at a
+    time, in the order of the schedule. Repeated with the same `run_time`, the job fetches only what it lacks.
     """
     due = fetch_schedule(spark, input_dir, output_dir, run_time=run_time)
-    fetched = fetch(due, fetcher, f"{output_dir}/fetch_results", Pace(concurrency, requests_per_second))
-    return continue_ids(fetched, ["url"], read_table(spark, input_dir, "page_snapshots"), "fetch_id")
+    pace = Pace(concurrency, requests_per_second, wave_size)
+    fetched = fetch(due, fetcher, CallLog.of_run(f"{output_dir}/fetch_results", run_time), pace)
+    rows = continue_ids(fetched, ["url"], read_table(spark, input_dir, "page_snapshots"), "fetch_id")
+    return SnapshotTable(spark, f"{output_dir}/new_page_snapshots").publish(rows)
 
 
 def host_health(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -106,9 +110,9 @@ def shared_error_pages(spark: SparkSession, input_dir: str, *, fewest_urls: int
 
     Texts are compared by their SHA-256.
     """
-    pages = current_html(read_table(spark, input_dir, "page_snapshots")).where(succeeded() & F.col("html").isNotNull())
-    digest = F.unhex(F.sha2(visible_text(F.col("html")), 256))
-    texts = checkpoint(pages.select("url", host_of(F.col("url")).alias("host"), digest.alias("text")))
+    digest = F.when(succeeded(), F.unhex(F.sha2(visible_text(F.col("html")), 256)))
+    pages = current_verdicts(read_table(spark, input_dir, "page_snapshots"), text=digest).dropna()
+    texts = checkpoint(pages.select("url", host_of(F.col("url")).alias("host"), "text"))
     groups = texts.groupBy("host", "text").agg(F.count("*").alias("n_urls"), F.min("url").alias("first_url"))
     return lookup(texts, groups.where(F.col("n_urls") >= fewest_urls), ["host", "text"], "inner").drop("text")
 

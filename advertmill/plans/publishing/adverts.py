@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from advertmill import settings
 from advertmill.functions import formatting, job_markup
 from advertmill.functions.text import is_filled
-from advertmill.operators.adverts import arm_messages, draft_requests, postable
+from advertmill.operators.adverts import draft_requests, postable, with_treatments
 from advertmill.operators.copy_editing import copy_edit
 from advertmill.operators.current import current_job_html, current_listings
 from advertmill.operators.masking import mask_company_names
@@ -76,7 +76,7 @@ def post_payloads(
 ) -> DataFrame:
     """Assemble the create-draft request of each linked listing that the model has formatted."""
     formatted = _listings(spark, input_dir).join(current_job_html(read_table(spark, input_dir, "format_replies")), "id")
-    return draft_requests(postable(formatted), run_time, publisher, preamble, keep=["job_html"])
+    return draft_requests(postable(formatted), run_time, publisher, preamble)
 
 
 def anonymized_descriptions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -114,17 +114,10 @@ def advert_headers(spark: SparkSession, input_dir: str) -> DataFrame:
 def treatment_insertion(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put the experiment's messages under the qualifications list of each formatted advert that lacks them."""
     job_html = F.col("job_html")
-    block = formatting.treatment_block(arm_messages(read_table(spark, input_dir, "treatments")))
-    return (
-        current_job_html(read_table(spark, input_dir, "format_replies"))
-        .where(is_filled(job_html) & ~job_html.contains('id="treat'))
-        .withColumn("treated", formatting.insert_treatments(job_html, block))
-        .select(
-            F.col("id").alias("listing_id"),
-            F.col("treated.html").alias("job_html"),
-            F.col("treated.anchored").alias("treatment_anchored"),
-        )
-    )
+    adverts = current_job_html(read_table(spark, input_dir, "format_replies"))
+    lacking = adverts.where(is_filled(job_html) & ~job_html.contains('id="treat'))
+    treated = with_treatments(lacking, job_html, read_table(spark, input_dir, "treatments"))
+    return treated.withColumnRenamed("id", "listing_id")
 
 
 def qualification_items(spark: SparkSession, input_dir: str) -> DataFrame:

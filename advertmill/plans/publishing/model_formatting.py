@@ -1,14 +1,15 @@
 """Formatting adverts with a language model: what to ask it, and whether its replies are fit to post."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advertmill import settings
 from advertmill.functions.text import fill_template, is_filled
-from advertmill.operators.adverts import arm_messages
-from advertmill.operators.calls import Model, Pace, enrich, new_replies
+from advertmill.operators.calls import CallLog, Model, Pace, enrich, new_replies
 from advertmill.operators.current import current_job_html, current_listings
-from advertmill.operators.keyed import latest
+from advertmill.operators.keyed import latest, lookup
 from advertmill.operators.reply_checks import audit_replies, word_drift
 from advertmill.plans.publishing.screening import qualified_listings
 from advertmill.sources.stores import SnapshotTable
@@ -62,14 +63,21 @@ def ask_formatting_model(
     *,
     model: Model,
     concurrency: int = settings.CONCURRENT_CALLS,
+    wave_size: int = settings.CALLS_PER_WAVE,
+    run_time: datetime = settings.RUN_TIME,
     template: str = settings.FORMAT_TEMPLATE,
     token_limit: int = settings.TOKEN_LIMIT,
 ) -> DataFrame:
-    """Have a model format the pending listings, and return its answers as new rows for `format_replies`."""
+    """Have a model format the pending listings, and store and return its answers as `new_format_replies`.
+
+    A failed request gives a null reply, so its listing stays pending; the message is kept in `format_answers`.
+    """
     requests = format_requests(spark, input_dir, output_dir, template=template, token_limit=token_limit)
     due = requests.where(F.col("pending") & ~F.col("over_limit")).withColumnRenamed("id", "listing_id")
-    answers = enrich(due, model, f"{output_dir}/format_answers", Pace(concurrency))
-    return new_replies(due, "listing_id", answers, read_table(spark, input_dir, "format_replies"))
+    log = CallLog(f"{output_dir}/format_answers", run_time)
+    answers = enrich(due, model, log, Pace(concurrency, calls_per_wave=wave_size))
+    rows = new_replies(due, "listing_id", answers, read_table(spark, input_dir, "format_replies"))
+    return SnapshotTable(spark, f"{output_dir}/new_format_replies").publish(rows)
 
 
 def format_reply_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +86,8 @@ def format_reply_audit(spark: SparkSession, input_dir: str, output_dir: str | No
     Writes the failing replies, with their flags, to `reply_quarantine`.
     """
     replies = spread(read_table(spark, input_dir, "format_replies"))
-    audited = audit_replies(replies, current_listings(read_table(spark, input_dir, "listings")))
+    companies = current_listings(read_table(spark, input_dir, "listings")).selectExpr("id AS listing_id", "company")
+    audited = audit_replies(lookup(replies, companies, "listing_id")).drop("company", "failed_checks")
     fails = ~F.col("passes")
     audited = checkpoint(audited.withColumn("reply", F.when(fails, F.col("reply"))))
     SnapshotTable(spark, f"{output_dir or scratch_folder(spark)}/reply_quarantine").publish(audited.where(fails))
@@ -89,9 +98,8 @@ def format_word_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how much wording the formatting model dropped from or added to each description."""
     listings = current_listings(read_table(spark, input_dir, "listings"))
     formatted = listings.join(current_job_html(read_table(spark, input_dir, "format_replies")), "id")
-    messages = arm_messages(read_table(spark, input_dir, "treatments"))
     comparable = formatted.where(F.col("description").isNotNull() & F.col("job_html").isNotNull())
-    return word_drift(comparable, messages.values())
+    return word_drift(comparable, read_table(spark, input_dir, "treatments"))
 
 
 def page_size_quantiles(spark: SparkSession, input_dir: str, *, token_limit: int = settings.TOKEN_LIMIT) -> DataFrame:

@@ -12,7 +12,7 @@ from advertmill.functions.text import bind, contains_any
 from advertmill.functions.times import moment
 from advertmill.functions.verdicts import page_ok
 from advertmill.operators import learning
-from advertmill.operators.current import current_html, current_listings
+from advertmill.operators.current import current_listings, current_verdicts
 from advertmill.operators.features import listing_tokens
 from advertmill.operators.keyed import lookup
 from advertmill.operators.screening import (
@@ -20,8 +20,9 @@ from advertmill.operators.screening import (
     count_qualified,
     flag_keywords,
     qualified,
-    qualifying_pages,
+    qualifying_links,
     screen,
+    screen_links,
     with_direct_link,
 )
 from advertmill.sources.tables import read_table, spread
@@ -44,21 +45,23 @@ def qualified_listings(
     spark: SparkSession, input_dir: str, *, keywords: Sequence[str] = settings.KEYWORDS
 ) -> DataFrame:
     """Find the listings whose employer link leads to a page that states qualifications."""
-    kept = qualified(*_listings_and_pages(spark, input_dir), keywords)
+    listings, crawl = _listings_and_crawl(spark, input_dir)
+    kept = qualified(listings, qualifying_links(crawl, keywords))
     return kept.select("id", "title", "company", "location", "description", "job_url_direct")
 
 
 def qualified_counts(spark: SparkSession, input_dir: str, *, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
     """Count the qualified listings per board and posting date: the daily supply of adverts."""
-    return count_qualified(screen(*_listings_and_pages(spark, input_dir), keywords), ["site", "date_posted"])
+    listings, crawl = _listings_and_crawl(spark, input_dir)
+    return count_qualified(screen(listings, screen_links(crawl, keywords)), ["site", "date_posted"])
 
 
 def board_yield(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show for each board how many listings qualify, and how many qualified links no other board offers."""
-    listings, pages = _listings_and_pages(spark, input_dir)
+    listings, crawl = _listings_and_crawl(spark, input_dir)
     offers = listings.groupBy("job_url_direct", "site").count()
     links = offers.groupBy("job_url_direct").agg(F.count("*").alias("n_sites"))
-    good_links = attach_job_pages(links, qualifying_pages(pages).select("url"), "left_semi")
+    good_links = attach_job_pages(links, qualifying_links(crawl), "left_semi")
     is_qualified = F.col("n_sites").isNotNull()
     return (
         lookup(offers, good_links, "job_url_direct")
@@ -75,8 +78,7 @@ def board_yield(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def keyword_yield(spark: SparkSession, input_dir: str, *, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
     """Show how many current pages each keyword finds, and how many no other keyword would find."""
-    pages = current_html(read_table(spark, input_dir, "page_snapshots"))
-    readable = pages.where(page_ok(F.col("response_code")) & F.col("html").isNotNull())
+    is_readable = page_ok(F.col("response_code")) & F.col("html").isNotNull()
     found = bind(
         F.lower(visible_text(F.col("html"))),
         lambda text: F.array_compact(F.array(*(F.when(text.contains(word.lower()), word) for word in keywords))),
@@ -90,7 +92,8 @@ def keyword_yield(spark: SparkSession, input_dir: str, *, keywords: Sequence[str
         for word in keywords
     )
     return (
-        readable.select(found.alias("found"))
+        current_verdicts(read_table(spark, input_dir, "page_snapshots"), found=F.when(is_readable, found))
+        .where(F.col("found").isNotNull())
         .agg(F.array(*tallies).alias("tallies"), F.count("*").alias("n_all"))
         .select(F.inline("tallies"), "n_all")
         .select("keyword", "n_pages", "n_only", F.try_divide("n_pages", "n_all").alias("page_share"))
@@ -99,7 +102,7 @@ def keyword_yield(spark: SparkSession, input_dir: str, *, keywords: Sequence[str
 
 def screening_misses(spark: SparkSession, input_dir: str, *, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
     """List the listings that state qualifications on the board but fail the screening, with the cause."""
-    listings, pages = _listings_and_pages(spark, input_dir)
+    listings, crawl = _listings_and_crawl(spark, input_dir)
     code, html = F.col("response_code"), F.col("html")
     page_outcome = (
         F.when(code.isNull(), "fetch_failed")
@@ -110,7 +113,7 @@ def screening_misses(spark: SparkSession, input_dir: str, *, keywords: Sequence[
     )
     promising = listings.where(contains_any(F.col("description"), keywords)).select("id", "site", "job_url_direct")
     reason = F.coalesce("reason", F.when(F.col("job_url_direct").isNull(), "no_link").otherwise("not_fetched"))
-    explained = attach_job_pages(promising, pages.select("url", page_outcome.alias("reason")))
+    explained = attach_job_pages(promising, current_verdicts(crawl, reason=page_outcome).drop("response_code"))
     return explained.withColumn("reason", reason).where(F.col("reason") != "qualified")
 
 
@@ -125,10 +128,10 @@ def qualification_predictor(
 
     Learns from listings last scraped before `train_before`, saves the model and scores the later ones.
     """
-    listings, pages = _listings_and_pages(spark, input_dir)
+    listings, crawl = _listings_and_crawl(spark, input_dir)
     tokens = listing_tokens().alias("tokens")
     described = with_direct_link(listings).select("id", "scraped_at", "job_url_direct", tokens)
-    labels = flag_keywords(pages).select("url", F.col("qualifications").cast("int").alias("label"))
+    labels = screen_links(crawl).select("url", F.col("qualifications").cast("int").alias("label"))
     examples = checkpoint(attach_job_pages(described, labels))
     is_past = F.col("scraped_at") < moment(train_before)
     path = f"{output_dir or scratch_folder(spark)}/qualification_model"
@@ -136,8 +139,5 @@ def qualification_predictor(
     return learning.score(model, examples.where(~is_past).select("id", "label", "tokens"))
 
 
-def _listings_and_pages(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        current_listings(read_table(spark, input_dir, "listings")),
-        current_html(read_table(spark, input_dir, "page_snapshots")),
-    )
+def _listings_and_crawl(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    return current_listings(read_table(spark, input_dir, "listings")), read_table(spark, input_dir, "page_snapshots")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertmill import settings
-from advertmill.operators.screening import linked_pages, screen
+from advertmill.operators.screening import only_linked, screen, screen_links
 from advertmill.operators.search import cap_results, describe_searches, match_searches
 from advertmill.sources.tables import read_table
 from advertmill.sources.workspace import stage
@@ -31,12 +31,11 @@ def capped_search_results(spark: SparkSession, input_dir: str, *, cap: int = set
 def search_funnel(spark: SparkSession, input_dir: str, *, cap: int = settings.RESULTS_PER_BOARD) -> DataFrame:
     """Count for each search the listings matched, kept under the cap, linked, reachable and qualified."""
     searches = read_table(spark, input_dir, "searches")
-    matches = match_searches(read_table(spark, input_dir, "listings"), searches)
-    matches = stage(matches.select("search_id", "id", "site", "date_posted", "job_url_direct"))
+    matches = stage(match_searches(read_table(spark, input_dir, "listings"), searches))
     kept = stage(cap_results(matches, cap).select("search_id", "job_url_direct"))
-    pages = linked_pages(read_table(spark, input_dir, "page_snapshots"), kept)
+    links = only_linked(screen_links(read_table(spark, input_dir, "page_snapshots")), kept)
     after_cap = (
-        screen(kept, pages)
+        screen(kept, links)
         .groupBy("search_id")
         .agg(
             F.count("*").alias("n_kept"),

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Text compresses well and is costly to search, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A year of daily folders is listed faster than Spark can start a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Spark removes a checkpoint once nothing refers to it, so a long-running stream does not pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.

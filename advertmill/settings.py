@@ -41,9 +41,14 @@ SOFT_404_TEMPLATE = "Is this page a soft 404? Answer from 0 to 1.\n{html}"
 CHARACTERS_PER_TOKEN = 4
 TOKEN_LIMIT = 8000
 
-# Calls to outside services: how many run at once, and how many a web site is sent per second.
+# Calls to outside services: how many run at once, how many a web site is sent per second, and after how many the
+# results are stored, which is the most that a stop can repeat.
 CONCURRENT_CALLS = 8
 REQUESTS_PER_SECOND = 5.0
+CALLS_PER_WAVE = 5000
+
+# A request to the site that has failed this often is left to a person.
+MOST_ATTEMPTS = 5
 
 # The learned models train on what happened before this moment, and score the rest.
 TRAIN_BEFORE = datetime(2026, 1, 20)
@@ -54,5 +59,5 @@ ARM_SHARES = (1 / 2, 1 / 8, 1 / 8, 1 / 8, 1 / 8)
 SEED = 42
 RESPONSE_SECONDS = 3600
 
-# The table of messages is copied into every task, and into every advert, only if it has no more rows than this.
-MOST_ARMS = 100
+# The table of messages is broadcast if it has no more rows than this, and joined by a shuffle otherwise.
+MOST_BROADCAST_ARMS = 100

@@ -15,8 +15,7 @@ from advertmill.sources.stores import SnapshotTable
 
 JSON_OPTIONS = {"timestampNTZFormat": CSV_OPTIONS["timestampNTZFormat"]}
 
-# A CSV header that contradicts the declared schema is an error, or values would land in the wrong columns.
-_TEXT_OPTIONS = {"csv": {**CSV_OPTIONS, "enforceSchema": False}, "json": JSON_OPTIONS}
+_TEXT_OPTIONS = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS}
 _FILE = "_metadata.file_path"
 
 
@@ -70,13 +69,12 @@ def _read_export(spark: SparkSession, export: BoardExport) -> DataFrame:
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet breaks by the file. A look at the footers finds the files that yield nothing; each is reported."""
+    """Parquet breaks by the file. One that yields no rows, or fewer than its footer promises, is reported."""
     source_file = F.col(_FILE).alias("source_file")
-    opened = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path).select(source_file)
+    records = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path).select("*", source_file)
+    promised = records.groupBy("source_file").count()
+    # A bare count reads only footers. Counting a value made from all columns decodes every row.
+    decoded = records.groupBy("source_file").agg(F.count(F.to_json(F.struct("*"))).alias("count"))
     listed = spark.read.format("binaryFile").load(path).select(source_file)
-    useless = [row.source_file for row in listed.join(opened.distinct(), "source_file", "left_anti").collect()]
-    records = spark.read.schema(schema).parquet(path).where(~F.col(_FILE).isin(useless))
-    reports = listed.where(F.col("source_file").isin(useless))
-    return union_boards(
-        records.select("*", source_file), reports.withColumn("raw_record", F.lit("(no readable record)"))
-    )
+    damaged = listed.join(promised.intersect(decoded), "source_file", "left_anti")
+    return union_boards(records, damaged.withColumn("raw_record", F.lit("(the file is empty or damaged)")))

@@ -1,16 +1,16 @@
 """CSV files that give back the text written to them, whatever quotes, line breaks or spaces it holds."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from advertmill.sources.stores import LogTable
+from advertmill.sources.stores import SnapshotTable
 
 # RFC 4180 quoting. Naming the line separator stops the parser from rewriting line breaks inside values.
+# A header that contradicts the declared schema is an error, or values would land in the wrong columns.
 CSV_OPTIONS = {
     "header": True,
+    "enforceSchema": False,
     "multiLine": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -31,8 +31,8 @@ def export_folder(export_name: Column) -> Column:
     return F.when(safe == export_name, safe).otherwise(F.concat(safe, F.lit("~"), F.md5(export_name)))
 
 
-def write_jobs_csv(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Add the rows not exported yet, in one folder per `export_name`, and return all exports as read back.
+def write_jobs_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Publish the rows as a whole snapshot with one folder per `export_name`, and return them as read back.
 
     Nested columns are written as JSON. CSV cannot tell empty text from null, so empty text comes back null.
     """
@@ -42,5 +42,5 @@ def write_jobs_csv(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
         if isinstance(field.dataType, ArrayType | MapType | StructType)
     }
     flat = rows.withColumns({**nested, _FOLDER: export_folder(F.col("export_name"))})
-    exports = LogTable(rows.sparkSession, path, partition_by=_FOLDER, file_format="csv", options=CSV_OPTIONS)
-    return exports.append_new(flat, ["export_name", *keys]).drop(_FOLDER)
+    exports = SnapshotTable(rows.sparkSession, path, partition_by=_FOLDER, file_format="csv", options=CSV_OPTIONS)
+    return exports.publish(flat.hint("rebalance", _FOLDER)).drop(_FOLDER)

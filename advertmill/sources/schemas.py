@@ -29,6 +29,10 @@ SCHEMAS = {
     "update_receipts": (
         "receipt_id BIGINT, post_id BIGINT, sent_at TIMESTAMP_NTZ, response_code INT, body STRING"
     ),
+    # The site's answers to "create a draft of this listing". Code 201 means that a post was made.
+    "draft_receipts": (
+        "receipt_id BIGINT, listing_id STRING, sent_at TIMESTAMP_NTZ, response_code INT, post_id BIGINT"
+    ),
     # Page views that have no arm yet.
     "visits": (
         "visit_id BIGINT, visitor_id BIGINT, ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "

@@ -2,32 +2,44 @@
 
 A table is a folder of numbered parts, `table_part=<number>-<suffix>`. Every write goes to a new part, which counts
 once Spark has marked it with `_SUCCESS`. A stopped write therefore leaves the table as it was, and nothing is
-ever overwritten or deleted. A table has one writer at a time.
+ever overwritten or deleted. A table has one writer at a time, so a table object lists the folder once and from then
+on only notes its own writes.
+
+Inside a part, rows may be partitioned by day or by a hash of their key. A batch then opens only the partitions in
+which its own rows belong.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from advertmill.sources.workspace import stage
+
 _PART = "table_part"
-_WHOLE = "whole"
+_DAY = "table_day"
+_BUCKET = "table_bucket_of_"
+_FEWEST_BUCKETS = 16
+_WHOLE = "-whole"
 _REMOVED = "_removed"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-class _Part(NamedTuple):
+class _Folder(NamedTuple):
+    """The rows that one write added to one partition."""
+
     number: int
-    is_whole: bool
     path: str
 
 
 class _Table:
-    """What all tables share. Without `schema`, it is that of the last write, or else of the newest part."""
+    """What all tables share. Without `schema`, it is that of the last write, or else of the newest files."""
 
     def __init__(
         self,
@@ -48,61 +60,47 @@ class _Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._parts())
-
-    def has(self, number: int) -> bool:
-        """Whether the write with this number has been completed."""
-        return any(part.number == number for part in self._parts())
+        return bool(self._parts)
 
     def next_number(self) -> int:
         """The number of the next write, counted from 1."""
-        return max((part.number for part in self._parts()), default=0) + 1
-
-    def _parts(self) -> list[_Part]:
-        jvm = self.spark._jvm
-        markers = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_PART}=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
-        # As one text, the listing costs one call into the JVM however many parts there are.
-        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
-        names = re.findall(rf"/({_PART}=(\d+)-\w+(-{_WHOLE})?)/_SUCCESS", listing)
-        return sorted(_Part(int(number), bool(whole), f"{self.path}/{name}") for name, number, whole in names)
-
-    def _live_parts(self) -> list[_Part]:
-        """The newest part that holds the whole table, if there is one, and all parts after it."""
-        parts = self._parts()
-        start = max((place for place, part in enumerate(parts) if part.is_whole), default=0)
-        return parts[start:]
-
-    def _write(self, rows: DataFrame, number: int | None, whole: bool) -> _Part:
-        done = {part.number: part for part in self._parts()}
-        number = max(done, default=0) + 1 if number is None else number
-        if number in done:
-            return done[number]
-        path = f"{self.path}/{_PART}={number:010d}-{uuid4().hex[:12]}" + (f"-{_WHOLE}" if whole else "")
+        return max(self._parts, default=0) + 1
+
+    @cached_property
+    def _parts(self) -> dict[int, str]:
+        """The folder name of each complete write, by number, back to the last one that holds the whole table."""
+        names = sorted(re.findall(rf"/({_PART}=(\d+)-[\w-]+)/_SUCCESS", self._list(f"{_PART}=*/_SUCCESS")))
+        start = max((place for place, (name, _) in enumerate(names) if name.endswith(_WHOLE)), default=0)
+        return {int(number): name for name, number in names[start:]}
+
+    def _list(self, pattern: str) -> str:
+        """The matching paths as one text, which costs one call into the JVM however many there are."""
+        apache = self.spark._jvm.org.apache
+        wanted = apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        found = wanted.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(wanted)
+        return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+
+    def _write(self, rows: DataFrame, number: int, suffix: str = "") -> None:
+        parts, name = self._parts, f"{_PART}={number:010d}-{uuid4().hex[:12]}{suffix}"
         writer = rows.write.options(**self._options).option(_MARK_SUCCESS, True)
-        writer.save(path, self._format, partitionBy=self.partition_by)
-        return _Part(number, whole, path)
-
-    def _known_schema(self, parts: Sequence[_Part]) -> StructType:
-        if self.schema is not None:
-            return self.schema
-        if not parts:
-            raise FileNotFoundError(f"no complete table at {self.path}")
-        return self.spark.read.options(**self._options).load(parts[-1].path, self._format).schema
-
-    def _load(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        """The rows of some parts, with a column that names the part of each."""
+        writer.save(f"{self.path}/{name}", self._format, partitionBy=self.partition_by)
+        parts[number] = name
+
+    def _known_schema(self, newest: str | None) -> StructType:
+        if self.schema is None:
+            if newest is None:
+                raise FileNotFoundError(f"no complete table at {self.path}")
+            self.schema = self.spark.read.options(**self._options).load(newest, self._format).schema
+        return self.schema
+
+    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some folders, with a column that names the part of each."""
         schema = StructType(list(schema)).add(_PART, "string")
-        if not parts:
+        if not paths:
             blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*blank).limit(0)
-        reader = self.spark.read.options(**self._options, basePath=self.path)
-        return reader.load([part.path for part in parts], self._format, schema)
-
-    def read(self) -> DataFrame:
-        """The table as of its last complete write."""
-        parts = self._live_parts()
-        return self._load(parts, self._known_schema(parts)).drop(_PART)
+        loaded = self.spark.read.options(**self._options, basePath=self.path).load(list(paths), self._format, schema)
+        return loaded.select(*(f"`{name}`" for name in schema.names))
 
 
 class SnapshotTable(_Table):
@@ -110,53 +108,116 @@ class SnapshotTable(_Table):
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Write a new snapshot and return it as read back. `rows` may come from the current snapshot."""
+        self._write(rows, self.next_number(), _WHOLE)
         self.schema = rows.schema
-        self._write(rows, number=None, whole=True)
         return self.read()
 
+    def read(self) -> DataFrame:
+        """The last complete snapshot."""
+        newest = f"{self.path}/{self._parts[max(self._parts)]}" if self._parts else None
+        return self._load([newest] if newest else [], self._known_schema(newest)).drop(_PART)
+
+
+class _GrowingTable(_Table):
+    """A table whose parts add up. `partition` is the name and the value by which it is partitioned, if it is."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None, partition: tuple[str, Column] | None
+    ):
+        super().__init__(spark, path, schema)
+        self.partition_by, self._partition = partition or (None, None)
+
+    def exists(self) -> bool:
+        """Whether any complete write has left files."""
+        return bool(self._folders)
+
+    @cached_property
+    def _folders(self) -> dict[str, list[_Folder]]:
+        """The complete folders of each partition, oldest first."""
+        folders = defaultdict(list)
+        for partition, folder in self._find_folders(f"{_PART}=*"):
+            folders[partition].append(folder)
+        return folders
+
+    def _find_folders(self, parts: str) -> list[tuple[str, _Folder]]:
+        listing = self._list(f"{parts}/[a-z]*" if self.partition_by else parts)
+        if self.partition_by and re.search(rf"/{_PART}=[\w-]+/(?!{self.partition_by}=)", listing):
+            raise ValueError(f"the table at {self.path} is not partitioned by {self.partition_by}")
+        found = re.findall(rf"/(({_PART}=(\d+)-[\w-]+)(?:/\w+=([^,}}]+))?)", listing)
+        return [
+            (partition.removesuffix(_WHOLE), _Folder(int(number), f"{self.path}/{folder}"))
+            for folder, part, number, partition in sorted(found)
+            if self._parts.get(int(number)) == part
+        ]
+
+    def _partitions_of(self, rows: DataFrame | None) -> list[str]:
+        """The stored partitions in which the rows belong: some days of the calendar, or some of the buckets."""
+        if rows is None or not self.partition_by or not self._folders:
+            return list(self._folders)
+        touched = rows.select(self._partition.cast("string")).distinct().collect()
+        return [partition for (partition,) in touched if partition in self._folders]
+
+    def _row_schema(self) -> StructType:
+        newest = max((folders[-1] for folders in self._folders.values()), default=None)
+        return StructType([field for field in self._known_schema(newest and newest.path) if field.name != _REMOVED])
+
+    def _add(self, rows: DataFrame, number: int, whole: Sequence[str] = ()) -> None:
+        """Write a part. In the partitions named as `whole`, it takes the place of all earlier parts."""
+        folders = self._folders
+        if self.partition_by:
+            partition = self._partition.cast("string")
+            marked = F.when(partition.isin(*whole), F.concat(partition, F.lit(_WHOLE))).otherwise(partition)
+            # Few files per folder, yet a folder with a large share of the rows is split over many tasks.
+            rows = rows.withColumn(self.partition_by, marked).hint("rebalance", self.partition_by)
+        self._write(rows, number)
+        for partition, folder in self._find_folders(self._parts[number]):
+            folders[partition].append(folder)
+
+
+class LogTable(_GrowingTable):
+    """A table that only grows, such as an outbox. `by_day` names a time by which it is partitioned."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, *, by_day: str | None = None
+    ):
+        super().__init__(spark, path, schema, by_day and (_DAY, F.col(by_day).cast("date")))
 
-class LogTable(_Table):
-    """A table that only grows, such as an outbox."""
+    def read(self, days_of: DataFrame | None = None) -> DataFrame:
+        """The whole log, or only the days on which the rows of `days_of` fall."""
+        return self._rows(folder.path for day in self._partitions_of(days_of) for folder in self._folders[day])
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows and return them as read back.
 
         A write whose `number` has been completed before, a replayed batch, is skipped.
         """
-        return self._load([self._append(rows, number)], self.schema).drop(_PART)
+        self.schema, number = rows.schema, self.next_number() if number is None else number
+        if number not in self._parts:
+            self._add(rows, number)
+        return self._rows([f"{self.path}/{self._parts[number]}"])
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key is new, and return the whole table. `rows` must hold each key once."""
         self.schema = rows.schema
-        self._append(self.without_stored(rows, keys), number=None)
+        self._add(self.without_stored(rows, keys), self.next_number())
         return self.read()
 
-    def without_stored(self, rows: DataFrame, keys: Sequence[str], bounded_by: str | None = None) -> DataFrame:
-        """The rows whose key the table does not hold yet.
-
-        `bounded_by` names a column that rows with the same key share; by default it is the one that the table
-        is partitioned by. Stored rows are read only within the range of values that `rows` have there.
-        """
+    def without_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key the table does not hold yet. Rows with the same key must fall on the same day."""
         if not self.exists():
             return rows
-        stored = self.read()
-        if column := bounded_by or self.partition_by:
-            low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-            stored = stored.where(F.col(column).between(low, high))
-        return rows.join(stored.select(*keys), list(keys), "left_anti").select(rows["*"])
+        return rows.join(self.read(days_of=rows).select(*keys), list(keys), "left_anti").select(rows["*"])
 
-    def _append(self, rows: DataFrame, number: int | None) -> _Part:
-        self.schema = rows.schema
-        if self.partition_by:
-            # Few files per folder, yet a folder with a large share of the rows is split over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        return self._write(rows, number, whole=False)
+    def _rows(self, paths: Iterable[str]) -> DataFrame:
+        return self._load(list(paths), self._row_schema()).drop(_PART)
 
 
-class KeyedTable(_Table):
+class KeyedTable(_GrowingTable):
     """A table with one row per key. A write stores only the rows that change; the newest of a key wins.
 
-    Every `compact_every`-th write stores the whole table, which bounds what a reader has to merge.
+    It is partitioned by the day of the key column `by_day`, or else by a hash of the first key column, into as many
+    buckets as the session that first writes it has shuffle partitions. A partition that has been written
+    `compact_every` times is stored whole when it is next touched, which bounds what a reader has to merge.
     """
 
     def __init__(
@@ -166,40 +227,69 @@ class KeyedTable(_Table):
         keys: Sequence[str],
         schema: StructType | str | None = None,
         *,
+        by_day: str | None = None,
         compact_every: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, by_day and (_DAY, F.col(by_day).cast("date")))
         self.keys = list(keys)
         self.compact_every = compact_every
+        if not by_day:
+            stored = re.search(rf"/{_BUCKET}(\d+)=", self._list(f"{_PART}=*/{_BUCKET}*"))
+            wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_BUCKETS)
+            n_buckets = int(stored[1]) if stored else wanted
+            self.partition_by = f"{_BUCKET}{n_buckets}"
+            self._partition = F.pmod(F.xxhash64(F.col(keys[0]).cast("string")), F.lit(n_buckets))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `matching` on its key columns."""
-        versions = self._versions()
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of `matching` on its key columns.
+
+        With `before`, it is the table as that write found it, which is what a replayed batch must start from.
+        """
+        versions = self._versions(self._partitions_of(matching), before)
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi").select(versions["*"])
         return self._newest(versions)
 
+    def read_days(self, days_of: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, with all rows of the days on which those of `days_of` fall."""
+        return self._newest(self._versions(self._partitions_of(days_of), before))
+
     def upsert(self, rows: DataFrame, number: int | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and delete the keys in `removed` unless they are among `rows`.
 
         A write whose `number` has been completed before, a replayed batch, is skipped.
         """
-        self.schema = rows.schema
+        self.schema, number = rows.schema, self.next_number() if number is None else number
+        if number in self._parts:
+            return
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             gone = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        compact = len(self._live_parts()) >= self.compact_every
-        if compact:
-            newest_part = F.lit(f"{self.next_number():010d}")
-            merged = self._newest(self._versions().unionByName(changes.withColumn(_PART, newest_part)))
-            changes = merged.withColumn(_REMOVED, F.lit(False))
-        self._write(changes, number, whole=compact)
-
-    def _versions(self) -> DataFrame:
-        parts = self._live_parts()
-        fields = [field for field in self._known_schema(parts) if field.name != _REMOVED]
-        return self._load(parts, StructType(fields).add(_REMOVED, "boolean"))
+        due = {partition for partition in self._folders if len(self._live(partition)) >= self.compact_every}
+        if due:
+            changes = stage(changes)
+            due.intersection_update(self._partitions_of(changes))
+            is_due = self._partition.cast("string").isin(*due)
+            newest = changes.where(is_due).withColumn(_PART, F.lit(f"{number:010d}"))
+            merged = self._newest(self._versions(due).unionByName(newest)).withColumn(_REMOVED, F.lit(False))
+            # The removals stay, so that a partition which they empty still gets a folder.
+            changes = changes.where(~is_due | F.col(_REMOVED)).unionByName(merged)
+        self._add(changes, number, whole=list(due))
+
+    def _live(self, partition: str, before: int | None = None) -> list[str]:
+        """A partition's folders, back to the last one that holds it whole."""
+        paths = []
+        for number, path in reversed(self._folders[partition]):
+            if before is None or number < before:
+                paths.append(path)
+                if path.endswith(_WHOLE):
+                    break
+        return paths
+
+    def _versions(self, partitions: Iterable[str], before: int | None = None) -> DataFrame:
+        paths = [path for partition in partitions for path in self._live(partition, before)]
+        return self._load(paths, self._row_schema().add(_REMOVED, "boolean"))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         names = [name for name in versions.columns if name != _PART]

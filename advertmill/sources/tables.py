@@ -28,8 +28,9 @@ def stream_table(
     spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files that land in a table's folder as a stream, oldest first."""
-    # By default Spark would pass over a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "3650d")
+    # By default Spark would pass over a file that is a week older than the newest it has seen. No two
+    # file times lie this far apart.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", f"{2**62}ms")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may name a single file as well as a folder.

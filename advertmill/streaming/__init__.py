@@ -4,5 +4,6 @@ Each job takes streaming DataFrames, such as those of `sources.tables.stream_tab
 works off what has landed and returns its table. Run again, it resumes from its checkpoint in that folder.
 Given an `interval` such as "1 minute", it keeps running instead.
 
-No job has a watermark: a row may arrive any time late, and must then still count, and count only once.
+No job has a watermark: a row may arrive any time late, and must then still count, and count only once. What the
+jobs remember is partitioned by day or by key, and a batch opens only the partitions that its rows touch.
 """

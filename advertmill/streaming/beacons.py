@@ -1,10 +1,12 @@
 """Following the experiment live, from the records that browsers post."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmill import settings
-from advertmill.functions.times import hour_start, moment, seconds
+from advertmill.functions.times import hour_start, period_number, seconds
 from advertmill.operators.keyed import lookup
 from advertmill.operators.outcomes import count_presses, reject_reason, typed_presses, valid_beacons
 from advertmill.sources.stores import KeyedTable, LogTable
@@ -21,11 +23,11 @@ def count_arms(exposure_beacons: DataFrame, output_dir: str, *, interval: str |
     arm = F.when(reject_reason().isNull(), F.col("treatment_group")).otherwise("invalid")
     beacons = exposure_beacons.select("beacon_id", hour_start(F.col("ts")).alias("hour_start"), arm.alias("arm"))
     cell = ["hour_start", "arm"]
-    log = LogTable(spark, f"{folder}/beacons", beacons.schema)
-    counts = KeyedTable(spark, f"{folder}/counts", cell, _COUNTS)
+    log = LogTable(spark, f"{folder}/beacons", beacons.schema, by_day="hour_start")
+    counts = KeyedTable(spark, f"{folder}/counts", cell, _COUNTS, by_day="hour_start")
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived = log.append(unseen(batch, log, "beacon_id", "hour_start"), number)
+        arrived = log.append(unseen(batch, log, "beacon_id"), number)
         added = arrived.groupBy(*cell).agg(F.count("*").alias("n_beacons"))
         with_stored = counts.read(matching=added.select(*cell)).unionByName(added)
         counts.upsert(with_stored.groupBy(*cell).agg(F.sum("n_beacons").alias("n_beacons")), number)
@@ -48,20 +50,24 @@ def match_presses(
     """
     spark = exposure_beacons.sparkSession
     folder = f"{output_dir}/live_presses"
-    events = LogTable(spark, f"{folder}/events")
-    matches = KeyedTable(spark, f"{folder}/matches", ["beacon_id"], _MATCHES)
-    ts, span = F.col("ts"), seconds(wait)
+    events = LogTable(spark, f"{folder}/events", by_day="ts")
+    matches = KeyedTable(spark, f"{folder}/matches", ["beacon_id", "ts"], _MATCHES, by_day="ts")
+    # With time cut into periods as long as the wait, an event can affect the beacons of its own period and of the
+    # one before, and their presses end with the period after.
+    ts, length = F.col("ts"), max(wait, 1)
+    period = period_number(ts, timedelta(seconds=length))
+    days_around = F.sequence(*((ts + seconds(periods * length)).cast("date") for periods in (-2, 2)))
 
     def handle(batch: DataFrame, number: int) -> None:
         arrived = events.append(batch, number)
-        first, last = arrived.agg(F.min(ts), F.max(ts)).first()
-        if first is None:
-            return
-        # The literal bounds let the scan skip the older parts of the log.
-        recent = events.read().where(ts.between(moment(first) - span, moment(last) + span))
-        touched = arrived.groupBy("survey_id").agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
-        nearby = lookup(recent, touched, "survey_id", "inner").where(ts >= F.col("first") - span).distinct()
-        beacons = nearby.where(F.col("beacon_id").isNotNull() & (ts <= F.col("last")))
+        touched = (
+            arrived.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+            .groupBy("survey_id", "period")
+            .agg(F.bool_or(F.col("period") <= period).alias("is_affected"))
+        )
+        around = events.read(days_of=arrived.select(F.explode(days_around).alias("ts")))
+        nearby = lookup(around.withColumn("period", period), touched, ["survey_id", "period"], "inner").distinct()
+        beacons = nearby.where(F.col("beacon_id").isNotNull() & F.col("is_affected"))
         matches.upsert(count_presses(beacons, nearby.where(F.col("continue_id").isNotNull()), wait), number)
 
     views = valid_beacons(exposure_beacons).select("survey_id", "ts", "beacon_id", "visitor_id")

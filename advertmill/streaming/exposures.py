@@ -13,8 +13,8 @@ from advertmill.operators.exposures import (
     propose_arms,
     resolve_treatment,
 )
-from advertmill.operators.keyed import hot_keys, lookup
-from advertmill.sources.stores import LogTable
+from advertmill.operators.keyed import hot_keys
+from advertmill.sources.stores import KeyedTable, LogTable
 from advertmill.streaming.runner import run_batches, unseen
 
 
@@ -27,10 +27,10 @@ def log_per_view_exposures(
         return resolve_treatment(assign_per_view(propose_arms(views, seed)), treatments)
 
     folder = f"{output_dir}/live_per_view"
-    log = LogTable(visits.sparkSession, f"{folder}/exposures", expose(visits).schema)
+    log = LogTable(visits.sparkSession, f"{folder}/exposures", expose(visits).schema, by_day="received_at")
 
     def handle(batch: DataFrame, number: int) -> None:
-        log.append(expose(unseen(batch, log, "visit_id", "received_at")), number)
+        log.append(expose(unseen(batch, log, "visit_id")), number)
 
     run_batches(visits, handle, folder, interval)
     return log.read()
@@ -56,18 +56,16 @@ def log_sticky_exposures(
         return resolve_treatment(assign_sticky(propose_arms(views, seed), known, hot_visitors), treatments)
 
     folder = f"{output_dir}/live_sticky"
-    arms = LogTable(visits.sparkSession, f"{folder}/assignments")
-    log = LogTable(visits.sparkSession, f"{folder}/exposures", expose(visits, assignments).schema)
-
-    def arms_of(views: DataFrame) -> DataFrame:
-        return lookup(arms.read(), views.select("visitor_id").distinct(), "visitor_id", "left_semi")
+    arms = KeyedTable(visits.sparkSession, f"{folder}/assignments", ["visitor_id"])
+    log = LogTable(visits.sparkSession, f"{folder}/exposures", expose(visits, assignments).schema, by_day="received_at")
 
     def handle(batch: DataFrame, number: int) -> None:
-        newcomers = first_arms(batch, seed, ARRIVAL_ORDER).join(arms_of(batch), "visitor_id", "left_anti")
-        arms.append(newcomers, number)
-        views = unseen(batch, log, "visit_id", "received_at")
-        log.append(expose(views, arms_of(batch), hot_keys(batch, "visitor_id")), number)
+        visitors = batch.select("visitor_id").distinct()
+        proposed = first_arms(batch, seed, ARRIVAL_ORDER)
+        arms.upsert(proposed.join(arms.read(matching=visitors), "visitor_id", "left_anti"), number)
+        views = unseen(batch, log, "visit_id")
+        log.append(expose(views, arms.read(matching=visitors), hot_keys(batch, "visitor_id")), number)
 
-    arms.append(assignments, number=0)
+    arms.upsert(assignments, number=0)
     run_batches(visits, handle, folder, interval)
     return log.read()

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.operators.current import FETCH_ORDER
-from advertmill.operators.responses import failure_streaks, since_last_success, succeeded
-from advertmill.sources.stores import KeyedTable, LogTable
-from advertmill.sources.workspace import checkpoint
+from advertmill.operators.keyed import lookup
+from advertmill.operators.responses import failure_streaks
+from advertmill.sources.stores import KeyedTable
+from advertmill.sources.workspace import stage
 from advertmill.streaming.runner import run_batches
 
 
@@ -15,8 +16,8 @@ def monitor_links(
 ) -> DataFrame:
     """Keep the state of every link, and confirm it dead only after several failed checks in a row.
 
-    A late fetch takes its place by time, not by arrival. Only a link's last success and its failures can ever
-    matter again, so each batch judges the links that it touches from those and from its own rows.
+    A late fetch takes its place by time, not by arrival. Only a link's last success and its failures since can ever
+    matter again, so only those are kept, and each batch judges the links that it touches from them and its own rows.
     """
     spark = page_snapshots.sparkSession
     folder = f"{output_dir}/live_links"
@@ -33,18 +34,18 @@ def monitor_links(
             "last_success",
         )
 
-    log = LogTable(spark, f"{folder}/checks")
+    evidence = KeyedTable(spark, f"{folder}/evidence", ["url", "fetch_id"], answers.schema)
     states = KeyedTable(spark, f"{folder}/states", ["url"], judge(answers).schema)
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived = log.append(batch, number)
-        urls = arrived.select("url").distinct()
-        touched = urls.join(states.read(matching=urls).select("url", "last_success"), "url", "left")
-        had_success = F.col("last_success").isNotNull()
-        old_successes = touched.where(had_success).select("url", "last_success.*", F.lit(200).alias("response_code"))
-        failures = since_last_success(log.read(), touched, "url", FETCH_ORDER)
-        evidence = arrived.where(succeeded()).unionByName(old_successes).unionByName(failures)
-        states.upsert(judge(checkpoint(evidence)), number)
+        stored = evidence.read(matching=batch.select("url").distinct(), before=number)
+        checks = stage(stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True))))
+        judged = stage(judge(checks))
+        states.upsert(judged, number)
+        dated = lookup(checks, judged.select("url", "last_success"), "url")
+        is_outdated = F.coalesce(F.struct(*FETCH_ORDER) < F.col("last_success"), F.lit(False))
+        added = dated.where(F.col("is_new") & ~is_outdated).select(*answers.columns)
+        evidence.upsert(added, number, removed=dated.where(~F.col("is_new") & is_outdated))
 
     run_batches(answers, handle, folder, interval)
     return states.read().drop("last_success")

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from advertmill import settings
-from advertmill.operators.current import current_html
-from advertmill.operators.keyed import earliest, lookup
-from advertmill.operators.screening import attach_job_pages, qualifying_pages, with_direct_link
-from advertmill.sources.stores import LogTable
+from advertmill.operators.keyed import earliest
+from advertmill.operators.screening import attach_job_pages, qualifying_links, with_direct_link
+from advertmill.sources.stores import KeyedTable
 from advertmill.sources.workspace import stage
 from advertmill.streaming.runner import run_batches
 
@@ -26,14 +25,14 @@ def queue_qualified_listings(
     `page_snapshots` is a fixed table. Its pages are screened once when the job starts, not in every batch.
     """
     folder = f"{output_dir}/live_drafts"
-    links = stage(qualifying_pages(current_html(page_snapshots), keywords).select("url"))
+    links = stage(qualifying_links(page_snapshots, keywords))
     scrapes = with_direct_link(listings).select("id", "scraped_at", "site", "title", "job_url_direct")
-    queue = LogTable(listings.sparkSession, f"{folder}/queue", scrapes.schema)
+    queue = KeyedTable(listings.sparkSession, f"{folder}/queue", ["id"], scrapes.schema)
 
     def handle(batch: DataFrame, number: int) -> None:
         first = earliest(attach_job_pages(batch, links, "left_semi"), "id", ["scraped_at"])
-        queued = lookup(queue.read(), batch.select("id").distinct(), "id", "left_semi")
-        queue.append(first.join(queued, "id", "left_anti"), number)
+        queued = queue.read(matching=batch.select("id").distinct())
+        queue.upsert(first.join(queued, "id", "left_anti"), number)
 
     run_batches(scrapes, handle, folder, interval)
     return queue.read()

@@ -27,11 +27,11 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], fol
         query.stop()
 
 
-def unseen(batch: DataFrame, log: LogTable, key: str, time: str) -> DataFrame:
+def unseen(batch: DataFrame, log: LogTable, key: str) -> DataFrame:
     """The rows of a batch that repeat neither each other nor a row of the log.
 
     Without a watermark, Spark's own deduplication would hold every id in its state for ever, and would send all
     copies of a row to one task. Here copies collapse before the shuffle and the log is the memory. A copy has
-    its original's `time`, so only the batch's stretch of the log is searched.
+    its original's time, so only the days of the log that the batch holds are searched.
     """
-    return log.without_stored(batch.distinct(), [key], bounded_by=time)
+    return log.without_stored(batch.distinct(), [key])

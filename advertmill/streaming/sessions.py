@@ -1,11 +1,9 @@
 """Reading sessions, kept up to date as page views arrive."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.functions.times import moment, seconds
+from advertmill.functions.times import seconds
 from advertmill.functions.urls import page_of
 from advertmill.operators.keyed import lookup
 from advertmill.operators.sessions import SESSION, SESSION_GAP_SECONDS, merge_sessions, summarize_sessions, view_tallies
@@ -28,27 +26,31 @@ def track_sessions(
     known = visits.where(F.col("visitor_id").isNotNull())
     views = known.select("visit_id", "visitor_id", "ts", "received_at", page_of(F.col("page_url")).alias("page"))
 
-    log = LogTable(spark, f"{folder}/views", views.schema)
-    tallies = KeyedTable(spark, f"{folder}/tallies", [*SESSION, "page"], view_tallies(views).schema)
-    sessions = KeyedTable(spark, f"{folder}/sessions", SESSION, summarize_sessions(view_tallies(views)).schema)
+    log = LogTable(spark, f"{folder}/views", views.schema, by_day="received_at")
+    blank = view_tallies(views)
+    tallies = KeyedTable(spark, f"{folder}/tallies", [*SESSION, "page"], blank.schema, by_day="session_end")
+    sessions = KeyedTable(spark, f"{folder}/sessions", SESSION, summarize_sessions(blank).schema, by_day="session_end")
+    # A session is stored under the day on which it ends. This lists the few that a view of an earlier day can reach.
+    overnight = KeyedTable(spark, f"{folder}/overnight", SESSION, blank.select(*SESSION).schema)
+    ts, start, end, reach = F.col("ts"), F.col("session_start"), F.col("session_end"), seconds(gap)
+
+    def past_midnight(rows: DataFrame) -> DataFrame:
+        return rows.where(start.cast("date") < end.cast("date")).select(*SESSION).distinct()
 
-    def within_reach(arrived: DataFrame, earliest: datetime) -> DataFrame:
-        spans = arrived.groupBy("visitor_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-        start, end, reach = F.col("session_start"), F.col("session_end"), seconds(gap)
-        # The literal bound lets the scan skip the older parts of the table.
-        recent = tallies.read(matching=spans.select("visitor_id")).where(end >= moment(earliest) - reach)
+    def within_reach(stored: DataFrame, spans: DataFrame) -> DataFrame:
         near = (end >= F.col("first") - reach) & (start <= F.col("last") + reach)
-        return lookup(recent, spans, "visitor_id", "inner").where(near).drop("first", "last")
+        return lookup(stored, spans, "visitor_id", "inner").where(near).drop("first", "last")
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived = log.append(unseen(batch, log, "visit_id", "received_at"), number)
-        earliest = arrived.agg(F.min("ts")).first()[0]
-        if earliest is None or tallies.has(number):
-            return
-        withdrawn = checkpoint(within_reach(arrived, earliest))
+        arrived = log.append(unseen(batch, log, "visit_id"), number)
+        spans = arrived.groupBy("visitor_id").agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
+        long_ones = within_reach(overnight.read(matching=spans.select("visitor_id"), before=number), spans)
+        own_days = arrived.select(F.explode(F.sequence((ts - reach).cast("date"), (ts + reach).cast("date"))))
+        days = long_ones.select(end.cast("date")).union(own_days)
+        withdrawn = checkpoint(within_reach(tallies.read_days(days, before=number), spans))
         merged = checkpoint(merge_sessions(withdrawn.unionByName(view_tallies(arrived)), gap))
         sessions.upsert(summarize_sessions(merged), number, removed=withdrawn.select(*SESSION).distinct())
-        # The tallies are written last, since a replay of this batch must start from those before it.
+        overnight.upsert(past_midnight(merged), number, removed=past_midnight(withdrawn))
         tallies.upsert(merged, number, removed=withdrawn)
 
     run_batches(views, handle, folder, interval)

@@ -71,7 +71,23 @@ class _Dice(random.Random):
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every input table."""
     dice = _Dice(seed)
-    return _publishing_tables(dice) | _expiry_tables(dice) | _experiment_tables(dice)
+    tables = _publishing_tables(dice) | _expiry_tables(dice) | _experiment_tables(dice)
+    return tables | {"draft_receipts": _draft_receipts(dice, tables)}
+
+
+def _draft_receipts(dice: _Dice, tables: dict[str, list[dict]]) -> list[dict]:
+    listing_ids, post_ids = (sorted({row["id"] for row in tables[name]}) for name in ("listings", "posts"))
+    receipts = [
+        {
+            "receipt_id": receipt_id,
+            "listing_id": dice.hot([*listing_ids, "unknown"]),
+            "sent_at": dice.time() - timedelta(seconds=dice.choice([0, 25, 60])),
+            "response_code": dice.choice([201, 201, 201, 200, 400, 429, 503, None]),
+            "post_id": dice.choice([*post_ids[:120], 7, *[None] * 30]),
+        }
+        for receipt_id in dice.ids(450)
+    ]
+    return dice.with_copies(receipts)
 
 
 def _publishing_tables(dice: _Dice) -> dict[str, list[dict]]:

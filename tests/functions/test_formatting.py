@@ -1,5 +1,6 @@
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from advertmill.functions.formatting import (
     advert_header,
@@ -8,7 +9,7 @@ from advertmill.functions.formatting import (
     description_to_html,
     insert_treatments,
     qualification_list,
-    treatment_block,
+    treatment_element,
     years_asked,
 )
 from tests import brute_force
@@ -71,8 +72,9 @@ def test_the_header_leaves_out_the_country(spark):
     assert_maps(spark, lambda title, location: advert_header(title, advert_place(location)), cases)
 
 
-def test_the_block_has_one_element_per_arm():
-    assert treatment_block({4: "<b>d</b>", 0: ""}) == '<p id="treat0"></p><div id="treat4"><b>d</b></div>'
+def test_one_arm_has_a_box_and_the_others_a_paragraph(spark):
+    cases = {(0, ""): '<p id="treat0"></p>', (4, "<b>5%</b>"): '<div id="treat4"><b>5%</b></div>'}
+    assert_maps(spark, treatment_element, cases, "long", "string")
 
 
 def test_messages_go_under_the_first_list_after_a_keyword(spark):
@@ -82,7 +84,7 @@ def test_messages_go_under_the_first_list_after_a_keyword(spark):
         "<ul>a</ul>qualifications": ("<ul>a</ul>qualifications$1", False),
         "": ("$1", False),
     }
-    assert_maps(spark, lambda html: insert_treatments(html, "$1"), cases)
+    assert_maps(spark, lambda html: insert_treatments(html, F.lit("$1")), cases)
 
 
 def test_requirements_are_the_first_list_after_a_heading_with_a_keyword(spark):

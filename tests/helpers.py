@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
 import inspect
+import json
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +13,7 @@ from functools import cache
 from itertools import count
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -116,6 +119,30 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """On exit, the list holds the physical plan of everything that this thread ran inside, stored steps included."""
+    context, tag, plans = spark.sparkContext, uuid4().hex, []
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    start = log.stat().st_size
+    context.addJobTag(tag)
+    try:
+        yield plans
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    with log.open("rb") as events:
+        events.seek(start)
+        own = (line for line in events if b"SQLExecutionStart" in line[:100] and tag.encode() in line)
+        plans += (json.loads(line)["physicalPlanDescription"] for line in own)
+
+
+def shuffled_columns(plans: Iterable[str]) -> set[str]:
+    """The names of the columns that enter any shuffle of the plans, directly or through a partial aggregate."""
+    inputs = re.findall(r"\) Exchange\nInput.*|partial_\w+\(\w+#", "\n".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def run_side_by_side(request: pytest.FixtureRequest, test: Callable, check: Callable) -> dict[tuple, Future]:
     """Run `check` for each selected case of a parametrized test, several at a time; key them by its arguments.
 

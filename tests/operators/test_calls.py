@@ -1,12 +1,19 @@
 import time
 from itertools import pairwise
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from advertmill.operators.calls import Pace, deliver, enrich
+from advertmill.operators.calls import CallLog, Pace, deliver, enrich, fetch
+from advertmill.sources.stores import LogTable
 from advertmill.sources.tables import literal_table
-from tests.helpers import Stopped, rows_of, stopping_at_write
+from tests.helpers import Stopped, at, rows_of, stopping_at_write
+
+
+@pytest.fixture
+def log(output_dir):
+    return CallLog(output_dir)
 
 
 def recording_model(journal: Path):
@@ -24,37 +31,37 @@ def requests(spark, *texts):
     return literal_table(spark, zip(texts), "request STRING")
 
 
-def test_each_distinct_request_is_paid_for_once_and_errors_are_rows(spark, tmp_path, output_dir):
+def test_each_distinct_request_is_paid_for_once_and_errors_are_rows(spark, tmp_path, log):
     journal = tmp_path / "calls"
-    enrich(requests(spark, "a", "a", "bad", "mute", None), recording_model(journal), output_dir, Pace(2))
-    results = enrich(requests(spark, "a", "bad", "b"), recording_model(journal), output_dir, Pace(2))
+    enrich(requests(spark, "a", "a", "bad", "mute", None), recording_model(journal), log, Pace(2))
+    results = enrich(requests(spark, "a", "bad", "b"), recording_model(journal), log, Pace(2))
     failures, replies = [(None, "no reply"), (None, "refused")], [("A", None), ("B", None)]
     assert rows_of(results.select("reply", "error")) == failures + replies
     assert sorted(journal.read_text().split()) == ["a", "b", "bad", "mute"]
 
 
-def test_a_stopped_run_resumes_after_its_last_stored_wave(spark, tmp_path, output_dir):
+def test_a_stopped_run_resumes_after_its_last_stored_wave(spark, tmp_path, log):
     journal = tmp_path / "calls"
-    arguments = (requests(spark, *"abcdef"), recording_model(journal), output_dir)
+    arguments = (requests(spark, *"abcdef"), recording_model(journal), log)
     with stopping_at_write(2), pytest.raises(Stopped):
-        enrich(*arguments, Pace(concurrency=1, most_calls_per_wave=2))
+        enrich(*arguments, Pace(concurrency=1, calls_per_wave=2))
     assert len(journal.read_text().split()) <= 2
     assert enrich(*arguments, Pace(concurrency=3)).count() == 6
     assert sorted(journal.read_text().split()) == list("abcdef")
 
 
-def test_no_more_calls_run_at_once_than_allowed(spark, output_dir):
+def test_no_more_calls_run_at_once_than_allowed(spark, log):
     def model(request):
         start = time.time()
         time.sleep(0.05)
         return f"{start} {time.time()}"
 
-    replies = enrich(requests(spark, *map(str, range(24))).repartition(8), model, output_dir, Pace(2)).collect()
+    replies = enrich(requests(spark, *map(str, range(24))).repartition(8), model, log, Pace(2)).collect()
     spans = [tuple(map(float, row.reply.split())) for row in replies]
     assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 2
 
 
-def test_delivery_is_paced_and_keeps_a_receipt_for_every_request(spark, output_dir):
+def test_delivery_is_paced_and_keeps_a_receipt_for_every_request(spark, log):
     def sender(request_key, target, body):
         if target == "down":
             raise TimeoutError
@@ -62,7 +69,7 @@ def test_delivery_is_paced_and_keeps_a_receipt_for_every_request(spark, output_d
 
     rows = [("1", "up", "x"), ("2", "down", "y"), ("3", "up", "z")]
     outbox = literal_table(spark, rows, "request_key STRING, target STRING, body STRING").coalesce(1)
-    receipts = deliver(outbox, sender, output_dir, Pace(concurrency=1, calls_per_second=10))
+    receipts = deliver(outbox, sender, log, Pace(concurrency=1, calls_per_second=10))
     assert rows_of(receipts.drop("called_at")) == [
         ("1", 200, "1 x", None),
         ("2", None, None, "TimeoutError"),
@@ -72,9 +79,37 @@ def test_delivery_is_paced_and_keeps_a_receipt_for_every_request(spark, output_d
     assert all((later - earlier).total_seconds() >= 0.1 for earlier, later in pairwise(times))
 
 
-def test_a_retry_sends_only_what_met_a_passing_error(spark, output_dir):
+def test_a_retry_sends_only_what_met_a_passing_error(spark, log):
     rows = [(code, "site", "") for code in ("201", "400", "503")]
     outbox = literal_table(spark, rows, "request_key STRING, target STRING, body STRING")
-    deliver(outbox, lambda request_key, *_: (int(request_key), "first"), output_dir, Pace())
-    receipts = deliver(outbox, lambda *_: (201, "second"), output_dir, Pace(), retry=True)
+    deliver(outbox, lambda request_key, *_: (int(request_key), "first"), log, Pace())
+    receipts = deliver(outbox, lambda *_: (201, "second"), log, Pace(), retry=True)
     assert rows_of(receipts.where("response_body = 'second'").select("request_key")) == [("503",)]
+
+
+def test_another_run_repeats_the_failures_and_no_reply(spark, log):
+    enrich(requests(spark, "a", "b"), {"a": "first"}.get, log, Pace(1))
+    results = enrich(requests(spark, "a", "b"), lambda _: "second", CallLog(log.path, at(days=9999)), Pace(1))
+    assert rows_of(results.select("reply")) == [("first",), ("second",)]
+    assert max(row.called_at for row in results.collect()) == at(days=9999)
+
+
+def test_waves_do_not_list_the_parts_before_them(spark, log):
+    with mock.patch.object(LogTable, "_list", autospec=True, side_effect=LogTable._list) as listing:
+        enrich(requests(spark, *"abcde"), str.upper, log, Pace(1, calls_per_wave=1))
+    assert len(list(Path(log.path).iterdir())) == 5
+    assert sum("table_part=*" in call.args[1] for call in listing.call_args_list) == 2
+
+
+def test_each_host_is_fetched_one_link_at_a_time_in_slot_order(spark, log):
+    def fetcher(url):
+        start = time.time()
+        time.sleep(0.02)
+        return 200, url, f"{start} {time.time()}"
+
+    rows = [(f"{host}/{9 - slot}", host, slot) for host in "abc" for slot in range(1, 7)]
+    schedule = literal_table(spark, rows, "url STRING, host STRING, slot INT").repartition(4)
+    times = {row.url: row.html.split() for row in fetch(schedule, fetcher, log, Pace(4, calls_per_wave=10)).collect()}
+    for host in "abc":
+        moments = [float(moment) for url, own, _ in rows if own == host for moment in times[url]]
+        assert moments == sorted(moments)

@@ -1,32 +1,40 @@
+"""The crawl's HTML stays out of shuffles, even where nothing can be broadcast."""
+
 import pytest
 
-from advertmill.operators import current
-from advertmill.operators.current import current_html, current_pages
-from advertmill.operators.screening import qualifying_pages
-from advertmill.sources.tables import is_small_scan, read_table
-from tests.helpers import physical_plan, rows_of
+from advertmill.catalog import batch_jobs
+from tests.helpers import recording_plans, run_side_by_side, shuffled_columns
+
+NEED_ONLY_A_VERDICT = """
+    board_yield expiry_sweep_by_rules format_requests ingest_expiry_conflicts keyword_yield publish_all_by_rules
+    publish_audited_adverts qualification_predictor qualified_counts qualified_listings ready_drafts screening_misses
+    search_funnel shared_error_pages
+""".split()
 
 
-@pytest.fixture
-def large_crawl(spark, sample_dir):
-    """The sample crawl in a session that cuts it into many splits and broadcasts nothing unasked."""
+def plans_without_broadcasts(spark, folder, name):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    crawl = read_table(session, sample_dir, "page_snapshots")
-    assert not is_small_scan(crawl)
-    return crawl
+    with recording_plans(session) as plans:
+        batch_jobs()[name](session, folder).collect()
+    return plans
+
+
+@pytest.fixture(scope="module")
+def recorded(request, spark, sample_dir):
+    def record(name):
+        return plans_without_broadcasts(spark, sample_dir, name)
+
+    return run_side_by_side(request, test_no_step_shuffles_html_for_a_verdict, record)
 
 
-@pytest.mark.parametrize(("most_ids", "join"), [(10_000, "BroadcastHashJoin"), (10, "ShuffledHashJoin")])
-def test_current_fetches_are_broadcast_only_while_they_are_few(large_crawl, monkeypatch, most_ids, join):
-    monkeypatch.setattr(current, "MOST_BROADCAST_IDS", most_ids)
-    pages = current_html(large_crawl)
-    assert join in physical_plan(pages)
-    assert rows_of(pages) == rows_of(current_pages(large_crawl).select(*large_crawl.columns))
+@pytest.mark.parametrize("name", NEED_ONLY_A_VERDICT)
+def test_no_step_shuffles_html_for_a_verdict(recorded, name):
+    columns = shuffled_columns(recorded[(name,)].result())
+    assert "url" in columns and not {"html", "original_html"} & columns
 
 
-def test_old_fetches_are_neither_shuffled_nor_searched_for_keywords(large_crawl):
-    plan = physical_plan(qualifying_pages(current_html(large_crawl)))
-    assert "hashpartitioning" not in plan
-    assert plan.rindex("qualifications") < plan.index("BroadcastHashJoin")
+def test_questions_about_pages_drop_old_fetches_before_the_shuffle(spark, sample_dir):
+    plans = plans_without_broadcasts(spark, sample_dir, "soft404_requests")
+    assert "html" in shuffled_columns(plans)
+    assert "html" not in shuffled_columns(plan.replace("partial_max_by", "") for plan in plans)

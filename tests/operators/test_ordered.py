@@ -1,4 +1,5 @@
 import random
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from advertmill.operators.ordered import (
     count_within,
     first_after,
     last_before,
+    max_before,
     sum_after,
     sum_before,
 )
@@ -48,26 +50,28 @@ def test_a_hot_key_is_spread_over_slices(spark):
     assert max(size["count"] for size in sizes) < 4500
 
 
-@pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join_matches_a_search_of_all_events(session, forward):
+@pytest.mark.parametrize("pick", [last_before, first_after, max_before])
+def test_as_of_join_matches_a_search_of_all_events(session, pick):
     dice = random.Random(5)
     rows = [(dice.choice(KEYS), number, dice.choice([None, *range(30)])) for number in range(200)]
     events = [(dice.choice(KEYS[:-3] + [None]), dice.randrange(30), number) for number in range(40)]
     joined = as_of_join(
         literal_table(session, rows, "k STRING, row_id INT, t INT"),
-        literal_table(session, events, "k STRING, time INT, event_id INT"),
+        literal_table(session, events, "k STRING, time INT, event_id INT").select("k", "event_id", "time"),
         "k",
         "t",
         ("time", "event_id"),
         "event",
-        forward,
+        pick,
     )
+    forward = pick is first_after
 
     def expected(key, row_id, t):
         if key is None or t is None:
             return row_id, None
         fitting = [event[1:] for event in events if event[0] == key and (event[1] >= t if forward else event[1] <= t)]
-        return row_id, (min if forward else max)(fitting, default=(None, None))[1]
+        rank = itemgetter(1) if pick is max_before else None
+        return row_id, (min if forward else max)(fitting, key=rank, default=(None, None))[1]
 
     assert rows_of(joined.select("row_id", "event.event_id")) == [expected(*row) for row in rows]
 

@@ -7,7 +7,7 @@ import pytest
 from advertmill import plans
 from advertmill.catalog import batch_jobs
 from advertmill.statements import statement
-from tests.helpers import assert_matches_sql, physical_plan, run_side_by_side
+from tests.helpers import assert_matches_sql, recording_plans, run_side_by_side
 
 JOBS = batch_jobs()
 STATED = sorted(JOBS.keys() & {file.stem for file in Path(plans.__file__).parent.rglob("*.sql")})
@@ -18,8 +18,9 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def compare(name, tables):
-        result = JOBS[name](spark, folders[tables])
-        return assert_matches_sql(result, folders[tables], statement(name)), physical_plan(result)
+        with recording_plans(spark) as steps:
+            n_rows = assert_matches_sql(JOBS[name](spark, folders[tables]), folders[tables], statement(name))
+        return n_rows, "".join(steps)
 
     return run_side_by_side(request, test_job_matches_its_statement, compare)
 
@@ -29,4 +30,4 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
 def test_job_matches_its_statement(comparisons, name, tables):
     n_rows, plan = comparisons[name, tables].result()
     assert n_rows > 0 or tables == "empty"
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    assert plan and not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))

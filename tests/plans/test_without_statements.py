@@ -1,9 +1,11 @@
 """Jobs whose result SQL cannot state, against plain versions, exact counts and held-out labels."""
 
+import json
 import math
 import random
 import re
 from bisect import bisect_left, bisect_right
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -48,6 +50,22 @@ def test_publish_all_by_rules(spark, folder):
     assert rows_of(JOBS["publish_all_by_rules"](spark, folder)) == sorted(expected)
 
 
+def test_publish_audited_adverts_takes_a_passing_reply_or_else_the_rules(spark, folder):
+    audits = sorted(stated(folder, "format_reply_audit"), key=itemgetter("reply_id"))
+    last_audits = {row["listing_id"]: row for row in audits}
+    replies = {row["id"]: row["job_html"] for row in stated(folder, "current_job_html")}
+    wanted = {"has_fence": 0, "has_wrapper": 0, "has_header": 1, "n_arms": 5, "under_list": 1, "company_leak": 0}
+    expected = []
+    for listing_id, *post, by_rules, _ in rows_of(JOBS["publish_all_by_rules"](spark, folder)):
+        audit = last_audits.get(listing_id, wanted)
+        failed = ",".join(name for name, value in wanted.items() if audit[name] != value) or None
+        source, html = ("model", replies[listing_id]) if audit.get("passes") else ("rules", by_rules)
+        expected.append((listing_id, audit.get("reply_id"), source, failed, *post, html))
+    found = rows_of(JOBS["publish_audited_adverts"](spark, folder))
+    assert [row[:-1] for row in found] == expected
+    assert all(json.loads(payload)["content"].endswith(html) for *_, html, payload in found)
+
+
 def test_masking_leaves_no_firm_of_the_feed_and_touches_no_requirement(spark, sample_dir):
     listings = {row["id"]: row for row in stated(sample_dir, "current_listings")}
     firms = {word.lower() for row in listings.values() for word in re.findall(r"\w{10,}", row["company"] or "")}
@@ -212,9 +230,9 @@ def results_on_empty_tables(request, spark, empty_dir):
         ("effect_bootstrap_intervals", 0),
         ("heavy_visitors", 0),
         ("mask_any_company_name", 0),
-        ("outbox_delivery", 0),
         ("page_size_quantiles", 0),
         ("publish_all_by_rules", 0),
+        ("publish_audited_adverts", 0),
     ],
 )
 def test_empty_tables(results_on_empty_tables, name, n_rows):

@@ -22,14 +22,14 @@ BASIC = "id STRING, site STRING, scraped_at TIMESTAMP_NTZ"
 def test_exported_text_comes_back_unchanged(spark, tmp_path_factory, texts):
     rows = [(number, text, text, "jobs.csv") for number, text in enumerate(texts)]
     table = literal_table(spark, rows, "id INT, title STRING, description STRING, export_name STRING")
-    exported = write_jobs_csv(table, str(tmp_path_factory.mktemp("export")), ["id"])
+    exported = write_jobs_csv(table, str(tmp_path_factory.mktemp("export")))
     assert rows_of(exported) == [(number, text or None, text or None, name) for number, text, _, name in rows]
 
 
 def test_each_export_name_gets_its_own_folder_of_plain_csv(spark, output_dir):
     names = ["a/b.csv", "a%b.csv", "a_b.csv", "café.csv", "x" * 400]
     rows = [(name, 1, ['say "hi"']) for name in names]
-    write_jobs_csv(literal_table(spark, rows, "export_name STRING, id INT, tags ARRAY<STRING>"), output_dir, ["id"])
+    write_jobs_csv(literal_table(spark, rows, "export_name STRING, id INT, tags ARRAY<STRING>"), output_dir)
     files = list(Path(output_dir).glob("*/export_file=*/*.csv"))
     records = [record for file in files for record in csv.DictReader(file.read_text(encoding="utf-8").splitlines())]
     assert len({file.parent for file in files}) == len(names)

@@ -1,9 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from advertmill.sources import stores
 from advertmill.sources.stores import KeyedTable, LogTable, SnapshotTable
 from advertmill.sources.tables import literal_table
 from advertmill.sources.workspace import shared_folder, stage
@@ -28,6 +30,7 @@ def test_files_of_an_unfinished_write_do_not_count(spark, output_dir):
     log = LogTable(spark, output_dir)
     log.append(pairs(spark, a=1), number=1)
     next(Path(output_dir).glob("*/_SUCCESS")).unlink()
+    log = LogTable(spark, output_dir)
     assert not log.exists()
     log.append(pairs(spark, a=1), number=1)
     assert rows_of(log.read()) == [("a", 1)]
@@ -40,12 +43,39 @@ def test_a_log_skips_replayed_batches_and_known_keys(spark, output_dir):
     assert rows_of(log.append_new(pairs(spark, a=5, b=2), ["k"])) == [("a", 1), ("b", 2)]
 
 
-def test_a_bounded_search_of_a_log_is_exact_to_the_microsecond(spark, output_dir):
-    rows = literal_table(spark, [("a", at(microseconds=1)), ("b", at(microseconds=2))], "k STRING, t TIMESTAMP_NTZ")
-    log = LogTable(spark, output_dir)
-    log.append(rows)
-    assert log.without_stored(rows, ["k"], bounded_by="t").isEmpty()
-    assert log.without_stored(rows.limit(0), ["k"], bounded_by="t").isEmpty()
+def opened(rows):
+    """The partition of each file that a plan reads."""
+    return [Path(file).parent.name.partition("=")[2].removesuffix("-whole") for file in rows.inputFiles()]
+
+
+def test_after_fifty_batches_a_small_one_opens_only_its_own_days_and_buckets(spark, output_dir):
+    def batch(*days):
+        return literal_table(spark, [(f"key {day}", at(days=day)) for day in days], "k STRING, t TIMESTAMP_NTZ")
+
+    log, state = LogTable(spark, f"{output_dir}/log", by_day="t"), KeyedTable(spark, f"{output_dir}/state", ["k"])
+    for day in range(50):
+        log.append(batch(day))
+        state.upsert(batch(-1, day))
+    with mock.patch.object(stores._Table, "_list", side_effect=AssertionError("listed again")):
+        late = log.without_stored(batch(0, 49, 50), ["k"])
+        known = state.read(matching=batch(-1).select("k"))
+    assert rows_of(late.select("k")) == [("key 50",)]
+    assert sorted(opened(late)) == ["2026-02-14", "2026-04-04"]
+    assert rows_of(known) == [("key -1", at(days=-1))]
+    assert len(set(opened(known))) == 1 and len(opened(known)) <= state.compact_every
+    assert {folder.name for folder in Path(output_dir).glob("state/*/*-whole")} == {
+        f"table_bucket_of_16={opened(known)[0]}-whole"
+    }
+    assert state.read().count() == 51
+
+
+def test_a_table_keeps_its_buckets_in_another_session_and_refuses_another_partitioning(spark, output_dir):
+    KeyedTable(spark, output_dir, ["k"]).upsert(pairs(spark, a=1, b=2, c=3))
+    wider = spark.newSession()
+    wider.conf.set("spark.sql.shuffle.partitions", 37)
+    assert KeyedTable(wider, output_dir, ["k"]).read(matching=pairs(wider, a=0, c=0).select("k")).count() == 2
+    with pytest.raises(ValueError, match="not partitioned by"):
+        LogTable(spark, output_dir, by_day="t").read()
 
 
 @pytest.mark.parametrize("compact_every", [2, 16])
@@ -58,7 +88,9 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, output_dir, compa
     reopened = KeyedTable(spark, output_dir, ["k"])
     assert rows_of(reopened.read()) == [("a", None), ("d", 1), ("e", 3)]
     assert rows_of(reopened.read(matching=pairs(spark, b=0, d=0).select("k"))) == [("d", 1)]
-    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == (1 if compact_every == 2 else 3)
+    assert rows_of(reopened.read(before=3)) == [("a", None), ("c", 1), ("d", 1)]
+    reopened.upsert(pairs(spark, f=4), removed=pairs(spark, a=0, c=0, d=0))
+    assert rows_of(reopened.read()) == [("e", 3), ("f", 4)]
 
 
 def test_a_missing_table_is_empty_only_if_its_schema_is_declared(spark, output_dir):

@@ -84,7 +84,7 @@ def test_with_an_interval_a_stream_takes_files_until_it_is_stopped_however_old_t
     stream.land(treatments=TREATMENTS, visits=[visit(1, 1)])
     land(tmp_path, "visits", [visit(2, 1)])
     old_file = tmp_path / "visits.parquet" / "0.parquet"
-    os.utime(old_file, (at(days=-30).timestamp(),) * 2)
+    os.utime(old_file, (0, 0))
     with ThreadPoolExecutor() as pool:
         running = pool.submit(stream.run, interval="100 milliseconds")
         while not spark.streams.active and not running.done():
@@ -187,3 +187,14 @@ def test_late_views_extend_and_merge_sessions(spark, tmp_path):
         (1, at(minutes=116), at(minutes=116), 1, 1, 0),
         (2, at(), at(minutes=10), 2, 0, 0),
     ]
+
+
+def test_a_late_view_finds_the_session_that_ends_days_after_it(spark, tmp_path):
+    stream = Harness(spark, tmp_path, "track_sessions")
+    stream.land(visits=[visit(number, 1, 30 * number, "a") for number in range(200)])
+    stream.land(visits=[visit(900, 1, -30, "b"), visit(901, 1, -61, "b")])
+    stream.stop_at_write(8)
+    assert rows_of(stream.run()) == [
+        (1, at(minutes=-61), at(minutes=-61), 1, 1, 0),
+        (1, at(minutes=-30), at(minutes=30 * 199), 201, 2, 199),
+    ]
