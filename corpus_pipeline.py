@@ -6,10 +6,11 @@ one stage. All stages but the last return the columns that they are given, whate
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from advertmill.llm.bpe import encode
+from advertmill.llm.bpe import decode, encode
 from advertmill.llm.corpus import read_corpus
-from advertmill.llm.exact_dedup import drop_exact_copies
+from advertmill.llm.exact_dedup import drop_exact_copies, sha256
 from advertmill.llm.mixing import cycled_weights, mixed_documents, plan_mix
 from advertmill.llm.queries import default_vocabulary, learned_lexicon
 from advertmill.llm.simhash import drop_near_copies
@@ -42,8 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """doc_id, n_tokens and ids for every row of the mix, repeats included. `bpe.decode` gives the text back."""
-    return encode(docs, default_vocabulary()).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
+    """doc_id, n_tokens and ids for every row of the mix, repeats included, with a digest of what the ids decode to."""
+    vocabulary = default_vocabulary()
+    decoded = sha256(decode("ids", vocabulary)).alias("decoded_sha256")
+    return encode(docs, vocabulary).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", decoded)
 
 
 STAGES = [
