@@ -17,6 +17,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -101,13 +102,14 @@ def encode(
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The raw bytes of the tokens, end to end. Null ids give null, and an unknown id is an error."""
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    """The raw bytes of the tokens, end to end. Null ids give null, and an id beyond the vocabulary is an error."""
+    by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
+    tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
 
     @F.arrow_udf("binary")
     def concatenate(lists: pa.Array) -> pa.Array:
-        rows = (row.values.to_numpy().tolist() if row.is_valid else None for row in lists)
-        return pa.array([None if row is None else b"".join(map(tokens.__getitem__, row)) for row in rows], pa.binary())
+        pieces = pa.ListArray.from_arrays(lists.offsets.to_numpy(), tokens.take(lists.values), mask=lists.is_null())
+        return pc.binary_join(pieces, b"")
 
     return concatenate(ids)
 

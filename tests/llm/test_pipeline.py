@@ -67,4 +67,4 @@ def test_the_mix_takes_effect_and_decodes_from_its_ids(results):
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))
-    assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids"], 0)
+    assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids", "decoded_sha256"], 0)
