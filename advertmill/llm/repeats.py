@@ -31,7 +31,7 @@ MIN_BYTES = 100
 COPIES_PER_SHARD = 4096
 
 _WINDOWS_AT_ONCE = 1 << 15
-_PASSAGE_WINDOWS = 320
+_PASSAGE_WINDOWS = 480
 _SHARD_BITS = 18
 
 

@@ -72,8 +72,9 @@ def _words(text: np.ndarray) -> np.ndarray:
 
 
 def _sort_rotations(words: np.ndarray) -> np.ndarray:
-    """The suffix array, by prefix doubling. Each round sorts only the rows that are still tied."""
+    """The suffix array. Each pass sorts the rows that are still tied by as many known prefixes as fit in a key."""
     size = len(words)
+    n_prefixes = 63 // size.bit_length()
     suffixes = np.argsort(words)
     ranks = np.empty(size, np.int32)
     rows, tied, keys, known = np.arange(size), suffixes, words[suffixes], 8
@@ -83,10 +84,13 @@ def _sort_rotations(words: np.ndarray) -> np.ndarray:
         ranks[tied] = groups = np.repeat(rows[starts], sizes)
         still = np.repeat(sizes > 1, sizes)
         rows, tied = rows[still], tied[still]
-        keys = groups[still] * size + ranks.take(tied + known, mode="wrap")
+        keys = groups[still]
+        for place in range(1, n_prefixes):
+            keys *= size
+            keys += ranks.take(tied + place * known, mode="wrap")
         order = np.argsort(keys, kind="stable")
         suffixes[rows] = tied = tied[order]
-        keys, known = keys[order], 2 * known
+        keys, known = keys[order], n_prefixes * known
     return suffixes
 
 
