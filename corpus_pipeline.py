@@ -3,8 +3,12 @@
 Every stage is a function of the session, the documents that the stage before it kept, and the input folder. Its
 result is stored as Parquet in the shared folder before the next stage reads it, so a lost executor costs part of
 one stage. All stages but the last return the columns that they are given, whatever those are called.
+
+Run it as `spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from advertmill.llm.mixing import cycled_weights, mixed_documents, plan_mix
 from advertmill.llm.queries import default_vocabulary, learned_lexicon
 from advertmill.llm.simhash import drop_near_copies
 from advertmill.llm.toxicity import drop_toxic
+from advertmill.session import build_session
 from advertmill.sources.tables import spread
 from advertmill.sources.workspace import stage
 
@@ -64,3 +69,11 @@ def run(spark: SparkSession, input_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, input_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input_dir).write.parquet(arguments.output_dir)
