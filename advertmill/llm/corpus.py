@@ -57,12 +57,16 @@ def id_of(key: str) -> Column:
     return F.nullif(F.col(key)["id"], F.lit(LAST_ID))
 
 
-def distinct_rows(docs: DataFrame, **keys: Column) -> DataFrame:
-    """One row for each value of the `keys`: those keys, and all columns of `docs` in the struct `row`."""
-    keyed = docs.select(*(value.alias(name) for name, value in keys.items()), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(list(keys))
+def distinct_rows(docs: DataFrame, *further_keys: Column) -> DataFrame:
+    """One row for each `row_key` and value of the further keys: id, hash, those, and all columns in the struct `row`.
+
+    A join on all these keys reuses the shuffle that found the rows, which one on a struct of them would not.
+    """
+    fields = (row_key()[name].alias(name) for name in ("id", "hash"))
+    keyed = docs.select(*fields, *further_keys, F.struct("*").alias("row"))
+    return keyed.dropDuplicates(keyed.columns[:-1])
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose `row_key` is in the one column of `keys`, with all their columns and each only once."""
-    return distinct_rows(docs, key=row_key()).join(keys.toDF("key"), "key", "left_semi").select("row.*")
+    return distinct_rows(docs).join(keys.toDF("key").select("key.*"), ["id", "hash"], "left_semi").select("row.*")

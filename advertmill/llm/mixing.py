@@ -103,7 +103,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     copies = mix.spans.groupBy("key", "origin", "offset", "size", "epoch").agg(
         F.when(F.sum("n_words") < F.col("size"), parts).alias("parts")
     )
-    rows = distinct_rows(docs, key=row_key(), origin=F.struct("source")).join(copies, ["key", "origin"])
+    wanted = copies.select("key.*", F.xxhash64("origin.source").alias("source"), "parts")
+    rows = distinct_rows(docs, F.xxhash64("source").alias("source")).join(wanted, ["id", "hash", "source"])
 
     is_cut = F.col("parts").isNotNull()
     words = F.when(is_cut, F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from advertmill.llm import queries
 from advertmill.llm.exact_dedup import drop_exact_copies, exact_groups, sha256
+from tests.helpers import recording_plans
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 TEXTS = [*ODD_TEXTS, "One two", "One \n two", "one two", " one", prose(0, 200_000), *["hot copy"] * 300]
@@ -41,6 +42,14 @@ def test_one_row_stays_despite_repeated_rows_missing_ids_and_clashing_columns(sp
     assert Counter(row[:2] for row in kept.collect()) == Counter([(1, "a  b"), (1, "other"), (None, "alone")])
 
 
+def test_a_hot_digest_is_salted_and_no_step_runs_python(spark):
+    docs = documents(spark, [(n, "hot") for n in range(30)])
+    with recording_plans(spark) as plans:
+        assert drop_exact_copies(docs).collect() == [(0, "hot")]
+    assert hashlib.sha256(b"hot").hexdigest() in "".join(plans)
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD", "".join(plans))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_exact_copies(documents(spark, [])).count() == 0
 
