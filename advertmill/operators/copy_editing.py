@@ -198,24 +198,31 @@ def _commoner_neighbours(vocabulary: DataFrame) -> DataFrame:
     Two such words become equal when at most one letter is taken from each, so they meet in an equi-join. A word
     `is_odd` if it holds three letters in a row that no other word has.
     """
-    word, correction = F.col("word"), F.col("correction")
-    inner = F.sequence(F.lit(2), F.greatest(F.length(word) - 1, F.lit(2)))
+    word = F.col("word")
+
+    def letter(place: Column) -> Column:
+        return F.substr(word, place, F.lit(1))
 
     def without(place: Column) -> Column:
         rest = F.xxhash64(F.overlay(word, F.lit(""), place, F.lit(1)))
-        return F.struct(rest.alias("rest"), place.alias("place"), F.substr(word, place, F.lit(1)).alias("letter"))
-
-    ends = F.concat(F.left(word, F.lit(1)), F.right(word, F.lit(1))).alias("ends")
-    variants = F.array_append(F.transform(inner, without), without(F.length(word) + 1))
-    keyed = vocabulary.where(word.rlike(r"\A\p{Ll}++\z")).select(word, "count", ends, F.inline(variants))
-    commoner = keyed.toDF("correction", "other_count", "ends", "rest", "other_place", "other_letter")
+        return F.struct(rest.alias("rest"), place.alias("place"), letter(place).alias("letter"))
+
+    # A word has a row for each of its letters, so those rows name it by its hash. Taking any one of a run of equal
+    # letters has the same effect.
+    hashed = vocabulary.withColumn("id", F.xxhash64(word))
+    size = F.length(word)
+    inner = F.filter(F.sequence(F.lit(1), size), lambda at: at.between(2, size - 1) & (letter(at) != letter(at - 1)))
+    variants = F.inline(F.transform(F.array_append(inner, size + 1), without))
+    keyed = stage(hashed.where(word.rlike(r"\A\p{Ll}++\z")).select("id", "count", variants))
+    commoner = keyed.toDF("other_id", "other_count", "rest", "other_place", "other_letter")
     is_swap = (F.col("letter") == F.col("other_letter")) & (F.abs(F.col("place") - F.col("other_place")) == 1)
-    slips = keyed.join(commoner, ["ends", "rest"]).where(
-        (F.col("other_count") > F.col("count")) & (is_swap | (F.length(word) != F.length(correction)))
-    )
+    is_slip = (F.col("other_count") > F.col("count")) & (is_swap | (F.least("letter", "other_letter") == ""))
+    slips = keyed.join(commoner, "rest").where(is_slip).select("id", "other_id").distinct()
 
     runs = F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), word, F.lit(" ")), F.lit("(?=(...))."), 1))
-    held = vocabulary.select(word, F.explode(runs).alias("run"))
-    sole_users = held.groupBy("run").agg(F.when(F.count("*") == 1, F.min(word)).alias("word")).dropna()
-    odd = sole_users.select(word, F.lit(True).alias("is_odd")).distinct()
-    return slips.select(word, correction).distinct().join(odd, "word", "left").fillna({"is_odd": False})
+    held = hashed.select("id", F.explode(runs).alias("run"))
+    sole_users = held.groupBy("run").agg(F.when(F.count("*") == 1, F.min("id")).alias("id")).dropna()
+    odd = sole_users.select("id", F.lit(True).alias("is_odd")).distinct()
+    corrections = lookup(slips, hashed.select("id", word).toDF("other_id", "correction"), "other_id")
+    judged = corrections.join(hashed, "id").join(odd, "id", "left").fillna({"is_odd": False})
+    return judged.select("word", "correction", "is_odd")

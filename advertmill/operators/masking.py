@@ -35,10 +35,23 @@ GENERIC_WORDS = """
 STAFF_ENDINGS = ("ers", "rs", "ians", "ites")
 
 # Small words that stand before or inside a firm's name, and never name it.
-SMALL_WORDS = "a about an and are at by for from in is join meet of on or our s the this to we why with your".split()
+SMALL_WORDS = """
+    a about an and are ask at by call contact for from in is join meet of on or our s see the this to visit we why with
+    your
+""".split()
 
 # Wording after which a capitalized phrase is a firm.
-CUES = ("acquired by", "division of", "on behalf of", "our client", "our partner", "owned by", "subsidiary of")
+CUES = (
+    "acquired by",
+    "division of",
+    "on behalf of",
+    "our client",
+    "our partner",
+    "owned by",
+    "partner with",
+    "partnered with",
+    "subsidiary of",
+)
 
 _FORM = f"(?:{'|'.join(LEGAL_FORMS)}){WORD_END}"
 _SMALL = f"(?:{'|'.join(SMALL_WORDS)}){WORD_END}"
@@ -51,9 +64,16 @@ _JOINT = r"(?: (?:& |and |of )?|, |-)"
 _AS_SUBJECT = r"(?= (?:is|has|needs|offers|seeks|was)\b)"
 _IN_ADDRESS = r"(?=[\p{L}\p{N}-]*+\.\p{L}{2})"
 _PROPER_NOUN = rf"(?!{_SMALL}){_CAPITALIZED}(?: (?:& )?(?!{_SMALL}|{_FORM}){_CAPITALIZED})*+"
-_LEGAL_ENDING = rf"(?:,| &)? {_NOT_IN_LOWER_CASE}(?!Company (?-i:\p{{Lu}})){_FORM}(?!-)"
+# Not legal forms: the state CO, and the first words of "Company Car" and "Limited Term".
+_LEGAL_ENDING = rf"(?:,| &)? {_NOT_IN_LOWER_CASE}(?-i:(?!CO\b|(?i:company|limited) \p{{Lu}})){_FORM}(?!-)"
 _AFTER_CUE = rf"(?<=(?:{'|'.join(CUES)}),? )"
-_UNLISTED_FIRM = rf"(?={_CAPITALIZED})(?<!['’-])(?:{_PROPER_NOUN}{_LEGAL_ENDING}|{_AFTER_CUE}{_PROPER_NOUN})"
+# A run of capitalized words is tried from its first word only, and not again from each later one.
+_RUN_START = (
+    rf"(?={_CAPITALIZED})(?<![\p{{L}}\p{{N}}'’-])"
+    rf"(?:(?<!(?-i:\p{{Lu}})[\p{{L}}\p{{N}}'’-]{{0,30}} )|(?<=\b(?:{'|'.join(SMALL_WORDS + LEGAL_FORMS)}) ))"
+)
+_WITH_LEGAL_FORM = rf"{_RUN_START}{_PROPER_NOUN}{_LEGAL_ENDING}"
+_UNLISTED_FIRM = rf"{_WITH_LEGAL_FORM}|(?={_CAPITALIZED}){_AFTER_CUE}{_PROPER_NOUN}"
 
 # A capitalized word and all that could continue a name: more such words, and words that follow a symbol.
 _NAME_LIKE_PHRASE = (
@@ -64,12 +84,14 @@ _NAME_LIKE_PHRASE = (
 def mask_company_names(listings: DataFrame) -> DataFrame:
     """For current listings: id, the description as `masked`, and the number of names hidden, `n_masked`."""
     in_lower_case = F.regexp_extract_all("description", F.lit(r"\s(\p{Ll}++)(?![\p{L}@/]|\.\p{L})"), 1)
+    firms = F.regexp_extract_all(F.coalesce("description", F.lit("")), F.lit(f"(?iu){_WITH_LEGAL_FORM}"), 0)
     listings = stage(
         listings.select(
             "id",
             "company",
             "description",
             words(_without_form(F.col("company"))).alias("own"),
+            F.array_distinct(F.transform(firms, lambda firm: words(firm)[0])).alias("introduced"),
             F.array_distinct(F.coalesce(in_lower_case, F.array())).alias("in_lower_case"),
             words(F.concat_ws(" ", "title", "location")).alias("in_heading"),
             F.array_distinct(F.regexp_extract_all("description", F.lit(_NAME_LIKE_PHRASE), 0)).alias("phrases"),
@@ -116,18 +138,20 @@ def _any_firm() -> Column:
 def _own_short_forms(telling: Column) -> Column:
     """A pattern for the single words and the initials by which a listing names its employer.
 
-    A word that the listing also uses in lower case, or in its title or location, is doubtful, like a generic one.
+    The first word of any other firm that it has introduced with a legal form counts as well. A word that the listing
+    also uses in lower case, or in its title or location, is doubtful, like a generic one.
     """
     own = F.array_except("own", F.lit(SMALL_WORDS))
     is_whole_name = F.size("own") == 1
-    undoubted = F.array_except(telling, F.concat("in_lower_case", "in_heading"))
+    introduced = F.array_except("introduced", F.lit(GENERIC_WORDS))
+    undoubted = F.array_except(F.concat(telling, introduced), F.concat("in_lower_case", "in_heading"))
     sure = F.filter(undoubted, lambda word: word.rlike(_NAME_LIKE_WORD))
     initials = F.when(F.size(own) > 2, F.upper(F.array_join(F.transform(own, lambda word: word.substr(1, 1)), "")))
     as_listed = literal_pattern(empty_to_null(strip(F.col("company"))))
     return F.format_string(
         rf"{_NOT_IN_LOWER_CASE}(?:%1$s|%2$s(?:{_AS_SUBJECT}|(?={_JOINT}{_NOT_IN_LOWER_CASE}%2$s{WORD_END}))"
         rf"|(?=%3$s)(?<=\b(?:at|join|about) )%3$s)|%3$s{_IN_ADDRESS}|(?-i:%4$s)",
-        _either(F.when(is_whole_name, F.col("own")).otherwise(sure)),
+        _either(F.when(is_whole_name, F.array_union(own, sure)).otherwise(sure)),
         _either(own),
         _either(telling),
         _either(F.array_compact(F.array(as_listed, initials))),

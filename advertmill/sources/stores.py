@@ -119,28 +119,34 @@ class SnapshotTable(_Table):
 
 
 class _GrowingTable(_Table):
-    """A table whose parts add up. `partition` is the name and the value by which it is partitioned, if it is."""
+    """A table whose parts add up. `by_day` names a time by whose date it is partitioned."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None, partition: tuple[str, Column] | None
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, *, by_day: str | None = None
     ):
-        super().__init__(spark, path, schema)
-        self.partition_by, self._partition = partition or (None, None)
+        super().__init__(spark, path, schema, partition_by=by_day and _DAY)
+        self._partition = by_day and F.coalesce(F.col(by_day).cast("date").cast("string"), F.lit("none"))
 
     def exists(self) -> bool:
         """Whether any complete write has left files."""
         return bool(self._folders)
 
+    @cached_property
+    def _first_listing(self) -> str:
+        return self._list_folders(f"{_PART}=*")
+
     @cached_property
     def _folders(self) -> dict[str, list[_Folder]]:
         """The complete folders of each partition, oldest first."""
         folders = defaultdict(list)
-        for partition, folder in self._find_folders(f"{_PART}=*"):
+        for partition, folder in self._complete(self._first_listing):
             folders[partition].append(folder)
         return folders
 
-    def _find_folders(self, parts: str) -> list[tuple[str, _Folder]]:
-        listing = self._list(f"{parts}/[a-z]*" if self.partition_by else parts)
+    def _list_folders(self, parts: str) -> str:
+        return self._list(f"{parts}/[a-z]*" if self.partition_by else parts)
+
+    def _complete(self, listing: str) -> list[tuple[str, _Folder]]:
         if self.partition_by and re.search(rf"/{_PART}=[\w-]+/(?!{self.partition_by}=)", listing):
             raise ValueError(f"the table at {self.path} is not partitioned by {self.partition_by}")
         found = re.findall(rf"/(({_PART}=(\d+)-[\w-]+)(?:/\w+=([^,}}]+))?)", listing)
@@ -154,7 +160,7 @@ class _GrowingTable(_Table):
         """The stored partitions in which the rows belong: some days of the calendar, or some of the buckets."""
         if rows is None or not self.partition_by or not self._folders:
             return list(self._folders)
-        touched = rows.select(self._partition.cast("string")).distinct().collect()
+        touched = rows.select(self._partition).distinct().collect()
         return [partition for (partition,) in touched if partition in self._folders]
 
     def _row_schema(self) -> StructType:
@@ -165,22 +171,17 @@ class _GrowingTable(_Table):
         """Write a part. In the partitions named as `whole`, it takes the place of all earlier parts."""
         folders = self._folders
         if self.partition_by:
-            partition = self._partition.cast("string")
+            partition = self._partition
             marked = F.when(partition.isin(*whole), F.concat(partition, F.lit(_WHOLE))).otherwise(partition)
             # Few files per folder, yet a folder with a large share of the rows is split over many tasks.
             rows = rows.withColumn(self.partition_by, marked).hint("rebalance", self.partition_by)
         self._write(rows, number)
-        for partition, folder in self._find_folders(self._parts[number]):
+        for partition, folder in self._complete(self._list_folders(self._parts[number])):
             folders[partition].append(folder)
 
 
 class LogTable(_GrowingTable):
-    """A table that only grows, such as an outbox. `by_day` names a time by which it is partitioned."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, *, by_day: str | None = None
-    ):
-        super().__init__(spark, path, schema, by_day and (_DAY, F.col(by_day).cast("date")))
+    """A table that only grows, such as an outbox."""
 
     def read(self, days_of: DataFrame | None = None) -> DataFrame:
         """The whole log, or only the days on which the rows of `days_of` fall."""
@@ -230,15 +231,16 @@ class KeyedTable(_GrowingTable):
         by_day: str | None = None,
         compact_every: int = 16,
     ):
-        super().__init__(spark, path, schema, by_day and (_DAY, F.col(by_day).cast("date")))
+        super().__init__(spark, path, schema, by_day=by_day)
         self.keys = list(keys)
         self.compact_every = compact_every
         if not by_day:
-            stored = re.search(rf"/{_BUCKET}(\d+)=", self._list(f"{_PART}=*/{_BUCKET}*"))
+            self.partition_by = _BUCKET
+            stored = re.search(rf"/{_BUCKET}(\d+)=", self._first_listing)
             wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_BUCKETS)
             n_buckets = int(stored[1]) if stored else wanted
-            self.partition_by = f"{_BUCKET}{n_buckets}"
-            self._partition = F.pmod(F.xxhash64(F.col(keys[0]).cast("string")), F.lit(n_buckets))
+            self.partition_by += str(n_buckets)
+            self._partition = F.pmod(F.xxhash64(F.col(keys[0]).cast("string")), F.lit(n_buckets)).cast("string")
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of `matching` on its key columns.
@@ -270,7 +272,7 @@ class KeyedTable(_GrowingTable):
         if due:
             changes = stage(changes)
             due.intersection_update(self._partitions_of(changes))
-            is_due = self._partition.cast("string").isin(*due)
+            is_due = self._partition.isin(*due)
             newest = changes.where(is_due).withColumn(_PART, F.lit(f"{number:010d}"))
             merged = self._newest(self._versions(due).unionByName(newest)).withColumn(_REMOVED, F.lit(False))
             # The removals stay, so that a partition which they empty still gets a folder.

@@ -64,6 +64,9 @@ def test_short_forms_long_names_and_firms_outside_the_feed_are_hidden(spark):
         ("Oak", "Meet Blue Ridge Mountain Coffee Roasters LLC today", "Meet # today"),
         ("Green Vale Hill Tea Traders Ltd", "Green Vale, or GVHTT, sells green tea", "#, or #, sells green tea"),
         ("Oak", "Our client Microsoft and Zentrix Logistics Corporation hire", "Our client # and # hire"),
+        ("Oak", "Ask Yorvex Foods Limited; Yorvex pays well", "Ask #; # pays well"),
+        ("The Co", "The Co needs help. The team grows", "# needs help. The team grows"),
+        ("Oak", "SHOUT " * 5000, "SHOUT " * 5000),
         ("Oak", "About The Company: Free Company Car, limited use", "About The Company: Free Company Car, limited use"),
     ]
     namesakes = [(f"Quorvane {letter}ex", "Cook", "") for letter in "ABCDEFGHIJ"] + [("Oak", "Quorvane Driver", "")]
@@ -145,6 +148,7 @@ def test_what_carries_information_is_left_alone(spark):
         "See https://elm.example/seperate?a,bc or write to recieve@elm.example",
         "Ask Ms Shcedule about the trainer and an SQL test, a one-off for a European unit",
         "# Duties \r\n  - Plan a or b\n\n---\n",
+        "z" * 5000,
         "",
         None,
     ]
