@@ -25,6 +25,8 @@ MAX_TERMS = 10_000
 # A text of this many words halves the weight of each term in it.
 _HALVING_WORDS = 200
 _STEM_LETTERS = range(4, 9)
+# A longer word is learned by its stems, since the automaton recurses once for each letter of a term.
+_LONGEST_TERM = 100
 # A learned term must be this much of a toxic word, with this log-likelihood ratio against chance.
 _MIN_TOXIC_SHARE = 0.75
 _MIN_SIGNIFICANCE = 10.0
@@ -122,9 +124,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         return []
     word = F.col("word")
     stems = (F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in _STEM_LETTERS)
+    whole = F.when(F.length(word).between(1, _LONGEST_TERM), word)
     terms = (
-        uses.where(word != "")
-        .withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
+        uses.withColumn("term", F.explode(F.array_compact(F.array(whole, *stems))))
         .groupBy("term")
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"))
     )

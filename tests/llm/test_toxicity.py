@@ -74,6 +74,13 @@ def test_learning_finds_new_insults_and_their_stem_but_not_the_words_of_a_much_c
     assert [score >= THRESHOLD for score in scores] == [True, False, False, False]
 
 
+def test_a_word_of_a_million_letters_is_learned_by_its_stems(spark):
+    texts = ["xyz" * 333_333] * 3 + [prose(n, 50) for n in range(30)]
+    labels = documents(spark, [(doc_id, int(doc_id < 3)) for doc_id in range(len(texts))], LABELS)
+    lexicon = learn_lexicon(documents(spark, enumerate(texts)), labels)
+    assert evaluate(spark, lambda text: toxicity(text, lexicon) >= THRESHOLD, texts[2:4]) == [True, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_without_toxic_examples_the_lexicon_stays(spark, labels):
     assert learn_lexicon(documents(spark, [(1, "text")]), documents(spark, labels, LABELS)) == ENGLISH
