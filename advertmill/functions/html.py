@@ -55,7 +55,9 @@ def _without_templates(html: Column) -> Column:
         return bind(depths, lambda found: F.array_join(F.filter(pieces, lambda _, place: found[place] == 0), ""))
 
     cut = F.regexp_extract_all(html, F.lit(_UP_TO_TEMPLATE_TAG), 0)
-    return F.when(html.rlike("<(?i:template)"), bind(cut, outermost)).otherwise(html)
+    # Plain searches rule most pages out faster than a pattern would.
+    may_have_one = html.contains("<te") | html.contains("<tE") | html.contains("<T")
+    return F.when(may_have_one, bind(cut, outermost)).otherwise(html)
 
 
 def _running_depths(steps: Column) -> Column:
@@ -110,10 +112,11 @@ def _entity_character(name: Column) -> Column:
 
 def _code_point_character(code: Column) -> Column:
     unusable = (code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF)
+    first, *_, last = _WINDOWS_CODES
     windows = F.lit(unescape("".join(f"&#{number};" for number in _WINDOWS_CODES)))
     return (
         F.when(unusable, "\N{REPLACEMENT CHARACTER}")
-        .when(code.isin(*_WINDOWS_CODES), F.substr(windows, code - _WINDOWS_CODES.start + 1, F.lit(1)))
+        .when(code.between(first, last), F.substr(windows, code - first + 1, F.lit(1)))
         .otherwise(F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32"))
     )
 

@@ -91,7 +91,9 @@ def judge_by_phrases(
     threshold: float = settings.SOFT_404_THRESHOLD,
 ) -> DataFrame:
     """Like `judge_by_model`, with a `score` from telltale phrases."""
-    scored = current_verdicts(page_snapshots, score=soft_404_evidence(F.col("html"), phrases)["score"])
+    judged = current_verdicts(page_snapshots, score=soft_404_evidence(F.col("html"), phrases)["score"])
+    # Where the posts measure small enough to broadcast, Spark moves this filter to the scan and reads only their pages.
+    scored = judged.join(links.select(F.col("footnote").alias("url")).distinct(), "url", "left_semi")
     return flag_invalid(attach_post_pages(links, scored), "score", threshold)
 
 
