@@ -22,7 +22,7 @@ def with_direct_link(listings: DataFrame) -> DataFrame:
 def only_linked(pages: DataFrame, listings: DataFrame) -> DataFrame:
     """The rows of current `pages` that the listings link to.
 
-    Where the listings measure small enough to broadcast, Spark moves this filter down to the scan of the crawl.
+    Where the listings measure small enough to broadcast, Spark applies this filter before the crawl is shuffled.
     """
     return pages.join(listings.select(F.col("job_url_direct").alias("url")).distinct(), "url", "left_semi")
 
