@@ -1,24 +1,25 @@
 """Ranks, running totals, neighbours and as-of joins over groups of any size.
 
-A window partitioned by key sends all rows of a key to one task. Here the rows are range-partitioned by key
-and order instead, which cuts a hot key into consecutive slices as large as everyone else's. Windows run inside
-the slices, and one summary row per slice carries totals and last values over the cuts.
+A window partitioned by key sends all rows of a key to one task. Here a hot key is first cut into consecutive
+slices of about one partition each. A row finds its slice among a few fixed cuts, so the only shuffle is the
+window's own. Windows run inside the slices, and one summary row per slice carries totals and last values over the
+cuts. The cuts come from a sample, and the results are the same wherever they fall.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from advertmill.sources.tables import literal_table
-from advertmill.sources.workspace import checkpoint
+from advertmill.sources.workspace import checkpoint, stage
 
 _SLICE = "_slice"
 _GROUP = "_group"
 _CARRIED = "_carried"
+_SAMPLES_PER_SLICE = 40
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Scan(NamedTuple):
@@ -61,16 +62,20 @@ class OrderedGroups:
     sliced: DataFrame
     key: str
     order: tuple[str, ...]
-    cut_keys: frozenset
+    cut_groups: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Self:
-        """Slice the rows. The cuts come from a sample, so a checkpoint fixes them for all later steps."""
-        sliced = checkpoint(rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id()))
-        group = F.struct(key)
-        ends = sliced.groupBy(_SLICE).agg(F.min(group).alias("first"), F.max(group).alias("last")).collect()
-        cut_keys = frozenset(left.last[key] for left, right in pairwise(sorted(ends)) if left.last == right.first)
-        return cls(sliced, key, tuple(order), cut_keys)
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[str], store: Callable[[DataFrame], DataFrame] = stage
+    ) -> Self:
+        """Slice the rows. They are read several times, so `store` computes them once, without moving them."""
+        stored = store(rows)
+        position = F.struct(F.struct(key).alias(_GROUP), *order)
+        cuts, n_cuts = _hot_key_cuts(stored, position)
+        if not n_cuts:
+            return cls(stored.withColumn(_SLICE, F.lit(0)), key, tuple(order), None)
+        cut_groups = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(cuts[_GROUP]).alias(_GROUP))
+        return cls(stored.withColumn(_SLICE, _count_below(position, cuts, n_cuts)), key, tuple(order), cut_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -87,16 +92,13 @@ class OrderedGroups:
         # Led by a hash, the window's sort settles most comparisons without looking at the keys.
         piece = [F.xxhash64(_SLICE, self.key), _SLICE, self.key]
         scanned = values.withColumns(_over_passed_rows(scans, piece, self.order))
-        if not self.cut_keys:
+        if self.cut_groups is None:
             return replace(self, sliced=scanned)
 
         # Fewer groups are cut than there are slices, and a slice meets two of them at most. Both broadcasts are
         # therefore bounded by the number of shuffle partitions. Inside a struct, a null key equals itself.
         group = F.struct(self.key)
-        cut = literal_table(values.sparkSession, zip(self.cut_keys), values.select(self.key).schema)
-        in_cut_groups = values.withColumn(_GROUP, group).join(
-            F.broadcast(cut.select(group.alias(_GROUP))), _GROUP, "left_semi"
-        )
+        in_cut_groups = values.withColumn(_GROUP, group).join(F.broadcast(self.cut_groups), _GROUP, "left_semi")
         summaries = in_cut_groups.groupBy(_SLICE, _GROUP).agg(*_over_whole_slice(scans, self.order))
         carried = summaries.withColumns(_over_passed_rows(scans, [_GROUP], [_SLICE])).select(
             _SLICE, _GROUP, F.struct(*scans).alias(_CARRIED)
@@ -106,6 +108,37 @@ class OrderedGroups:
         return replace(self, sliced=joined.withColumns(complete).drop(_GROUP, _CARRIED))
 
 
+def _hot_key_cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
+    """A sorted constant array of the positions at which hot groups are cut, and its length.
+
+    There are fewer cuts than shuffle partitions, at even steps through a sample of a few dozen rows per partition.
+    A cut is left out unless its group fills the quarter step before it, so small groups stay whole.
+    """
+    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(n_slices * _SAMPLES_PER_SLICE / max(rows.count(), 1), 1.0)
+    positions = rows.select(position.alias("position")).sample(fraction, seed=0)
+    sampled = positions.agg(F.sort_array(F.collect_list("position")).alias("sample"))
+    step = F.ceil(F.size("sample") / n_slices)
+
+    def is_cut(own: Column, place: Column) -> Column:
+        earlier = F.get("sample", (place - F.ceil(step / 4)).cast("int"))
+        return (place % step == 0) & (own[_GROUP] == earlier[_GROUP])
+
+    # As JSON, positions of any type become one literal of the plan.
+    chosen = F.filter("sample", is_cut)
+    written, n_cuts = sampled.select(F.to_json(chosen, _EXACT_TIMES), F.size(chosen)).first()
+    return F.sort_array(F.from_json(F.lit(written), sampled.schema["sample"].dataType, _EXACT_TIMES)), n_cuts
+
+
+def _count_below(position: Column, cuts: Column, n_cuts: int) -> Column:
+    """How many of the sorted cuts are at or before a position, by bisection."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(n_cuts.bit_length()))]), F.lit(0), advance)
+
+
 def _over_passed_rows(
     scans: Mapping[str, Scan], partition: Sequence[Column | str], order: Sequence[str]
 ) -> dict[str, Column]:
@@ -215,7 +248,8 @@ def count_within(spans: DataFrame, events: DataFrame, key: str, event_order: tup
     )
     is_event, ahead, upcoming = F.col("_kind") == happening, F.col("_ahead"), F.col("_upcoming")
     merged = marks.unionByName(moments, allowMissingColumns=True)
-    counted = OrderedGroups.of(merged, key, ["_time", "_kind", "_tiebreak"]).scan(
+    # Streams count in every batch. Spark removes a checkpoint after use, where staged tables would pile up.
+    counted = OrderedGroups.of(merged, key, ["_time", "_kind", "_tiebreak"], store=checkpoint).scan(
         _ahead=sum_after(is_event.cast("long")), _upcoming=first_after(F.when(is_event, F.col("_time")))
     )
     return (

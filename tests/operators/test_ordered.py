@@ -15,7 +15,7 @@ from advertmill.operators.ordered import (
     sum_before,
 )
 from advertmill.sources.tables import literal_table
-from tests.helpers import in_order, rows_of
+from tests.helpers import in_order, recording_plans, rows_of, shuffled_columns
 
 KEYS = ["hot"] * 6 + ["a", "b", "z", None, None]
 
@@ -50,6 +50,39 @@ def test_a_hot_key_is_spread_over_slices(spark):
     assert max(size["count"] for size in sizes) < 4500
 
 
+def test_small_groups_are_not_cut(spark):
+    rows = spark.range(9000).select((F.col("id") % 3000).alias("k"), "id")
+    groups = OrderedGroups.of(rows, "k", ["id"])
+    assert groups.cut_groups is None
+    assert groups.scan(n=sum_before(F.lit(1))).rows.where("n = id div 3000").count() == 9000
+
+
+@pytest.mark.parametrize(
+    "order",
+    [
+        "timestamp_micros(id)",
+        "cast(timestamp_micros(id) AS timestamp_ntz)",
+        "unhex(lpad(hex(id), 4, '0'))",
+        "if(id = 899, double('nan'), (id - 450) / 7d)",
+        "struct(int(null) AS nothing, format_string('é %04d', id) AS label)",
+    ],
+)
+def test_a_hot_null_key_is_cut_by_an_order_of_any_type(spark, order):
+    rows = spark.range(900).selectExpr("struct(string(null) AS source) AS k", f"{order} AS t", "id")
+    groups = OrderedGroups.of(rows, "k", ["t"]).scan(n=sum_before(F.lit(1)))
+    found = groups.sliced.select("id", "n", "_slice").collect()
+    assert sorted(row[:2] for row in found) == [(place, place) for place in range(900)]
+    assert len({row["_slice"] for row in found}) == 3
+
+
+def test_only_the_window_shuffles_the_rows(spark):
+    session = spark.newSession()
+    rows = session.range(900).selectExpr("least(id, 300) AS k", "id", "string(id) AS payload")
+    with recording_plans(session) as plans:
+        OrderedGroups.of(rows, "k", ["id"]).scan(n=sum_before(F.lit(1))).rows.collect()
+    assert sum("payload" in shuffled_columns([plan]) for plan in plans) == 1
+
+
 @pytest.mark.parametrize("pick", [last_before, first_after, max_before])
 def test_as_of_join_matches_a_search_of_all_events(session, pick):
     dice = random.Random(5)
