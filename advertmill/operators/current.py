@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.operators.keyed import latest
+from advertmill.sources.tables import spread_in_place
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -25,7 +26,8 @@ def current_verdicts(page_snapshots: DataFrame, **verdicts: Column) -> DataFrame
     shuffled. That spends some searching on old fetches, so a verdict should test the response code first.
     """
     computed = (verdict.alias(name) for name, verdict in verdicts.items())
-    return current_pages(page_snapshots.select("url", *FETCH_ORDER, "response_code", *computed)).drop(*FETCH_ORDER)
+    judged = spread_in_place(page_snapshots, "fetch_id").select("url", *FETCH_ORDER, "response_code", *computed)
+    return current_pages(judged).drop(*FETCH_ORDER)
 
 
 def current_job_html(format_replies: DataFrame) -> DataFrame:

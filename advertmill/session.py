@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Spark removes a checkpoint once nothing refers to it, so a long-running stream does not pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job's generated classes outnumber the default cache, and a stream needs the same ones in every batch. No job
+    # adds classes of its own to a session, so one class loader can serve them all.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,14 +1,18 @@
 """The input tables. Each is a Parquet file or folder named `<table>.parquet` inside the input folder."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from advertmill.sources.schemas import SCHEMAS
 
+_MOST_READERS_PER_SPLIT = 4
+
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema."""
@@ -47,6 +51,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small_scan(rows) else rows
 
 
+def spread_in_place(rows: DataFrame, key: str) -> DataFrame:
+    """Like `spread`, without a shuffle: idle cores read the same splits, and each keeps its share of the keys.
+
+    Every row is in exactly one share. It pays where working on a row costs far more than reading it. A scan that
+    keeps over half of the cores busy is left as it is.
+    """
+    n_splits = max(rows.select(key).rdd.getNumPartitions(), 1)
+    n_readers = min(rows.sparkSession.sparkContext.defaultParallelism // n_splits, _MOST_READERS_PER_SPLIT)
+    if n_readers < 2:
+        return rows
+    share = F.pmod(F.xxhash64(key), F.lit(n_readers))
+    return reduce(DataFrame.union, (rows.where(share == reader) for reader in range(n_readers)))
+
+
 def gather(rows: DataFrame) -> DataFrame:
     """Read a scan in about one task per core, without a shuffle.
 
