@@ -13,6 +13,7 @@ from advertmill.streaming.exposures import log_per_view_exposures, log_sticky_ex
 from advertmill.streaming.links import monitor_links
 from advertmill.streaming.listings import queue_qualified_listings
 from advertmill.streaming.sessions import track_sessions
+from advertmill.streaming.verdicts import judge_fetches
 
 Job = Callable[..., DataFrame]
 
@@ -23,6 +24,7 @@ STREAMED_TABLES: dict[Job, tuple[str, ...]] = {
     count_arms: ("exposure_beacons",),
     match_presses: ("exposure_beacons", "continue_events"),
     monitor_links: ("page_snapshots",),
+    judge_fetches: ("page_snapshots",),
     queue_qualified_listings: ("listings",),
     track_sessions: ("visits",),
 }

@@ -92,7 +92,12 @@ def judge_by_phrases(
 ) -> DataFrame:
     """Like `judge_by_model`, with a `score` from telltale phrases."""
     scored = current_verdicts(page_snapshots, score=soft_404_evidence(F.col("html"), phrases)["score"])
-    return flag_invalid(attach_post_pages(links, scored), "score", threshold)
+    return judge_by_scores(links, scored, threshold)
+
+
+def judge_by_scores(links: DataFrame, scored: DataFrame, threshold: float = settings.SOFT_404_THRESHOLD) -> DataFrame:
+    """Like `judge_by_phrases`, where each `url` already has the response_code and score of its current page."""
+    return flag_invalid(attach_post_pages(links, scored.select("url", "response_code", "score")), "score", threshold)
 
 
 def flag_invalid(checked: DataFrame, score: str, threshold: float = settings.SOFT_404_THRESHOLD) -> DataFrame:

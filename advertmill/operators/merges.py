@@ -52,14 +52,16 @@ def merge_fetches(batch: DataFrame, path: str) -> DataFrame:
     """
     fetches = latest(batch, "url", FETCH_ORDER)
     answered = batch.where(succeeded()).groupBy("url").agg(F.max("fetched_at").alias("last_ok_at"))
-    successes = _keep_later(answered, f"{path}/successes", ["last_ok_at"])
-    return _keep_later(fetches, f"{path}/current", FETCH_ORDER).join(successes, "url", "left")
+    successes = KeyedTable(batch.sparkSession, f"{path}/successes", ["url"], answered.schema)
+    current = KeyedTable(batch.sparkSession, f"{path}/current", ["url"], fetches.schema)
+    keep_later(successes, answered, ["last_ok_at"])
+    keep_later(current, fetches, FETCH_ORDER)
+    return current.read().join(successes.read(), "url", "left")
 
 
-def _keep_later(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
-    """Store the rows that come later in `order` than the stored one of their url, and return the table."""
-    table, rank = KeyedTable(rows.sparkSession, path, ["url"], rows.schema), F.struct(*order)
-    stored = table.read(matching=rows.select("url")).select("url", rank.alias("_stored"))
-    compared = rows.join(stored, "url", "left")
-    table.upsert(compared.where(F.col("_stored").isNull() | (rank > F.col("_stored"))).drop("_stored"))
-    return table.read()
+def keep_later(table: KeyedTable, rows: DataFrame, order: Sequence[str], number: int | None = None) -> None:
+    """Store those `rows`, one per key, that come later in `order` than the stored row of their key."""
+    rank = F.struct(*order)
+    stored = table.read(matching=rows.select(*table.keys)).select(*table.keys, rank.alias("_stored"))
+    compared = rows.join(stored, table.keys, "left")
+    table.upsert(compared.where(F.col("_stored").isNull() | (rank > F.col("_stored"))).drop("_stored"), number)

@@ -159,6 +159,20 @@ def test_a_late_fetch_takes_its_place_in_a_links_history(spark, tmp_path):
     ]
 
 
+def test_a_link_keeps_the_verdict_of_its_latest_fetch_under_each_set_of_rules(spark, tmp_path):
+    def verdicts(**rules):
+        return rows_of(stream.run(**rules).select("url", "fetch_id", "qualifications", "score"))
+
+    stream = Harness(spark, tmp_path, "judge_fetches")
+    stream.land(page_snapshots=[fetch(1, "a", 5, 200, "Qualifications"), fetch(2, "b", 5, 200, "Qualifications")])
+    stream.stop_at_write(1)
+    assert verdicts() == [("a", 1, 1, 0.0), ("b", 2, 1, 0.0)]
+    stream.forget_last_commit()
+    stream.land(page_snapshots=[fetch(3, "a", 4, 404), fetch(4, "b", 5, 200, "Expired"), fetch(5, "c", 0, None)])
+    assert verdicts() == [("a", 1, 1, 0.0), ("b", 4, 0, 0.4), ("c", 5, 0, None)]
+    assert verdicts(keywords=["expired"]) == [("a", 1, 0, 0.0), ("b", 4, 1, 0.4), ("c", 5, 0, None)]
+
+
 def test_a_listing_is_queued_when_it_first_qualifies(spark, tmp_path):
     def scrape(listing_id, day, link):
         return {"id": listing_id, "site": "indeed", "scraped_at": at(days=day), "job_url_direct": link}
