@@ -123,7 +123,7 @@ def physical_plan(rows: DataFrame) -> str:
 def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
     """On exit, the list holds the physical plan of everything that this thread ran inside, stored steps included."""
     context, tag, plans = spark.sparkContext, uuid4().hex, []
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    [log] = Path(context.getConf().get("spark.eventLog.dir")).glob("local-*")
     start = log.stat().st_size
     context.addJobTag(tag)
     try:
