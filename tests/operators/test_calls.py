@@ -79,6 +79,29 @@ def test_delivery_is_paced_and_keeps_a_receipt_for_every_request(spark, log):
     assert all((later - earlier).total_seconds() >= 0.1 for earlier, later in pairwise(times))
 
 
+def start_times(spark, log, n_requests, sender, pace):
+    rows = [(str(number), "site", "") for number in range(n_requests)]
+    outbox = literal_table(spark, rows, "request_key STRING, target STRING, body STRING").coalesce(1)
+    times = sorted(row.called_at for row in deliver(outbox, sender, log, pace).collect())
+    return [(moment - times[0]).total_seconds() for moment in times]
+
+
+def test_the_time_of_a_call_counts_toward_the_wait_for_the_next(spark, log):
+    def sender(request_key, target, body):
+        time.sleep(0.2)
+        return 200, "ok"
+
+    starts = start_times(spark, log, 5, sender, Pace(concurrency=1, calls_per_second=4))
+    assert 0.249 < min(later - earlier for earlier, later in pairwise(starts)) < 0.4
+
+
+def test_the_rate_is_reached_and_kept_with_fewer_cores_than_allowed_calls(spark, log):
+    cores = spark.sparkContext.defaultParallelism
+    starts = start_times(spark, log, 80, lambda *_: (200, "ok"), Pace(concurrency=8 * cores, calls_per_second=40))
+    assert len(starts) == 80 and starts[-1] < 8
+    assert max(sum(start <= other < start + 1 for other in starts) for start in starts) <= 40 + cores
+
+
 def test_a_retry_sends_only_what_met_a_passing_error(spark, log):
     rows = [(code, "site", "") for code in ("201", "400", "503")]
     outbox = literal_table(spark, rows, "request_key STRING, target STRING, body STRING")
