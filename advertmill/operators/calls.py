@@ -6,6 +6,7 @@ way. Spark may also repeat the task of a lost executor: every request is made at
 """
 
 import math
+import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from advertmill.operators.keyed import latest, lookup
 from advertmill.operators.ordered import continue_ids, numbered
 from advertmill.operators.responses import is_passing_error
 from advertmill.sources.stores import LogTable
-from advertmill.sources.workspace import scratch_folder, stage
+from advertmill.sources.workspace import list_paths, scratch_folder, session_settings
 
 # A request's text -> the reply.
 Model = Callable[[str], str]
@@ -33,6 +34,11 @@ Sender = Callable[[str, str, str], tuple[int, str]]
 # An address -> the status after any redirects, the address where they ended, and the body.
 Fetcher = Callable[[str], tuple[int, str, str]]
 
+# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
+_IDS_PER_TASK = 2**33
+# Spark then neither splits a file nor packs two together, so a lane's file reaches its task without a shuffle.
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -149,9 +155,9 @@ def call_once(
     schema = StructType.fromDDL(
         f"request_key STRING, run_time TIMESTAMP_NTZ, called_at TIMESTAMP_NTZ, {answer}, error STRING"
     )
-    arrow_schema, run_time = to_arrow_schema(schema), log.run_time
+    spark, arrow_schema, run_time = requests.sparkSession, to_arrow_schema(schema), log.run_time
     # A lane is a task that makes one call at a time. One that waited for a core would leave its share of the rate idle.
-    n_lanes = min(pace.concurrency, _task_slots(requests.sparkSession))
+    n_lanes = min(pace.concurrency, _task_slots(spark))
     interval = n_lanes / pace.calls_per_second
 
     def attempt(row: dict) -> dict:
@@ -170,12 +176,16 @@ def call_once(
         for batch in batches:
             yield pa.RecordBatch.from_pylist([attempt(row) for row in batch.to_pylist()], arrow_schema)
 
-    results = LogTable(requests.sparkSession, log.path, schema)
+    results = LogTable(spark, log.path, schema)
     done = results.read() if settled is None else results.read().where(settled)
-    lane, *order = queue
-    for wave in _waves(requests.join(done, "request_key", "left_anti"), order, pace.calls_per_wave):
-        in_turn = wave.repartition(n_lanes, lane).sortWithinPartitions("turn")
-        results.append(in_turn.mapInArrow(work, schema))
+    pending = requests.join(done, "request_key", "left_anti")
+    if queue == ("request_key",):
+        waves = _waves(_deal_evenly(pending, n_lanes, pace.calls_per_wave))
+    else:
+        dealt = _deal_in_turn(pending, queue, n_lanes, pace.calls_per_wave)
+        waves = (wave.sortWithinPartitions("turn") for wave in _waves(dealt))
+    with session_settings(spark, _ONE_TASK_PER_FILE):
+        results.extend(wave.mapInArrow(work, schema) for wave in waves)
     return results.read()
 
 
@@ -189,15 +199,33 @@ def _task_slots(spark: SparkSession) -> int:
     return slots
 
 
-def _waves(pending: DataFrame, order: list[str], wave_size: int) -> Iterator[DataFrame]:
-    """Give each request its `turn`, store the requests by wave, and hand out one wave's folder after another."""
-    spark = pending.sparkSession
-    keys = stage(pending.select(*order, "request_key"))
-    n_waves, folder = math.ceil(keys.count() / wave_size), scratch_folder(spark)
-    if not n_waves:
-        return
+def _deal_evenly(pending: DataFrame, n_lanes: int, wave_size: int) -> DataFrame:
+    """Give a `wave` and a `lane` to requests that may be made in any order.
+
+    A request may be a whole page, so it is computed once and not moved: each task cuts its own rows into waves,
+    named after their first row. Only a task's last wave can be short.
+    """
+    placed = pending.coalesce(_task_slots(pending.sparkSession)).withColumn("_id", F.monotonically_increasing_id())
+    place = F.col("_id") % _IDS_PER_TASK % wave_size
+    # No result could name a request without a key. Filtering any earlier would compute every key twice.
+    keyed = placed.where(F.col("request_key").isNotNull())
+    return keyed.withColumns({"wave": F.col("_id") - place, "lane": place % n_lanes}).drop("_id")
+
+
+def _deal_in_turn(pending: DataFrame, queue: tuple[str, ...], n_lanes: int, wave_size: int) -> DataFrame:
+    """Give each request its `turn` among all, the `wave` in which that falls, and the `lane` of its queue."""
+    shared, *order = queue
+    keys = pending.select(*order, "request_key")
     queued = pending.join(numbered(keys, keys.columns, "turn").drop(*order), "request_key")
-    by_wave = queued.withColumn("wave", F.floor(F.col("turn") / wave_size)).hint("rebalance", "wave")
-    by_wave.write.parquet(folder, partitionBy="wave")
-    for wave in range(n_waves):
-        yield spark.read.schema(queued.schema).parquet(f"{folder}/wave={wave}")
+    places = {"wave": F.floor(F.col("turn") / wave_size), "lane": F.pmod(F.hash(shared), F.lit(n_lanes))}
+    return queued.withColumns(places).repartition(*places)
+
+
+def _waves(dealt: DataFrame) -> Iterator[DataFrame]:
+    """Store the requests at once, in one file per `wave` and `lane`, and hand out one wave's folder after another."""
+    spark = dealt.sparkSession
+    folder = scratch_folder(spark)
+    dealt.write.option("maxRecordsPerFile", 0).parquet(folder, partitionBy=["wave", "lane"], compression="zstd")
+    reader = spark.read.schema(dealt.drop("wave", "lane").schema).option("recursiveFileLookup", True)
+    waves = re.findall(r"/wave=(\d+)[,}]", list_paths(spark, f"{folder}/wave=*"))
+    return (reader.parquet(f"{folder}/wave={wave}") for wave in sorted(waves, key=int))

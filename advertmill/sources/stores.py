@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from advertmill.sources.workspace import stage
+from advertmill.sources.workspace import list_paths, stage
 
 _PART = "table_part"
 _DAY = "table_day"
@@ -74,11 +74,7 @@ class _Table:
         return {int(number): name for name, number in names[start:]}
 
     def _list(self, pattern: str) -> str:
-        """The matching paths as one text, which costs one call into the JVM however many there are."""
-        apache = self.spark._jvm.org.apache
-        wanted = apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        found = wanted.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(wanted)
-        return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+        return list_paths(self.spark, f"{self.path}/{pattern}")
 
     def _write(self, rows: DataFrame, number: int, suffix: str = "") -> None:
         parts, name = self._parts, f"{_PART}={number:010d}-{uuid4().hex[:12]}{suffix}"
@@ -176,7 +172,8 @@ class _GrowingTable(_Table):
             # Few files per folder, yet a folder with a large share of the rows is split over many tasks.
             rows = rows.withColumn(self.partition_by, marked).hint("rebalance", self.partition_by)
         self._write(rows, number)
-        for partition, folder in self._complete(self._list_folders(self._parts[number])):
+        part = self._parts[number]
+        for partition, folder in self._complete(self._list_folders(part) if self.partition_by else f"/{part}"):
             folders[partition].append(folder)
 
 
@@ -197,6 +194,12 @@ class LogTable(_GrowingTable):
             self._add(rows, number)
         return self._rows([f"{self.path}/{self._parts[number]}"])
 
+    def extend(self, batches: Iterable[DataFrame]) -> None:
+        """Add one batch after another, each complete before the next begins, and read nothing back."""
+        for rows in batches:
+            self.schema = rows.schema
+            self._add(rows, self.next_number())
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key is new, and return the whole table. `rows` must hold each key once."""
         self.schema = rows.schema

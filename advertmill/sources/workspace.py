@@ -3,6 +3,8 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/advertmill-{uuid4().hex}"
 
 
+def list_paths(spark: SparkSession, pattern: str) -> str:
+    """The matching paths as one text, `{a,b}`, which costs one call into the JVM however many there are."""
+    apache = spark._jvm.org.apache
+    wanted = apache.hadoop.fs.Path(pattern)
+    found = wanted.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(wanted)
+    return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the code inside, and put them back however it ends."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -1,13 +1,17 @@
 import time
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from advertmill.operators.calls import CallLog, Pace, deliver, enrich, fetch
 from advertmill.sources.stores import LogTable
 from advertmill.sources.tables import literal_table
+from advertmill.sources.workspace import session_settings
 from tests.helpers import Stopped, at, rows_of, stopping_at_write
 
 
@@ -110,6 +114,12 @@ def test_a_retry_sends_only_what_met_a_passing_error(spark, log):
     assert rows_of(receipts.where("response_body = 'second'").select("request_key")) == [("503",)]
 
 
+def test_a_request_without_a_key_is_not_sent(spark, log):
+    rows = [("1", "site", ""), (None, "site", "")]
+    outbox = literal_table(spark, rows, "request_key STRING, target STRING, body STRING")
+    assert rows_of(deliver(outbox, lambda *_: (200, "ok"), log, Pace()).select("request_key")) == [("1",)]
+
+
 def test_another_run_repeats_the_failures_and_no_reply(spark, log):
     enrich(requests(spark, "a", "b"), {"a": "first"}.get, log, Pace(1))
     results = enrich(requests(spark, "a", "b"), lambda _: "second", CallLog(log.path, at(days=9999)), Pace(1))
@@ -124,6 +134,49 @@ def test_waves_do_not_list_the_parts_before_them(spark, log):
     assert sum("table_part=*" in call.args[1] for call in listing.call_args_list) == 2
 
 
+def test_a_further_wave_costs_one_spark_job(spark, tmp_path):
+    def count_jobs(n_waves):
+        folder, context = str(tmp_path / str(n_waves)), spark.sparkContext
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        try:
+            enrich(requests(spark, *map(str, range(n_waves))), str.upper, CallLog(folder), Pace(2, calls_per_wave=1))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(folder))
+
+    assert count_jobs(6) - count_jobs(3) == 3
+
+
+def test_the_requests_are_computed_once(spark, log):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    texts = requests(spark, *"abcde").mapInArrow(counting, "request STRING")
+    assert enrich(texts, str.upper, log, Pace(2)).count() == 5
+    assert computed.value == 5
+
+
+@pytest.mark.parametrize("split_size", ["200b", "1g"])
+def test_a_wave_is_shared_evenly_however_the_session_splits_files(spark, log, split_size):
+    def sender(request_key, target, body):
+        return 200, TaskContext.get().taskAttemptId()
+
+    text = F.col("id").cast("string")
+    outbox = spark.range(0, 30, numPartitions=1).withColumns(dict.fromkeys(["request_key", "target", "body"], text))
+    own = {"spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.openCostInBytes": "0"}
+    with session_settings(spark, own):
+        with stopping_at_write(2), pytest.raises(Stopped):
+            deliver(outbox, sender, log, Pace(3, calls_per_wave=12))
+        assert {name: spark.conf.get(name) for name in own} == own
+    tasks = Counter(row.response_body for row in LogTable(spark, log.path).read().collect())
+    assert list(tasks.values()) == [4, 4, 4]
+
+
 def test_each_host_is_fetched_one_link_at_a_time_in_slot_order(spark, log):
     def fetcher(url):
         start = time.time()
