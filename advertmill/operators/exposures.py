stream_sticky_exposures: work out each batch's visitors and arms once

Symptom: Every micro-batch was read seven or eight times and the stored arms twice, because the list of visitors and their arms was recomputed for each use.
Evidence: On 1.5 million views in three batches the job read 17.59 million rows in 84 stages, 42 of them file scans; it shuffled 428 MB and its largest task held 75 MB.
Fix: Checkpoint each visitor's first view, join it to the stored arms once, and feed both the new assignments and the exposure log from that result. A batch is now read at most four times and the arms once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1071 -> 942 s, shuffle 4.45 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.60 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 170 -> 155 MB; at 6 GB of input CPU 3383 -> 2945 s, shuffle 26.46 -> 26.21 GB, spill 0.00 -> 0.00 GB, read 26.45 -> 15.39 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 588 -> 588 MB; with hot keys, at 1 GB of input CPU 1060 -> 936 s, shuffle 4.35 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 202 -> 155 MB.

@@ -72,6 +72,16 @@ def with_newcomers(assignments: DataFrame, candidates: DataFrame) -> DataFrame:
     return assignments.withColumn("is_new", F.lit(False)).unionByName(newcomers.withColumn("is_new", F.lit(True)))
 
 
+def settle_arms(candidates: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The candidates, each with its visitor's stored arm. Those without an assignment keep theirs and are `is_new`."""
+    stored = assignments.select(
+        "visitor_id", F.col("treatment_group").alias("stored_group"), F.lit(False).alias("is_new")
+    )
+    found = candidates.join(stored, "visitor_id", "left").fillna({"is_new": True})
+    arm = F.when(F.col("is_new"), F.col("treatment_group")).otherwise(F.col("stored_group"))
+    return found.withColumn("treatment_group", arm).drop("stored_group")
+
+
 def resolve_treatment(exposures: DataFrame, treatments: DataFrame) -> DataFrame:
     """Add the `message` of the arm shown. An arm without one shows nothing, and its message is null."""
     return exposures.join(broadcast_if_small(treatments, settings.MOST_BROADCAST_ARMS), "treatment_group", "left")

@@ -12,9 +12,11 @@ from advertmill.operators.exposures import (
     first_arms,
     propose_arms,
     resolve_treatment,
+    settle_arms,
 )
 from advertmill.operators.keyed import hot_keys
 from advertmill.sources.stores import KeyedTable, LogTable
+from advertmill.sources.workspace import checkpoint
 from advertmill.streaming.runner import run_batches, unseen
 
 
@@ -60,11 +62,12 @@ def log_sticky_exposures(
     log = LogTable(visits.sparkSession, f"{folder}/exposures", expose(visits, assignments).schema, by_day="received_at")
 
     def handle(batch: DataFrame, number: int) -> None:
-        visitors = batch.select("visitor_id").distinct()
-        proposed = first_arms(batch, seed, ARRIVAL_ORDER)
-        arms.upsert(proposed.join(arms.read(matching=visitors), "visitor_id", "left_anti"), number)
+        # Both hold one row per visitor. Unless they are stored, each use reads the batch and the arms again.
+        proposed = checkpoint(first_arms(batch, seed, ARRIVAL_ORDER))
+        settled = checkpoint(settle_arms(proposed, arms.read(matching=proposed.select("visitor_id"))))
+        arms.upsert(settled.where("is_new").drop("is_new"), number)
         views = unseen(batch, log, "visit_id")
-        log.append(expose(views, arms.read(matching=visitors), hot_keys(batch, "visitor_id")), number)
+        log.append(expose(views, settled, hot_keys(batch, "visitor_id")), number)
 
     arms.upsert(assignments, number=0)
     run_batches(visits, handle, folder, interval)

@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from advertmill.catalog import STREAMED_TABLES, streaming_jobs
 from advertmill.sources.schemas import SCHEMAS
+from advertmill.sources.stores import KeyedTable
 from advertmill.sources.tables import read_table, stream_table
 from tests.brute_force import arm
-from tests.helpers import at, land, rows_of, stopping_at_write
+from tests.helpers import at, land, recording_plans, rows_of, stopping_at_write
 
 TREATMENTS = [{"treatment_group": number, "message": f"note {number}"} for number in range(5)]
 
@@ -117,6 +119,40 @@ def test_sticky_exposures_never_revise_an_arm(spark, tmp_path):
     )
 
 
+def test_sticky_exposures_look_up_the_visitors_of_a_batch_once(spark, tmp_path):
+    stream = Harness(spark, tmp_path, "log_sticky_exposures")
+    stream.land(
+        treatments=TREATMENTS,
+        assignments=[{"visitor_id": 1, "treatment_group": 9, "assigned_at": at()}],
+        visits=[visit(1, 1), visit(2, 2)],
+    )
+    stream.run()
+    stream.land(visits=[visit(3, 1), visit(4, 3)])
+    with recording_plans(spark) as plans:
+        stream.run()
+    steps = "\n".join(plans)
+    # The batch is read for its first views, its days, its hot visitors and the log.
+    assert len(re.findall(r"\) Scan ExistingRDD.*\nOutput.*\[visit_id#", steps)) == 4
+    assert len(re.findall(r"\) Scan parquet.*\nOutput.*_removed#", steps)) == 1
+
+
+def test_sticky_exposures_with_missing_arms_and_visitors_and_an_empty_batch(spark, tmp_path):
+    first, second = (next(n for n in range(10, 99) if arm(n) == wanted) for wanted in (1, 2))
+    stream = Harness(spark, tmp_path, "log_sticky_exposures")
+    stored = [(1, None), (2, 4), (2, 4), (None, 3)]
+    stream.land(
+        treatments=TREATMENTS,
+        assignments=[{"visitor_id": who, "treatment_group": group, "assigned_at": at()} for who, group in stored],
+        visits=[visit(1, None)],
+    )
+    stream.land(visits=[])
+    stream.land(visits=[visit(first, 1), visit(second, 1, arrival=1), visit(2, 2), visit(2, 2), visit(3, 3)])
+    shown = stream.run().select("visit_id", "treatment_group")
+    assert rows_of(shown) == sorted([(1, arm(1)), (2, 4), (3, arm(3)), (first, 1), (second, 2)])
+    arms = KeyedTable(spark, f"{stream.output}/live_sticky/assignments", ["visitor_id"]).read()
+    assert rows_of(arms) == [(None, 3, at()), (1, None, at()), (2, 4, at()), (3, arm(3), at())]
+
+
 def test_arm_counts(spark, tmp_path):
     stream = Harness(spark, tmp_path, "count_arms")
     stream.land(exposure_beacons=[beacon(1, 0), beacon(2, 6000), beacon(3, 59, group=None)])
