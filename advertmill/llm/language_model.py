@@ -65,7 +65,8 @@ def score_documents(docs: DataFrame, training: Column, order: int = ORDER) -> Sc
     if not 1 <= order <= 6:
         raise ValueError("order must be from 1 to 6")
     is_training = F.coalesce(training, F.lit(False)).alias("training")
-    packs = pack(docs.select(F.col("doc_id").cast("long"), is_training, text_bytes().alias("text")), _tokenize)
+    texts = docs.select(F.col("doc_id").cast("long"), is_training, text_bytes().alias("text"))
+    packs = pack(texts, _tokenize, bucketed=True)
     questions = {n: Question(partial(_count_grams, n), [np.add], _with_totals) for n in range(order, 0, -1)}
     by_order = {n: exchange(packs, question) for n, question in questions.items()}
     model = _Model(order, *total_figures(by_order[1], 2))

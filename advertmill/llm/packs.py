@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.llm.arrays import run_starts, sliced
-from advertmill.sources.workspace import stage
+from advertmill.sources.workspace import stage, stage_in_buckets
 
 PACK_BYTES = 3 << 20
 SHARD_BYTES = 8 << 20
@@ -41,8 +41,13 @@ class Question:
     answer: Callable[..., tuple[Sequence[np.ndarray], Sequence[int]]]
 
 
-def pack(docs: DataFrame, prepare: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, int]]) -> DataFrame:
-    """Store the packs: a unique `pack` id, the `rows` that `prepare` makes of it, and its estimate of `n_keys`."""
+def pack(
+    docs: DataFrame, prepare: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, int]], *, bucketed: bool = False
+) -> DataFrame:
+    """Store the packs: a unique `pack` id, the `rows` that `prepare` makes of it, and its estimate of `n_keys`.
+
+    If they are `bucketed`, a `visit` reads them in place and shuffles only the messages.
+    """
 
     def freeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, n_keys in map(prepare, sliced(batches, PACK_BYTES)):
@@ -52,8 +57,8 @@ def pack(docs: DataFrame, prepare: Callable[[pa.RecordBatch], tuple[pa.RecordBat
                 writer.write(rows)
             yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()], "n_keys": [n_keys]})
 
-    frozen = docs.mapInArrow(freeze, "rows binary, n_keys long")
-    return stage(frozen.withColumn("pack", F.monotonically_increasing_id()))
+    frozen = docs.mapInArrow(freeze, "rows binary, n_keys long").withColumn("pack", F.monotonically_increasing_id())
+    return stage_in_buckets(frozen, "pack") if bucketed else stage(frozen)
 
 
 def exchange(packs: DataFrame, question: Question, fan_out: int = FAN_OUT) -> DataFrame:

@@ -77,3 +77,20 @@ def stage(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, released_before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like `stage`, with a bucket of `key` for each shuffle partition. Grouping by the key then needs no shuffle.
+
+    Spark learns of buckets only from its catalog, so the table has a name there until it has been opened. It is an
+    external table, whose files outlast the name.
+    """
+    spark, name = rows.sparkSession, f"advertmill_{uuid4().hex}"
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with session_settings(spark, {_RELEASE_SHUFFLES: "true"}):
+        rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=scratch_folder(spark), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from advertmill.llm import queries
 from advertmill.llm.language_model import score_documents
+from tests.helpers import recording_plans, shuffled_columns
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 
 
@@ -98,6 +99,16 @@ def test_repeated_rows_and_missing_ids_count_each_time(spark):
     assert Counter((row.doc_id, row.n_known, row.train_tokens) for row in found) == {(1, 3, 8): 2, (None, 2, 8): 1}
 
 
+def test_only_counts_are_shuffled_and_no_table_stays_in_the_catalog(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "b c"), (2, None), (3, "")]
+    tables = spark.catalog.listTables()
+    with recording_plans(spark) as plans:
+        found = score_documents(documents(spark, rows), F.lit(True), order=2).scores.collect()
+    assert "values" in shuffled_columns(plans) and "rows" not in shuffled_columns(plans)
+    assert spark.catalog.listTables() == tables
+    assert Counter((row.doc_id, row.n_known) for row in found) == {(1, 3): 2, (None, 3): 1, (2, 1): 1, (3, 1): 1}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b")]], ids=["no rows", "no training"])
 def test_without_training_every_token_is_unknown(spark, rows):
     found = score_documents(documents(spark, rows), F.lit(None), order=2).scores.collect()
