top_adverts_daily: drop copies and count visitors in one shuffle

Symptom: The ranking shuffled about three times its input. Nearly every view crossed the network twice with its page address, once to drop copies and again to count distinct visitors.
Evidence: On 1.5 million views it wrote and read 121 MB of shuffle in 6 exchanges, 48 and 31 MB of it for those two steps. Its largest task held 84 MB, and it took 213 CPU seconds a GB.
Fix: Shuffle and sort the views once by page, day and visitor, and both drop copies and mark each visitor's first view in that order. A popular page and its views without a visitor stay spread over all tasks; one visitor's views of one page on one day share a task. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 293 -> 270 s, shuffle 1.10 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1112 -> 955 s, shuffle 8.19 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 284 -> 266 s, shuffle 1.01 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advertmill import settings
@@ -25,9 +25,19 @@ def with_page_link(visits: DataFrame) -> DataFrame:
     return visits.where(F.col("page_url").isNotNull()).withColumn("link", page_of(F.col("page_url")))
 
 
-def advert_views(visits: DataFrame, *keep: str) -> DataFrame:
-    """Each view of a page once: visit_id, ts, link and the columns in `keep`."""
-    return with_page_link(visits).select("visit_id", "ts", "link", *keep).distinct()
+def advert_views(visits: DataFrame, *keep: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each view of a page once: visit_id, ts, link and the columns in `keep`.
+
+    `within` may name some of these columns that form small groups. The rows are the same, but they come grouped and
+    in the order of visit_id, so a window over those groups needs no shuffle or sort of its own.
+    """
+    views = with_page_link(visits).select("visit_id", "ts", "link", *keep)
+    if not within:
+        return views.distinct()
+    in_order = Window.partitionBy(*within).orderBy(*(name for name in views.columns if name not in within))
+    # Copies share a rank, which is the row number of the first of them.
+    is_copy = F.row_number().over(in_order) > F.rank().over(in_order)
+    return views.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
 
 
 def propose_arms(views: DataFrame, seed: int = settings.SEED) -> DataFrame:

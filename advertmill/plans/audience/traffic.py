@@ -12,10 +12,18 @@ from advertmill.sources.tables import read_table
 
 def top_adverts_daily(spark: SparkSession, input_dir: str, *, top: int = 10) -> DataFrame:
     """Rank each day's most-read adverts by distinct visitors, then by views."""
+    visits = read_table(spark, input_dir, "visits")
+    # One shuffle, by what a visitor read on a day, serves both to drop copies and to count that visitor once. A popular
+    # page is spread over all tasks, and so are its views without a visitor, each of which is a group of its own.
+    reading = ["link", "view_date", "visitor_id", "anonymous_id"]
+    anonymous_id = F.when(F.col("visitor_id").isNull(), F.col("visit_id"))
+    keyed = visits.withColumns({"view_date": F.col("ts").cast("date"), "anonymous_id": anonymous_id})
+    is_first = F.row_number().over(Window.partitionBy(*reading).orderBy("visit_id")) == 1
     daily = (
-        advert_views(read_table(spark, input_dir, "visits"), "visitor_id")
-        .groupBy(F.col("ts").cast("date").alias("view_date"), "link")
-        .agg(F.count_distinct("visitor_id").alias("n_visitors"), F.count("*").alias("n_views"))
+        advert_views(keyed, "view_date", "visitor_id", "anonymous_id", within=reading)
+        .withColumn("is_new_visitor", is_first & F.col("visitor_id").isNotNull())
+        .groupBy("view_date", "link")
+        .agg(F.count_if("is_new_visitor").alias("n_visitors"), F.count("*").alias("n_views"))
     )
     posts = read_table(spark, input_dir, "posts").select(F.col("id").alias("post_id"), "link")
     # Spark keeps the top rows inside every task before it shuffles, so a day never reaches one task whole.
